@@ -69,6 +69,11 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*named(record)) for record in records)))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Columns passed through a one-row generator, so that a later filter reads them and does not inline them."""
+    return rows_of([columns])
+
+
 def _present_sql(df: DataFrame, name: str) -> str:
     if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
         return f"if(isnan({quoted(name)}), null, {quoted(name)})"

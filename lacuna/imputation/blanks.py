@@ -7,14 +7,14 @@ that answers for all features and folds in one plan thus never sees a value that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import as_number, column, feature_columns, is_missing, rows_of, split_by_role
-from lacuna.operators.fills import cells_to_columns, fill_from
+from lacuna.operators.fills import FILLS, cells_to_columns, fill_from
 from lacuna.operators.sampling import FOLDS, SEED, stratified_folds
 from lacuna.operators.slicing import spread
 from lacuna.sources.workspace import materialize
@@ -77,6 +77,12 @@ class Blanks:
         learners = F.explode(F.array_remove(F.lit(list(self.folds)), F.col("fold")))
         return self.cells().where(F.col("fold") != GAP).withColumn("fold", learners)
 
+    def mask_values(self, feature: str, fold: int) -> DataFrame:
+        """The key and features under their own names, with one fold of one feature hidden."""
+        visible = F.when(F.get("_folds", self.features.index(feature)) != fold, F.col(self.alias(feature)))
+        masked = self.rows.withColumn(self.alias(feature), visible)
+        return masked.select(self.key, *(F.col(self.alias(name)).alias(name) for name in self.features))
+
     def answer(self, cells: DataFrame, number: Column, text: Column) -> DataFrame:
         """The form in which every imputer returns its predictions for the wanted cells."""
         return cells.select(
@@ -105,9 +111,6 @@ class Blanks:
         return self.rows.select("*", rows_of(cells))
 
 
-Predictor = Callable[[Blanks], DataFrame]
-
-
 def features_of(df: DataFrame, key: str, columns: Sequence[str] | None) -> list[str]:
     """The given columns, or else every numeric or text column but the key."""
     return feature_columns(df, [key]) if columns is None else list(columns)
@@ -117,8 +120,8 @@ def write_back(df: DataFrame, key: str, columns: Sequence[str], predictions: Dat
     """Fill the table's gaps with an imputer's predictions, matched by key, and add ``filled_cells``."""
     numeric, _ = split_by_role(df, columns)
     fills = F.struct(*cells_to_columns(columns, numeric, F.col("predicted_number"), F.col("predicted_text")))
-    joined = df.join(predictions.groupBy(key).agg(fills.alias("_fills")), key, "left")
-    return fill_from(joined.select(*map(column, df.columns), "_fills"), columns, "_fills")
+    joined = df.join(predictions.groupBy(key).agg(fills.alias(FILLS)), key, "left")
+    return fill_from(joined.select(*map(column, df.columns), FILLS), columns)
 
 
 def _aliased(df: DataFrame, key: str, columns: Sequence[str], folds: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from lacuna.operators import timeseries
 from lacuna.operators.series_metrics import screening_metrics, series_summary, smoothing_metrics
 from lacuna.schemas.climate import DAILY_FILES, SIGNAL, SPLITS, VARIABLES, ZOOM_END, ZOOM_START
 from lacuna.session import run_together
-from lacuna.sources.csv import export, write_csv, write_reports
+from lacuna.sources.csv import export, write_reports
 from lacuna.sources.workspace import materialize
 
 

@@ -1,14 +1,14 @@
 """Gradient histograms: what one task of the boosting job does with its block of rows.
 
 A block turns its rows into a histogram of fixed size. Histograms add up, and their sum alone decides the
-next splits, so the rows of one model can lie in any number of blocks.
+next splits, so the rows of one ensemble can lie in any number of blocks.
 
 Growing one tree level per pass would take ``trees * depth`` passes. Instead ``depth`` trees grow at once,
 each one level behind the other, and every pass finishes one. Upper splits thus see gradients that are a
 few trees old, while leaf values always use current ones, and ``trees + depth - 1`` passes suffice.
 
 Nodes are numbered as in a heap: the root is 1 and the children of ``i`` are ``2i`` and ``2i + 1``. The growing
-trees are all at different levels, so they share one numbering. Node 0 parks trees that have not begun.
+trees are all at different levels, so they share one numbering.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ MAX_BINS = 256
 
 
 class Settings(NamedTuple):
-    """The size and pace of a boosted model."""
+    """The size and pace of a boosted model. ``depth`` may be 2 to 7."""
 
     trees: int = 150
     learning_rate: float = 0.05
     depth: int = 5
     min_leaf_rows: int = 20
     l2_penalty: float = 1.0
-    max_classes: int = 64
+    max_classes: int = 32
     seed: int = 42
 
     @property
@@ -40,156 +40,128 @@ class Settings(NamedTuple):
 class Binning(NamedTuple):
     """How one predictor column maps to bins: by upper edges, or one bin per listed category plus a rest."""
 
-    column: int
+    column: str
     ordered: bool
     marks: np.ndarray
 
+    @classmethod
+    def fit(cls, column: str, ordered: bool, values: np.ndarray) -> Binning:
+        """Equal-frequency edges for an ordered column, and the most frequent categories for another."""
+        distinct, counts = np.unique(values, return_counts=True)
+        if not ordered:
+            return cls(column, ordered, np.sort(distinct[np.argsort(-counts, kind="stable")[: MAX_BINS - 1]]))
+        edges = distinct[:-1] / 2 + distinct[1:] / 2
+        if len(edges) >= MAX_BINS:
+            ranks = np.arange(1, MAX_BINS) * len(values) / MAX_BINS
+            edges = np.unique(edges.take(np.searchsorted(counts.cumsum(), ranks), mode="clip"))
+        return cls(column, ordered, edges)
+
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        bins = np.searchsorted(self.marks, values).astype(np.uint8)
+        if not self.ordered:
+            bins[~np.isin(values, self.marks)] = len(self.marks)
+        return bins
+
 
 class Step(NamedTuple):
-    """What one pass decided, per output and node: bins ``low`` to ``high`` of ``predictor`` go left."""
+    """What one pass decided per node: bins ``low`` to ``low + span`` of ``predictor`` go left."""
 
     predictor: np.ndarray
     low: np.ndarray
-    high: np.ndarray
-    leaf_value: np.ndarray
+    span: np.ndarray
+    leaf_values: np.ndarray
 
 
-class Block(NamedTuple):
-    """Training rows and their progress. ``targets`` and ``scores`` have one row per model output."""
+class Progress(NamedTuple):
+    """Per row: its ``bins`` by predictor, its ``nodes`` by level, and its score from the finished trees."""
 
     bins: np.ndarray
+    nodes: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def start(cls, bins: np.ndarray, base: float, depth: int) -> Progress:
+        first_nodes = 1 << np.arange(depth, dtype=np.uint8)
+        return cls(bins, np.repeat(first_nodes[:, None], bins.shape[1], axis=1), np.full(bins.shape[1], base))
+
+    def advance(self, step: Step) -> Progress:
+        """Move every row one level down in each growing tree, and add the finished tree to its score."""
+        # Bytes wrap around, so one comparison tests both ends of a range. That is cheaper than any gather.
+        fails = self.bins[step.predictor] - step.low[:, None] > step.span[:, None]
+        below = np.ones((len(self.nodes) + 1, len(self.scores)), dtype=np.uint8)
+        for level, nodes in enumerate(self.nodes):
+            numbers = np.arange(1 << level, 2 << level, dtype=np.uint8)
+            below[level + 1] = 2 * nodes + (fails[1 << level : 2 << level] & (nodes == numbers[:, None])).any(axis=0)
+        return Progress(self.bins, below[:-1], self.scores + step.leaf_values.take(below[-1] - len(step.leaf_values)))
+
+
+class Block(NamedTuple):
+    """Training rows. Boolean targets are learned with the logistic loss, numbers with the squared error."""
+
     targets: np.ndarray
     weights: np.ndarray
-    scores: np.ndarray
-    nodes: np.ndarray
+    progress: Progress
+
+    def advance(self, step: Step) -> Block:
+        return self._replace(progress=self.progress.advance(step))
 
+    def histogram(self, binnings: Sequence[Binning]) -> np.ndarray:
+        """Sums of gradient (real part) and curvature (imaginary part) by node and bin.
 
-def fit_binnings(values: np.ndarray, ordered: Sequence[bool], columns: Sequence[int]) -> list[Binning]:
-    """Equal-frequency edges for ordered columns and the most frequent categories for the others."""
-    binnings = []
-    for column in columns:
-        distinct, counts = np.unique(values[column], return_counts=True)
-        if not ordered[column]:
-            marks = np.sort(distinct[np.argsort(-counts, kind="stable")[: MAX_BINS - 1]])
+        The bins of all predictors lie end to end. One more at the end holds each node's number of rows.
+        """
+        bins, nodes, scores = self.progress
+        slopes = np.empty(len(scores), dtype=complex)
+        if self.targets.dtype == bool:
+            chance = 1 / (1 + np.exp(-scores))
+            slopes.real, slopes.imag = (chance - self.targets) * self.weights, chance * (1 - chance) * self.weights
         else:
-            marks = distinct[:-1] / 2 + distinct[1:] / 2
-            if len(marks) >= MAX_BINS:
-                ranks = np.arange(1, MAX_BINS) * counts.sum() / MAX_BINS
-                marks = np.unique(marks.take(np.searchsorted(counts.cumsum(), ranks), mode="clip"))
-        binnings.append(Binning(column, ordered[column], marks))
-    return binnings
-
-
-def to_bins(values: np.ndarray, binnings: Sequence[Binning]) -> np.ndarray:
-    """One row of bin numbers per predictor, from one row of values per column."""
-    bins = np.empty((len(binnings), values.shape[1]), dtype=np.uint8)
-    for row, (column, ordered, marks) in zip(bins, binnings):
-        row[:] = np.searchsorted(marks, values[column])
-        if not ordered:
-            row[marks.take(row, mode="clip") != values[column]] = len(marks)
-    return bins
-
-
-def new_block(bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, base: np.ndarray, depth: int) -> Block:
-    """Rows before the first pass. Boolean targets mean classification, numbers regression."""
-    nodes = np.zeros((len(base), depth, len(weights)), dtype=np.min_scalar_type(2 << depth))
-    nodes[:, 0] = 1
-    return Block(bins, targets, weights, np.repeat(base[:, None], len(weights), axis=1), nodes)
-
-
-def probabilities(scores: np.ndarray) -> np.ndarray:
-    """Class probabilities. A single output is the log odds of the second of two classes."""
-    if len(scores) == 1:
-        scores = np.vstack([np.zeros_like(scores), scores])
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
-def histogram(block: Block, binnings: Sequence[Binning]) -> np.ndarray:
-    """Sums of gradient (real part) and curvature (imaginary part) by output, bin and node.
-
-    The bins of all predictors lie end to end. One more at the end holds each node's row count.
-    """
-    outputs, depth, _ = block.nodes.shape
-    if block.targets.dtype == bool:
-        chance = probabilities(block.scores)[-outputs:]
-        slopes = (chance - block.targets + 1j * (chance * (1 - chance))) * block.weights
-    else:
-        slopes = (block.scores - block.targets + 1j) * block.weights
-    starts = _bin_starts(binnings)
-    sums = np.zeros((outputs, starts[-1] + 1, 1 << depth), dtype=complex)
-    places = (block.bins + starts[:-1, None]) << depth
-    for output, levels in enumerate(block.nodes):
-        cells = sums[output].reshape(-1)
-        for nodes in levels.astype(np.intp):
-            sums[output, -1] += np.bincount(nodes, block.weights, 1 << depth)
-            for place in places:
-                np.add.at(cells, place + nodes, slopes[output])
-    return sums
-
-
-def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Settings) -> Step:
+            slopes.real, slopes.imag = (scores - self.targets) * self.weights, self.weights
+
+        # Tallying by the nodes of two levels jointly, and then summing either out, halves the work per row.
+        depth, starts = len(nodes), _bin_starts(binnings)
+        width = starts[-1] + 1
+        sums = np.zeros((1 << depth, width), dtype=complex)
+        for upper in range(1, depth // 2 + 1):
+            few, many = 1 << upper, 1 << (depth - upper)
+            pairs = ((nodes[upper] - few) * many + (nodes[depth - upper] - many)).astype(np.intp)
+            joint = np.zeros(few * many * width, dtype=complex)
+            joint[width - 1 :: width] = np.bincount(pairs, self.weights, few * many)
+            pairs *= width
+            for start, predictor in zip(starts, bins):
+                np.add.at(joint[start:], pairs + predictor, slopes)
+            joint = joint.reshape(few, many, width)
+            sums[few : 2 * few], sums[many : 2 * many] = joint.sum(axis=1), joint.sum(axis=0)
+        sums[1] = sums[2] + sums[3]
+        return sums
+
+
+def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Settings, passes_done: int) -> Step:
     """The split with the greatest second-order gain for every node, and the values of the new leaves."""
-    starts = _bin_starts(binnings)
+    starts, nodes = _bin_starts(binnings), np.arange(len(sums))
     left = sums[:, :-1].copy()
-    total = left[:, : starts[1]].sum(axis=1, keepdims=True)
+    total = left[:, : starts[1]].sum(axis=1)
     for binning, start, stop in zip(binnings, starts, starts[1:]):
         if binning.ordered:
             np.cumsum(left[:, start:stop], axis=1, out=left[:, start:stop])
-    right = total - left
+    right = total[:, None] - left
 
     def worth(side: np.ndarray) -> np.ndarray:
         return side.real**2 / (side.imag + settings.l2_penalty)
 
     # A side's share of the curvature stands in for its share of the rows; for regression they are equal.
-    least = total.imag * (settings.min_leaf_rows - 0.5) / np.maximum(sums[:, -1:].real, 1)
-    gains = (worth(left) + worth(right)) * (np.minimum(left.imag, right.imag) > least)
-    best = gains.argmax(axis=1, keepdims=True)
-    splits = np.take_along_axis(gains, best, axis=1) > worth(total)
-    chosen = np.where(splits, np.take_along_axis(left, best, axis=1), total)
-    children = np.stack([chosen, total - chosen], axis=-1).reshape(len(sums), -1)
-    leaf_value = -settings.learning_rate * children.real / (children.imag + settings.l2_penalty)
-
-    best, splits = best[:, 0], splits[:, 0]
-    splits[:, 0], leaf_value[:, 0] = False, 0.0
+    least = total.imag * (settings.min_leaf_rows - 0.5) / np.maximum(sums[:, -1].real, 1)
+    gains = (worth(left) + worth(right)) * (np.minimum(left.imag, right.imag) > least[:, None])
+    best = gains.argmax(axis=1)
+    splits = gains[nodes, best] > worth(total)
+    chosen = np.where(splits, left[nodes, best], total)
+    leaves = np.column_stack([chosen, total - chosen])[len(sums) // 2 :].ravel()
+    rate = settings.learning_rate if passes_done >= settings.depth - 1 else 0.0
+
     predictor = np.searchsorted(starts, best, side="right") - 1
-    high = np.where(splits, best - starts[predictor], MAX_BINS - 1)
-    ordered = np.array([binning.ordered for binning in binnings])[predictor]
-    low = np.where(splits & ~ordered, high, 0)
-    return Step(predictor, low.astype(np.uint8), high.astype(np.uint8), leaf_value)
-
-
-def advance(block: Block, step: Step) -> Block:
-    """Move every row one level down in each growing tree, and add the finished tree to its score."""
-    nodes, scores = np.ones_like(block.nodes), block.scores.copy()
-    for output, (predictor, low, high, leaf_value) in enumerate(zip(*step)):
-        here = block.nodes[output].astype(np.intp)
-        below = 2 * block.nodes[output] + _goes_right(block.bins, here, predictor, low, high)
-        nodes[output, 1:] = below[:-1]
-        scores[output] += leaf_value[below[-1]]
-    return block._replace(scores=scores, nodes=nodes)
-
-
-def score(bins: np.ndarray, base: np.ndarray, steps: Step, depth: int) -> np.ndarray:
-    """Raw scores per output and row. ``steps`` holds the steps of all passes, stacked along axis 1."""
-    scores = np.repeat(base[:, None], bins.shape[1], axis=1)
-    first_pass = np.arange(steps.low.shape[1] - depth + 1)[:, None]
-    for start in range(0, bins.shape[1], 256):
-        some = np.ascontiguousarray(bins[:, start : start + 256])
-        for output, (predictor, low, high, leaf_value) in enumerate(zip(*steps)):
-            nodes = np.ones((len(first_pass), some.shape[1]), dtype=np.intp)
-            for level in range(depth):
-                nodes = 2 * nodes + _goes_right(some, nodes + ((first_pass + level) << depth), predictor, low, high)
-            leaves = nodes + ((first_pass + depth - 1) << (depth + 1))
-            scores[output, start : start + 256] += leaf_value.take(leaves).sum(axis=0)
-    return scores
-
-
-def _goes_right(bins: np.ndarray, at: np.ndarray, predictor: np.ndarray, low: np.ndarray, high: np.ndarray):
-    """Whether each row fails the split at flat position ``at`` of the three split arrays."""
-    rows = bins.shape[1]
-    value = bins.take((predictor * rows).take(at) + np.arange(rows))
-    return (value < low.take(at)) | (value > high.take(at))
+    high = np.where(splits, best - starts[predictor], MAX_BINS - 1).astype(np.uint8)
+    low = high * (splits & ~np.array([binning.ordered for binning in binnings])[predictor])
+    return Step(predictor, low, high - low, -rate * leaves.real / (leaves.imag + settings.l2_penalty))
 
 
 def _bin_starts(binnings: Sequence[Binning]) -> np.ndarray:

@@ -1,50 +1,41 @@
 """Gradient-boosted trees for many models at once.
 
-Validating an imputer takes one model per column and fold. MLlib would fit them one by one, one class at a
-time, with a Spark job for every level of every tree. Here all models share one shuffle, which deals their
-distinct rows into blocks of bounded size, and then one pass per tree: blocks make histograms, Spark sums
-them per model, and only the chosen splits come back. If no model has more than one block there is nothing
-to sum, and each block runs its passes within one task.
-
-*Examples* are rows with the model's number in ``_model``, the value to learn in ``_number`` or ``_text``, and the
-predictor columns without gaps. ``predictors[m]`` names the columns that model ``m`` may use.
+Validating an imputer takes one ensemble per column, fold and class. MLlib would fit them one by one, with a
+Spark job for every level of every tree. Here the distinct examples are dealt once into blocks of bounded
+size, and all ensembles then share one pass per tree: blocks make histograms, Spark sums them per ensemble,
+and only the chosen splits come back. If no ensemble has more than one block there is nothing to sum, and
+each block runs its passes within one task.
 """
 
 from __future__ import annotations
 
 import math
 import operator
+import pickle
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import as_number, column, split_by_role
-from lacuna.kernels.ensemble import (
-    PREDICTION_COLUMNS,
-    Ensemble,
-    predict,
-    to_block,
-    train_on_block,
-    with_binnings,
-    with_steps,
-)
-from lacuna.kernels.trees import Settings, advance, choose_step, histogram
+from lacuna.functions.columns import as_number, column, named, split_by_role
+from lacuna.kernels.ensemble import PREDICTION_COLUMNS, Ensemble, predict
+from lacuna.kernels.trees import Block, Settings, choose_step
+from lacuna.models.inputs import MODEL, Predictors, all_predictors, only_if_used
 from lacuna.operators.ordering import first_per_group
 from lacuna.session import run_together
-from lacuna.sources.workspace import shared_folder
+from lacuna.sources.workspace import materialize
 
-MODEL, NUMBER, TEXT = "_model", "_number", "_text"
+FOLD, NUMBER, TEXT = "_fold", "_number", "_text"
 
 BLOCK_ROWS_SETTING = "spark.lacuna.boostingBlockRows"
 BLOCK_ROWS = 250_000
-PARTITIONS_PER_CORE = 8
+BLOCKS_PER_TASK = 8
 MAX_FAN_IN = 64
 CHECKPOINT_INTERVAL = 20
 
@@ -53,174 +44,186 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class BoostedModels:
-    """Fitted models by number. Their size depends on the settings, not on the data."""
+    """The fitted ensembles by model and held-out fold. Their size depends on the settings, not on the data."""
 
-    ensembles: Mapping[int, Ensemble]
-    predictors: Sequence[Sequence[str]]
+    ensembles: Mapping[tuple[int, int], Sequence[Ensemble]]
+    predictors: Predictors
     settings: Settings
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_number``, ``predicted_text`` and ``confidence``; null where a model had no examples."""
+        """Add what each row's ``_model`` predicts when the row's ``_fold`` is held out.
+
+        That is ``predicted_number``, or ``predicted_text`` with its ``confidence``; null if there were no examples.
+        """
         ensembles, depth = self.ensembles, self.settings.depth
 
         @F.arrow_udf(PREDICTION_COLUMNS)
-        def prediction(chosen: pa.Array, values: pa.Array) -> pa.Array:
-            return predict(ensembles, depth, chosen, values)
+        def prediction(inputs: pa.Array) -> pa.Array:
+            return predict(ensembles, depth, pa.Table.from_struct_array(inputs))
 
-        predicted = rows.withColumn("_prediction", prediction(MODEL, _predictor_values(rows, self.predictors)))
+        # A local sort gives each Arrow batch few models, and so long vectors.
+        batched = rows.sortWithinPartitions(MODEL, FOLD)
+        predicted = batched.withColumn("_prediction", prediction(F.struct(*_inputs(rows, self.predictors))))
         return predicted.select("*", "_prediction.*").drop("_prediction")
 
 
 def fit_boosted(
-    examples: DataFrame, predictors: Sequence[Sequence[str]], settings: Settings = DEFAULT_SETTINGS
+    examples: DataFrame, predictors: Predictors, held_out: Sequence[int], settings: Settings = DEFAULT_SETTINGS
 ) -> BoostedModels:
-    """Fit a regressor (squared error) for each model that learns numbers, and a classifier for each other.
+    """Fit every ``_model`` once per held-out fold, on its examples whose ``_fold`` is another.
 
-    Text predictors are unordered categories. Of a target with more than ``settings.max_classes`` values, the
-    rarest are pooled into one class that is learned but never predicted.
+    A model learns ``_number`` by squared error, or ``_text`` by logistic loss with each class against the rest.
+    Only the ``settings.max_classes`` most frequent classes can be predicted. Text predictors are unordered.
     """
-    encoded = examples.select(
-        F.col(MODEL).alias("model"),
-        F.col(NUMBER).alias("number"),
-        F.col(TEXT).alias("text"),
-        _predictor_values(examples, predictors).alias("values"),
-    ).withColumn("draw", F.xxhash64(F.lit(settings.seed), "number", "text", "values"))
     spark = examples.sparkSession
-    summaries, classes = run_together(
+    encoded = examples.select(*_inputs(examples, predictors), F.col(NUMBER).alias("number"), F.col(TEXT).alias("text"))
+    drawn = encoded.withColumn("draw", F.xxhash64(F.lit(settings.seed), "*"))
+    sizes, classes = run_together(
         spark,
-        encoded.groupBy("model").agg(F.count("*"), F.approx_count_distinct("draw"), F.avg("number")).collect,
-        lambda: _frequent_classes(encoded, settings.max_classes),
+        drawn.groupBy("model").agg(F.approx_count_distinct("draw", 0.1)).collect,
+        lambda: _frequent_classes(drawn, held_out, settings.max_classes),
     )
 
-    names = all_predictors(predictors)
-    numeric, _ = split_by_role(examples, names)
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
-    models, block_counts = {}, {}
-    for model, rows, distinct_rows, mean in summaries:
-        counts = classes.get(model)
-        models[model] = Ensemble(
-            columns=[names.index(name) for name in predictors[model]],
-            ordered=[name in numeric for name in names],
-            classes=counts and list(counts),
-            base=_prior_scores(list(counts.values()), rows) if counts else np.array([float(f"{mean:.9g}")]),
-        )
-        if predictors[model] and np.isfinite(models[model].base).all():
-            block_counts[model] = math.ceil(distinct_rows / block_rows)
-
-    if block_counts:
-        costliest_first = sorted(block_counts, key=lambda model: (-len(models[model].base), model))
-        blocks = _deal_into_blocks(encoded, {model: block_counts[model] for model in costliest_first})
+    constant, learning = [], []
+    for row in classes:
+        ensemble, has_something_to_learn = _starting_point(row, settings)
+        (learning if has_something_to_learn and predictors[row.model] else constant).append(ensemble)
+    if learning:
+        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
+        block_counts = {model: math.ceil(distinct_rows / block_rows) for model, distinct_rows in sizes}
+        tables, learning = _deal(drawn, block_counts, learning, _orderings(examples, predictors))
         train = _train_within_blocks if max(block_counts.values()) == 1 else _train_across_blocks
-        models |= train(blocks, models, settings)
-    return BoostedModels(models, predictors, settings)
-
-
-def all_predictors(predictors: Sequence[Sequence[str]]) -> list[str]:
-    """The columns that any model uses."""
-    return list(dict.fromkeys(name for names in predictors for name in names))
+        learning = train(_to_blocks(tables, learning, block_counts, settings.depth), learning, settings)
 
+    ensembles = defaultdict(list)
+    for ensemble in constant + learning:
+        ensembles[ensemble.model, ensemble.fold].append(ensemble)
+    return BoostedModels(dict(ensembles), predictors, settings)
 
-def only_if_used(value: Column, name: str, predictors: Sequence[Sequence[str]]) -> Column:
-    """``value`` on the rows whose model may use the predictor of this name, else null."""
-    users = ", ".join(str(model) for model, allowed in enumerate(predictors) if name in allowed)
-    return F.when(F.expr(f"{MODEL} in ({users})"), value)
 
-
-def _predictor_values(df: DataFrame, predictors: Sequence[Sequence[str]]) -> Column:
-    """All predictors as one array, with 0 for those that the row's model may not see.
-
-    Trees only test text for equality, so a hash of 53 bits, which a double holds exactly, replaces a code book.
-    """
+def _inputs(df: DataFrame, predictors: Predictors) -> list[Column]:
+    """Model, fold and predictors. Trees only test text for equality, so its hash replaces a code book."""
     names = all_predictors(predictors)
     numeric, _ = split_by_role(df, names)
-
-    def value(name: str) -> Column:
-        number = as_number(df, name) if name in numeric else F.shiftright(F.xxhash64(column(name)), 11).cast("double")
-        return F.coalesce(only_if_used(number, name, predictors), F.lit(0.0))
-
-    return F.array(*map(value, names)).cast("array<double>")
+    inputs = {"model": F.col(MODEL), "fold": F.col(FOLD)}
+    for position, name in enumerate(names):
+        value = as_number(df, name) if name in numeric else F.xxhash64(column(name))
+        inputs[f"x{position}"] = only_if_used(value, name, predictors, blank=0)
+    return named(inputs)
 
 
-def _frequent_classes(encoded: DataFrame, most: int) -> dict[int, dict[str, int]]:
-    counts = encoded.where(F.isnotnull("text")).groupBy("model", "text").count()
-    classes = defaultdict(dict)
-    for model, text, count in sorted(first_per_group(counts, ["model"], [F.desc("count"), "text"], most).collect()):
-        classes[model][text] = count
-    return classes
-
+def _orderings(df: DataFrame, predictors: Predictors) -> list[dict[str, bool]]:
+    """Per model, its columns among the :func:`_inputs` and whether each is ordered."""
+    names = all_predictors(predictors)
+    numeric, _ = split_by_role(df, names)
+    return [{f"x{names.index(name)}": name in numeric for name in allowed} for allowed in predictors]
+
+
+def _frequent_classes(examples: DataFrame, held_out: Sequence[int], most: int) -> list[Row]:
+    """Per model and held-out fold, the largest classes among its examples. Numbers count as one class."""
+    case = ["model", "fold"]
+    sums = named({"members": F.sum("members"), "total": F.sum("total")})
+    per_fold = examples.withColumns({"members": F.lit(1), "total": F.col("number")}).groupBy(*case, "text").agg(*sums)
+    seen = per_fold.withColumn("fold", F.explode(F.array_remove(F.lit(list(held_out)), F.col("fold"))))
+    classes = seen.groupBy(*case, "text").agg(*sums)
+    whole = classes.groupBy(*case).agg(F.sum("members").alias("rows"), F.count("*").alias("kinds"))
+    largest = first_per_group(classes, case, [F.desc("members"), "text"], most, "rank")
+    return sorted(largest.join(whole, case).collect(), key=lambda row: (row.model, row.fold, row.rank))
+
+
+def _starting_point(target: Row, settings: Settings) -> tuple[Ensemble, bool]:
+    """The ensemble of one of the :func:`_frequent_classes` before any tree, and whether it is to get trees."""
+    if target.text is None:
+        # The last digits of a distributed sum vary from run to run, and could tip a close choice of split.
+        base, learns = float(f"{target.total / target.rows:.12g}"), True
+    elif target.rank == 1 and target.kinds <= 2:
+        # The log odds of the second of two classes say all there is to say about the first.
+        base, learns = 0.0, False
+    else:
+        # In free text, a value with too few rows to fill one leaf just keeps its prior.
+        base = math.log(target.members / (target.rows - target.members))
+        learns = target.kinds <= settings.max_classes or target.members >= settings.min_leaf_rows
+    return Ensemble(target.model, target.fold, target.text, base), learns
+
+
+def _deal(
+    drawn: DataFrame, block_counts: Mapping[int, int], ensembles: list[Ensemble], orderings: list[dict[str, bool]]
+) -> tuple[RDD, list[Ensemble]]:
+    """``(model, block, Arrow table)`` for every block, and the ensembles with bins fitted on their first block.
+
+    Copies of a row merge into a count before the shuffle. Rows go by hash, so storage order changes nothing.
+    """
 
-def _prior_scores(counts: list[int], rows: int) -> np.ndarray:
-    """Scores that give each class its share of the rows. A lone class leaves nothing to learn."""
-    shares = np.array([*counts, rows - sum(counts)]) / rows
-    logs = np.log(shares[shares > 0])
-    return {1: np.array([-np.inf]), 2: np.diff(logs)}.get(len(logs), logs)
+    def pack(key: tuple, examples: pa.Table) -> pa.Table:
+        model, block = (part.as_py() for part in key)
+        own = [ensemble for ensemble in ensembles if ensemble.model == model and block == 0]
+        binned = [cloudpickle.dumps(ensemble.with_binnings(examples, orderings[model])) for ensemble in own]
+        table = pickle.dumps((model, block, examples.sort_by("draw").drop_columns(["model", "block", "draw"])))
+        return pa.table({"binned": pa.array([binned], pa.list_(pa.binary())), "table": [table]})
 
+    counts = F.lit([block_counts.get(model, 1) for model in range(max(block_counts) + 1)])
+    distinct = drawn.groupBy(*drawn.columns).count().withColumn("block", F.pmod("draw", F.get(counts, "model")))
+    dealt = distinct.repartition(sum(block_counts.values()), "model", "block").groupBy("model", "block")
+    packed = materialize(dealt.applyInArrow(pack, "binned array<binary>, table binary"))
+    binned = [pickle.loads(row[0]) for row in packed.select(F.explode("binned")).collect()]
+    return packed.select("table").rdd.map(lambda row: pickle.loads(row[0])), binned
 
-def _deal_into_blocks(encoded: DataFrame, block_counts: Mapping[int, int]) -> GroupedData:
-    """Group the distinct rows, each with its ``count``, by model and block. Copies merge before the shuffle."""
-    total = sum(block_counts.values())
-    partitions = min(total, PARTITIONS_PER_CORE * encoded.sparkSession.sparkContext.defaultParallelism)
 
-    def of_model(values: Sequence[int]) -> Column:
-        return F.expr(f"map({', '.join(f'{model}, {value}L' for model, value in zip(block_counts, values))})[model]")
+def _to_blocks(tables: RDD, ensembles: list[Ensemble], block_counts: Mapping[int, int], depth: int) -> RDD:
+    """``(ensemble number, block)``, spread evenly over the tasks with each ensemble's blocks side by side."""
+    *first_places, places = accumulate((block_counts[ensemble.model] for ensemble in ensembles), initial=0)
+    cores = tables.context.defaultParallelism
+    tasks = min(places, cores * math.ceil(places / (cores * BLOCKS_PER_TASK)))
 
-    block = F.pmod("draw", of_model(list(block_counts.values())))
-    dealt = encoded.withColumn("block", block).where(F.isnotnull("block"))
-    position = of_model([0, *accumulate(block_counts.values())]) + F.col("block")
-    distinct = dealt.groupBy(*dealt.columns).count().withColumn("partition", (position * partitions / total).cast("int"))
-    return distinct.repartitionById(partitions, "partition").groupBy("partition", "model", "block")
+    def split(table: tuple[int, int, pa.Table]) -> Iterator[tuple[int, tuple[int, Block]]]:
+        model, block, examples = table
+        for number, ensemble in enumerate(ensembles):
+            if ensemble.model == model:
+                yield first_places[number] + block, (number, ensemble.block(examples, depth))
 
+    return tables.flatMap(split).partitionBy(tasks, lambda place: place * tasks // places).values()
 
-def _train_within_blocks(blocks: GroupedData, models: Mapping[int, Ensemble], settings: Settings) -> dict:
-    def train(key: tuple, examples: pa.Table) -> pa.Table:
-        fitted = train_on_block(models[key[1].as_py()], examples, settings)
-        return pa.table({"model": [key[1]], "fitted": [cloudpickle.dumps(fitted)]})
 
-    trained = blocks.applyInArrow(train, "model int, fitted binary").collect()
-    return {model: cloudpickle.loads(fitted) for model, fitted in trained}
+def _train_within_blocks(blocks: RDD, ensembles: list[Ensemble], settings: Settings) -> list[Ensemble]:
+    return _in_order(_each(blocks, ensembles, lambda block, ensemble: ensemble.train_on(block, settings)))
 
 
-def _train_across_blocks(blocks: GroupedData, models: Mapping[int, Ensemble], settings: Settings) -> dict:
-    """The blocks carry their scores from pass to pass, which is what a cached RDD is for."""
+def _train_across_blocks(blocks: RDD, ensembles: list[Ensemble], settings: Settings) -> list[Ensemble]:
+    """The blocks carry their scores from pass to pass, which is what a cached RDD is for.
 
-    def pack(key: tuple, examples: pa.Table) -> pa.Table:
-        return pa.table({"model": [key[1]], "block": [key[2]], "examples": [cloudpickle.dumps(examples)]})
-
-    packed = blocks.applyInArrow(pack, "model int, block bigint, examples binary")
-    shared_folder(packed.sparkSession)
-    first_blocks = packed.rdd.filter(lambda row: row.block == 0)
-    binned = first_blocks.map(
-        lambda row: (row.model, with_binnings(models[row.model], cloudpickle.loads(row.examples)))
-    ).collectAsMap()
-    state = packed.rdd.map(
-        lambda row: (row.model, to_block(binned[row.model], cloudpickle.loads(row.examples), settings.depth))
-    )
-
-    steps, previous = [], None
-    for done in range(1, settings.passes + 1):
-        state.persist(StorageLevel.MEMORY_AND_DISK)
-        if done % CHECKPOINT_INTERVAL == 0:
-            state.checkpoint()
-        sums = _sum_by_model(_per_model(state, binned, lambda block, model: histogram(block, model.binnings)), len(binned))
-        steps.append(_per_model(sums, binned, lambda total, model: choose_step(total, model.binnings, settings)).collectAsMap())
+    A lost executor's blocks are rebuilt from the last checkpoint by replaying the steps taken since.
+    """
+    binnings = [ensemble.binnings for ensemble in ensembles]
+    passes, previous = [], None
+    for done in range(settings.passes):
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if (done + 1) % CHECKPOINT_INTERVAL == 0:
+            blocks.checkpoint()
+        sums = _sum_by_key(_each(blocks, binnings, Block.histogram), len(ensembles))
+        passes.append(_in_order(_each(sums, binnings, partial(choose_step, settings=settings, passes_done=done))))
         if previous is not None:
             previous.unpersist()
-        previous, state = state, _per_model(state, steps[-1], advance)
+        previous, blocks = blocks, _each(blocks, passes[-1], Block.advance)
     previous.unpersist()
-    return {number: with_steps(model, [step[number] for step in steps]) for number, model in binned.items()}
+    return [ensemble.with_steps(steps) for ensemble, steps in zip(ensembles, zip(*passes))]
 
 
-def _per_model(pairs: RDD, arguments: Mapping[int, object], function) -> RDD:
+def _each(pairs: RDD, arguments: Sequence, function: Callable) -> RDD:
+    """Replace each value by ``function(value, arguments[key])``."""
     return pairs.map(lambda pair: (pair[0], function(pair[1], arguments[pair[0]])))
 
 
-def _sum_by_model(histograms: RDD, models: int) -> RDD:
-    """Sum in two stages when one task would otherwise have to read too many histograms."""
-    partitions = histograms.getNumPartitions()
-    if partitions > MAX_FAN_IN * models:
-        keyed = histograms.mapPartitionsWithIndex(
-            lambda index, pairs: (((model, index // MAX_FAN_IN), sums) for model, sums in pairs)
+def _in_order(pairs: RDD) -> list:
+    """The values of an RDD that has one per ensemble."""
+    return [value for _, value in sorted(pairs.collect(), key=operator.itemgetter(0))]
+
+
+def _sum_by_key(histograms: RDD, keys: int) -> RDD:
+    """Sum in stages when one task would otherwise have to read too many histograms."""
+    while (partitions := histograms.getNumPartitions()) > MAX_FAN_IN * keys:
+        grouped = histograms.mapPartitionsWithIndex(
+            lambda index, pairs: (((key, index // MAX_FAN_IN), sums) for key, sums in pairs)
         )
-        partial = keyed.reduceByKey(operator.add, partitions // MAX_FAN_IN + models)
-        histograms = partial.map(lambda pair: (pair[0][0], pair[1]))
-    return histograms.reduceByKey(operator.add, min(models, histograms.context.defaultParallelism))
+        subtotals = grouped.reduceByKey(operator.add, math.ceil(partitions / MAX_FAN_IN), operator.itemgetter(1))
+        histograms = subtotals.map(lambda pair: (pair[0][0], pair[1]))
+    return histograms.reduceByKey(operator.add, min(keys, histograms.context.defaultParallelism))

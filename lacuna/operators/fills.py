@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import as_number, column, is_missing, split_by_role
-from lacuna.operators.joins import attach
+from lacuna.operators.joins import Lookup
 from lacuna.operators.quantiles import DEFAULT_RANK_ERROR, medians, sketch_accuracy
 from lacuna.operators.reshape import number_cells, text_cells
 
 FILLED_CELLS = "filled_cells"
+FILLS = "_fills"
 
 
 def modes(cells: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -47,23 +48,26 @@ def fit_approximate_medians(
 
 def apply_fills(df: DataFrame, fills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each group's fills into the gaps of ``df``, which may be a stream; see :func:`fill_from`."""
-    columns = [name for name in fills.columns if name not in by]
-    packed = fills.select(*by, F.struct(*map(column, columns)).alias("_fills"))
-    return fill_from(attach(df, packed, by), columns, "_fills")
+    return fill_from(fills_lookup(fills, by).attach_to(df, by), [name for name in fills.columns if name not in by])
 
 
-def fill_from(df: DataFrame, columns: Sequence[str], fills: str) -> DataFrame:
-    """Fill gaps from the like-named fields of the struct column ``fills``, and count them in ``filled_cells``.
+def fills_lookup(fills: DataFrame, by: Sequence[str] = ()) -> Lookup:
+    """Fitted fills, packed into the struct that :func:`fill_from` reads."""
+    return Lookup.of(fills.select(*by, F.struct("*").alias(FILLS)))
+
+
+def fill_from(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill gaps from the like-named fields of the struct column ``_fills``, and count them in ``filled_cells``.
 
     Present values never change, except that numeric columns become doubles.
     """
     numeric, _ = split_by_role(df, columns)
     completed, filled_cells = {}, F.lit(0)
     for name in columns:
-        fill = F.col(fills)[name]
+        fill = F.col(FILLS)[name]
         completed[name] = F.coalesce(as_number(df, name) if name in numeric else column(name), fill)
         filled_cells += (is_missing(df, name) & fill.isNotNull()).cast("int")
-    return df.withColumns({**completed, FILLED_CELLS: filled_cells}).drop(fills)
+    return df.withColumns({**completed, FILLED_CELLS: filled_cells}).drop(FILLS)
 
 
 def cells_to_columns(columns: Sequence[str], numeric: Sequence[str], number: Column, text: Column) -> list[Column]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +19,33 @@ SALTS = 256
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key, computed once and measured, to be joined to many rows."""
+    """A table with at most one row per key, computed once, to be joined to many rows."""
 
     table: DataFrame
-    small: bool
+    whole: Lookup | None = None
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
-        """Compute a table and compare its size, taken as JSON text, with ``spark.lacuna.broadcastBytes``."""
-        table = materialize(table)
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(table, size <= int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))))
+        return cls(materialize(table))
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
-        """Some rows or columns of this lookup, which need no measuring again."""
-        return Lookup(narrow(self.table), self.small)
+        """Some rows or columns of this lookup. If the whole is small, they need no measuring of their own."""
+        return Lookup(narrow(self.table), whole=self)
+
+    @cached_property
+    def small(self) -> bool:
+        """Whether the table, measured as JSON text, is within ``spark.lacuna.broadcastBytes``."""
+        if self.whole and self.whole.small:
+            return True
+        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        return size <= int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 
     def attach_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join by broadcast if the lookup is small, else by a shuffle in which the busiest keys are salted."""
+        if not on:
+            return join_null_safe(rows, self.table, on, how)
         if self.small:
-            return join_null_safe(rows, F.broadcast(self.table) if on else self.table, on, how)
+            return join_null_safe(rows, F.broadcast(self.table), on, how)
         if rows.isStreaming:
             return join_null_safe(rows, self.table, on, how)
         busiest = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(HOT_KEYS)
@@ -51,8 +59,7 @@ class Lookup:
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of a table with at most one row per key to ``rows``; see :class:`Lookup`."""
-    lookup = Lookup.of(table) if on else Lookup(materialize(table), small=True)
-    return lookup.attach_to(rows, on, how)
+    return Lookup.of(table).attach_to(rows, on, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

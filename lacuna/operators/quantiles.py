@@ -6,10 +6,7 @@ by slice, and only the slices that hold a wanted rank are shuffled and sorted.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Sequence
-from fractions import Fraction
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,56 +19,52 @@ from lacuna.sources.workspace import materialize
 DEFAULT_RANK_ERROR = 0.001
 
 
-def values_at_ranks(df: DataFrame, value: str, by: Sequence[str], ranks: Callable[[Column], list[Column]]) -> DataFrame:
-    """Per group with values: their number ``n`` and, in ``ranked``, those at the zero-based ``ranks(n)``."""
-    slices = slice_groups(df.select(*by, value).where(F.isnotnull(value)), by, [value])
-    wanted = ranks(F.col("n"))
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("count"))
+def place_values(df: DataFrame, value: str, by: Sequence[str], wanted: Column) -> DataFrame:
+    """Some of each group's distinct values, with their ``count``, the number ``before`` them and the group's ``n``.
 
-    covers_any = reduce(operator.or_, map(covers, wanted))
-    before = F.sum("count").over(slices.window) - F.col("count")
+    ``wanted`` says from those three columns, and the group's keys, whether a run of ranks holds one of interest.
+    """
+    slices = slice_groups(df.select(*by, value).where(F.isnotnull(value)), by, [value])
+    rows = slices.rows
+    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.sum("count").over(so_far) - F.col("count")
     n = F.sum("count").over(slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     if slices.cut:
         extents = slices.slice_totals({"count": F.lit(1)}).withColumns(
-            {"_before": slices.sum_before("count"), "n": F.sum("count").over(Window.partitionBy(*by))}
+            {"before": slices.sum_before("count"), "n": F.sum("count").over(Window.partitionBy(*by))}
         )
-        rows = join_null_safe(slices.rows, F.broadcast(extents.where(covers_any).drop("count")), slices.keys, "left")
+        rows = join_null_safe(rows, F.broadcast(extents.where(wanted).drop("count")), slices.keys, "left")
         rows = rows.where(F.isnull(SLICE) | F.isnotnull("n"))
-        before, n = before + F.coalesce("_before", F.lit(0)), F.coalesce("n", n)
-    else:
-        rows = slices.rows
-    placed = rows.groupBy(*rows.columns).count().withColumns({"_before": before, "n": n}).where(covers_any)
-    ranked = F.array(*(F.max(F.when(covers(rank), F.col(value))) for rank in wanted))
-    return placed.groupBy(*by, "n").agg(ranked.alias("ranked"))
+        before, n = before + F.zeroifnull("before"), F.coalesce("n", n)
+    return rows.groupBy(*rows.columns).count().withColumns({"before": before, "n": n}).where(wanted).drop(SLICE)
 
 
-def quantiles(df: DataFrame, value: str, by: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
-    """Per group with values: ``n`` and the array ``quantiles``, interpolated linearly between neighbours.
+def holds_rank(rank: Column) -> Column:
+    """For :func:`place_values`: whether a run includes this zero-based rank."""
+    return (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))
 
-    Shares are fractions so that a quantile which falls on a value is that value, to the last digit.
-    """
 
-    def position(n: Column, share: Fraction) -> tuple[Column, Column]:
-        scaled = (n - 1) * share.numerator
-        return F.floor(scaled / share.denominator), scaled % share.denominator / share.denominator
+def quantiles(df: DataFrame, value: str, by: Sequence[str], parts: int) -> DataFrame:
+    """Per group with values: ``n`` and the array of ``quantiles`` at 0, 1 / parts, ..., 1, interpolated linearly.
 
-    def neighbours(n: Column) -> list[Column]:
-        return [rank for whole, part in (position(n, share) for share in shares) for rank in (whole, whole + F.ceil(part))]
+    Positions are whole multiples of 1 / parts, so a quantile that falls on a value is that value exactly.
+    """
+    # Quantile k lies at k * (n - 1) / parts, and needs the runs that come closer to that than one rank.
+    first = F.expr(f"if(before = 0, 0, (before - 1) * {parts} div (n - 1) + 1)")
+    last = F.expr(f"if(before + count = n, {parts}, ((before + count) * {parts} - 1) div (n - 1))")
+    neighbours = place_values(df, value, by, first <= last).withColumn("k", F.explode(F.sequence(first, last)))
 
-    def interpolated(index: int, share: Fraction) -> Column:
-        low, high = F.get("ranked", 2 * index), F.get("ranked", 2 * index + 1)
-        return low + (high - low) * position(F.col("n"), share)[1]
+    def interpolated(k: int) -> Column:
+        neighbour = F.when(F.col("k") == k, F.col(value))
+        return F.min(neighbour) + (F.max(neighbour) - F.min(neighbour)) * F.expr(f"(n - 1) * {k} % {parts} / {parts}")
 
-    found = F.array(*(interpolated(index, share) for index, share in enumerate(shares)))
-    return values_at_ranks(df, value, by, neighbours).select(*by, "n", found.alias("quantiles"))
+    return neighbours.groupBy(*by, "n").agg(F.array(*map(interpolated, range(parts + 1))).alias("quantiles"))
 
 
 def medians(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The exact ``median`` of each group with values: the mean of the middle two for an even count."""
-    middle = values_at_ranks(df, value, by, lambda n: [F.shiftright(n - 1, 1), F.shiftright(n, 1)])
-    return middle.select(*by, (F.get("ranked", 0) / 2 + F.get("ranked", 1) / 2).alias("median"))
+    middle = place_values(df, value, by, holds_rank(F.expr("(n - 1) div 2")) | holds_rank(F.expr("n div 2")))
+    return middle.groupBy(*by).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 
 def sketch_accuracy(rank_error: float) -> int:
@@ -86,7 +79,7 @@ def quantile_bins(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     there may be fewer bins than asked for, and a constant column has one.
     """
     cells = number_cells(df, columns, keep).where(F.isnotnull("value"))
-    found = quantiles(cells, "value", ["feature"], [Fraction(step, bins) for step in range(bins + 1)])
+    found = quantiles(cells, "value", ["feature"], bins)
     edges = materialize(found.select("feature", F.array_distinct("quantiles").alias("edges")))
     binned = cells.join(F.broadcast(edges), "feature").withColumn("bin", _bin_of_value(bins))
     return binned.select("feature", *keep, "value", "bin", *_edges_of_bin())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.columns import split_by_role
 from lacuna.operators.joins import attach
-from lacuna.operators.quantiles import quantile_bins, values_at_ranks
+from lacuna.operators.quantiles import holds_rank, place_values, quantile_bins
 from lacuna.operators.reshape import text_cells
 from lacuna.operators.slicing import with_row_id
 
@@ -51,8 +51,8 @@ def stratified_split(
     drawn = df.withColumn("_draw", _draw(seed, "holdout", by, key))
     quotas = holdout_quotas(df, label, by, test_share).drop("rows")
     candidates = attach(drawn.select(*stratum, "_draw"), quotas, stratum)
-    last = values_at_ranks(candidates, "_draw", [*stratum, "test_rows"], lambda n: [F.col("test_rows") - 1])
-    marked = attach(drawn, last.select(*stratum, F.get("ranked", 0).alias("_last")), stratum)
+    last = place_values(candidates, "_draw", [*stratum, "test_rows"], holds_rank(F.col("test_rows") - 1))
+    marked = attach(drawn, last.select(*stratum, F.col("_draw").alias("_last")), stratum)
     split = F.when(F.col("_draw") <= F.col("_last"), TEST).otherwise(TRAIN)
     return marked.withColumn("split", split).drop("_draw", "_last")
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import named
+from lacuna.functions.columns import column, computed_once, named
 from lacuna.operators.joins import attach, join_null_safe
 from lacuna.sources.workspace import materialize
 
@@ -158,4 +158,5 @@ def _count_marks_passed(df: DataFrame, position: Column, most_marks: int) -> Dat
         further = F.col("_passed") + (1 << bit)
         reached = F.get("_marks", further - 1) <= position
         df = df.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
-    return df.drop("_marks")
+    # Each step uses the last three times, so a filter that inlined them all would grow exponentially.
+    return df.select(*map(column, df.drop("_marks", "_passed").columns), computed_once(_passed=F.col("_passed")))

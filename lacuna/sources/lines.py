@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, rows_of
+from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, computed_once
 from lacuna.functions.csv_fields import parse_as, parse_number, split_fields, unquote, without_tokens
 from lacuna.operators.joins import attach
 
@@ -57,7 +57,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if not isinstance(field.dataType, StringType):
             reason = reason.when(F.isnotnull(text[field.name]) & column(field.name).isNull(), f"bad {field.name}")
     parsed = {**{name: column(name) for name in schema.names}, REJECT_REASON: reason}
-    return typed.select(*lines.columns, _computed_once(**parsed))
+    return typed.select(*lines.columns, computed_once(**parsed))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -104,9 +104,4 @@ def infer_roles(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("*", _computed_once(_fields=split_fields(F.col("line_text"))))
-
-
-def _computed_once(**columns: Column) -> Column:
-    """Pass columns through a one-row generator; a later filter would otherwise repeat their expressions."""
-    return rows_of([columns])
+    return lines.select("*", computed_once(_fields=split_fields(F.col("line_text"))))

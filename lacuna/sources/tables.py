@@ -27,7 +27,7 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     """Replace a table and return it as read back."""
     path = table_path(folder, name)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
