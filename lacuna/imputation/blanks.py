@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import as_number, column, feature_columns, is_missing, rows_of, split_by_role
+from lacuna.functions.columns import as_number, column, feature_columns, is_missing, split_by_role
 from lacuna.operators.fills import FILLS, cells_to_columns, fill_from
 from lacuna.operators.sampling import FOLDS, SEED, stratified_folds
 from lacuna.operators.slicing import spread
@@ -58,6 +58,15 @@ class Blanks:
         """The feature's column in ``rows``. Numbered names cannot clash with the columns that imputers add."""
         return f"_feature_{self.features.index(feature)}"
 
+    def feature_at(self, axis: str) -> Column:
+        """The name of the feature whose position is in this column."""
+        return F.get(F.lit(list(self.features)), axis)
+
+    @property
+    def axes(self) -> list[int]:
+        """The positions of the targets among the features."""
+        return [self.features.index(name) for name in self.targets]
+
     @property
     def aliases(self) -> list[str]:
         return [self.alias(name) for name in self.features]
@@ -68,6 +77,18 @@ class Blanks:
         aliases, _ = split_by_role(self.rows, self.aliases)
         return [name for name in self.features if self.alias(name) in aliases]
 
+    def cells(self) -> DataFrame:
+        """Each row once per target, with that cell's ``feature``, ``fold`` and, unless a gap, ``number`` or ``text``."""
+        numeric = self.numeric
+        values = {
+            "number": [self.alias(name) if name in numeric else "double(null)" for name in self.features],
+            "text": ["string(null)" if name in numeric else self.alias(name) for name in self.features],
+        }
+        packed = self.rows.withColumns({kind: F.expr(f"array({', '.join(row)})") for kind, row in values.items()})
+        cells = packed.select("*", F.posexplode("_folds").alias("_axis", "fold"))
+        own = {kind: F.when(F.col("fold") != GAP, F.get(kind, "_axis")) for kind in values}
+        return cells.where(F.col("_axis").isin(self.axes)).withColumns({**own, "feature": self.feature_at("_axis")})
+
     def wanted_cells(self) -> DataFrame:
         """The :meth:`cells` to predict."""
         return self.cells().where(F.col("fold").isin(*self.folds))
@@ -95,21 +116,6 @@ class Blanks:
             text.alias("predicted_text"),
         )
 
-    def cells(self) -> DataFrame:
-        """Each row once per target, with that cell's ``feature``, ``fold`` and ``number`` or ``text``."""
-        numeric = self.numeric
-        no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-        cells = [
-            {
-                "feature": F.lit(name),
-                "fold": F.get("_folds", self.features.index(name)),
-                "number": F.col(self.alias(name)) if name in numeric else no_number,
-                "text": no_text if name in numeric else F.col(self.alias(name)),
-            }
-            for name in self.targets
-        ]
-        return self.rows.select("*", rows_of(cells))
-
 
 def features_of(df: DataFrame, key: str, columns: Sequence[str] | None) -> list[str]:
     """The given columns, or else every numeric or text column but the key."""

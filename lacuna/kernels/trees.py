@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_BINS = 256
+SCORED_ROWS = 1_024
 
 
 class Settings(NamedTuple):
@@ -71,52 +72,51 @@ class Step(NamedTuple):
     span: np.ndarray
     leaf_values: np.ndarray
 
+    def descend(self, bins: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
+        """The child that each row takes from its node at this level. Stacked steps move many trees at once."""
+        numbers = np.arange(1 << level, 2 << level, dtype=np.uint8)
+        predictor, low, span = (part[..., numbers] for part in self[:3])
+        # Bytes wrap around, so one comparison tests both ends of a range. On all nodes, that still beats a gather.
+        fails = bins[predictor] - low[..., None] > span[..., None]
+        return 2 * nodes + (fails & (nodes[..., None, :] == numbers[:, None])).any(axis=-2)
 
-class Progress(NamedTuple):
-    """Per row: its ``bins`` by predictor, its ``nodes`` by level, and its score from the finished trees."""
+
+class Block(NamedTuple):
+    """Training rows, each with its ``bins`` by predictor, its ``nodes`` by level and its score so far.
+
+    Boolean targets are learned with the logistic loss, and numbers with the squared error.
+    """
 
     bins: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
     nodes: np.ndarray
     scores: np.ndarray
 
     @classmethod
-    def start(cls, bins: np.ndarray, base: float, depth: int) -> Progress:
-        first_nodes = 1 << np.arange(depth, dtype=np.uint8)
-        return cls(bins, np.repeat(first_nodes[:, None], bins.shape[1], axis=1), np.full(bins.shape[1], base))
-
-    def advance(self, step: Step) -> Progress:
-        """Move every row one level down in each growing tree, and add the finished tree to its score."""
-        # Bytes wrap around, so one comparison tests both ends of a range. That is cheaper than any gather.
-        fails = self.bins[step.predictor] - step.low[:, None] > step.span[:, None]
-        below = np.ones((len(self.nodes) + 1, len(self.scores)), dtype=np.uint8)
-        for level, nodes in enumerate(self.nodes):
-            numbers = np.arange(1 << level, 2 << level, dtype=np.uint8)
-            below[level + 1] = 2 * nodes + (fails[1 << level : 2 << level] & (nodes == numbers[:, None])).any(axis=0)
-        return Progress(self.bins, below[:-1], self.scores + step.leaf_values.take(below[-1] - len(step.leaf_values)))
-
-
-class Block(NamedTuple):
-    """Training rows. Boolean targets are learned with the logistic loss, numbers with the squared error."""
-
-    targets: np.ndarray
-    weights: np.ndarray
-    progress: Progress
+    def start(cls, bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, base: float, depth: int) -> Block:
+        nodes = np.repeat(1 << np.arange(depth, dtype=np.uint8)[:, None], len(targets), axis=1)
+        return cls(bins, targets, weights, nodes, np.full(len(targets), base))
 
     def advance(self, step: Step) -> Block:
-        return self._replace(progress=self.progress.advance(step))
+        """Move every row one level down in each growing tree, and add the finished tree to its score."""
+        *below, leaves = (step.descend(self.bins, nodes, level) for level, nodes in enumerate(self.nodes))
+        scores = self.scores + step.leaf_values.take(leaves - len(step.leaf_values))
+        return self._replace(nodes=np.stack([self.nodes[0], *below]), scores=scores)
 
     def histogram(self, binnings: Sequence[Binning]) -> np.ndarray:
         """Sums of gradient (real part) and curvature (imaginary part) by node and bin.
 
         The bins of all predictors lie end to end. One more at the end holds each node's number of rows.
         """
-        bins, nodes, scores = self.progress
+        bins, targets, weights, nodes, scores = self
         slopes = np.empty(len(scores), dtype=complex)
-        if self.targets.dtype == bool:
+        weights = weights.astype(float)
+        if targets.dtype == bool:
             chance = 1 / (1 + np.exp(-scores))
-            slopes.real, slopes.imag = (chance - self.targets) * self.weights, chance * (1 - chance) * self.weights
+            slopes.real, slopes.imag = (chance - targets) * weights, chance * (1 - chance) * weights
         else:
-            slopes.real, slopes.imag = (scores - self.targets) * self.weights, self.weights
+            slopes.real, slopes.imag = (scores - targets) * weights, weights
 
         # Tallying by the nodes of two levels jointly, and then summing either out, halves the work per row.
         depth, starts = len(nodes), _bin_starts(binnings)
@@ -126,7 +126,7 @@ class Block(NamedTuple):
             few, many = 1 << upper, 1 << (depth - upper)
             pairs = ((nodes[upper] - few) * many + (nodes[depth - upper] - many)).astype(np.intp)
             joint = np.zeros(few * many * width, dtype=complex)
-            joint[width - 1 :: width] = np.bincount(pairs, self.weights, few * many)
+            joint[width - 1 :: width] = np.bincount(pairs, weights, few * many)
             pairs *= width
             for start, predictor in zip(starts, bins):
                 np.add.at(joint[start:], pairs + predictor, slopes)
@@ -164,5 +164,18 @@ def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Setting
     return Step(predictor, low, high - low, -rate * leaves.real / (leaves.imag + settings.l2_penalty))
 
 
+def sum_of_trees(steps: Step, bins: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's total over all trees, given the stacked steps. Tree ``t`` has level ``d`` from pass ``t + d``."""
+    leaf_values = steps.leaf_values[depth - 1 :]
+    trees, leaves = leaf_values.shape
+    totals = []
+    for some in np.array_split(bins, bins.shape[1] // SCORED_ROWS + 1, axis=1):
+        nodes = np.ones((trees, some.shape[1]), dtype=np.uint8)
+        for level in range(depth):
+            nodes = Step(*(part[level : level + trees] for part in steps)).descend(some, nodes, level)
+        totals.append(leaf_values.take(nodes + leaves * np.arange(-1, trees - 1)[:, None]).sum(axis=0))
+    return np.concatenate(totals)
+
+
 def _bin_starts(binnings: Sequence[Binning]) -> np.ndarray:
     return np.cumsum([0, *(len(binning.marks) + 1 for binning in binnings)])

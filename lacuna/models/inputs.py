@@ -22,5 +22,5 @@ def all_predictors(predictors: Predictors) -> list[str]:
 
 def only_if_used(value: Column, name: str, predictors: Predictors, blank: float) -> Column:
     """A predictor's value, or ``blank`` where it is null or the row's model may not see it."""
-    users = ", ".join(str(model) for model, allowed in enumerate(predictors) if name in allowed)
-    return F.coalesce(F.when(F.expr(f"{MODEL} in ({users})"), value), F.lit(blank))
+    barred = [model for model, allowed in enumerate(predictors) if name not in allowed]
+    return F.when(F.col(MODEL).isin(barred) | value.isNull(), blank).otherwise(value)

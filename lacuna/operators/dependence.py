@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import is_missing, rows_of, split_by_role
+from lacuna.functions.columns import rows_of, split_by_role
 from lacuna.operators.joins import attach
-from lacuna.operators.missingness import MISSING_LABEL, fill_missing_label
+from lacuna.operators.missingness import MISSING_LABEL, fill_missing_label, with_gap_flags
 from lacuna.operators.reshape import number_cells, stack_labelled, text_cells
 from lacuna.operators.significance import chi_square_of_cells, rank_sum_tests
 from lacuna.operators.slicing import with_group_totals
@@ -26,7 +26,7 @@ def observed_vs_missing_numeric(df: DataFrame, columns: Sequence[str]) -> DataFr
 
     Pairs without values on both sides are left out.
     """
-    flagged, flags = _with_gap_flags(df, columns)
+    flagged, flags = with_gap_flags(df, columns)
     cells = number_cells(flagged, split_by_role(df, columns)[0], list(flags.values()), "comparison_feature")
     divisions = {name: F.col(flag) for name, flag in flags.items()}
     return rank_sum_tests(cells, "value", divisions, ["comparison_feature"], "missing_feature").select(
@@ -41,7 +41,7 @@ def observed_vs_missing_numeric(df: DataFrame, columns: Sequence[str]) -> DataFr
 
 def missing_crosstab(df: DataFrame, columns: Sequence[str], label: str = MISSING_LABEL) -> DataFrame:
     """``observed_count`` and ``missing_count`` per pair and category of each text column, zeros included."""
-    flagged, flags = _with_gap_flags(df, columns)
+    flagged, flags = with_gap_flags(df, columns)
     cells = text_cells(flagged, split_by_role(df, columns)[1], list(flags.values()), "comparison_feature")
     counts = (
         fill_missing_label(cells, ["category"], label)
@@ -95,8 +95,3 @@ def _independence_tests(shares: DataFrame) -> DataFrame:
         rows_of([cell("observed"), cell("missing")]),
     )
     return chi_square_of_cells(cells, PAIR)
-
-
-def _with_gap_flags(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    flags = {name: f"_gap_{position}" for position, name in enumerate(columns)}
-    return df.withColumns({flag: is_missing(df, name) for name, flag in flags.items()}), flags

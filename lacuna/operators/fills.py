@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import as_number, column, is_missing, split_by_role
-from lacuna.operators.joins import Lookup
+from lacuna.operators.joins import attach
 from lacuna.operators.quantiles import DEFAULT_RANK_ERROR, medians, sketch_accuracy
 from lacuna.operators.reshape import number_cells, text_cells
 
@@ -48,12 +48,8 @@ def fit_approximate_medians(
 
 def apply_fills(df: DataFrame, fills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put each group's fills into the gaps of ``df``, which may be a stream; see :func:`fill_from`."""
-    return fill_from(fills_lookup(fills, by).attach_to(df, by), [name for name in fills.columns if name not in by])
-
-
-def fills_lookup(fills: DataFrame, by: Sequence[str] = ()) -> Lookup:
-    """Fitted fills, packed into the struct that :func:`fill_from` reads."""
-    return Lookup.of(fills.select(*by, F.struct("*").alias(FILLS)))
+    packed = fills.select(*by, F.struct("*").alias(FILLS))
+    return fill_from(attach(df, packed, by), [name for name in fills.columns if name not in by])
 
 
 def fill_from(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -23,6 +23,12 @@ def missing_indicators(
     return df.select(*map(column, keep), *flags)
 
 
+def with_gap_flags(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The table with a boolean gap flag per column, and the flags' names, which need no quoting."""
+    flags = {name: f"_gap_{position}" for position, name in enumerate(columns)}
+    return df.withColumns({flag: is_missing(df, name) for name, flag in flags.items()}), flags
+
+
 def split_by_missing(df: DataFrame, name: str, status: str = "status") -> DataFrame:
     """Label each row ``observed`` or ``missing`` by one column."""
     return df.withColumn(status, F.when(is_missing(df, name), "missing").otherwise("observed"))

@@ -22,6 +22,7 @@ from lacuna.sources.workspace import materialize
 SLICE_ROWS_SETTING = "spark.lacuna.sliceRows"
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 2_000_000
+SLICES_PER_CORE = 4
 MAX_SLICES = 1 << 16
 MIN_SAMPLES_PER_SLICE = 32
 SAMPLES_PER_OVERLAP_ROW = 16
@@ -31,8 +32,9 @@ _IS_COPY = "_is_copy"
 
 
 class GroupSizes(NamedTuple):
-    """The rows of the largest group, and how many one task should get."""
+    """The rows of the table and of its largest group, and how many one task should get."""
 
+    total: int
     largest: int
     slice_rows: int
 
@@ -83,22 +85,23 @@ def measure_groups(df: DataFrame, by: Sequence[str]) -> GroupSizes:
     """Size up the groups with one pre-aggregated count. ``spark.lacuna.sliceRows`` overrides the slice size."""
     spark = df.sparkSession
     total, largest = (value or 0 for value in df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first())
-    fair_share = total // (2 * spark.sparkContext.defaultParallelism)
+    fair_share = total // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return GroupSizes(largest, max(int(wanted), total // MAX_SLICES))
+    return GroupSizes(total, largest, int(wanted))
 
 
-def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0) -> Slices:
+def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0, finer: int = 1) -> Slices:
     """Cut every oversized group of ``by`` into slices along ``order``, which is ascending with nulls first.
 
     With ``overlap``, each slice also gets copies of at least that many rows from both neighbours, and
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group. If anything is cut, slices are ``finer`` times smaller than need be.
     """
     sizes = measure_groups(df, by)
     if sizes.fit:
         return Slices(df, by, order, cut=False)
     position = F.struct(*order)
-    marks = materialize(_sample_marks(df.select(*by, position.alias("_mark")), by, sizes.slice_rows, overlap))
+    slice_rows = max(sizes.slice_rows // finer, sizes.total // MAX_SLICES, 1)
+    marks = materialize(_sample_marks(df.select(*by, position.alias("_mark")), by, slice_rows, overlap))
     most_marks = marks.agg(F.max(F.size("_marks"))).first()[0] or 0
     rows = _count_marks_passed(join_null_safe(df, F.broadcast(marks), by, "left"), position, most_marks)
     if overlap:

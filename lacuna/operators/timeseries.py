@@ -7,6 +7,7 @@ overlapping slices, so every operator still shuffles its rows only once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -52,9 +53,12 @@ def change(name: str, window: WindowSpec) -> Column:
 
 
 def centered_mean(name: str, size: int, window: WindowSpec) -> Column:
-    """The mean of the ``size`` rows around this one."""
-    frame = window.rowsBetween(-(size // 2), (size - 1) // 2)
-    return F.when(F.count(column(name)).over(frame) == size, F.sum(column(name)).over(frame) / size)
+    """The mean of the ``size`` rows around this one; null unless they all exist and hold a value."""
+    before, after = size // 2, (size - 1) // 2
+    rows_exist = F.lag(F.lit(True), before).over(window) & F.lead(F.lit(True), after).over(window)
+    # A gap enters as NaN and spoils the sum, which costs half as much as counting the values too.
+    total = F.sum(F.coalesce(column(name), F.lit(math.nan))).over(window.rowsBetween(-before, after))
+    return F.when(rows_exist, F.nanvl(total, F.lit(None)) / size)
 
 
 def average_name(signal: str, size: int) -> str:

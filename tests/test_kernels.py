@@ -48,14 +48,16 @@ def test_the_index_finds_what_comparing_all_rows_finds(donors, k, slack):
 
 def train(parts, binnings, plan):
     """Boost over blocks the way the Spark job does, and return the scores of their rows."""
-    blocks = [
-        trees.Block(targets, weights, trees.Progress.start(np.stack([b.apply(x) for b, x in zip(binnings, columns)]), 0.0, plan.depth))
-        for columns, targets, weights in parts
-    ]
+    blocks, steps = [], []
+    for columns, targets, weights in parts:
+        bins = np.stack([binning.apply(values) for binning, values in zip(binnings, columns)])
+        blocks.append(trees.Block.start(bins, targets, weights, 0.0, plan.depth))
     for done in range(plan.passes):
-        step = trees.choose_step(sum(block.histogram(binnings) for block in blocks), binnings, plan, done)
-        blocks = [block.advance(step) for block in blocks]
-    return np.concatenate([block.progress.scores for block in blocks])
+        steps.append(trees.choose_step(sum(block.histogram(binnings) for block in blocks), binnings, plan, done))
+        blocks = [block.advance(steps[-1]) for block in blocks]
+    stacked = trees.Step(*map(np.stack, zip(*steps)))
+    assert trees.sum_of_trees(stacked, blocks[0].bins, plan.depth) == pytest.approx(blocks[0].scores)
+    return np.concatenate([block.scores for block in blocks])
 
 
 def greedy_tree(columns, targets, depth, min_rows):

@@ -22,7 +22,7 @@ def stated_queries() -> dict:
         if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
             queries = vars(import_module(module.name.removesuffix("_sql")))
             for name, statement in vars(import_module(module.name)).items():
-                if name.isupper() and callable(queries.get(name.lower())):
+                if name[0].isupper() and callable(queries.get(name.lower())):
                     found[name.lower()] = (queries[name.lower()], statement)
     return found
 
