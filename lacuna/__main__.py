@@ -12,7 +12,7 @@ from lacuna.jobs.database import run_customer_database
 from lacuna.jobs.imputation import run_imputation_evaluation
 from lacuna.jobs.missingness import run_missingness_analysis
 from lacuna.jobs.resumable import STAGES, impute_and_publish
-from lacuna.schemas import climate
+from lacuna.schemas import climate, trial
 from lacuna.session import build_session
 
 SHOWN_ROWS = 40
@@ -30,8 +30,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add("missingness", run_missingness_analysis, "Report where customer values are missing and what predicts that.")
-    add("imputation", run_imputation_evaluation, "Complete the customer records by three methods and rank them.")
+    for study in (
+        add("missingness", run_missingness_analysis, "Report where values are missing and what predicts that."),
+        add("imputation", run_imputation_evaluation, "Complete the records by three methods and rank them."),
+    ):
+        study.add_argument(
+            "--infer-schema",
+            dest="schema",
+            action="store_const",
+            const=None,
+            default=trial.RECORD_SCHEMA,
+            help="take the columns from the files instead of expecting those of the customer trial",
+        )
     database = add("database", run_customer_database, "Load raw and completed records into keyed tables and report.")
     database.add_argument("--completed-copy", required=True, help="the table imputed_gbt.parquet of the imputation job")
     resumable = add("impute-and-publish", impute_and_publish, "Impute, load and report, resuming an earlier run.")

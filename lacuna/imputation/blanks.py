@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lacuna.functions.columns import as_number, column, feature_columns, is_missing, split_by_role
-from lacuna.operators.fills import FILLS, cells_to_columns, fill_from
+from lacuna.operators.fills import FILLED_CELLS, FILLS, cells_to_columns, fill_from
 from lacuna.operators.sampling import FOLDS, SEED, stratified_folds
 from lacuna.operators.slicing import spread
 from lacuna.sources.workspace import materialize
@@ -78,7 +79,7 @@ class Blanks:
         return [name for name in self.features if self.alias(name) in aliases]
 
     def cells(self) -> DataFrame:
-        """Each row once per target, with that cell's ``feature``, ``fold`` and, unless a gap, ``number`` or ``text``."""
+        """Each row once per target, with the cell's ``feature``, ``fold`` and any ``number`` or ``text``."""
         numeric = self.numeric
         values = {
             "number": [self.alias(name) if name in numeric else "double(null)" for name in self.features],
@@ -119,7 +120,7 @@ class Blanks:
 
 def features_of(df: DataFrame, key: str, columns: Sequence[str] | None) -> list[str]:
     """The given columns, or else every numeric or text column but the key."""
-    return feature_columns(df, [key]) if columns is None else list(columns)
+    return feature_columns(df, [key, FILLED_CELLS]) if columns is None else list(columns)
 
 
 def write_back(df: DataFrame, key: str, columns: Sequence[str], predictions: DataFrame) -> DataFrame:
@@ -131,6 +132,8 @@ def write_back(df: DataFrame, key: str, columns: Sequence[str], predictions: Dat
 
 
 def _aliased(df: DataFrame, key: str, columns: Sequence[str], folds: Column) -> DataFrame:
+    if not isinstance(df.schema[key].dataType, IntegralType):
+        raise TypeError(f"The key {key} must be an integer; with_row_id can add one.")
     numeric, _ = split_by_role(df, columns)
     values = [as_number(df, name) if name in numeric else column(name) for name in columns]
     return df.select(key, *(value.alias(f"_feature_{i}") for i, value in enumerate(values)), folds.alias("_folds"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,7 +68,8 @@ def search_donors(
         routed = _route(requests, DonorBlock(pilot), enclose(tree, boxes), k, slack)
         offers = routed.select(*_CELL, F.explode("offers").alias("offer"))
         offers = offers.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k, slack))
-    return first_per_group(offers.select(*_CELL, "offer.*"), _CELL, ["ticks", "donor_key"], k, "donor_rank").drop("ticks")
+    ranked = first_per_group(offers.select(*_CELL, "offer.*"), _CELL, ["ticks", "donor_key"], k, "donor_rank")
+    return ranked.drop("ticks")
 
 
 def _draw_pilot(rows: DataFrame, count: int, width: int, block_rows: int) -> tuple[pa.Table, Split | int]:
@@ -100,7 +101,7 @@ def _assign_zones(rows: DataFrame, pilot: pa.Table, tree: Split | int) -> DataFr
 def _measure_zones(zoned: DataFrame, width: int) -> tuple[dict[int, int], dict[int, Box]]:
     """Each zone's number of rows and its box. There are fewer zones than sampled pilot rows."""
 
-    def per_axis(aggregate: str):
+    def per_axis(aggregate: str) -> Column:
         values = (f"nanvl(point[{axis}], null)" for axis in range(width))
         return F.expr(f"array({', '.join(f'{aggregate}({value})' for value in values)})")
 
@@ -134,7 +135,7 @@ def _search_zones(
     plan = F.broadcast(literal_table(spark, layout, "zone int, first_task bigint, blocks bigint, shares bigint"))
     partitions = max(1, min(tasks, PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
 
-    def by_task(side: DataFrame, split_by: str, copied_for: str):
+    def by_task(side: DataFrame, split_by: str, copied_for: str) -> GroupedData:
         placed = side.join(plan, "zone").withColumn(split_by, F.pmod(F.hash("key"), f"{split_by}s"))
         placed = placed.withColumn(copied_for, F.explode(F.sequence(F.lit(0), F.col(f"{copied_for}s") - 1)))
         task = F.col("first_task") + F.col("block") * F.col("shares") + F.col("share")

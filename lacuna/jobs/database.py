@@ -67,7 +67,10 @@ REPORTS = {
     "query_5": Report(
         "query_5_raw_null_vs_imputed_values",
         lambda tables: reports.raw_vs_imputed(
-            tables[CUSTOMERS], tables[RESULTS], reports.with_method_names(tables[IMPUTED], tables[METHODS]), STORED_METHOD
+            tables[CUSTOMERS],
+            tables[RESULTS],
+            reports.with_method_names(tables[IMPUTED], tables[METHODS]),
+            STORED_METHOD,
         ),
     ),
 }
@@ -81,8 +84,8 @@ def run_customer_database(spark: SparkSession, source: str, completed_copy: str,
     """
     records = ingest_customer_files(spark, source, output)
     tables = publish_database(records, {STORED_METHOD: spark.read.parquet(completed_copy)}, output)
-    _, counts = run_together(spark, lambda: export_reports(tables, output), constraints.table_row_counts(tables).collect)
-    write_notes(spark, output, {"Rows per table": dict(counts)})
+    export_reports(tables, output)
+    write_notes(spark, output, {"Rows per table": dict(constraints.table_row_counts(tables).collect())})
     imputed = reports.with_method_names(tables[IMPUTED], tables[METHODS]).select(
         "customer_id",
         "imputed_result_id",
@@ -134,4 +137,5 @@ def publish_with_quarantine(staged: Tables, output: str) -> DataFrame:
 
 def export_reports(tables: Tables, output: str) -> None:
     """Write the five standard reports as CSV."""
-    run_together(tables[CUSTOMERS].sparkSession, *(partial(report.export, tables, output) for report in REPORTS.values()))
+    exports = [partial(report.export, tables, output) for report in REPORTS.values()]
+    run_together(tables[CUSTOMERS].sparkSession, *exports)

@@ -23,9 +23,9 @@ class ReadingStore:
         variables = ", ".join(f"{name} double" for name in climate.VARIABLES)
         key_columns = "station_id bigint, split string, observed_at timestamp_ntz"
         schema = StructType.fromDDL(f"{key_columns}, reading_id bigint, {variables}, received_at timestamp_ntz")
-        key = [*climate.FEED.keys, climate.FEED.time]
+        key, month = [*climate.FEED.keys, climate.FEED.time], month_of(climate.FEED.time)
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/readings", schema, key, climate.DELIVERY_ORDER, month_of(climate.FEED.time))
+        self.table = KeyedTable(spark, f"{folder}/readings", schema, key, climate.DELIVERY_ORDER, month)
 
     def deliver(self, readings: DataFrame, delivery: str) -> None:
         """Merge readings. Those without a time are set aside under the delivery's name."""

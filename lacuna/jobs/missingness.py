@@ -5,53 +5,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lacuna.jobs.ingest import ingest_customer_files
+from lacuna.functions.columns import feature_columns
+from lacuna.jobs.ingest import POSITION, ingest_customer_files
 from lacuna.jobs.notes import write_notes
 from lacuna.models.predictability import best_auc, missingness_predictability
 from lacuna.operators.correlation import correlation_matrix
-from lacuna.operators.dependence import PAIR, observed_vs_missing_categorical, observed_vs_missing_numeric
+from lacuna.operators.dependence import observed_vs_missing_categorical, observed_vs_missing_numeric
 from lacuna.operators.missingness import missing_counts, missing_summary, missingness_correlation
 from lacuna.schemas import trial
-from lacuna.session import run_together
-from lacuna.sources.csv import export, write_csv
+from lacuna.sources.csv import export_together, write_reports
 from lacuna.sources.workspace import materialize
 
 
-def run_missingness_analysis(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Ingest raw customer files and :func:`analyse_missingness` of their records."""
-    return analyse_missingness(ingest_customer_files(spark, source, output), "customer_id", trial.FEATURES, output)
+def run_missingness_analysis(
+    spark: SparkSession, source: str, output: str, schema: StructType | None = trial.RECORD_SCHEMA
+) -> DataFrame:
+    """Ingest raw files, inferring their schema if it is None, and :func:`analyse_missingness` of the records."""
+    records = ingest_customer_files(spark, source, output, schema).drop(*POSITION)
+    return analyse_missingness(records, "customer_id", output)
 
 
-def analyse_missingness(df: DataFrame, key: str, columns: Sequence[str], output: str) -> DataFrame:
+def analyse_missingness(df: DataFrame, key: str, output: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Write five CSV reports and notes on any table; return each feature's gaps and ``best_roc_auc``."""
-    spark = df.sparkSession
-
-    def report(name: str, rows: DataFrame, *order: str) -> DataFrame:
-        return export(rows, f"{output}/{name}", order)
-
-    model_results, *_ = run_together(
-        spark,
-        lambda: report(
-            "missingness_model_results", missingness_predictability(df, key, columns), "missing_feature", "feature_set", "model"
-        ),
-        lambda: report("missing_summary", missing_summary(df, columns), "position"),
-        lambda: report("observed_vs_missing_numeric", observed_vs_missing_numeric(df, columns), *PAIR),
-        lambda: report("observed_vs_missing_categorical", observed_vs_missing_categorical(df, columns), *PAIR, "category"),
-        lambda: write_csv(
-            correlation_matrix(missingness_correlation(df, columns), columns), f"{output}/missingness_indicator_correlation"
-        ),
-    )
-    best = best_auc(model_results).withColumnRenamed("missing_feature", "feature")
-    overview = materialize(missing_counts(df, columns).join(best, "feature", "left"))
-    features = overview.collect()
-    totals = {
-        "Rows": features[0].rows,
-        "Columns": len(features),
-        "Total missing cells": sum(row.missing_count for row in features),
+    spark, columns = df.sparkSession, columns or feature_columns(df, [key])
+    profiles = {
+        "missing_summary": missing_summary(df, columns).orderBy("position"),
+        "missingness_indicator_correlation": correlation_matrix(missingness_correlation(df, columns), columns),
+    }
+    write_reports(spark, profiles, output)
+    comparisons = {
+        "observed_vs_missing_numeric": lambda: observed_vs_missing_numeric(df, columns),
+        "observed_vs_missing_categorical": lambda: observed_vs_missing_categorical(df, columns),
+        "missingness_model_results": lambda: missingness_predictability(df, key, columns),
     }
+    best = best_auc(export_together(spark, comparisons, output)["missingness_model_results"])
+    counts = missing_counts(df, columns)
+    overview = materialize(counts.join(best.withColumnRenamed("missing_feature", "feature"), "feature", "left"))
+
+    features = overview.collect()
     sections = {
-        "Table": totals,
+        "Table": {
+            "Rows": features[0].rows,
+            "Columns": len(features),
+            "Total missing cells": sum(row.missing_count for row in features),
+        },
         "Percent missing": {row.feature: row.missing_percent for row in features},
         "Best ROC AUC": {row.feature: row.best_roc_auc for row in features if row.missing_count},
     }

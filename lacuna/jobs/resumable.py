@@ -7,6 +7,7 @@ still matches, Spark finished every one of its outputs, and no stage before it h
 from __future__ import annotations
 
 from functools import cache
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def impute_and_publish(spark: SparkSession, source: str, output: str, stop_after
     """
     stages = STAGES[: STAGES.index(stop_after) + 1]
     fingerprint = _fingerprint(read_lines(spark, source))
-    finished = next((i for i, stage in enumerate(stages) if not _is_finished(spark, output, stage, fingerprint)), len(STAGES))
+    finished = len(list(takewhile(lambda stage: _is_finished(spark, output, stage, fingerprint), STAGES)))
 
     @cache
     def records() -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import is_missing, present, rows_of
+from lacuna.functions.columns import is_missing, named, present, rows_of
 from lacuna.operators.drift import OBSERVED_ONLY, observed_value
 from lacuna.operators.joins import attach
 from lacuna.operators.relational import first_matches
@@ -63,7 +63,8 @@ def raw_vs_imputed(
     """The first ``n`` gaps of a result column beside the values that one method put there."""
     raw = results.where(is_missing(results, column)).select(KEY, present(results, column).alias(f"raw_{column}"))
     filled = present(named_copies, column).alias(f"{method}_imputed_{column}")
-    return first_matches([customers.select(KEY), raw, named_copies.where(F.col("method") == method).select(KEY, filled)], KEY, n)
+    imputed = named_copies.where(F.col("method") == method).select(KEY, filled)
+    return first_matches([customers.select(KEY), raw, imputed], KEY, n)
 
 
 def sales_change_by_method(customers: DataFrame, results: DataFrame, named_copies: DataFrame) -> DataFrame:
@@ -120,18 +121,20 @@ def _sales(df: DataFrame) -> dict[str, Column]:
 
 
 def _sales_by_segment(customers: DataFrame, results: DataFrame) -> DataFrame:
-    sales, members = _sales(results), F.col("count")
+    def over_matches(total: str) -> Column:
+        return F.sum(F.col("count") * F.col(total))
+
+    sales = _sales(results)
     totals = results.groupBy(KEY).agg(
         *(F.sum(value).alias(f"{name}_sum") for name, value in sales.items()),
         *(F.count(value).alias(f"{name}_count") for name, value in sales.items()),
     )
-    averages = (
-        F.try_divide(F.sum(members * F.col(f"{name}_sum")), F.sum(members * F.col(f"{name}_count"))).alias(f"avg_sales_{name}")
-        for name in sales
-    )
+    averages = {
+        f"avg_sales_{name}": F.try_divide(over_matches(f"{name}_sum"), over_matches(f"{name}_count")) for name in sales
+    }
     segments = customers.dropna(subset=["customer_segment"]).groupBy(KEY, "customer_segment").count()
-    pairs = F.sum(members * F.col("change_count")).alias("pairs")
-    return segments.join(totals, KEY).groupBy("customer_segment").agg(*averages, pairs)
+    matched = segments.join(totals, KEY).groupBy("customer_segment")
+    return matched.agg(*named(averages), over_matches("change_count").alias("pairs"))
 
 
 def _cells(table: DataFrame, features: list[str], *keep: str) -> DataFrame:

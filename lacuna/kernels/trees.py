@@ -47,13 +47,14 @@ class Binning(NamedTuple):
 
     @classmethod
     def fit(cls, column: str, ordered: bool, values: np.ndarray) -> Binning:
-        """Equal-frequency edges for an ordered column, and the most frequent categories for another."""
+        """Quantile edges for an ordered column, and the most frequent categories for another."""
         distinct, counts = np.unique(values, return_counts=True)
         if not ordered:
             return cls(column, ordered, np.sort(distinct[np.argsort(-counts, kind="stable")[: MAX_BINS - 1]]))
         edges = distinct[:-1] / 2 + distinct[1:] / 2
         if len(edges) >= MAX_BINS:
-            ranks = np.arange(1, MAX_BINS) * len(values) / MAX_BINS
+            # Bins narrow towards both ends, where a few rows span a wide range of values.
+            ranks = len(values) * (1 - np.cos(np.pi * np.arange(1, MAX_BINS) / MAX_BINS)) / 2
             edges = np.unique(edges.take(np.searchsorted(counts.cumsum(), ranks), mode="clip"))
         return cls(column, ordered, edges)
 
@@ -173,7 +174,8 @@ def sum_of_trees(steps: Step, bins: np.ndarray, depth: int) -> np.ndarray:
         nodes = np.ones((trees, some.shape[1]), dtype=np.uint8)
         for level in range(depth):
             nodes = Step(*(part[level : level + trees] for part in steps)).descend(some, nodes, level)
-        totals.append(leaf_values.take(nodes + leaves * np.arange(-1, trees - 1)[:, None]).sum(axis=0))
+        # Adding tree by tree gives equal rows equal totals to the last digit, whatever batch they are in.
+        totals.append(sum(leaf_values.take(nodes - leaves + leaves * np.arange(trees)[:, None])))
     return np.concatenate(totals)
 
 

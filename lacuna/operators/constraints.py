@@ -107,16 +107,12 @@ def screen_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Constrain
     screened: dict[str, DataFrame] = {}
     for name, df in tables.items():
         distinct = materialize(nan_to_null(df).groupBy(*df.columns).agg(F.count("*").alias(_COPIES)))
-        # Offending keys are few, so joining them back spares the wide rows a shuffle.
-        offences = [(key, key_violations(distinct, [key]), BAD_KEY) for key in rules[name].keys]
-        for column, parent in rules[name].foreign_keys.items():
-            orphans = foreign_key_violations(distinct, column, accepted_rows(screened[parent]), rules[parent].primary_key)
-            offences.append((column, orphans, BAD_LINK))
         rows = distinct.withColumn(REFUSAL, F.lit(None).cast("string"))
-        for column, offending, reason in offences:
-            marked = attach(rows, offending.select(F.col("key_value").alias(column), F.lit(True).alias("_bad")), [column])
-            refusal = F.coalesce(REFUSAL, F.when(F.isnull(column) | F.col("_bad"), reason))
-            rows = marked.withColumn(REFUSAL, refusal).drop("_bad")
+        for key in rules[name].keys:
+            rows = _refuse(rows, key, key_violations(distinct, [key]), BAD_KEY)
+        for key, parent in rules[name].foreign_keys.items():
+            orphans = foreign_key_violations(distinct, key, accepted_rows(screened[parent]), rules[parent].primary_key)
+            rows = _refuse(rows, key, orphans, BAD_LINK)
         screened[name] = rows
     return screened
 
@@ -147,3 +143,10 @@ def screening_counts(screened: Mapping[str, DataFrame]) -> DataFrame:
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of ``rows`` per ``table_name``."""
     return stack_labelled({name: df.agg(F.count("*").alias("rows")) for name, df in tables.items()}, "table_name")
+
+
+def _refuse(rows: DataFrame, key: str, violations: DataFrame, reason: str) -> DataFrame:
+    """Offending keys are usually few, so joining them back spares the wide rows a shuffle."""
+    offending = violations.select(F.col("key_value").alias(key), F.lit(True).alias("_offends"))
+    refusal = F.coalesce(REFUSAL, F.when(F.isnull(key) | F.col("_offends"), reason))
+    return attach(rows, offending, [key]).withColumn(REFUSAL, refusal).drop("_offends")

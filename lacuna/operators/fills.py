@@ -43,7 +43,8 @@ def fit_approximate_medians(
 ) -> DataFrame:
     """Like :func:`fit_fills` for numeric columns, in a single scan, within ``rank_error`` of the middle rank."""
     accuracy = sketch_accuracy(rank_error)
-    return df.groupBy(*by).agg(*(F.percentile_approx(as_number(df, name), 0.5, accuracy).alias(name) for name in columns))
+    middles = [F.percentile_approx(as_number(df, name), 0.5, accuracy).alias(name) for name in columns]
+    return df.groupBy(*by).agg(*middles)
 
 
 def apply_fills(df: DataFrame, fills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,4 +69,5 @@ def fill_from(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cells_to_columns(columns: Sequence[str], numeric: Sequence[str], number: Column, text: Column) -> list[Column]:
     """Aggregates that turn a group's rows, one per ``feature``, into one column per feature."""
-    return [F.max(F.when(F.col("feature") == name, number if name in numeric else text)).alias(name) for name in columns]
+    values = {name: number if name in numeric else text for name in columns}
+    return [F.max(F.when(F.col("feature") == name, value)).alias(name) for name, value in values.items()]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lacuna.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.lacuna.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 1_000
 SALTS = 256
 

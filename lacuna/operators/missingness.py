@@ -85,7 +85,8 @@ def table_profile(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each column's position, role and missing count, beside the figures of :func:`table_profile`."""
     roles = F.lit([KEY_ROLE if field.name in keys else role_of(field.dataType) for field in df.schema])
-    columns = _count_gaps(df, df.columns).select("*", F.posexplode("gaps").alias("index", "column_name", "missing_count"))
+    each_column = F.posexplode("gaps").alias("index", "column_name", "missing_count")
+    columns = _count_gaps(df, df.columns).select("*", each_column)
     return columns.select(
         "column_name",
         (F.col("index") + 1).alias("position"),

@@ -57,7 +57,9 @@ def stratified_split(
     return marked.withColumn("split", split).drop("_draw", "_last")
 
 
-def stratified_folds(df: DataFrame, key: str, columns: Sequence[str], folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+def stratified_folds(
+    df: DataFrame, key: str, columns: Sequence[str], folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
     """Deal each column's present cells into folds from 1: one row per ``feature`` and key.
 
     The ``stratum`` is a text value itself or a number's equal-frequency bin. Cells are dealt in turn, stratum

@@ -46,7 +46,9 @@ def series_summary(df: DataFrame, layout: SeriesLayout, columns: Sequence[str])
     return join_null_safe(extents, sampling_interval(df, layout), layout.keys, "left")
 
 
-def screening_metrics(df: DataFrame, layout: SeriesLayout, columns: Sequence[str], size: int = TREND_WINDOW) -> DataFrame:
+def screening_metrics(
+    df: DataFrame, layout: SeriesLayout, columns: Sequence[str], size: int = TREND_WINDOW
+) -> DataFrame:
     """Per series and variable: its spread, row-to-row change and spread around its trend, and their ratios.
 
     ``noise_rank`` is 1 for the series' variable whose residuals are largest relative to its own spread.
@@ -70,7 +72,8 @@ def screening_metrics(df: DataFrame, layout: SeriesLayout, columns: Sequence[str
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
     )
-    by_noise = Window.partitionBy(*layout.keys).orderBy(F.round("residual_to_std_ratio", NOISE_DECIMALS).desc(), "variable")
+    noise = F.round("residual_to_std_ratio", NOISE_DECIMALS)
+    by_noise = Window.partitionBy(*layout.keys).orderBy(noise.desc_nulls_last(), "variable")
     return metrics.withColumn("noise_rank", F.row_number().over(by_noise))
 
 
@@ -87,11 +90,9 @@ def smoothing_metrics(
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_average = F.last("last_average", ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, -1))
     points, residual_mean = F.col("points"), F.col("residual_mean")
+    overall_mean = F.try_divide(F.sum(points * residual_mean).over(whole), F.sum(points).over(whole))
     stretches = _smoothed_stretches(df, layout, columns, sizes).withColumns(
-        {
-            "bridge": F.abs(F.col("first_average") - earlier_average),
-            "offset": residual_mean - F.try_divide(F.sum(points * residual_mean).over(whole), F.sum(points).over(whole)),
-        }
+        {"bridge": F.abs(F.col("first_average") - earlier_average), "offset": residual_mean - overall_mean}
     )
 
     steps = F.when(F.sum(points) > 1, F.sum(points) - 1)

@@ -136,7 +136,7 @@ def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, Col
     return attach(df, df.groupBy(*by).agg(*named(totals)), by)
 
 
-def spread(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+def spread(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give every core a share of a table stored in few files, ahead of heavy work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *key) if df.rdd.getNumPartitions() < cores else df

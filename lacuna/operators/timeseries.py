@@ -66,6 +66,11 @@ def average_name(signal: str, size: int) -> str:
     return f"{signal}_ma_{size}_day"
 
 
+def average_columns(signals: Sequence[str], sizes: Sequence[int], window: WindowSpec) -> dict[str, Column]:
+    """The moving average of every signal and size, by name."""
+    return {average_name(signal, size): centered_mean(signal, size, window) for signal in signals for size in sizes}
+
+
 def first_differences(df: DataFrame, layout: SeriesLayout, columns: Sequence[str]) -> DataFrame:
     """The dated rows with one ``<column>_change`` per column."""
     series = slice_series(df, layout, columns)
@@ -77,8 +82,7 @@ def moving_averages(
 ) -> DataFrame:
     """The dated rows with one ``<column>_ma_<size>_day`` per column and size, all from a single sort."""
     series = slice_series(df, layout, columns, sizes)
-    averages = {average_name(name, size): centered_mean(name, size, series.window) for name in columns for size in sizes}
-    return series.with_window_columns(averages).drop(SLICE)
+    return series.with_window_columns(average_columns(columns, sizes, series.window)).drop(SLICE)
 
 
 def with_residuals(smoothed: DataFrame, signal: str, sizes: Sequence[int] = SMOOTHING_WINDOWS) -> DataFrame:
@@ -88,10 +92,14 @@ def with_residuals(smoothed: DataFrame, signal: str, sizes: Sequence[int] = SMOO
     )
 
 
-def trend_and_residuals(df: DataFrame, layout: SeriesLayout, columns: Sequence[str], size: int = TREND_WINDOW) -> DataFrame:
+def trend_and_residuals(
+    df: DataFrame, layout: SeriesLayout, columns: Sequence[str], size: int = TREND_WINDOW
+) -> DataFrame:
     """One row per dated row and ``variable``: its ``value``, centred ``trend`` and ``residual``."""
     smoothed = moving_averages(df, layout, columns, [size])
-    parts = [{"variable": F.lit(name), "value": column(name), "trend": column(average_name(name, size))} for name in columns]
+    parts = [
+        {"variable": F.lit(name), "value": column(name), "trend": column(average_name(name, size))} for name in columns
+    ]
     return smoothed.select(*layout.columns, rows_of(parts)).withColumn("residual", F.col("value") - F.col("trend"))
 
 

@@ -33,7 +33,8 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The staged foreign keys that have no parent."""
-    return all_foreign_key_violations(inputs.staged(spark, folder), CONSTRAINTS).replace(STAGED_NAMES, subset=["table_name"])
+    violations = all_foreign_key_violations(inputs.staged(spark, folder), CONSTRAINTS)
+    return violations.replace(STAGED_NAMES, subset=["table_name"])
 
 
 def publish_checked_tables(spark: SparkSession, folder: str) -> DataFrame:

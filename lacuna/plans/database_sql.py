@@ -6,7 +6,11 @@ from lacuna.schemas.trial import FEATURES
 
 _FEATURES = each("{0}", FEATURES)
 _MATCHES = f"(SELECT * FROM staged_customers JOIN {RESULTS} USING (customer_id))"
-_PRIMARY_KEYS = [("staged_customers", "customer_id"), ("staged_results", "result_id"), ("staged_imputed", "imputed_result_id")]
+_PRIMARY_KEYS = [
+    ("staged_customers", "customer_id"),
+    ("staged_results", "result_id"),
+    ("staged_imputed", "imputed_result_id"),
+]
 _FOREIGN_KEYS = [
     ("staged_results", "customer_id", "staged_customers"),
     ("staged_imputed", "customer_id", "staged_customers"),
@@ -43,7 +47,7 @@ _LOADS = [
     ("imputation_methods", "imputation_methods", "imputation_methods"),
     ("imputed_intervention_results", "imputed", "keyed_imputed"),
 ]
-_KEYED = "(SELECT * FROM (SELECT DISTINCT * FROM {0}) WHERE {1} IS NOT NULL QUALIFY count(*) OVER (PARTITION BY {1}) = 1)"
+_KEYED = "(FROM (SELECT DISTINCT * FROM {0}) WHERE {1} IS NOT NULL QUALIFY count(*) OVER (PARTITION BY {1}) = 1)"
 
 PUBLISH_CHECKED_TABLES = f"""
 WITH results AS {RESULTS}, imputed AS {IMPUTED},

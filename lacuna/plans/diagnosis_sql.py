@@ -111,7 +111,8 @@ _ALL_PAIRS = "(SELECT unnest({0}) AS feature_1), (SELECT unnest({0}) AS feature_
 MISSINGNESS_CORRELATION = f"""
 WITH gaps AS {_RESPONSE_GAPS},
 found AS (
-    SELECT a.feature AS feature_1, b.feature AS feature_2, {correlation("a.missing::INT", "b.missing::INT")} AS correlation
+    SELECT a.feature AS feature_1, b.feature AS feature_2,
+        {correlation("a.missing::INT", "b.missing::INT")} AS correlation
     FROM gaps a JOIN gaps b USING (row_id) GROUP BY ALL)
 SELECT * FROM (FROM {_ALL_PAIRS.format(RESPONSE_FEATURES)}) LEFT JOIN found USING (feature_1, feature_2)
 """
@@ -123,7 +124,8 @@ found AS (
         {correlation("a.value", "b.value")} AS correlation
     FROM numbers a JOIN numbers b USING (row_id) GROUP BY ALL)
 SELECT * REPLACE (coalesce(pairs, 0) AS pairs)
-FROM (FROM {_ALL_PAIRS.format(RESPONSE_NUMBERS)} WHERE feature_1 < feature_2) LEFT JOIN found USING (feature_1, feature_2)
+FROM (FROM {_ALL_PAIRS.format(RESPONSE_NUMBERS)} WHERE feature_1 < feature_2)
+LEFT JOIN found USING (feature_1, feature_2)
 """
 
 OBSERVED_VS_MISSING_NUMERIC = f"""
@@ -151,7 +153,9 @@ SELECT {_PAIR}, 'chi_square', statistic, p_value
 FROM {_chi_square(_labelled(_RESPONSE_GAPS, _RESPONSE_TEXTS), _PAIR, "second", "category")}
 """
 
-_SPLIT_SAMPLES = cells(f"(FROM {READINGS} WHERE split IN ('train', 'test'))", VARIABLES, "station_id, split = 'test' AS second")
+_SPLIT_SAMPLES = cells(
+    f"(FROM {READINGS} WHERE split IN ('train', 'test'))", VARIABLES, "station_id, split = 'test' AS second"
+)
 
 SPLIT_SHIFT_RANK_TEST = f"""
 SELECT station_id, feature AS variable, n1 AS train_count, n2 AS test_count, u_statistic, p_value

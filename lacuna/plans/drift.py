@@ -33,7 +33,8 @@ def correlation_preservation(spark: SparkSession, folder: str) -> DataFrame:
 def method_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The copies, ranked by how little they change the correlations, with the shift of their means."""
     versions = _versions(spark, folder)
-    summary = drift.drift_summary(drift.feature_means(versions, MEASURES), drift.correlation_preservation(versions, MEASURES))
+    correlations = drift.correlation_preservation(versions, MEASURES)
+    summary = drift.drift_summary(drift.feature_means(versions, MEASURES), correlations)
     return rank_report(summary, [F.asc_nulls_last("mean_absolute_correlation_change"), "method"])
 
 

@@ -33,7 +33,8 @@ WITH texts AS (
     FROM {cells("staged_customers", CUSTOMER_FEATURES, _OBSERVED)}
     UNION ALL FROM {cells("staged_results", ["purchase_made"], _OBSERVED)}
     UNION ALL FROM {cells(COPIES, TEXT_FEATURES, "method")}),
-totals AS (SELECT feature, method, count(value) AS present, count(*) - count(value) AS missing_count FROM texts GROUP BY ALL)
+totals AS (
+    SELECT feature, method, count(value) AS present, count(*) - count(value) AS missing_count FROM texts GROUP BY ALL)
 SELECT feature, method, value AS category, count(*) / present AS proportion, missing_count
 FROM texts JOIN totals USING (feature, method) WHERE value IS NOT NULL
 GROUP BY feature, method, value, present, missing_count
@@ -62,7 +63,8 @@ shifts AS (
     FROM means imputed LEFT JOIN (FROM means WHERE method = 'observed_only') observed USING (feature)
     WHERE imputed.method <> 'observed_only' GROUP BY ALL),
 distortions AS (
-    SELECT method, avg(absolute_change) AS mean_absolute_correlation_change FROM ({CORRELATION_PRESERVATION}) GROUP BY ALL)
+    SELECT method, avg(absolute_change) AS mean_absolute_correlation_change
+    FROM ({CORRELATION_PRESERVATION}) GROUP BY ALL)
 SELECT *, row_number() OVER (ORDER BY mean_absolute_correlation_change NULLS LAST, method)::INT AS position
 FROM shifts JOIN distortions USING (method)
 """
@@ -77,7 +79,8 @@ extents AS (
     FROM present GROUP BY feature, method),
 edges AS (
     SELECT *, CASE WHEN span = 0 THEN low - 0.5 ELSE low + bin * (span / bins) END AS lower_edge,
-        CASE WHEN span = 0 THEN low + 0.5 WHEN bin = bins - 1 THEN high ELSE low + (bin + 1) * (span / bins) END AS upper_edge
+        CASE WHEN span = 0 THEN low + 0.5 WHEN bin = bins - 1 THEN high
+            ELSE low + (bin + 1) * (span / bins) END AS upper_edge
     FROM (SELECT *, unnest(range(bins)) AS bin FROM extents))
 SELECT e.feature, e.method, bin::INT AS bin, lower_edge, upper_edge, count(value) AS value_count,
     count(value) / (n * (upper_edge - lower_edge)) AS density

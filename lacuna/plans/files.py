@@ -17,13 +17,19 @@ def ingest_intervention_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_customer_files(spark, table_path(folder, inputs.CUSTOMER_LINES), new_folder(spark, "ingest"))
 
 
+def ingest_inferred_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines read without a declared schema: a column with any word in it stays text."""
+    source = table_path(folder, inputs.CUSTOMER_LINES)
+    return ingest_customer_files(spark, source, new_folder(spark, "ingest"), schema=None)
+
+
 def ingest_climate_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The typed days of every station's train and test file. Malformed lines are written aside."""
     return ingest_climate_files(spark, table_path(folder, inputs.CLIMATE_LINES), new_folder(spark, "ingest"))
 
 
 def infer_csv_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """Which columns of each raw customer file are numeric, judged from its text alone."""
+    """Which columns of each raw customer file are numeric, going by its text alone."""
     return infer_roles(read_table(spark, folder, inputs.CUSTOMER_LINES), ["file_name"])
 
 

@@ -62,9 +62,11 @@ SELECT file_name, position::INT AS position, column_name,
 FROM kinds GROUP BY ALL
 """
 
+_FLOATS = ["wait_minutes", "basket_value", "form_version", "legacy_score"]
+
 EXPORT_CSV_ROUND_TRIP = f"""
 SELECT * REPLACE (
-    {each("CASE WHEN NOT isnan({0}) THEN {0} END AS {0}", ["wait_minutes", "basket_value", "form_version", "legacy_score"])},
+    {each("CASE WHEN NOT isnan({0}) THEN {0} END AS {0}", _FLOATS)},
     {each("nullif({0}, '') AS {0}", RESPONSE_TEXTS)})
 FROM customer_survey
 """

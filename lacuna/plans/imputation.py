@@ -48,7 +48,13 @@ def impute_knn(spark: SparkSession, folder: str) -> DataFrame:
 def impute_knn_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Every missing cell's fill from donors that are at most 10% farther away than the nearest ones."""
     fills = knn.donor_fills(_gaps(spark, folder), slack=knn.APPROXIMATE_SLACK)
-    return fills.select(RECORD_KEY, "feature", F.col("donor_keys").alias("donor_row_ids"), "filled_number", "filled_text")
+    donors = F.col("donor_keys").alias("donor_row_ids")
+    return fills.select(RECORD_KEY, "feature", donors, "filled_number", "filled_text")
+
+
+def wide_impute_knn(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table of mixed types, completed from each cell's five nearest donors."""
+    return knn.impute_knn(inputs.responses(spark, folder), RESPONSE_KEY)
 
 
 def impute_boosted_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +97,11 @@ def masked_predictions_knn(spark: SparkSession, folder: str) -> DataFrame:
     return knn.predict_knn(_masked(spark, folder))
 
 
+def masked_predictions_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known value beside what a boosted model would predict if its fold were hidden."""
+    return boosted.predict_boosted(_masked(spark, folder))
+
+
 def masked_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of all three methods on every feature and hidden fold."""
     return comparison.masked_validation(_masked(spark, folder))

@@ -1,7 +1,15 @@
 """DuckDB statements of the imputers that have a fixed result. The donor search compares all pairs of rows."""
 
 from lacuna.plans.preparation_sql import codes
-from lacuna.plans.shared_sql import MEASURE_CELLS, RECORDS, RESPONSE_NUMBERS, RESPONSE_TEXTS, RESPONSES, TEXT_CELLS, each
+from lacuna.plans.shared_sql import (
+    MEASURE_CELLS,
+    RECORDS,
+    RESPONSE_NUMBERS,
+    RESPONSE_TEXTS,
+    RESPONSES,
+    TEXT_CELLS,
+    each,
+)
 from lacuna.schemas.trial import FEATURES, MEASURES, TEXT_FEATURES
 
 
@@ -40,7 +48,10 @@ donors AS (
     SELECT *, row_number() OVER (PARTITION BY row_id, feature ORDER BY round(distance, 9), donor_row_id) AS donor_rank
     FROM pairs WHERE distance IS NOT NULL QUALIFY donor_rank <= 5)"""
 
-NEAREST_DONORS = f"WITH {_DONORS} SELECT row_id, feature, donor_rank::INT AS donor_rank, donor_row_id, distance FROM donors"
+NEAREST_DONORS = f"""
+WITH {_DONORS}
+SELECT row_id, feature, donor_rank::INT AS donor_rank, donor_row_id, distance FROM donors
+"""
 
 _KNN_COLUMNS = ", ".join(
     f"max({'estimate' if name in MEASURES else 'codes.value'}) FILTER (completed.feature = '{name}') AS {name}"
@@ -50,7 +61,8 @@ _KNN_COLUMNS = ", ".join(
 IMPUTE_KNN = f"""
 WITH {_DONORS},
 fills AS (
-    SELECT row_id, feature, coalesce(avg(value) FILTER (distance = 0), sum(value / distance) / sum(1 / distance)) AS fill
+    SELECT row_id, feature,
+        coalesce(avg(value) FILTER (distance = 0), sum(value / distance) / sum(1 / distance)) AS fill
     FROM donors GROUP BY ALL),
 completed AS (
     SELECT row_id, feature, coalesce(value, fill, mean) AS estimate

@@ -64,7 +64,8 @@ def quantile_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_bins_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quintile bins of the feed's variables, with exact counts."""
-    return quantiles.approximate_bin_counts(inputs.readings(spark, folder), VARIABLES).withColumnRenamed("feature", "variable")
+    bins = quantiles.approximate_bin_counts(inputs.readings(spark, folder), VARIABLES)
+    return bins.withColumnRenamed("feature", "variable")
 
 
 def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,12 +27,20 @@ def first_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_and_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Every training value, split into its centred 14-row trend and a residual."""
-    return timeseries.trend_and_residuals(inputs.training_readings(spark, folder), FEED, VARIABLES).select(*_TREND, "residual")
+    train = inputs.training_readings(spark, folder)
+    return timeseries.trend_and_residuals(train, FEED, VARIABLES).select(*_TREND, "residual")
 
 
 def wind_moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     """All dated readings with centred 7, 14 and 30-row averages of the wind speed."""
-    return timeseries.moving_averages(nan_to_null(inputs.readings(spark, folder).select(*_READING, *VARIABLES)), FEED, [SIGNAL])
+    readings = nan_to_null(inputs.readings(spark, folder).select(*_READING, *VARIABLES))
+    return timeseries.moving_averages(readings, FEED, [SIGNAL])
+
+
+def wind_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the three averages removes from the wind speed, over the whole of every training series."""
+    wind = inputs.training_readings(spark, folder).select(*_READING, SIGNAL)
+    return timeseries.with_residuals(timeseries.moving_averages(wind, FEED, [SIGNAL]), SIGNAL).drop("split")
 
 
 def screening_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,21 +55,24 @@ def smoothing(table: str, order: str) -> str:
 
 SERIES_SUMMARY = f"""
 WITH gaps AS (
-    SELECT station_id, split, (epoch_us(observed_at) - lag(epoch_us(observed_at)) OVER ({_SERIES})) // 86400000000 AS days
+    SELECT station_id, split,
+        (epoch_us(observed_at) - lag(epoch_us(observed_at)) OVER ({_SERIES})) // 86400000000 AS days
     FROM {_DATED}),
 usual AS (
     SELECT station_id, split, days::INT AS most_common_interval_days
     FROM gaps WHERE days IS NOT NULL GROUP BY station_id, split, days
     QUALIFY row_number() OVER (PARTITION BY station_id, split ORDER BY count(*) DESC, days) = 1),
 extents AS (
-    SELECT station_id, split, count(*) AS rows, min(observed_at)::DATE AS start_date, max(observed_at)::DATE AS end_date,
+    SELECT station_id, split, count(*) AS rows,
+        min(observed_at)::DATE AS start_date, max(observed_at)::DATE AS end_date,
         {each("count(*) - count({0})", ["observed_at", *VARIABLES], " + ")} AS missing_values
     FROM {READINGS} GROUP BY ALL)
 SELECT * FROM extents LEFT JOIN usual USING (station_id, split)
 """
 
 FIRST_DIFFERENCES = f"""
-SELECT reading_id, station_id, split, observed_at, {each(f"{{0}} - lag({{0}}) OVER ({_SERIES}) AS {{0}}_change", VARIABLES)}
+SELECT reading_id, station_id, split, observed_at,
+    {each(f"{{0}} - lag({{0}}) OVER ({_SERIES}) AS {{0}}_change", VARIABLES)}
 FROM {_DATED}
 """
 
@@ -95,12 +98,13 @@ SELECT reading_id, variable, station_id, observed_at, value, ma_14_day AS trend
 FROM {points(f"(SELECT * FROM {_TRAIN} WHERE {_IN_ZOOM})", _ORDER)}
 """
 
-SMOOTH_THEN_ZOOM = f"""
+WIND_RESIDUALS = f"""
 SELECT *, {each("wind_speed - wind_speed_ma_{0}_day AS residual_{0}_day", FRAMES)}
 FROM (SELECT reading_id, station_id, observed_at, wind_speed, {wind_averages(_SERIES)} FROM {_TRAIN})
-WHERE {_IN_ZOOM}
 """
 
+SMOOTH_THEN_ZOOM = f"SELECT * FROM ({WIND_RESIDUALS}) WHERE {_IN_ZOOM}"
+
 SMOOTH_NOISIEST_SIGNAL = f"""
 SELECT reading_id, station_id, split, observed_at, variable AS signal, value, {each("ma_{0}_day", FRAMES)}
 FROM {points(_DATED, _ORDER)} JOIN ({SCREENING_METRICS}) USING (station_id, variable)

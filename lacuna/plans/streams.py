@@ -24,7 +24,8 @@ def stream_csv_missing_summary(spark: SparkSession, folder: str) -> DataFrame:
     summary = monitoring.summary_table(spark, f"{work}/summary")
 
     def job(lines: DataFrame) -> DataStreamWriter:
-        return monitoring.monitor_missing(accepted_lines(parse_lines(lines, trial.RECORD_SCHEMA)), trial.FEATURES, summary)
+        records = accepted_lines(parse_lines(lines, trial.RECORD_SCHEMA))
+        return monitoring.monitor_missing(records, trial.FEATURES, summary)
 
     replay(deliveries_by_hash(read_table(spark, folder, inputs.CUSTOMER_LINES), ["file_name", "line_no"]), work, job)
     return summary.read()

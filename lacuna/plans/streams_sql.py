@@ -24,6 +24,7 @@ FROM {READINGS} feed LEFT JOIN medians USING (station_id)
 """
 
 STREAM_WIND_SMOOTHING = f"""
-SELECT station_id, split, observed_at, wind_speed, {wind_averages("PARTITION BY station_id, split ORDER BY observed_at")}
+SELECT station_id, split, observed_at, wind_speed,
+    {wind_averages("PARTITION BY station_id, split ORDER BY observed_at")}
 FROM ({UPSERT_CLIMATE_READINGS})
 """

@@ -5,7 +5,7 @@ For deliveries whose malformed lines must be accounted for one by one, see :mod:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from lacuna.functions.columns import column
 from lacuna.functions.csv_fields import parse_as, parse_number, without_tokens
 from lacuna.session import run_together
+from lacuna.sources.files import require_replaceable
 from lacuna.sources.workspace import materialize
 
 _DIALECT = {
@@ -68,6 +69,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """
     floats = [field.name for field in df.schema if isinstance(field.dataType, (T.FloatType, T.DoubleType))]
     without_nan = df.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floats})
+    require_replaceable(df.sparkSession, folder)
     without_nan.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder)
 
 
@@ -90,6 +92,18 @@ def export(df: DataFrame, folder: str, order: Sequence[str | Column] = ()) -> Da
     return result
 
 
+def export_together(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build and :func:`export` reports side by side, each into its own subfolder and sorted by its columns."""
+
+    def build_and_export(name: str) -> DataFrame:
+        report = reports[name]()
+        return export(report, f"{folder}/{name}", report.columns)
+
+    return dict(zip(reports, run_together(spark, *(partial(build_and_export, name) for name in reports))))
+
+
 def export_query(spark: SparkSession, sql: str, folder: str) -> DataFrame:
     """Run SQL over the session's tables, write the result as CSV and return it."""
     return export(spark.sql(sql), folder)

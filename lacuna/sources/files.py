@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)|\w+=.*")
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
@@ -26,6 +29,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but an earlier Spark output, since overwriting would delete it."""
+    for name in names_in(spark, folder):
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"Not replacing {folder}: {name} is not part of an earlier output.")
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is none."""
     file_system, path = _resolve(spark, location)

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, computed_once
 from lacuna.functions.csv_fields import parse_as, parse_number, split_fields, unquote, without_tokens
@@ -103,5 +103,20 @@ def infer_roles(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     )
 
 
+def infer_schema(lines: DataFrame, file_columns: Sequence[str]) -> StructType:
+    """The schema that the files share: a column is a double if it is numeric in all of them, else text."""
+    columns = (
+        infer_roles(lines, file_columns)
+        .groupBy("position")
+        .agg(F.min("column_name"), F.max("column_name"), F.bool_and(F.col("role") == NUMERIC))
+    )
+    fields = []
+    for position, name, other_name, numeric in sorted(columns.collect()):
+        if name != other_name:
+            raise ValueError(f"The files disagree on column {position}: {name!r} or {other_name!r}.")
+        fields.append(StructField(name, DoubleType() if numeric else StringType()))
+    return StructType(fields)
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.select("*", computed_once(_fields=split_fields(F.col("line_text"))))

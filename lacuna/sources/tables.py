@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lacuna.session import run_together
+from lacuna.sources.files import require_replaceable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,6 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table and return it as read back."""
     path = table_path(folder, name)
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -33,7 +33,8 @@ def monitor_missing(stream: DataFrame, columns: Sequence[str], summary: KeyedTab
 
 def daily_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that :func:`monitor_missing_by_day` keeps."""
-    return KeyedTable(spark, folder, StructType.fromDDL(f"{DAY} date, {_COUNTS}"), [DAY, "feature"], ["rows"], month_of(DAY))
+    schema = StructType.fromDDL(f"{DAY} date, {_COUNTS}")
+    return KeyedTable(spark, folder, schema, [DAY, "feature"], ["rows"], month_of(DAY))
 
 
 def monitor_missing_by_day(stream: DataFrame, time: str, columns: Sequence[str], days: KeyedTable) -> DataStreamWriter:

@@ -16,7 +16,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lacuna.operators.joins import Lookup
 from lacuna.operators.ordering import first_per_group
-from lacuna.operators.timeseries import SMOOTHING_WINDOWS, SeriesLayout, average_name, centered_mean, slice_series
+from lacuna.operators.reshape import stack_labelled
+from lacuna.operators.timeseries import SMOOTHING_WINDOWS, SeriesLayout, average_columns, average_name, slice_series
 from lacuna.sources.keyed_table import KeyedTable, month_of
 from lacuna.sources.workspace import materialize
 
@@ -51,30 +52,32 @@ class SmoothedSeries:
     def revise(self, batch: DataFrame) -> None:
         """Take in a batch of readings; those without a time are ignored. Doing so twice changes nothing."""
         arrived = materialize(batch.where(F.isnotnull(self.layout.time)).select(*self.inputs))
-        rows = self._stored_near(arrived).withColumn("_new", F.lit(False)).unionByName(arrived.withColumn("_new", F.lit(True)))
+        stored = self._stored_near(arrived).withColumn("_new", F.lit(False))
+        rows = stored.unionByName(arrived.withColumn("_new", F.lit(True)))
         current = first_per_group(rows, self.table.key, [*(F.desc(name) for name in self.table.precedence), "_new"])
         series = slice_series(materialize(current), self.layout, [self.signal], self.sizes)
         widest = series.window.rowsBetween(-(max(self.sizes) // 2), (max(self.sizes) - 1) // 2)
-        averages = {average_name(self.signal, size): centered_mean(self.signal, size, series.window) for size in self.sizes}
+        averages = average_columns([self.signal], self.sizes, series.window)
         smoothed = series.with_window_columns({**averages, "_changed": F.max("_new").over(widest)})
         self.table.merge(materialize(smoothed.where("_changed").select(*self.table.schema.names)))
 
     def _stored_near(self, arrived: DataFrame) -> DataFrame:
         """Per series, the stored months with a row less than one window away from a month that gets new rows."""
         keys, month = self.layout.keys, self.table.part.alias("_month")
-        tallies = [
-            rows.groupBy(*keys, month).agg(F.count("*").alias(name))
-            for name, rows in (("stored", self.table.read()), ("arrived", arrived))
-        ]
-        months = tallies[0].unionByName(tallies[1], allowMissingColumns=True).groupBy(*keys, "_month")
-        months = months.agg(F.zeroifnull(F.sum("stored")).alias("stored"), (F.count("arrived") > 0).alias("touched"))
+        both = stack_labelled({"stored": self.table.read(), "new": arrived}, "_origin")
+        is_new = F.col("_origin") == "new"
+        months = both.groupBy(*keys, month).agg(F.count_if(~is_new).alias("stored"), F.bool_or(is_new).alias("touched"))
+
         along = Window.partitionBy(*keys).orderBy("_month")
         end, start = F.col("end"), F.col("end") - F.col("stored")
         touched_before = F.max(F.when(F.col("touched"), end)).over(along)
         touched_after = F.min(F.when(F.col("touched"), start)).over(along.rowsBetween(0, Window.unboundedFollowing))
-        placed = months.withColumn("end", F.sum("stored").over(along))
-        placed = placed.withColumn("between", F.least(start - touched_before, touched_after - end))
-        near = Lookup.of(placed.where((F.col("between") < max(self.sizes)) & (F.col("stored") > 0)).select(*keys, "_month"))
+        near = Lookup.of(
+            months.withColumn("end", F.sum("stored").over(along))
+            .withColumn("rows_between", F.least(start - touched_before, touched_after - end))
+            .where((F.col("rows_between") < max(self.sizes)) & (F.col("stored") > 0))
+            .select(*keys, "_month")
+        )
         parts = [row[0] for row in near.table.select("_month").distinct().collect()]
         stored = self.table.read(parts).select(*self.inputs, month)
         return near.attach_to(stored, [*keys, "_month"], "inner").drop("_month")

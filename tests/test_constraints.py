@@ -6,7 +6,10 @@ from lacuna.operators.relational import first_matches, join_on_key
 from lacuna.sources.tables import literal_table
 from tests.support import NAN, tuples
 
-RULES = {"parent": Constraints("id", unique=("name",)), "child": Constraints("id", foreign_keys={"parent_id": "parent"})}
+RULES = {
+    "parent": Constraints("id", unique=("name",)),
+    "child": Constraints("id", foreign_keys={"parent_id": "parent"}),
+}
 
 
 def family(spark, parents, children):

@@ -39,7 +39,8 @@ def test_curves_equal_the_sum_of_all_kernels(samples, precision, error):
     for name in SAMPLES.keys() - {"constant"}:
         sample = SAMPLES[name]
         grid, bandwidth = np.linspace(sample.min(), sample.max(), 200), sample.std(ddof=1) * len(sample) ** -0.2
-        expected = np.exp(-(((grid[:, None] - sample) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+        z = (grid[:, None] - sample) / bandwidth
+        expected = np.exp(-z * z / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
         assert list(found.loc[name].x) == pytest.approx(grid)
         assert np.abs(found.loc[name].density - expected).max() <= error * expected.max()
 

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from lacuna.imputation.median_mode import impute_median_mode, predict_median_mod
 from lacuna.kernels.trees import Settings
 from lacuna.models import boosting
 from lacuna.plans import imputation, inputs
+from lacuna.plans.shared_sql import RESPONSE_FEATURES, RESPONSE_NUMBERS
 from lacuna.sources.tables import literal_table
 from tests.brute_force import knn_fills
 from tests.compare import assert_same_rows
@@ -66,6 +68,26 @@ def test_knn_fills_equal_brute_force(table, gappy, any_size):
         assert list(completed[feature]) == pytest.approx(list(gappy[feature].fillna(knn_fills(gappy, feature).fill)))
 
 
+def test_knn_fills_of_the_wide_table_equal_brute_force(spark, small_tables):
+    raw = frame(inputs.responses(spark, small_tables), "response_id")[RESPONSE_FEATURES]
+    raw = raw.astype(dict.fromkeys(RESPONSE_NUMBERS, float))
+    completed = frame(imputation.wide_impute_knn(spark, small_tables), "response_id")
+    for feature, known in raw.dropna(axis=1, how="all").items():
+        fills = knn_fills(raw, feature).fill
+        assert list(completed[feature][fills.index]) == pytest.approx(list(fills))
+        assert completed[feature].drop(fills.index).equals(known.dropna())
+
+
+def test_imputing_again_changes_nothing(table):
+    once = impute_median_mode(table, "id")
+    assert tuples(impute_boosted(once.drop("unknown"), "id")) == [(*row[:-2], 0) for row in tuples(once)]
+
+
+def test_the_key_must_be_an_integer(table):
+    with pytest.raises(TypeError, match="with_row_id"):
+        knn.impute_knn(table, "text")
+
+
 def test_masked_knn_equals_hiding_each_fold_and_starting_over(masked, gappy):
     found = frame(knn.predict_knn(masked), "id")
     assert len(found) == gappy.notna().sum().sum()
@@ -105,15 +127,25 @@ def test_boosted_folds_equal_hiding_and_refitting(masked):
     assert_same_rows(together.toArrow(), refitting.predict(replace(some, folds=[4])).toArrow())
 
 
-def test_boosting_across_blocks_equals_boosting_within_one(spark, monkeypatch):
+def test_boosting_across_blocks_equals_boosting_within_one_even_if_caches_are_lost(spark, monkeypatch):
+    passes, sum_by_key = count(1), boosting._sum_by_key
+
+    def lose_caches_now_and_then(histograms, keys):
+        if next(passes) in (2, 5, 8):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return sum_by_key(histograms, keys)
+
     features = ["id % 5 as x", "string(id % 3) as kind", "if(id % 17 = 0, null, id % 5 * (id % 3) + sin(id)) as y"]
     rows, plan = spark.range(1_500).selectExpr("id", *features), FEW_TREES._replace(trees=4)
     within = frame(impute_boosted(rows, "id", settings=plan), "id")
+    monkeypatch.setattr(boosting, "_sum_by_key", lose_caches_now_and_then)
     monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
     monkeypatch.setattr(boosting, "BLOCKS_PER_TASK", 1)
     monkeypatch.setattr(boosting, "MAX_FAN_IN", 3)
     with configured(spark, {boosting.BLOCK_ROWS_SETTING: 300}):
         across = frame(impute_boosted(rows.repartition(4), "id", settings=plan), "id")
+    assert next(passes) == plan.passes + 1
     assert list(across.y) == pytest.approx(list(within.y))
 
 
@@ -125,9 +157,10 @@ def test_a_lone_column_or_value_leaves_only_the_prior(spark):
 
 
 def test_missing_scores_rank_last_and_ties_go_by_name(spark):
-    rows = [("knn", 1, 2, None), ("knn", None, None, 0.5), ("median_mode", 1, 2, None), ("median_mode", None, None, 0.6)]
-    scores = comparison.method_scores(literal_table(spark, rows, "method string, mae double, rmse double, accuracy double"))
-    assert comparison.best_methods(scores) == ("knn", "median_mode")
+    numbers = [("knn", 1, 2, None), ("median_mode", 1, 2, None)]
+    texts = [("knn", None, None, 0.5), ("median_mode", None, None, 0.6)]
+    validation = literal_table(spark, numbers + texts, "method string, mae double, rmse double, accuracy double")
+    assert comparison.best_methods(comparison.method_scores(validation)) == ("knn", "median_mode")
 
 
 def test_two_winners_each_fill_their_own_columns(table):
@@ -137,8 +170,9 @@ def test_two_winners_each_fill_their_own_columns(table):
 
 
 def test_approximate_donors_are_nearly_all_as_near_as_the_exact_ones(spark, medium_tables):
-    raw = frame(inputs.records(spark, medium_tables), "row_id")
-    listed = frame(knn.nearest_donors(Blanks.gaps(inputs.records(spark, medium_tables), "row_id"), slack=knn.APPROXIMATE_SLACK))
+    records = inputs.records(spark, medium_tables)
+    raw = frame(records, "row_id")
+    listed = frame(knn.nearest_donors(Blanks.gaps(records, "row_id"), slack=knn.APPROXIMATE_SLACK))
     fills = frame(imputation.impute_knn_approx(spark, medium_tables), "feature", "row_id")
     for feature, donors in listed.groupby("feature"):
         exact, found = knn_fills(raw, feature), fills.loc[feature]

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lacuna.__main__ import main
 from lacuna.jobs import database, resumable
 from lacuna.jobs.imputation import run_imputation_evaluation
-from lacuna.jobs.ingest import REJECTED, ingest_climate_files, ingest_customer_files
+from lacuna.jobs.ingest import POSITION, REJECTED, ingest_climate_files, ingest_customer_files
 from lacuna.jobs.missingness import run_missingness_analysis
 from lacuna.operators.constraints import ConstraintViolation
-from lacuna.plans import files_sql, inputs, whole_jobs, whole_jobs_sql
+from lacuna.plans import files, files_sql, inputs, whole_jobs, whole_jobs_sql
 from lacuna.schemas import trial
 from lacuna.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, run_sql
@@ -23,7 +23,7 @@ from tests.support import exported, frame, tuples
 def write_files(lines: pd.DataFrame, names: pd.Series, folder: Path) -> str:
     for name, file in lines.groupby(names):
         (folder / name).parent.mkdir(exist_ok=True)
-        (folder / name).write_text("".join(f"{text}\n" for text in file.sort_values("line_no").line_text), encoding="utf-8")
+        (folder / name).write_text("\n".join(file.sort_values("line_no").line_text) + "\n", encoding="utf-8")
     return str(folder)
 
 
@@ -36,7 +36,8 @@ def customer_files(small_tables, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def station_files(small_tables, tmp_path_factory) -> str:
     lines = pd.read_parquet(table_path(small_tables, inputs.CLIMATE_LINES))
-    return write_files(lines, lines.station_id.astype(str) + "/" + lines.split + ".csv", tmp_path_factory.mktemp("stations"))
+    names = lines.station_id.astype(str) + "/Weather" + lines.split.str.title() + ".csv"
+    return write_files(lines, names, tmp_path_factory.mktemp("stations"))
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,27 @@ def test_every_line_is_accounted_for(spark, medium_tables, tmp_path):
     assert accepted + rejected == spark.read.parquet(source).where("line_no > 1 and line_text != ''").count()
 
 
+def test_files_of_any_schema_are_typed_by_what_all_of_them_hold(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    (source / "a.csv").write_text("Net sales,zip.code\n1.5,100\nNA,200\n")
+    (source / "b.csv").write_text("Net sales,zip.code\n2,N1\n")
+    typed = ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None).drop(*POSITION)
+    assert typed.columns == ["customer_id", "Net sales", "zip.code"]
+    assert tuples(typed) == [(1, 1.5, "100"), (2, None, "200"), (3, 2, "N1")]
+    (source / "c.csv").write_text("Net sales,town\n")
+    with pytest.raises(ValueError, match="disagree on column 2"):
+        ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None)
+
+
+def test_an_inferred_schema_keeps_every_well_formed_line(spark, medium_tables):
+    typed = frame(files.ingest_inferred_csv(spark, medium_tables))
+    for name, roles in run_sql(files_sql.INFER_CSV_ROLES, medium_tables).to_pandas().groupby("column_name"):
+        assert (typed[name].dtype == float) == (roles.role == "numeric").all()
+        assert typed[name].isna().sum() == roles.missing_count.sum()
+        assert typed[name].count() == roles.numeric_count.sum() + roles.text_count.sum()
+
+
 def test_station_files_give_what_their_line_table_gives(spark, station_files, small_tables, tmp_path):
     days = ingest_climate_files(spark, station_files, str(tmp_path))
     assert_same_rows(days.toArrow(), run_sql(files_sql.INGEST_CLIMATE_CSV, small_tables))
@@ -105,7 +127,8 @@ def test_the_imputation_summary_agrees_with_its_reports(spark, customer_files, r
         copy = pd.read_parquet(table_path(str(tmp_path), f"imputed_{method}"))[trial.MEASURES]
         assert row.rmse == pytest.approx(pd.to_numeric(scores.rmse[scores.method == method]).mean())
         assert row.mean_absolute_mean_change == pytest.approx((copy.mean() - observed.mean()).abs().mean())
-        assert row.mean_absolute_correlation_change == pytest.approx((copy.corr() - observed.corr()).abs().sum().sum() / 12)
+        changes = (copy.corr() - observed.corr()).abs().to_numpy()
+        assert row.mean_absolute_correlation_change == pytest.approx(changes.sum() / 12)
     assert list(summary.index[summary.best_categorical]) == [summary.accuracy.idxmax()]
     assert f"by RMSE: {summary.rmse.idxmin()}" in (tmp_path / "notes.txt").read_text()
 
@@ -129,7 +152,8 @@ def test_a_bad_copy_stops_the_load_before_anything_is_written(spark, small_table
 
 def test_reports_are_exported_in_their_order(spark, small_tables, tmp_path):
     database.export_reports(inputs.staged(spark, small_tables), str(tmp_path))
-    groups, segments, purchases, *spot_checks = (exported(tmp_path / report.folder) for report in database.REPORTS.values())
+    folders = [tmp_path / report.folder for report in database.REPORTS.values()]
+    groups, segments, purchases, *spot_checks = map(exported, folders)
     assert groups == sorted(groups, key=lambda row: -int(row["customers"]))
     assert segments == sorted(segments, key=lambda row: -float(row["avg_sales_change"] or "-inf"))
     assert purchases == sorted(purchases, key=lambda row: (row["group_name"], row["purchase_made"]))

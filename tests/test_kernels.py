@@ -101,7 +101,9 @@ def test_blocks_and_weights_change_nothing(problem):
 
 def test_columns_with_many_values_fit_a_byte():
     values = np.r_[np.arange(5_000.0), np.full(300, 77.0)]
-    assert np.bincount(trees.Binning.fit("x", True, values).apply(np.arange(5_000.0))).max() < 25
+    sizes = np.bincount(trees.Binning.fit("x", True, values).apply(np.arange(5_000.0)))
+    assert sizes.max() <= np.ceil(np.pi / 2 * len(values) / trees.MAX_BINS)
+    assert sizes[0] == sizes[-1] == 1
     categories = trees.Binning.fit("kind", False, values)
     assert 77 in categories.marks
     assert list(categories.apply(np.array([-1.0, 4_999.0]))) == [trees.MAX_BINS - 1] * 2

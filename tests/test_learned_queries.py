@@ -33,12 +33,14 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, small_tables, tm
     for feature, rows in scores.groupby("missing_feature"):
         labels = records[feature].isna().to_numpy(int)
         assert list(rows.label) == list(labels)
-        assert list(rows.probability) == pytest.approx(brute_force.balanced_logistic(records.drop(columns=feature), labels), abs=1e-6)
+        optimum = brute_force.balanced_logistic(records.drop(columns=feature), labels)
+        assert list(rows.probability) == pytest.approx(optimum, abs=1e-6)
 
 
 def test_a_logistic_model_without_predictors_is_undecided(spark):
     rows = spark.range(9).selectExpr("id", "nullif(id, 0) as x")
-    assert list(frame(missingness_scores(rows, "id", ["x"], ["x"], balanced_logistic, holdout=False)).probability) == pytest.approx([0.5] * 9)
+    scores = missingness_scores(rows, "id", ["x"], ["x"], balanced_logistic, holdout=False)
+    assert list(frame(scores).probability) == pytest.approx([0.5] * 9)
 
 
 def test_models_find_planted_causes_and_no_others(spark):
@@ -78,17 +80,27 @@ def test_boosted_sales_follow_the_earlier_ones(spark, medium_tables, raw):
 
 
 def test_boosted_classes_beat_the_most_frequent_one(spark, medium_tables, raw):
-    for feature, cells in frame(imputation.impute_boosted_categorical(spark, medium_tables), "row_id").groupby("feature"):
+    classified = frame(imputation.impute_boosted_categorical(spark, medium_tables), "row_id")
+    for feature, cells in classified.groupby("feature"):
         known = raw[feature].dropna()
         assert cells.imputed.equals(raw[feature].fillna(cells.predicted))
         assert set(cells.predicted) <= set(known)
         assert (cells.predicted[known.index] == known).mean() > known.value_counts(normalize=True).max() + 0.05
 
 
+def test_boosted_predictions_of_hidden_values_follow_the_true_ones(spark, small_tables):
+    cells = frame(imputation.masked_predictions_boosted(spark, small_tables))
+    assert len(cells) == frame(inputs.records(spark, small_tables))[FEATURES].count().sum()
+    assert (cells.predicted_text.notna() == cells.true_text.notna()).all()
+    for _, numbers in cells.dropna(subset="true_number").groupby("feature"):
+        assert numbers.predicted_number.corr(numbers.true_number) > 0.8
+
+
 def test_validation_covers_every_fold_and_favours_the_learners(spark, medium_tables, raw):
     scores = frame(imputation.masked_validation(spark, medium_tables), "feature", "method", "fold")
     assert len(scores) == len(FEATURES) * 3 * 5
-    assert list(scores.masked_values) == [math.ceil((raw[name].count() - fold + 1) / 5) for name, _, fold in scores.index]
+    fold_sizes = [math.ceil((raw[name].count() - fold + 1) / 5) for name, _, fold in scores.index]
+    assert list(scores.masked_values) == fold_sizes
     numbers, texts = scores.loc[MEASURES], scores.loc[TEXT_FEATURES]
     assert (numbers.mae <= numbers.rmse).all() and numbers.accuracy.isna().all()
     assert texts.accuracy.between(0, 1).all() and texts.mae.isna().all()

@@ -55,7 +55,11 @@ def test_a_complete_column_has_no_gap_correlation(table):
     matrix = correlation_matrix(missingness.missingness_correlation(table, FEATURES), FEATURES)
     together = pytest.approx(3**-0.5)
     assert matrix.columns == ["feature", *FEATURES]
-    assert matrix.collect() == [("net.sales", 1, together, None), ("kind", together, 1, None), ("member", None, None, None)]
+    assert matrix.collect() == [
+        ("net.sales", 1, together, None),
+        ("kind", together, 1, None),
+        ("member", None, None, None),
+    ]
 
 
 def test_a_constant_over_many_partitions_has_no_correlation(spark):

@@ -26,7 +26,8 @@ def test_statistics_stay_in_the_jvm_and_join_on_keys(spark, small_tables, query)
 
 
 def test_donors_are_found_without_pairing_all_rows_or_calling_python_per_row(spark, small_tables):
-    assert not re.search(f"{PAIRING_ALL_ROWS}|BatchEvalPython", final_plan(imputation.nearest_donors(spark, small_tables)))
+    plan = final_plan(imputation.nearest_donors(spark, small_tables))
+    assert not re.search(f"{PAIRING_ALL_ROWS}|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize(
@@ -44,5 +45,7 @@ def test_all_averages_share_one_shuffle_and_one_sort(spark, small_tables, any_si
 def test_the_zoom_reaches_the_scan_and_unused_columns_do_not(spark, small_tables, capsys):
     series.zoom_then_smooth(spark, small_tables).explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PushedFilters: .*EqualTo\(split,train\).*GreaterThanOrEqual\(observed_at.*LessThan\(observed_at", plan)
+    pushed = re.search("PushedFilters: .*", plan).group()
+    assert "EqualTo(split,train)" in pushed
+    assert "GreaterThanOrEqual(observed_at" in pushed and "LessThan(observed_at" in pushed
     assert "received_at" not in plan

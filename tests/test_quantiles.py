@@ -32,7 +32,8 @@ def test_quantiles_equal_numpy(samples, any_size):
 
 
 def test_medians_equal_numpy(samples, any_size):
-    assert dict(medians(samples, "x", ["name"]).collect()) == {name: np.median(sample) for name, sample in GROUPS.items()}
+    expected = {name: np.median(sample) for name, sample in GROUPS.items()}
+    assert dict(medians(samples, "x", ["name"]).collect()) == expected
 
 
 def test_equal_edges_merge_and_bins_include_their_upper_edge(spark):
@@ -52,8 +53,9 @@ def test_approximate_bins_have_near_quintile_edges_and_exact_counts(spark, mediu
         sample = readings[variable].dropna()
         assert [sample.min(), *bins.upper_edge] == [*bins.lower_edge, sample.max()]
         assert list(bins.value_count.cumsum()) == [(sample <= edge).sum() for edge in bins.upper_edge]
+        ranks = [((sample < edge).mean(), (sample <= edge).mean()) for edge in bins.upper_edge]
         for share in (0.2, 0.4, 0.6, 0.8):
-            assert any((sample < edge).mean() - 0.001 <= share <= (sample <= edge).mean() + 0.001 for edge in bins.upper_edge)
+            assert any(below - 0.001 <= share <= through + 0.001 for below, through in ranks)
 
 
 def test_approximate_medians_are_within_their_rank_error(spark, medium_tables):

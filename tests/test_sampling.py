@@ -44,7 +44,8 @@ def test_draws_depend_on_the_seed_but_not_on_storage_or_slicing(spark):
     table = spark.range(400).select("id", (F.col("id") % 3).alias("y"), (F.col("id") % 5).cast("string").alias("word"))
 
     def draws(rows, seed=42):
-        split, folds = stratified_split(rows, "id", "y", seed=seed), stratified_folds(rows, "id", ["y", "word"], seed=seed)
+        split = stratified_split(rows, "id", "y", seed=seed)
+        folds = stratified_folds(rows, "id", ["y", "word"], seed=seed)
         return tuples(split), tuples(folds)
 
     expected = draws(table)

@@ -20,8 +20,8 @@ from tests.support import configured, final_plan, tuples, values
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the null key and a quarter share another."""
-    key = F.expr("case when id % 2 = 0 then null when id % 4 = 1 then 'hot' else string(id % 400) end")
-    return spark.range(0, 6_000, 1, 5).select(key.alias("key"), F.xxhash64("id").alias("at"), (F.col("id") % 7).alias("x"))
+    key = "case when id % 2 = 0 then null when id % 4 = 1 then 'hot' else string(id % 400) end as key"
+    return spark.range(0, 6_000, 1, 5).selectExpr(key, "xxhash64(id) as at", "id % 7 as x")
 
 
 def test_small_groups_are_left_whole(skewed):

@@ -19,7 +19,11 @@ def test_types_are_inferred_after_tokens_are_blanked(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x.y,whole,flag,word,blank\n1.5,1,True, NA,\nNA,null,,1d,N/A\n,3,false,\"a,b\",\n")
     table = csv.read_csv(spark, str(tmp_path))
     assert [kind for _, kind in table.dtypes] == ["double", "bigint", "boolean", "string", "double"]
-    assert table.collect() == [(1.5, 1, True, " NA", None), (None, None, None, "1d", None), (None, 3, False, "a,b", None)]
+    assert table.collect() == [
+        (1.5, 1, True, " NA", None),
+        (None, None, None, "1d", None),
+        (None, 3, False, "a,b", None),
+    ]
 
 
 def test_every_token_is_missing_under_a_declared_schema(spark, tmp_path):
@@ -36,8 +40,9 @@ def test_splits_are_read_into_one_dated_table(spark, tmp_path):
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\0", "﻿", "😀"]
-    words = ["NA", "x" * 50_000, *("".join(letters) for size in (1, 2, 3) for letters in product(alphabet, repeat=size))]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\0", "\ufeff", "😀"]
+    words = ["".join(letters) for size in (1, 2, 3) for letters in product(alphabet, repeat=size)]
+    words += ["NA", "x" * 50_000]
     table = literal_table(spark, [(word, i, word) for i, word in enumerate(words)], "a string, id int, b string")
     csv.write_csv(table, str(tmp_path))
     assert tuples(csv.read_export(spark, str(tmp_path), table.schema)) == tuples(table)
@@ -51,6 +56,14 @@ def test_an_export_replaces_the_last_and_blanks_nan(spark, tmp_path):
     assert tuples(csv.read_export(spark, str(tmp_path), table.schema)) == [(None, None, None), (0.1 + 0.2, "a", moment)]
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
+            csv.write_csv(spark.range(1), str(target))
+    assert (tmp_path / "thesis.txt").read_text() == "keep"
+
+
 def test_published_tables_answer_sql_in_its_order(spark, tmp_path):
     publish_tables(spark, {"published_numbers": spark.range(0, 50, 1, 4)}, str(tmp_path))
     csv.export_query(spark, "SELECT id FROM published_numbers ORDER BY id DESC", str(tmp_path / "report"))

@@ -42,7 +42,8 @@ def test_mann_whitney_of_degenerate_samples(spark):
     ],
 )
 def test_chi_square_counts_empty_cells_and_corrects_two_by_two(spark, counts, dof, statistic, p_value):
-    assert independence_test(spark, counts) == (sum(map(sum, counts)), dof, approx(statistic), approx(p_value, abs=1e-6))
+    rows = sum(map(sum, counts))
+    assert independence_test(spark, counts) == (rows, dof, approx(statistic), approx(p_value, abs=1e-6))
 
 
 def test_chi_square_needs_two_rows_and_columns(spark):

@@ -57,8 +57,8 @@ def test_a_batch_that_fails_after_its_upsert_is_not_counted_twice(spark, tmp_pat
 
 @pytest.fixture
 def smoothed(spark, tmp_path) -> SmoothedSeries:
-    schema = literal_table(spark, [], READING).schema
-    return SmoothedSeries(spark, str(tmp_path), schema, SeriesLayout(("station",), "at"), "x", ["version"], sizes=[3, 6])
+    schema, layout = literal_table(spark, [], READING).schema, SeriesLayout(("station",), "at")
+    return SmoothedSeries(spark, str(tmp_path), schema, layout, "x", ["version"], sizes=[3, 6])
 
 
 def test_averages_are_right_after_every_late_or_corrected_batch(spark, smoothed):
@@ -67,7 +67,10 @@ def test_averages_are_right_after_every_late_or_corrected_batch(spark, smoothed)
     times = [datetime(2018, 1, 1) + timedelta(int(day)) for day in random.choice(900, 40, replace=False)]
     for size in (70, 2, 1, 8):
         numbers = zip(random.integers(2, size=size), random.integers(40, size=size), random.integers(1e9, size=size))
-        batch = [(int(s), times[t], int(version), None if version % 19 == 0 else random.normal()) for s, t, version in numbers]
+        batch = [
+            (int(station), times[time], int(version), None if version % 19 == 0 else random.normal())
+            for station, time, version in numbers
+        ]
         delivered += batch
         smoothed.revise(literal_table(spark, batch, READING))
         latest = pd.DataFrame(delivered, columns=["station", "at", "version", "x"]).sort_values("version")
@@ -79,6 +82,7 @@ def test_averages_are_right_after_every_late_or_corrected_batch(spark, smoothed)
 
 
 def test_a_correction_rewrites_only_the_months_it_reaches(spark, smoothed):
-    smoothed.revise(literal_table(spark, [(1, datetime(2020, 1, 1) + timedelta(day), 0, day) for day in range(150)], READING))
+    days = [(1, datetime(2020, 1, 1) + timedelta(day), 0, day) for day in range(150)]
+    smoothed.revise(literal_table(spark, days, READING))
     smoothed.revise(literal_table(spark, [(1, datetime(2020, 3, 1), 1, -5)], READING))
-    assert [month for month, version in sorted(smoothed.table.part_versions().items()) if version == 2] == [202002, 202003]
+    assert smoothed.table.part_versions() == {202001: 1, 202002: 2, 202003: 2, 202004: 1, 202005: 1}
