@@ -23,6 +23,14 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, with underscores appended until Spark, which ignores case, tells it from all that are taken."""
+    taken = {other.lower() for other in taken}
+    while not name or name.lower() in taken:
+        name += "_"
+    return name
+
+
 def role_of(data_type: T.DataType) -> str:
     """Numbers and booleans are numeric, text is categorical, and anything else is no feature."""
     if isinstance(data_type, (T.NumericType, T.BooleanType)):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, computed_once
+from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, computed_once, unused_name
 from lacuna.functions.csv_fields import parse_as, parse_number, split_fields, unquote, without_tokens
 from lacuna.operators.joins import attach
 
@@ -103,8 +103,11 @@ def infer_roles(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, file_columns: Sequence[str]) -> StructType:
-    """The schema that the files share: a column is a double if it is numeric in all of them, else text."""
+def infer_schema(lines: DataFrame, file_columns: Sequence[str], reserved: Sequence[str] = ()) -> StructType:
+    """The schema that the files share: a column is a double if it is numeric in all of them, else text.
+
+    A heading that is empty, repeated, ``reserved`` or a column of the line table gets an underscore appended.
+    """
     columns = (
         infer_roles(lines, file_columns)
         .groupBy("position")
@@ -114,6 +117,7 @@ def infer_schema(lines: DataFrame, file_columns: Sequence[str]) -> StructType:
     for position, name, other_name, numeric in sorted(columns.collect()):
         if name != other_name:
             raise ValueError(f"The files disagree on column {position}: {name!r} or {other_name!r}.")
+        name = unused_name(name, [*reserved, *lines.columns, *(field.name for field in fields)])
         fields.append(StructField(name, DoubleType() if numeric else StringType()))
     return StructType(fields)
 

@@ -56,11 +56,11 @@ def test_every_line_is_accounted_for(spark, medium_tables, tmp_path):
 def test_files_of_any_schema_are_typed_by_what_all_of_them_hold(spark, tmp_path):
     source = tmp_path / "in"
     source.mkdir()
-    (source / "a.csv").write_text("Net sales,zip.code\n1.5,100\nNA,200\n")
+    (source / "a.csv").write_text("Net sales,zip.code,Customer_ID\n1.5,100,7\nNA,200,8\n")
     (source / "b.csv").write_text("Net sales,zip.code\n2,N1\n")
     typed = ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None).drop(*POSITION)
-    assert typed.columns == ["customer_id", "Net sales", "zip.code"]
-    assert tuples(typed) == [(1, 1.5, "100"), (2, None, "200"), (3, 2, "N1")]
+    assert typed.columns == ["customer_id", "Net sales", "zip.code", "Customer_ID_"]
+    assert tuples(typed) == [(1, 1.5, "100", 7), (2, None, "200", 8), (3, 2, "N1", None)]
     (source / "c.csv").write_text("Net sales,town\n")
     with pytest.raises(ValueError, match="disagree on column 2"):
         ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None)

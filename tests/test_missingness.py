@@ -62,6 +62,11 @@ def test_a_complete_column_has_no_gap_correlation(table):
     ]
 
 
+def test_the_matrix_label_gives_way_to_a_column_of_its_name(table):
+    correlations = missingness.missingness_correlation(table.withColumnRenamed("kind", "Feature"), ["Feature"])
+    assert correlation_matrix(correlations, ["Feature"]).first().asDict() == {"feature_": "Feature", "Feature": 1}
+
+
 def test_a_constant_over_many_partitions_has_no_correlation(spark):
     table = spark.range(0, 343, 1, 7).withColumn("flat", F.lit(0.1))
     assert tuples(pairwise_correlation(table, ["id", "flat"])) == [("flat", "id", 343, None)]
