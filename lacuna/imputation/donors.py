@@ -1,7 +1,6 @@
 """An exact nearest-neighbour join for rows with gaps, without comparing all pairs.
 
-1. A *pilot* of bounded size is set aside: the first rows of every pattern of gaps, which win most ties and
-   share the fewest features with others, and a uniform sample.
+1. A *pilot* of bounded size is set aside: the rows with the lowest keys, which win all ties, and a uniform sample.
 2. A k-d tree grown on the sample divides the other rows into *zones*, and Spark measures each zone's box.
 3. Every wanted cell finds its best donors in the pilot, with no shuffle. The last of them is a limit that a
    true donor has to beat, and the cell is sent only to the zones whose box could.
@@ -24,6 +23,7 @@ from lacuna.kernels.arrays import matrix, vector
 from lacuna.kernels.kdtree import UNBOUNDED, Box, Region, Split, enclose, grow
 from lacuna.kernels.neighbours import OFFER_COLUMNS, DonorBlock, route, search, zones_of
 from lacuna.operators.ordering import first_per_group
+from lacuna.operators.quantiles import holds_rank, place_values
 from lacuna.sources.tables import literal_table
 from lacuna.sources.workspace import materialize
 
@@ -32,7 +32,6 @@ MIN_BLOCK_ROWS = 2_000
 MAX_BLOCK_VALUES = 4_000_000
 MAX_PILOT_VALUES = 1_000_000
 PILOT_SHARE = 1 / 16
-FIRST_ROWS_PER_PATTERN = 1_000
 SAMPLES_PER_ZONE = 16
 MIN_SAMPLE_ROWS = 256
 MIN_VISITORS_PER_TASK = 32_768
@@ -57,11 +56,17 @@ def search_donors(
     spark = rows.sparkSession
     rows = materialize(rows)
     offers = literal_table(spark, [], _OFFERS)
-    if count := rows.count():
+    pilot_size = F.least(F.floor(F.col("n") * PILOT_SHARE), F.lit(MAX_PILOT_VALUES // width))
+    if last_early := place_values(rows, "key", [], holds_rank(pilot_size)).first():
+        count = last_early.n
         fair_share = max(count // spark.sparkContext.defaultParallelism, MIN_BLOCK_ROWS)
         block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, None) or min(fair_share, MAX_BLOCK_VALUES // width))
-        pilot, tree = _draw_pilot(rows, count, width, block_rows)
-        zoned = _assign_zones(rows, pilot, tree)
+        samples = min(max(SAMPLES_PER_ZONE * count // block_rows, MIN_SAMPLE_ROWS), last_early.before)
+        sampled = F.pmod(F.xxhash64("key"), F.lit(count)) < samples
+        in_pilot = sampled | (F.col("key") <= last_early.key)
+        pilot = rows.where(in_pilot).withColumn("sampled", sampled).toArrow()
+        tree = _grow_zones(pilot.filter(pilot["sampled"]), block_rows / count)
+        zoned = _assign_zones(rows.where(~in_pilot), tree)
         zone_rows, boxes = _measure_zones(zoned, width)
         requests = rows.select("key", F.posexplode("folds").alias("axis", "fold"), "point")
         requests = requests.where(F.col("axis").isin(*axes) & F.col("fold").isin(*folds))
@@ -72,30 +77,20 @@ def search_donors(
     return ranked.drop("ticks")
 
 
-def _draw_pilot(rows: DataFrame, count: int, width: int, block_rows: int) -> tuple[pa.Table, Split | int]:
-    """The pilot, whose two parts each have at most ``MAX_PILOT_VALUES`` values, and the tree of zones."""
-    most = min(math.ceil(count * PILOT_SHARE), MAX_PILOT_VALUES // width)
-    samples = min(max(SAMPLES_PER_ZONE * count // block_rows, MIN_SAMPLE_ROWS), most)
-    flagged = rows.withColumn("sampled", F.pmod(F.xxhash64("key"), F.lit(count)) < samples)
-    pattern = F.xxhash64(F.transform("point", lambda value: F.isnan(value)))
-    firsts = first_per_group(flagged.where("not sampled"), [pattern], ["key"], FIRST_ROWS_PER_PATTERN, "turn")
-    firsts = firsts.orderBy("turn", "key").limit(most).drop("turn")
-    pilot = firsts.unionByName(flagged.where("sampled").orderBy("key").limit(2 * most)).toArrow()
-    sample = pilot.filter(pilot["sampled"])
+def _grow_zones(sample: pa.Table, block_share: float) -> Split | int:
+    """Halving leaves a zone between one and two blocks large, and patterns of gaps part off smaller ones."""
     if not len(sample):
-        return pilot, 0
-    # Halving leaves a zone between half and all of this size, and gap patterns part off smaller ones.
-    per_zone = max(2 * block_rows * len(sample) // count, SAMPLES_PER_ZONE)
-    return pilot, grow(vector(sample["key"]), matrix(sample["point"]), per_zone)[0]
+        return 0
+    per_zone = max(int(2 * block_share * len(sample)), SAMPLES_PER_ZONE)
+    return grow(vector(sample["key"]), matrix(sample["point"]), per_zone)[0]
 
 
-def _assign_zones(rows: DataFrame, pilot: pa.Table, tree: Split | int) -> DataFrame:
+def _assign_zones(rows: DataFrame, tree: Split | int) -> DataFrame:
     @F.arrow_udf("int")
     def zone(keys: pa.Array, points: pa.Array) -> pa.Array:
         return zones_of(tree, keys, points)
 
-    pilot_keys = F.broadcast(rows.sparkSession.createDataFrame(pilot.select(["key"])))
-    return materialize(rows.join(pilot_keys, "key", "left_anti").withColumn("zone", zone("key", "point")))
+    return materialize(rows.withColumn("zone", zone("key", "point")))
 
 
 def _measure_zones(zoned: DataFrame, width: int) -> tuple[dict[int, int], dict[int, Box]]:

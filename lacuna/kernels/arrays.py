@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,18 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vector(pc.list_flatten(column)).reshape(len(column), -1)
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of at least this many rows, but for the last."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.Table.from_batches(pending)
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
     """``count`` lists, where list ``i`` holds the values whose owner is ``i``."""
     order = np.argsort(owners, kind="stable")

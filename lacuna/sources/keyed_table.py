@@ -58,13 +58,15 @@ class KeyedTable:
         touched = self.parts_of(batch)
         if not touched:
             return
-        candidates = stack_labelled({"stored": self.read(touched), "new": batch.select(*self.schema.names)}, "_origin")
-        order = [*(F.desc(name) for name in self.precedence), "_origin"]
-        winners = first_per_group(candidates, self.key, order).drop("_origin")
+        order = [F.desc(name) for name in self.precedence]
+        newest = first_per_group(batch.select(*self.schema.names), self.key, order)
+        candidates = stack_labelled({"stored": self.read(touched), "new": newest}, "_origin")
+        # One shuffle by range brings each key's rows together and also lays each part out in few, sorted files.
+        placed = candidates.withColumn(_PART, self.part).repartitionByRange(_PART, *self.key)
+        winners = first_per_group(placed, [_PART, *self.key], [*order, "_origin"]).drop("_origin")
         version = max(self._versions(), default=0) + 1
         manifest = self.part_versions() | dict.fromkeys(touched, version)
-        by_part = winners.withColumn(_PART, self.part).hint("rebalance", _PART)
-        by_part.write.partitionBy(_PART).parquet(f"{self.folder}/{version}")
+        winners.write.partitionBy(_PART).parquet(f"{self.folder}/{version}")
         files.write_text(self.spark, f"{self.folder}/{version}/{_MANIFEST}", json.dumps(manifest))
 
     def part_versions(self) -> dict[int, int]:

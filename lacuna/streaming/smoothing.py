@@ -1,8 +1,8 @@
 """Centred moving averages that stay right when readings come late or are corrected.
 
 A centred window looks ahead, and a late row shifts the windows around it, so no watermark can ever close one.
-The stored table is therefore the state. Each batch reads only the months of each series that lie near its
-rows, and writes only the rows whose window it has changed.
+The stored table is therefore the state. A second, small table counts its rows per series and month. From that,
+each batch tells which months lie near its rows, reads only those, and upserts the rows whose window it changed.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lacuna.operators.joins import Lookup
 from lacuna.operators.ordering import first_per_group
-from lacuna.operators.reshape import stack_labelled
 from lacuna.operators.timeseries import SMOOTHING_WINDOWS, SeriesLayout, average_columns, average_name, slice_series
+from lacuna.session import run_together
 from lacuna.sources.keyed_table import KeyedTable, month_of
 from lacuna.sources.workspace import materialize
 
@@ -41,43 +41,65 @@ class SmoothedSeries:
         self.layout = SeriesLayout(layout.keys, layout.time)
         self.signal, self.sizes = signal, sizes
         self.inputs = [*self.layout.columns, *precedence, signal]
+        self.month = month_of(layout.time).alias("month")
+
         averages = [StructField(average_name(signal, size), DoubleType()) for size in sizes]
         schema = StructType([*(feed_schema[name] for name in self.inputs), *averages])
-        self.table = KeyedTable(spark, folder, schema, self.layout.columns, precedence, month_of(layout.time))
+        self.table = KeyedTable(spark, f"{folder}/averages", schema, self.layout.columns, precedence, self.month)
+
+        schema = StructType([feed_schema[name] for name in layout.keys]).add("month", "integer").add("count", "long")
+        year = F.expr("month div 100")
+        self.month_sizes = KeyedTable(spark, f"{folder}/month_sizes", schema, [*layout.keys, "month"], ["count"], year)
 
     def follow(self, stream: DataFrame) -> DataStreamWriter:
         """The job that passes every batch of a stream to :meth:`revise`."""
         return stream.writeStream.foreachBatch(lambda batch, _: self.revise(batch))
 
     def revise(self, batch: DataFrame) -> None:
-        """Take in a batch of readings; those without a time are ignored. Doing so twice changes nothing."""
+        """Take in a batch of readings; those without a time are ignored.
+
+        Doing so twice changes nothing. After a failure the same batch must come again, as it does in a stream.
+        """
         arrived = materialize(batch.where(F.isnotnull(self.layout.time)).select(*self.inputs))
         stored = self._stored_near(arrived).withColumn("_new", F.lit(False))
         rows = stored.unionByName(arrived.withColumn("_new", F.lit(True)))
-        current = first_per_group(rows, self.table.key, [*(F.desc(name) for name in self.table.precedence), "_new"])
-        series = slice_series(materialize(current), self.layout, [self.signal], self.sizes)
+        order = [*(F.desc(name) for name in self.table.precedence), "_new"]
+        current = materialize(first_per_group(rows, self.table.key, order))
+        run_together(
+            batch.sparkSession,
+            lambda: self.table.merge(materialize(self._changed_rows(current))),
+            lambda: self.month_sizes.merge(current.groupBy(*self.layout.keys, self.month).count()),
+        )
+
+    def _changed_rows(self, current: DataFrame) -> DataFrame:
+        """The rows that have a new one in their widest window, with their averages."""
+        series = slice_series(current, self.layout, [self.signal], self.sizes)
         widest = series.window.rowsBetween(-(max(self.sizes) // 2), (max(self.sizes) - 1) // 2)
         averages = average_columns([self.signal], self.sizes, series.window)
         smoothed = series.with_window_columns({**averages, "_changed": F.max("_new").over(widest)})
-        self.table.merge(materialize(smoothed.where("_changed").select(*self.table.schema.names)))
+        return smoothed.where("_changed").select(*self.table.schema.names)
 
     def _stored_near(self, arrived: DataFrame) -> DataFrame:
         """Per series, the stored months with a row less than one window away from a month that gets new rows."""
-        keys, month = self.layout.keys, self.table.part.alias("_month")
-        both = stack_labelled({"stored": self.table.read(), "new": arrived}, "_origin")
-        is_new = F.col("_origin") == "new"
-        months = both.groupBy(*keys, month).agg(F.count_if(~is_new).alias("stored"), F.bool_or(is_new).alias("touched"))
+        series_month = self.month_sizes.key
+        touched = arrived.select(*self.layout.keys, self.month, F.lit(True).alias("touched"))
+        months = (
+            self.month_sizes.read()
+            .unionByName(touched, allowMissingColumns=True)
+            .groupBy(*series_month)
+            .agg(F.zeroifnull(F.max("count")).alias("stored"), F.bool_or("touched").alias("touched"))
+        )
 
-        along = Window.partitionBy(*keys).orderBy("_month")
+        along = Window.partitionBy(*self.layout.keys).orderBy("month")
         end, start = F.col("end"), F.col("end") - F.col("stored")
         touched_before = F.max(F.when(F.col("touched"), end)).over(along)
         touched_after = F.min(F.when(F.col("touched"), start)).over(along.rowsBetween(0, Window.unboundedFollowing))
         near = Lookup.of(
             months.withColumn("end", F.sum("stored").over(along))
             .withColumn("rows_between", F.least(start - touched_before, touched_after - end))
-            .where((F.col("rows_between") < max(self.sizes)) & (F.col("stored") > 0))
-            .select(*keys, "_month")
+            .where(F.col("rows_between") < max(self.sizes))
+            .select(*series_month)
         )
-        parts = [row[0] for row in near.table.select("_month").distinct().collect()]
-        stored = self.table.read(parts).select(*self.inputs, month)
-        return near.attach_to(stored, [*keys, "_month"], "inner").drop("_month")
+        parts = [row.month for row in near.table.select("month").distinct().collect()]
+        stored = self.table.read(parts).select(*self.inputs, self.month)
+        return near.attach_to(stored, series_month, "inner").drop("month")
