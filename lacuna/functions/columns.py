@@ -38,6 +38,11 @@ def role_of(data_type: T.DataType) -> str:
     return CATEGORICAL if isinstance(data_type, T.StringType) else EXCLUDED
 
 
+def is_floating(data_type: T.DataType) -> bool:
+    """Whether the type can hold NaN."""
+    return isinstance(data_type, (T.FloatType, T.DoubleType))
+
+
 def feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The numeric and categorical columns in schema order, without keys or others named in ``exclude``."""
     return [field.name for field in df.schema if field.name not in exclude and role_of(field.dataType) != EXCLUDED]
@@ -67,6 +72,11 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return F.expr(f"isnull({_present_sql(df, name)})")
 
 
+def may_be_missing(df: DataFrame, name: str) -> bool:
+    """Whether the schema leaves room for a gap in the column."""
+    return df.schema[name].nullable or is_floating(df.schema[name].dataType)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions aliased by their keys."""
     return [expression.alias(name) for name, expression in columns.items()]
@@ -83,6 +93,6 @@ def computed_once(**columns: Column) -> Column:
 
 
 def _present_sql(df: DataFrame, name: str) -> str:
-    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+    if is_floating(df.schema[name].dataType):
         return f"if(isnan({quoted(name)}), null, {quoted(name)})"
     return quoted(name)

@@ -18,7 +18,7 @@ from lacuna.functions.columns import as_number, column, feature_columns, is_miss
 from lacuna.operators.fills import FILLED_CELLS, FILLS, cells_to_columns, fill_from
 from lacuna.operators.sampling import FOLDS, SEED, stratified_folds
 from lacuna.operators.slicing import spread
-from lacuna.sources.workspace import materialize
+from lacuna.sources.tables import stage
 
 GAP = 0
 
@@ -52,7 +52,7 @@ class Blanks:
         fold_of = (F.max(F.when(F.col("feature") == name, F.col("fold")).otherwise(GAP)) for name in columns)
         dealt = stratified_folds(df, key, columns, folds, seed).groupBy(key).agg(F.array(*fold_of).alias("_folds"))
         row_folds = F.coalesce("_folds", F.array_repeat(F.lit(GAP), len(columns)))
-        rows = materialize(_aliased(df.join(dealt, key, "left"), key, columns, row_folds))
+        rows = stage(_aliased(df.join(dealt, key, "left"), key, columns, row_folds))
         return cls(spread(rows, [key]), key, columns, columns, range(1, folds + 1))
 
     def alias(self, feature: str) -> str:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,26 +55,31 @@ def search_donors(
     """
     spark = rows.sparkSession
     rows = materialize(rows)
-    offers = literal_table(spark, [], _OFFERS)
-    pilot_size = F.least(F.floor(F.col("n") * PILOT_SHARE), F.lit(MAX_PILOT_VALUES // width))
-    if last_early := place_values(rows, "key", [], holds_rank(pilot_size)).first():
-        count = last_early.n
-        fair_share = max(count // spark.sparkContext.defaultParallelism, MIN_BLOCK_ROWS)
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, None) or min(fair_share, MAX_BLOCK_VALUES // width))
-        samples = min(max(SAMPLES_PER_ZONE * count // block_rows, MIN_SAMPLE_ROWS), last_early.before)
-        sampled = F.pmod(F.xxhash64("key"), F.lit(count)) < samples
-        in_pilot = sampled | (F.col("key") <= last_early.key)
-        pilot = rows.where(in_pilot).withColumn("sampled", sampled).toArrow()
-        tree = _grow_zones(pilot.filter(pilot["sampled"]), block_rows / count)
-        zoned = _assign_zones(rows.where(~in_pilot), tree)
-        zone_rows, boxes = _measure_zones(zoned, width)
-        requests = rows.select("key", F.posexplode("folds").alias("axis", "fold"), "point")
-        requests = requests.where(F.col("axis").isin(*axes) & F.col("fold").isin(*folds))
-        routed = _route(requests, DonorBlock(pilot), enclose(tree, boxes), k, slack)
-        offers = routed.select(*_CELL, F.explode("offers").alias("offer"))
-        offers = offers.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k, slack))
-    ranked = first_per_group(offers.select(*_CELL, "offer.*"), _CELL, ["ticks", "donor_key"], k, "donor_rank")
-    return ranked.drop("ticks")
+    early_rows = F.least(F.floor(F.col("n") * PILOT_SHARE), F.lit(MAX_PILOT_VALUES // width))
+    last_early = place_values(rows, "key", [], holds_rank(early_rows)).first()
+    if last_early is None:
+        return _best_offers(literal_table(spark, [], _OFFERS), k)
+
+    fair_share = max(last_early.n // spark.sparkContext.defaultParallelism, MIN_BLOCK_ROWS)
+    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, None) or min(fair_share, MAX_BLOCK_VALUES // width))
+    pilot, others = _set_pilot_aside(rows, last_early, block_rows)
+    tree = _grow_zones(pilot.filter(pilot["sampled"]), block_rows / last_early.n)
+    zoned = _assign_zones(others, tree)
+    zone_rows, boxes = _measure_zones(zoned, width)
+
+    cells = rows.select("key", F.posexplode("folds").alias("axis", "fold"), "point")
+    requests = cells.where(F.col("axis").isin(*axes) & F.col("fold").isin(*folds))
+    routed = _route(requests, DonorBlock(pilot), enclose(tree, boxes), k, slack)
+    from_pilot = routed.select(*_CELL, F.explode("offers").alias("offer"))
+    return _best_offers(from_pilot.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k, slack)), k)
+
+
+def _set_pilot_aside(rows: DataFrame, last_early: Row, block_rows: int) -> tuple[pa.Table, DataFrame]:
+    """The pilot and the other rows. Neither part of the pilot has more than about ``MAX_PILOT_VALUES`` values."""
+    samples = min(max(SAMPLES_PER_ZONE * last_early.n // block_rows, MIN_SAMPLE_ROWS), last_early.before)
+    sampled = F.pmod(F.xxhash64("key"), F.lit(last_early.n)) < samples
+    in_pilot = sampled | (F.col("key") <= last_early.key)
+    return rows.where(in_pilot).withColumn("sampled", sampled).toArrow(), rows.where(~in_pilot)
 
 
 def _grow_zones(sample: pa.Table, block_share: float) -> Split | int:
@@ -118,7 +123,7 @@ def _route(requests: DataFrame, pilot: DonorBlock, zones: Region | None, k: int,
 def _search_zones(
     routed: DataFrame, zoned: DataFrame, zone_rows: dict[int, int], block_rows: int, k: int, slack: float
 ) -> DataFrame:
-    """One task per block of a zone's rows and share of its visitors."""
+    """One task per block of a zone's rows and share of its visitors. The broadcast layout has one row per zone."""
     spark = routed.sparkSession
     visits = routed.withColumn("zone", F.explode("zones")).drop("zones", "offers")
     layout, tasks = [], 0
@@ -139,3 +144,8 @@ def _search_zones(
 
     meetings = by_task(visits, "share", "block").cogroup(by_task(zoned, "block", "share"))
     return meetings.applyInArrow(lambda visitors, donors: search(visitors, donors, k, slack), _OFFERS)
+
+
+def _best_offers(offers: DataFrame, k: int) -> DataFrame:
+    ranked = first_per_group(offers.select(*_CELL, "offer.*"), _CELL, ["ticks", "donor_key"], k, "donor_rank")
+    return ranked.drop("ticks")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODEL = "_model"
@@ -24,3 +24,10 @@ def only_if_used(value: Column, name: str, predictors: Predictors, blank: float)
     """A predictor's value, or ``blank`` where it is null or the row's model may not see it."""
     barred = [model for model, allowed in enumerate(predictors) if name not in allowed]
     return F.when(F.col(MODEL).isin(barred) | value.isNull(), blank).otherwise(value)
+
+
+def class_sizes(train: DataFrame) -> DataFrame:
+    """The ``negatives`` and ``positives`` by a 0/1 ``label``, for each model that has both."""
+    negatives, positives = (F.count_if(F.col("label") == label) for label in (0, 1))
+    sizes = train.groupBy(MODEL).agg(negatives.alias("negatives"), positives.alias("positives"))
+    return sizes.where(F.least("negatives", "positives") > 0)

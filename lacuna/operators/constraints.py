@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lacuna.functions.columns import rows_of
 from lacuna.operators.joins import attach
 from lacuna.operators.reshape import nan_to_null, stack_labelled
+from lacuna.session import run_together
 from lacuna.sources.workspace import materialize
 
 REFUSAL = "refusal"
@@ -104,16 +105,21 @@ def screen_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Constrain
     A row is refused if a key is null or shared with a different row, or else if a foreign key is null or has
     no accepted parent. Parents must come before their children in ``tables``.
     """
-    screened: dict[str, DataFrame] = {}
-    for name, df in tables.items():
+
+    def check_keys(name: str, df: DataFrame) -> DataFrame:
         distinct = materialize(nan_to_null(df).groupBy(*df.columns).agg(F.count("*").alias(_COPIES)))
         rows = distinct.withColumn(REFUSAL, F.lit(None).cast("string"))
         for key in rules[name].keys:
             rows = _refuse(rows, key, key_violations(distinct, [key]), BAD_KEY)
+        return rows
+
+    spark = next(iter(tables.values())).sparkSession
+    screened = dict(zip(tables, run_together(spark, *(partial(check_keys, *table) for table in tables.items()))))
+    for name in tables:
         for key, parent in rules[name].foreign_keys.items():
-            orphans = foreign_key_violations(distinct, key, accepted_rows(screened[parent]), rules[parent].primary_key)
-            rows = _refuse(rows, key, orphans, BAD_LINK)
-        screened[name] = rows
+            parents = accepted_rows(screened[parent])
+            orphans = foreign_key_violations(tables[name], key, parents, rules[parent].primary_key)
+            screened[name] = _refuse(screened[name], key, orphans, BAD_LINK)
     return screened
 
 

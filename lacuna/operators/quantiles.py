@@ -81,8 +81,8 @@ def quantile_bins(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     """
     cells = number_cells(df, columns, keep).where(F.isnotnull("value"))
     found = quantiles(cells, "value", ["feature"], bins)
-    edges = materialize(found.select("feature", F.array_distinct("quantiles").alias("edges")))
-    binned = cells.join(F.broadcast(edges), "feature").withColumn("bin", _bin_of_value(bins))
+    edges_per_column = materialize(found.select("feature", F.array_distinct("quantiles").alias("edges")))
+    binned = cells.join(F.broadcast(edges_per_column), "feature").withColumn("bin", _bin_of_value(bins))
     return binned.select("feature", *keep, "value", "bin", *_edges_of_bin())
 
 
@@ -98,8 +98,8 @@ def approximate_bin_counts(
     all_edges = F.concat(F.array(F.min("value")), F.sort_array(inner), F.array(F.max("value")))
     # Adding 0.0 turns -0.0 into 0.0, which array_distinct would otherwise keep apart.
     distinct_edges = F.array_distinct(F.transform(all_edges, lambda edge: edge + 0.0))
-    edges = F.broadcast(cells.groupBy("feature").agg(distinct_edges.alias("edges")))
-    binned = cells.join(edges, "feature").withColumn("bin", _bin_of_value(bins))
+    edges_per_column = cells.groupBy("feature").agg(distinct_edges.alias("edges"))
+    binned = cells.join(F.broadcast(edges_per_column), "feature").withColumn("bin", _bin_of_value(bins))
     return binned.groupBy("feature", "bin", *_edges_of_bin()).agg(F.count("*").alias("value_count"))
 
 

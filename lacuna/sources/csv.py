@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lacuna.functions.columns import column
+from lacuna.functions.columns import column, is_floating, present
 from lacuna.functions.csv_fields import parse_as, parse_number, without_tokens
 from lacuna.session import run_together
 from lacuna.sources.files import require_replaceable
@@ -67,8 +67,8 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
     A sorted table keeps its order: its part files, taken by name, follow one another.
     """
-    floats = [field.name for field in df.schema if isinstance(field.dataType, (T.FloatType, T.DoubleType))]
-    without_nan = df.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floats})
+    floats = [field.name for field in df.schema if is_floating(field.dataType)]
+    without_nan = df.withColumns({name: present(df, name) for name in floats})
     require_replaceable(df.sparkSession, folder)
     without_nan.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder)
 
@@ -110,7 +110,7 @@ def export_query(spark: SparkSession, sql: str, folder: str) -> DataFrame:
 
 
 def _infer_schema(text: DataFrame) -> T.StructType:
-    def fits(name: str):
+    def fits(name: str) -> Column:
         value = column(name)
         tests = [value.try_cast("bigint").isNotNull(), parse_number(value).isNotNull()]
         tests.append(F.lower(value).isin("true", "false"))

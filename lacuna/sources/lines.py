@@ -106,17 +106,17 @@ def infer_roles(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
 def infer_schema(lines: DataFrame, file_columns: Sequence[str], reserved: Sequence[str] = ()) -> StructType:
     """The schema that the files share: a column is a double if it is numeric in all of them, else text.
 
-    A heading that is empty, repeated, ``reserved`` or a column of the line table gets an underscore appended.
+    Columns go by position and take the heading that most files give them. One that is empty, repeated,
+    ``reserved`` or a column of the line table gets an underscore appended.
     """
-    columns = (
+    headings = (
         infer_roles(lines, file_columns)
-        .groupBy("position")
-        .agg(F.min("column_name"), F.max("column_name"), F.bool_and(F.col("role") == NUMERIC))
+        .groupBy("position", "column_name")
+        .agg(F.count("*").alias("files"), F.bool_and(F.col("role") == NUMERIC).alias("numeric"))
     )
+    usual_heading = F.min_by("column_name", F.struct(-F.col("files"), "column_name"))
     fields = []
-    for position, name, other_name, numeric in sorted(columns.collect()):
-        if name != other_name:
-            raise ValueError(f"The files disagree on column {position}: {name!r} or {other_name!r}.")
+    for _, name, numeric in sorted(headings.groupBy("position").agg(usual_heading, F.bool_and("numeric")).collect()):
         name = unused_name(name, [*reserved, *lines.columns, *(field.name for field in fields)])
         fields.append(StructField(name, DoubleType() if numeric else StringType()))
     return StructType(fields)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from lacuna.session import run_together
 from lacuna.sources.files import require_replaceable
+from lacuna.sources.workspace import new_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,6 +33,11 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store an intermediate result in the shared folder. Unlike a checkpoint, it can be read column by column."""
+    return write_table(df, new_folder(df.sparkSession, "stage"), "rows", partition_by)
+
+
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace several tables at once and return them as read back."""
     written = run_together(spark, *(partial(write_table, df, folder, name) for name, df in tables.items()))

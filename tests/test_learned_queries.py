@@ -1,12 +1,13 @@
 """Named queries whose results are learned: checked by held-out accuracy and by what must always hold."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.models.classifiers import balanced_logistic
+from lacuna.models.logistic import MAX_NEWTON_COEFFICIENTS, balanced_logistic
 from lacuna.models.predictability import METRICS, missingness_predictability, missingness_scores
 from lacuna.plans import imputation, imputation_sql, inputs, prediction, whole_jobs
 from lacuna.schemas.trial import FEATURES, MEASURES, TEXT_FEATURES
@@ -34,7 +35,16 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, small_tables, tm
         labels = records[feature].isna().to_numpy(int)
         assert list(rows.label) == list(labels)
         optimum = brute_force.balanced_logistic(records.drop(columns=feature), labels)
-        assert list(rows.probability) == pytest.approx(optimum, abs=1e-6)
+        assert list(rows.probability) == pytest.approx(optimum, abs=1e-10)
+
+
+def test_a_logistic_model_with_many_categories_comes_close_to_its_optimum(spark):
+    towns = MAX_NEWTON_COEFFICIENTS + 10
+    rows = spark.range(3 * towns).selectExpr("id", f"string(id % {towns}) as town", "nullif(id % 7, 0) as x")
+    scores = missingness_scores(rows, "id", ["town", "x"], ["x"], partial(balanced_logistic, exact=True), holdout=False)
+    table = frame(rows, "id")
+    optimum = brute_force.balanced_logistic(table[["town"]], table.x.isna().to_numpy(int))
+    assert list(frame(scores, "id").probability) == pytest.approx(optimum, abs=1e-6)
 
 
 def test_a_logistic_model_without_predictors_is_undecided(spark):
