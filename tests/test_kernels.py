@@ -31,10 +31,10 @@ def requests_for(donors: kdtree.Donors) -> kdtree.Requests:
 
 
 @settings(max_examples=120, deadline=None, database=None, derandomize=True)
-@given(point_sets(), st.sampled_from([1, 5]), st.sampled_from([0.0, 0.3]))
-def test_the_index_finds_what_comparing_all_rows_finds(donors, k, slack):
+@given(point_sets(), st.sampled_from([1, 5]), st.sampled_from([0.0, 0.3]), st.sampled_from([8, 128]))
+def test_the_index_finds_what_comparing_all_rows_finds(donors, k, slack, leaf_rows):
     requests = requests_for(donors)
-    asked, found = kdtree.DonorIndex(donors).nearest(requests, k, slack)
+    asked, found = kdtree.DonorIndex(donors, leaf_rows).nearest(requests, k, slack)
     for number, (point, axis, fold) in enumerate(zip(*requests[:3])):
         eligible = ~np.isin(donors.folds[:, axis], [0, fold])
         expected, distances = brute_force.nearest(donors.points, donors.keys, point, eligible, k)
