@@ -1,6 +1,7 @@
 """An exact nearest-neighbour join for rows with gaps, without comparing all pairs.
 
-1. A *pilot* of bounded size is set aside: the rows with the lowest keys, which win all ties, and a uniform sample.
+1. A *pilot* of bounded size is set aside: the rows with the lowest keys, which win all ties, a uniform sample,
+   and some holders of every feature, however rare.
 2. A k-d tree grown on the sample divides the other rows into *zones*, and Spark measures each zone's box.
 3. Every wanted cell finds its best donors in the pilot, with no shuffle. The last of them is a limit that a
    true donor has to beat, and the cell is sent only to the zones whose box could.
@@ -24,6 +25,7 @@ from lacuna.kernels.kdtree import UNBOUNDED, Box, Region, Split, enclose, grow
 from lacuna.kernels.neighbours import OFFER_COLUMNS, DonorBlock, route, search, zones_of
 from lacuna.operators.ordering import first_per_group
 from lacuna.operators.quantiles import holds_rank, place_values
+from lacuna.session import run_together
 from lacuna.sources.tables import literal_table
 from lacuna.sources.workspace import materialize
 
@@ -56,13 +58,17 @@ def search_donors(
     spark = rows.sparkSession
     rows = materialize(rows)
     early_rows = F.least(F.floor(F.col("n") * PILOT_SHARE), F.lit(MAX_PILOT_VALUES // width))
-    last_early = place_values(rows, "key", [], holds_rank(early_rows)).first()
+    last_early, holders = run_together(
+        spark,
+        lambda: place_values(rows, "key", [], holds_rank(early_rows)).first(),
+        rows.agg(*(F.count_if(F.get("folds", axis) > 0) for axis in axes)).first,
+    )
     if last_early is None:
         return _best_offers(literal_table(spark, [], _OFFERS), k)
 
     fair_share = max(last_early.n // spark.sparkContext.defaultParallelism, MIN_BLOCK_ROWS)
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, None) or min(fair_share, MAX_BLOCK_VALUES // width))
-    pilot, others = _set_pilot_aside(rows, last_early, block_rows)
+    pilot, others = _set_pilot_aside(rows, last_early, dict(zip(axes, holders)), block_rows)
     tree = _grow_zones(pilot.filter(pilot["sampled"]), block_rows / last_early.n)
     zoned = _assign_zones(others, tree)
     zone_rows, boxes = _measure_zones(zoned, width)
@@ -74,11 +80,16 @@ def search_donors(
     return _best_offers(from_pilot.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k, slack)), k)
 
 
-def _set_pilot_aside(rows: DataFrame, last_early: Row, block_rows: int) -> tuple[pa.Table, DataFrame]:
-    """The pilot and the other rows. Neither part of the pilot has more than about ``MAX_PILOT_VALUES`` values."""
+def _set_pilot_aside(
+    rows: DataFrame, last_early: Row, holders: dict[int, int], block_rows: int
+) -> tuple[pa.Table, DataFrame]:
+    """The pilot and the other rows. No part of the pilot has more than about ``MAX_PILOT_VALUES`` values."""
     samples = min(max(SAMPLES_PER_ZONE * last_early.n // block_rows, MIN_SAMPLE_ROWS), last_early.before)
-    sampled = F.pmod(F.xxhash64("key"), F.lit(last_early.n)) < samples
-    in_pilot = sampled | (F.col("key") <= last_early.key)
+    draw = F.xxhash64("key")
+    sampled = F.pmod(draw, F.lit(last_early.n)) < samples
+    scarcest = F.array_min(F.array(*(F.when(F.get("folds", axis) > 0, max(n, 1)) for axis, n in holders.items())))
+    scarce = F.coalesce(F.pmod(draw, scarcest) < samples / len(holders), F.lit(False))
+    in_pilot = (F.col("key") <= last_early.key) | sampled | scarce
     return rows.where(in_pilot).withColumn("sampled", sampled).toArrow(), rows.where(~in_pilot)
 
 

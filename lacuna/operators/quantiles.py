@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lacuna.operators.joins import join_null_safe
 from lacuna.operators.reshape import number_cells
-from lacuna.operators.slicing import SLICE, slice_groups
+from lacuna.operators.slicing import SLICE, slice_values
 from lacuna.sources.workspace import materialize
 
 DEFAULT_RANK_ERROR = 0.001
@@ -25,7 +25,7 @@ def place_values(df: DataFrame, value: str, by: Sequence[str], wanted: Column) -
 
     ``wanted`` says from those three columns, and the group's keys, whether a run of ranks holds one of interest.
     """
-    slices = slice_groups(df.select(*by, value).where(F.isnotnull(value)), by, [value], finer=SEARCH_REFINEMENT)
+    slices = slice_values(df.select(*by, value).where(F.isnotnull(value)), by, value, finer=SEARCH_REFINEMENT)
     rows = slices.rows
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.sum("count").over(so_far) - F.col("count")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.statistics import chi_square_tail, normal_two_sided_tail
-from lacuna.operators.slicing import running_totals, slice_groups, with_group_totals
+from lacuna.operators.slicing import running_totals, slice_values, with_group_totals
 from lacuna.sources.workspace import materialize
 
 CONTINUITY_CORRECTION = 0.5
@@ -29,9 +29,9 @@ def rank_sum_tests(
     ``u_statistic``, and the two-sided normal ``p_value`` with tie and continuity corrections.
     """
     flags = {label: f"_second_{position}" for position, label in enumerate(divisions)}
-    rows = df.dropna(subset=[value]).select(*by, value, *(divisions[label].alias(flags[label]) for label in flags))
-    counts = {"_tied": F.count("*"), **{flag: F.count_if(flag) for flag in flags.values()}}
-    ranked = running_totals(slice_groups(rows, by, [value]).collapse_ties(counts), {"_through": F.col("_tied")})
+    counts = {"_tied": F.lit(1), **{flag: divisions[label].cast("int") for label, flag in flags.items()}}
+    ties = slice_values(df.dropna(subset=[value]), by, value).collapse_ties(counts)
+    ranked = running_totals(ties, {"_through": F.col("_tied")})
     blocks = ranked.unpivot(
         [*by, value, "_tied", "_through"], [F.col(flag).alias(label) for label, flag in flags.items()], name, "_second"
     )

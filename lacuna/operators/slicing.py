@@ -26,6 +26,7 @@ SLICES_PER_CORE = 4
 MAX_SLICES = 1 << 16
 MIN_SAMPLES_PER_SLICE = 32
 SAMPLES_PER_OVERLAP_ROW = 16
+DISTINCT_COUNT_ERROR = 0.2
 
 SLICE = "_slice"
 _IS_COPY = "_is_copy"
@@ -51,6 +52,7 @@ class Slices:
     by: Sequence[str]
     order: Sequence[str]
     cut: bool
+    unmerged: DataFrame | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -67,49 +69,57 @@ class Slices:
         rows = self.rows.withColumns(dict(columns))
         return rows.where(~F.col(_IS_COPY)).drop(_IS_COPY) if _IS_COPY in rows.columns else rows
 
-    def collapse_ties(self, aggregates: Mapping[str, Column]) -> Slices:
-        """One row per position. Ties share a slice, but they combine before the shuffle, however many."""
-        return replace(self, rows=self.rows.groupBy(*self.keys, *self.order).agg(*named(aggregates)))
+    def collapse_ties(self, amounts: Mapping[str, Column]) -> Slices:
+        """One row per position, with the amounts summed. Ties combine before the shuffle, however many."""
+        unmerged = self.rows.select(*self.keys, *self.order, *named(amounts))
+        merged = unmerged.groupBy(*self.keys, *self.order).agg(*(F.sum(name).alias(name) for name in amounts))
+        return replace(self, rows=merged, unmerged=unmerged)
 
     def slice_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
         """One row per slice of the groups that were cut, so about ``MAX_SLICES`` at most, with its sums."""
         sums = {name: F.sum(amount) for name, amount in amounts.items()}
-        return self.rows.where(F.isnotnull(SLICE)).groupBy(*self.keys).agg(*named(sums))
+        # The rows before ties were merged give the same sums, and need no shuffle to get there.
+        rows = self.rows if self.unmerged is None else self.unmerged
+        return rows.where(F.isnotnull(SLICE)).groupBy(*self.keys).agg(*named(sums))
 
     def sum_before(self, name: str) -> Column:
         """Over :meth:`slice_totals`: the sum of a column in the group's earlier slices."""
         return F.sum(name).over(Window.partitionBy(*self.by).orderBy(SLICE)) - F.col(name)
 
 
-def measure_groups(df: DataFrame, by: Sequence[str]) -> GroupSizes:
-    """Size up the groups with one pre-aggregated count. ``spark.lacuna.sliceRows`` overrides the slice size."""
-    spark = df.sparkSession
-    total, largest = (value or 0 for value in df.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first())
+def measure_groups(df: DataFrame, by: Sequence[str], distinct: str | None = None) -> GroupSizes:
+    """Size up the groups in one pre-aggregated pass, by their rows or roughly by one column's distinct values.
+
+    ``spark.lacuna.sliceRows`` overrides the slice size.
+    """
+    spark, rows = df.sparkSession, F.count("*")
+    size = F.least(rows, F.approx_count_distinct(distinct, DISTINCT_COUNT_ERROR)) if distinct else rows
+    groups = df.groupBy(*by).agg(rows.alias("_rows"), size.alias("_size"))
+    total, largest = (value or 0 for value in groups.agg(F.sum("_rows"), F.max("_size")).first())
     fair_share = total // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return GroupSizes(total, largest, int(wanted))
 
 
-def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0, finer: int = 1) -> Slices:
+def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0) -> Slices:
     """Cut every oversized group of ``by`` into slices along ``order``, which is ascending with nulls first.
 
     With ``overlap``, each slice also gets copies of at least that many rows from both neighbours, and
-    ``order`` must be unique within a group. If anything is cut, slices are ``finer`` times smaller than need be.
+    ``order`` must be unique within a group.
     """
     sizes = measure_groups(df, by)
+    return Slices(df, by, order, cut=False) if sizes.fit else _cut(df, by, order, sizes, overlap)
+
+
+def slice_values(df: DataFrame, by: Sequence[str], value: str, finer: int = 1) -> Slices:
+    """Like :func:`slice_groups` for callers that merge equal values, so that only distinct ones must fit a task.
+
+    If anything is cut, slices are ``finer`` times smaller than need be.
+    """
+    sizes = measure_groups(df, by, distinct=value)
     if sizes.fit:
-        return Slices(df, by, order, cut=False)
-    position = F.struct(*order)
-    slice_rows = max(sizes.slice_rows // finer, sizes.total // MAX_SLICES, 1)
-    marks = materialize(_sample_marks(df.select(*by, position.alias("_mark")), by, slice_rows, overlap))
-    most_marks = marks.agg(F.max(F.size("_marks"))).first()[0] or 0
-    rows = _count_marks_passed(join_null_safe(df, F.broadcast(marks), by, "left"), position, most_marks)
-    if overlap:
-        # Marks come in threes: start of the overlap, cut, end of the overlap.
-        first, own, last = (F.floor((F.col("_passed") + shift) / 3) for shift in range(3))
-        rows = rows.withColumn(SLICE, F.explode_outer(F.sequence(first, last)))
-        rows = rows.withColumn(_IS_COPY, ~own.eqNullSafe(F.col(SLICE))).drop("_passed")
-    return Slices(rows.withColumnRenamed("_passed", SLICE), by, order, cut=True)
+        return Slices(df, by, [value], cut=False)
+    return _cut(df, by, [value], sizes._replace(slice_rows=sizes.slice_rows // finer), overlap=0)
 
 
 def running_totals(slices: Slices, amounts: Mapping[str, Column]) -> DataFrame:
@@ -142,6 +152,20 @@ def spread(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.repartition(cores, *key) if df.rdd.getNumPartitions() < cores else df
 
 
+def _cut(df: DataFrame, by: Sequence[str], order: Sequence[str], sizes: GroupSizes, overlap: int) -> Slices:
+    position = F.struct(*order)
+    slice_rows = max(sizes.slice_rows, sizes.total // MAX_SLICES, 1)
+    marks = materialize(_sample_marks(df.select(*by, position.alias("_mark")), by, slice_rows, overlap))
+    most_marks = marks.agg(F.max(F.size("_marks"))).first()[0] or 0
+    rows = _count_marks_passed(join_null_safe(df, F.broadcast(marks), by, "left"), position, most_marks)
+    if overlap:
+        # Marks come in threes: start of the overlap, cut, end of the overlap.
+        first, own, last = (F.floor((F.col("_passed") + shift) / 3) for shift in range(3))
+        rows = rows.withColumn(SLICE, F.explode_outer(F.sequence(first, last)))
+        rows = rows.withColumn(_IS_COPY, ~own.eqNullSafe(F.col(SLICE))).drop("_passed")
+    return Slices(rows.withColumnRenamed("_passed", SLICE), by, order, cut=True)
+
+
 def _sample_marks(positions: DataFrame, by: Sequence[str], slice_rows: int, overlap: int) -> DataFrame:
     """Per large group, the sorted positions of its cuts: about ``MAX_SLICES`` at most, so safe to broadcast.
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from lacuna.imputation import comparison, knn
+from lacuna.imputation import comparison, donors, knn
 from lacuna.imputation.blanks import Blanks
 from lacuna.imputation.boosted import impute_boosted, predict_boosted
 from lacuna.imputation.median_mode import impute_median_mode, predict_median_mode
@@ -78,6 +78,21 @@ def test_knn_fills_of_the_wide_table_equal_brute_force(spark, small_tables):
         assert completed[feature].drop(fills.index).equals(known.dropna())
 
 
+@pytest.mark.parametrize("gaps", ["id % 10 = 0", "id % 997 != 996 or id < 5000"])
+def test_cells_visit_few_of_the_zones_even_if_donors_are_rare(spark, monkeypatch, gaps):
+    search_zones, measured = donors._search_zones, {}
+
+    def measure_and_search(routed, zoned, zone_rows, *arguments):
+        measured.update(zones=len(zone_rows), visits=routed.selectExpr("avg(size(zones))").first()[0])
+        return search_zones(routed, zoned, zone_rows, *arguments)
+
+    monkeypatch.setattr(donors, "_search_zones", measure_and_search)
+    rows = spark.range(20_000).selectExpr("id", "hash(id, 1) a", "hash(id, 2) b", f"if({gaps}, null, id % 2) c")
+    with configured(spark, {donors.BLOCK_ROWS_SETTING: 200}):
+        knn.nearest_donors(Blanks.gaps(rows, "id"))
+    assert measured["zones"] > 50 and measured["visits"] < 8
+
+
 def test_imputing_again_changes_nothing(table):
     once = impute_median_mode(table, "id")
     assert tuples(impute_boosted(once.drop("unknown"), "id")) == [(*row[:-2], 0) for row in tuples(once)]

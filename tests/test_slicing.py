@@ -10,6 +10,7 @@ from lacuna.operators.slicing import (
     SLICE_ROWS_SETTING,
     running_totals,
     slice_groups,
+    slice_values,
     with_group_totals,
     with_row_id,
 )
@@ -28,6 +29,11 @@ def test_small_groups_are_left_whole(skewed):
     assert not slice_groups(skewed, ["key"], ["at"]).cut
 
 
+def test_hot_groups_with_few_distinct_values_need_no_cut_before_ties_merge(skewed, large):
+    assert not slice_values(skewed, ["key"], "x").cut
+    assert slice_values(skewed, ["key"], "at").cut
+
+
 def test_hot_groups_are_cut_to_about_the_slice_size(spark, skewed):
     with configured(spark, {SLICE_ROWS_SETTING: 300}):
         slices = slice_groups(skewed, ["key"], ["at"])
