@@ -12,6 +12,7 @@ from lacuna.jobs.database import run_customer_database
 from lacuna.jobs.imputation import run_imputation_evaluation
 from lacuna.jobs.missingness import run_missingness_analysis
 from lacuna.jobs.resumable import STAGES, impute_and_publish
+from lacuna.plans.catalog import named_queries, run_query
 from lacuna.schemas import climate, trial
 from lacuna.session import build_session
 
@@ -49,6 +50,18 @@ def build_parser() -> argparse.ArgumentParser:
     add("screening", run_climate_screening, "Find which variable of each station is noisiest around its trend.")
     smoothing = add("smoothing", run_wind_smoothing, "Smooth a variable with centred 7, 14 and 30-row averages.")
     smoothing.add_argument("--signal", choices=climate.VARIABLES, default=climate.SIGNAL, help="the variable to smooth")
+
+    queries = named_queries()
+    query = commands.add_parser(
+        "query",
+        help="Run one named query over a folder of Parquet tables.",
+        epilog="queries:\n" + "\n".join(f"  {name}: {function.__doc__}" for name, function in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("folder", help="the folder that holds the tables, each as <name>.parquet")
+    query.add_argument("--output", help="where to store the result as Parquet")
+    query.set_defaults(job=run_query)
     return parser
 
 

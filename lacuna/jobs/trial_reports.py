@@ -6,6 +6,8 @@ not their square, each side is first reduced to counts and sums per id, and thos
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,36 +84,33 @@ def sales_change_by_method(customers: DataFrame, results: DataFrame, named_copie
 
 def imputation_audit(customers: DataFrame, results: DataFrame, named_copies: DataFrame) -> DataFrame:
     """Per method and feature, how many raw values were ``kept`` or ``changed``, and gaps ``filled`` or not."""
-    raw = _cells(customers, CUSTOMER_FEATURES).unionByName(_cells(results, RESULT_FEATURES))
-    raw_values = raw.groupBy(KEY, "feature", "value").agg(F.count("*").alias("raw_equal"))
-    copy_values = _cells(named_copies, FEATURES, "method").groupBy(KEY, "feature", "value", "method").count()
-    holds, count = F.isnotnull("value"), F.col("count")
-    compared = (
-        copy_values.join(raw_values, [KEY, "feature", "value"], "left")
-        .groupBy(KEY, "feature", "method")
-        .agg(
-            F.sum(count * F.zeroifnull("raw_equal")).alias("equal"),
-            F.sum(F.when(holds, count).otherwise(0)).alias("held"),
-            F.sum(F.when(holds, 0).otherwise(count)).alias("lacked"),
-        )
-    )
-
-    def per_customer(table: DataFrame, features: list[str], rows: str) -> DataFrame:
-        held = (F.count(present(table, name)).alias(name) for name in features)
-        return table.groupBy(KEY).agg(F.count("*").alias(rows), *held)
-
-    matched = compared.join(per_customer(customers, CUSTOMER_FEATURES, "customers"), KEY)
-    matched = matched.join(per_customer(results, RESULT_FEATURES, "results"), KEY)
-    of_customer = F.col("feature").isin(CUSTOMER_FEATURES)
-    raw_held = F.coalesce(*(F.when(F.col("feature") == name, F.col(name)) for name in FEATURES))
-    raw_lacked = F.when(of_customer, F.col("customers")).otherwise(F.col("results")) - raw_held
-    other_rows = F.when(of_customer, F.col("results")).otherwise(F.col("customers"))
-    equal, held, lacked = F.col("equal"), F.col("held"), F.col("lacked")
-    return matched.groupBy("method", "feature").agg(
-        F.sum(other_rows * equal).alias("kept"),
-        F.sum(other_rows * (raw_held * (held + lacked) - equal)).alias("changed"),
-        F.sum(other_rows * raw_lacked * held).alias("filled"),
-        F.sum(other_rows * raw_lacked * lacked).alias("still_missing"),
+    sides = _held(customers, CUSTOMER_FEATURES, "customers").join(_held(results, RESULT_FEATURES, "results"), KEY)
+    # Per customer: the pairings of a customer row with a result, and how many of them hold each feature.
+    partners = {name: F.col("results" if name in CUSTOMER_FEATURES else "customers") for name in FEATURES}
+    pairings = F.col("customers") * F.col("results")
+
+    def outcomes(name: str) -> dict[str, Column]:
+        raw_held, copy_held = F.col(f"held_{name}") * partners[name], F.col(f"copy_held_{name}")
+        return {
+            "feature": F.lit(name),
+            "observed": F.sum(raw_held * F.col("copies")),
+            "filled": F.sum((pairings - raw_held) * copy_held),
+            "still_missing": F.sum((pairings - raw_held) * (F.col("copies") - copy_held)),
+        }
+
+    matched = _held(named_copies, FEATURES, "copies", ["method"], "copy_held_").join(sides, KEY)
+    totals = matched.groupBy("method").agg(rows_of(map(outcomes, FEATURES)))
+
+    cell = [KEY, "feature", "number", "text"]
+    raw = _present_cells(customers, CUSTOMER_FEATURES).unionByName(_present_cells(results, RESULT_FEATURES))
+    own_partners = F.when(F.col("feature").isin(CUSTOMER_FEATURES), F.col("results")).otherwise(F.col("customers"))
+    weighted = raw.groupBy(*cell).count().join(sides, KEY).select(*cell, (F.col("count") * own_partners).alias("raw"))
+    equal = _present_cells(named_copies, FEATURES, "method").groupBy(*cell, "method").count().join(weighted, cell)
+    agreements = equal.groupBy("method", "feature").agg(F.sum(F.col("raw") * F.col("count")).alias("kept"))
+
+    kept = F.zeroifnull("kept")
+    return totals.join(agreements, ["method", "feature"], "left").select(
+        "method", "feature", kept.alias("kept"), (F.col("observed") - kept).alias("changed"), "filled", "still_missing"
     )
 
 
@@ -137,11 +136,20 @@ def _sales_by_segment(customers: DataFrame, results: DataFrame) -> DataFrame:
     return matched.agg(*named(averages), over_matches("change_count").alias("pairs"))
 
 
-def _cells(table: DataFrame, features: list[str], *keep: str) -> DataFrame:
-    """One row per cell, with numbers and text in one comparable ``value`` that is null for a gap."""
+def _held(table: DataFrame, features: list[str], rows: str, by: Sequence[str] = (), prefix: str = "held_") -> DataFrame:
+    """Per customer, the number of ``rows`` and of those that hold each feature."""
+    held = (F.count(present(table, name)).alias(prefix + name) for name in features)
+    return table.groupBy(KEY, *by).agg(F.count("*").alias(rows), *held)
 
-    def value(name: str) -> Column:
-        number, text = (F.col(name), F.lit("")) if name in MEASURES else (F.lit(0.0), F.col(name))
-        return F.when(~is_missing(table, name), F.struct(number.alias("number"), text.alias("text")))
 
-    return table.select(KEY, *keep, rows_of({"feature": F.lit(name), "value": value(name)} for name in features))
+def _present_cells(table: DataFrame, features: list[str], *keep: str) -> DataFrame:
+    """One row per present cell. Of ``number`` and ``text``, the one that does not apply is a constant to join on."""
+    cells = (
+        {
+            "feature": F.lit(name),
+            "number": present(table, name) if name in MEASURES else F.lit(0.0),
+            "text": F.lit("") if name in MEASURES else F.col(name),
+        }
+        for name in features
+    )
+    return table.select(KEY, *keep, rows_of(cells)).dropna(subset=["number", "text"])

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _first_use:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="lacuna-")
         if not context.getCheckpointDir():

@@ -2,6 +2,7 @@
 
 Spark's state store holds the running counts, one entry per day at most, and each batch upserts those that
 changed. Counts only grow, so the greater one wins and a batch that is replayed after a failure does no harm.
+Spark opens one store per shuffle partition, so start these jobs with ``spark.sql.shuffle.partitions`` set low.
 """
 
 from __future__ import annotations

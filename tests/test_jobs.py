@@ -103,6 +103,14 @@ def test_the_climate_commands_write_their_views_and_replace_them(spark, station_
     assert {name: len(exported(tmp_path / name)) for name in expected} == expected
 
 
+def test_the_query_command_lists_and_stores_named_queries(spark, small_tables, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "stratified_holdout: For each incomplete feature, a 25% holdout" in capsys.readouterr().out
+    main(["query", "missing_summary", small_tables, "--output", str(tmp_path)])
+    assert set(pd.read_parquet(tmp_path).feature) == set(trial.FEATURES)
+
+
 def test_the_missingness_overview_agrees_with_its_reports(spark, customer_files, records, tmp_path):
     overview = frame(run_missingness_analysis(spark, customer_files, str(tmp_path)), "feature")
     gaps = records[trial.FEATURES].isna()
