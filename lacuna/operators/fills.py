@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import as_number, column, is_missing, split_by_role
-from lacuna.operators.joins import attach
+from lacuna.operators.joins import Lookup
 from lacuna.operators.quantiles import DEFAULT_RANK_ERROR, medians, sketch_accuracy
 from lacuna.operators.reshape import number_cells, text_cells
 
@@ -47,10 +47,13 @@ def fit_approximate_medians(
     return df.groupBy(*by).agg(*middles)
 
 
-def apply_fills(df: DataFrame, fills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put each group's fills into the gaps of ``df``, which may be a stream; see :func:`fill_from`."""
-    packed = fills.select(*by, F.struct("*").alias(FILLS))
-    return fill_from(attach(df, packed, by), [name for name in fills.columns if name not in by])
+def apply_fills(df: DataFrame, fills: DataFrame, by: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+    """Put each group's fills into the gaps of ``df``; see :func:`fill_from`.
+
+    If ``df`` is a stream, a batch table ``like`` it tells which groups are busy enough to be spread over tasks.
+    """
+    packed = Lookup.of(fills.select(*by, F.struct("*").alias(FILLS)))
+    return fill_from(packed.attach_to(df, by, like=like), [name for name in fills.columns if name not in by])
 
 
 def fill_from(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from lacuna.functions.columns import column
 from lacuna.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.lacuna.broadcastBytes"
@@ -40,18 +42,22 @@ class Lookup:
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         return size <= int(self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 
-    def attach_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-        """Join by broadcast if the lookup is small, else by a shuffle in which the busiest keys are salted."""
+    def attach_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join by broadcast if the lookup is small, else by a shuffle in which the busiest keys are salted.
+
+        A stream's keys cannot be counted in advance, so a batch table ``like`` it tells which ones are busy.
+        """
         if not on:
             return join_null_safe(rows, self.table, on, how)
         if self.small:
             return join_null_safe(rows, F.broadcast(self.table), on, how)
-        if rows.isStreaming:
-            return join_null_safe(rows, self.table, on, how)
-        busiest = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(HOT_KEYS)
-        hot = F.broadcast(materialize(busiest))
+        counted = (rows if like is None else like).groupBy(*on).agg(F.count("*").alias("_rows"))
+        hot = F.broadcast(materialize(counted.orderBy(F.desc("_rows")).limit(HOT_KEYS)))
         salts = F.least(F.coalesce("_rows", F.lit(1)), F.lit(SALTS))
-        salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+        salted = join_null_safe(rows.withColumn("_salt", _row_salt(rows)), hot, on, "left")
+        salted = salted.withColumn("_salt", F.pmod("_salt", salts))
         copies = join_null_safe(self.table, hot, on, "left")
         copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_null_safe(salted.drop("_rows"), copies.drop("_rows"), [*on, "_salt"], how).drop("_salt")
@@ -74,3 +80,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     twins = {name: f"_right_{position}" for position, name in enumerate(on)}
     condition = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def _row_salt(rows: DataFrame) -> Column:
+    """A number that a retried task repeats. The partition enters it so that even identical rows are spread."""
+    plain = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *plain)

@@ -101,13 +101,16 @@ def measure_groups(df: DataFrame, by: Sequence[str], distinct: str | None = None
     return GroupSizes(total, largest, int(wanted))
 
 
-def slice_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0) -> Slices:
+def slice_groups(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], overlap: int = 0, max_rows: int = MAX_SLICE_ROWS
+) -> Slices:
     """Cut every oversized group of ``by`` into slices along ``order``, which is ascending with nulls first.
 
     With ``overlap``, each slice also gets copies of at least that many rows from both neighbours, and
-    ``order`` must be unique within a group.
+    ``order`` must be unique within a group. Lower ``max_rows`` where single rows are large.
     """
     sizes = measure_groups(df, by)
+    sizes = sizes._replace(slice_rows=min(sizes.slice_rows, max_rows))
     return Slices(df, by, order, cut=False) if sizes.fit else _cut(df, by, order, sizes, overlap)
 
 

@@ -42,9 +42,10 @@ def stream_daily_missingness(spark: SparkSession, folder: str) -> DataFrame:
 def stream_impute_readings(spark: SparkSession, folder: str) -> DataFrame:
     """All readings, each completed on arrival with its station's stored training medians."""
     work, station = new_folder(spark, "stream"), ["station_id"]
-    medians = write_table(fit_fills(inputs.training_readings(spark, folder), VARIABLES, station), work, "medians")
-    output = table_path(work, "completed")
-    replay(_feed(spark, folder), work, lambda feed: fill_stream(feed.drop("received_at"), medians, station, output))
+    history, output = inputs.training_readings(spark, folder), table_path(work, "completed")
+    medians = write_table(fit_fills(history, VARIABLES, station), work, "medians")
+    feed = _feed(spark, folder)
+    replay(feed, work, lambda arriving: fill_stream(arriving.drop("received_at"), medians, station, output, history))
     return spark.read.parquet(output)
 
 

@@ -12,7 +12,7 @@ _SPARK_OUTPUT = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*)
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -23,7 +23,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -38,20 +38,27 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is none."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return None
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing its earlier content."""
-    file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, True)) as stream:
+def write_text(spark: SparkSession, location: str, text: str, replace: bool = True) -> None:
+    """Write a small UTF-8 file. Without ``replace``, an existing one is an error."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, replace)) as stream:
         stream.write(text.encode())
 
 
-def _resolve(spark: SparkSession, location: str):
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same to every machine and library."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from lacuna.session import run_together
 from lacuna.sources.files import require_replaceable
-from lacuna.sources.workspace import new_folder
+from lacuna.sources.workspace import shared_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,9 +34,12 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store an intermediate result in the shared folder. Unlike a checkpoint, it can be read column by column."""
-    return write_table(df, new_folder(df.sparkSession, "stage"), "rows", partition_by)
+def stage(df: DataFrame, partition_by: Sequence[str] = (), within: str | None = None) -> DataFrame:
+    """Store an intermediate result in the shared folder, or ``within`` a scratch folder.
+
+    Unlike a checkpoint, it is compressed and can be read column by column.
+    """
+    return write_table(df, within or shared_folder(df.sparkSession), f"stage-{uuid.uuid4().hex}", partition_by)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -5,9 +5,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lacuna.sources.files import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _first_use = threading.Lock()
@@ -18,20 +22,36 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _first_use:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="lacuna-")
+        require_reachable(context.master, folder)
+        folder = folder or tempfile.mkdtemp(prefix="lacuna-")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def require_reachable(master: str, folder: str | None) -> None:
+    """Refuse a missing or machine-local working folder, unless all executors run on this machine."""
+    if not master.startswith("local") and (not folder or folder.startswith("file:")):
+        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach, not to {folder}.")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, removed again when the block ends. Nothing lazy may still read it then."""
+    folder = new_folder(spark, purpose)
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)

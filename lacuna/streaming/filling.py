@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lacuna.operators.fills import apply_fills
 
 
-def fill_stream(stream: DataFrame, fills: DataFrame, by: Sequence[str], output: str) -> DataStreamWriter:
-    """Append the completed rows to a Parquet table.
+def fill_stream(
+    stream: DataFrame, fills: DataFrame, by: Sequence[str], output: str, history: DataFrame
+) -> DataStreamWriter:
+    """Append the completed rows to a Parquet table. Groups that were busy in ``history`` are spread over tasks.
 
     The job keeps no state, and the file sink's log makes every row appear exactly once across restarts.
     """
-    return apply_fills(stream, fills, by).writeStream.format("parquet").option("path", output)
+    return apply_fills(stream, fills, by, like=history).writeStream.format("parquet").option("path", output)
