@@ -29,7 +29,7 @@ from lacuna.llm.corpus import doc_id, on_every_core, whole_text
 from lacuna.llm.outputs import empty_folder, part_count
 from lacuna.llm.ragged import bounds_of, from_bytes, ranges, to_bytes, to_lists
 from lacuna.llm.storage import create, open_ranges
-from lacuna.llm.tokenizing import Vocabulary
+from lacuna.llm.tokenizing import Vocabulary, unsigned_type
 from lacuna.sources.files import qualified
 from lacuna.sources.tables import read_table, write_table
 
@@ -115,7 +115,7 @@ def write_packed(
     if capacity < 1:
         raise ValueError("capacity must be positive.")
     target = empty_folder(docs.sparkSession, folder)
-    id_type = _unsigned(max(vocabulary.size - 1, end_id, pad_id))
+    id_type = unsigned_type(max(vocabulary.size - 1, end_id, pad_id))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids, bounds in vocabulary.encode(batches, end_id):
@@ -160,7 +160,7 @@ def _write_part(
     for place, start, length in zip(places.tolist(), bounds.tolist(), lengths.tolist()):
         matrix[place : place + length] = ids[start : start + length]
     cu_seqlens = np.unique(np.concatenate([places, places + lengths, [len(matrix)]]))
-    ramp = np.arange(capacity, dtype=_unsigned(capacity - 1))
+    ramp = np.arange(capacity, dtype=unsigned_type(capacity - 1))
     positions = np.concatenate([ramp[:length] for length in np.diff(cu_seqlens).tolist()])
 
     def by_segment(values: pa.Array, for_padding: int | bool) -> np.ndarray:
@@ -208,7 +208,3 @@ def _read_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             "starts": to_lists(segments["starts"][real], bounds),
         }
         yield from pa.table(columns).to_batches(max(BATCH_TOKENS // capacity, 1))
-
-
-def _unsigned(largest: int) -> np.dtype:
-    return np.dtype("<u2" if largest < 1 << 16 else "<u4")

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.llm.best_fit_packing import read_packed, write_packed
+from lacuna.llm.corpus import DOCUMENT_KEY, in_fold
+from lacuna.llm.decontamination import find_overlaps
 from lacuna.llm.harmonic_packing import pack_harmonic
+from lacuna.llm.jaccard_join import JaccardRule, near_duplicate_groups
+from lacuna.llm.language_model import attention_scores
+from lacuna.llm.line_dedup import dedup_lines
 from lacuna.llm.sharding import assign_shards
 from lacuna.llm.tokenizing import Vocabulary
+from lacuna.llm.toxicity import ToxicityModel
+from lacuna.llm.unigram import unigram_scores
 from lacuna.llm.web_archives import read_archives, write_archives
+from lacuna.operators.joins import join_null_safe
 from lacuna.sources.tables import read_table
 from lacuna.sources.workspace import new_folder
 
@@ -26,6 +34,43 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the benchmark items that it quotes, even with a word replaced here and there, and where."""
+    return find_overlaps(_documents(spark, folder), read_table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's log probability under word counts and under the attention model, with a seventh held out."""
+    docs, held_out = _documents(spark, folder), in_fold(7, 2)
+    baseline = unigram_scores(docs, ~held_out)
+    scores = join_null_safe(attention_scores(docs, ~held_out, Vocabulary.load()), baseline, DOCUMENT_KEY)
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score", "n_subwords")
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component and number of links, where 4-word shingles link at a similarity of 0.85."""
+    groups = near_duplicate_groups(_documents(spark, folder), JaccardRule(width=4, similarity=0.85))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, judged at 0.5 (``predicted``) and at its language's threshold (``rejected``)."""
+    scores = toxicity_model(spark, folder).score(_documents(spark, folder))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold(5, 0).alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier that the folder's labels teach, with a fifth of them held out."""
+    return ToxicityModel.fit(_documents(spark, folder), read_table(spark, folder, "labels").where(~in_fold(5, 0)))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one within two edits, and where those came from."""
+    return dedup_lines(_documents(spark, folder))
+
+
 def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as best-fit id matrices, and describe each sequence as it reads back."""
     files = new_folder(spark, "packed-tokens")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,14 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def padded(values: np.ndarray, bounds: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values with ``gap`` zeros before and after each row, and where each row begins among them."""
+    starts = bounds[:-1] + gap * np.arange(1, len(bounds))
+    spaced = np.zeros((len(values) + gap * len(bounds), *values.shape[1:]), values.dtype)
+    spaced[ranges(starts, np.diff(bounds))] = values
+    return spaced, starts
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """The bounds of the runs in which no column changes."""
     changes = np.zeros(len(columns[0]) + 1, bool)
@@ -91,3 +99,20 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         pending.append(batch.slice(last_group))
     if pending:
         yield pa.concat_batches(pending)
+
+
+def with_run_heads(
+    batches: Iterable[pa.RecordBatch], breaks: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each batch, and beside its rows the first rows of their runs. A run of any length takes no memory.
+
+    ``breaks`` gets rows and their successors, and tells where a new run begins.
+    """
+    carried: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*carried, batch])
+        begins = np.append(True, breaks(rows[:-1], rows[1:]))
+        begins[1 : len(carried)] = False
+        heads = np.maximum.accumulate(np.arange(len(rows)) * begins)
+        yield batch, rows.take(heads[len(carried) :])
+        carried = [rows.take(heads[-1:]), rows[-1:]]

@@ -50,6 +50,11 @@ class Vocabulary:
             yield chunk, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def unsigned_type(largest: int) -> np.dtype:
+    """The little-endian type of 16 or 32 bits that holds values up to this one."""
+    return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+
 class _Encoder:
     """Where a tokenizer drops white space, a text's ids are those of its words, so each is encoded once per task."""
 
