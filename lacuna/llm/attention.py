@@ -31,7 +31,7 @@ class AttentionSettings:
 
     dimensions: int = 16
     context: int = 16
-    stride: int = 8
+    stride: int = 12
     symbols: int = 4096
     classes: int = 16
     learning_rate: float = 0.3
@@ -141,7 +141,7 @@ class AttentionModel:
 
         of_hidden *= 1 - hidden * hidden
         of.value[:] = mixed.T @ of_hidden
-        of_mixed = (of_hidden @ weights.value.T).reshape(vectors.shape)
+        of_mixed = (of_hidden @ weights.value.T.copy()).reshape(vectors.shape)
         of_logits = of_mixed @ vectors.transpose(0, 2, 1)
         of_logits -= np.einsum("wtd,wtd->wt", of_mixed, mixed.reshape(vectors.shape))[:, :, None]
         of_logits *= attention
@@ -154,7 +154,7 @@ class AttentionModel:
         of_vectors = of_hidden.reshape(vectors.shape)
         of_vectors += attention.transpose(0, 2, 1) @ of_mixed
         of_vectors += of_logits.transpose(0, 2, 1) @ queries.reshape(vectors.shape)
-        of_hidden += of_queries @ weights.query.T
+        of_hidden += of_queries @ weights.query.T.copy()
         for dimension in range(width):
             of.embeddings[:, dimension] = np.bincount(inputs.ravel(), of_hidden[:, dimension], len(of.embeddings))
         return -float(scores.sum(dtype=np.float64)), flat
@@ -204,7 +204,7 @@ def _softmax(
     gradients: tuple[np.ndarray, np.ndarray] | None,
 ) -> np.ndarray:
     """The targets' log probabilities. The loss's gradients for ``hidden`` and ``output`` are added to those given."""
-    odds = hidden @ output.T
+    odds = hidden @ output.T.copy()
     np.exp(odds, out=odds)
     totals = odds @ prior
     at, relative = np.arange(0, odds.size, len(prior)) + targets, totals / prior[targets]
