@@ -5,6 +5,9 @@ corpus. Here every shingle is a pivot. A set is equally near to each of its own,
 A set must lose ``i`` of its ``n`` shingles to be at home with the next one, which takes it ``i / n`` away, so its
 window covers only its first few regions. That is the classic prefix filter, and it loses no pair under any order.
 The order puts rare shingles first, so that almost every region holds one document and is dropped.
+
+In a large corpus even rare shingles recur by chance. The window is therefore a little wider than it must be. Linked
+sets then share a region for each spare place, and a set that finds company in fewer is dropped as well.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from lacuna.llm.words import hash_windows, mix, spaced_words, text_chunks
 
 SET_KEY = ["set_hash", "set_check"]
 CROWD_CHUNK_BYTES = 4 << 20
+MIN_SPARE_PLACES, SHINGLES_PER_SPARE_PLACE = 2, 32
 
 _LONGEST = 127
 _PROFILES = (
@@ -72,7 +76,7 @@ def count_meetings(texts: DataFrame, width: int) -> DataFrame:
 
 
 def first_regions(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sorted ``regions`` of each ``set_hash`` that may have company in any.
+    """The sorted ``regions`` of each ``set_hash`` that has company in enough of them.
 
     A pivot's holders are split wherever their sizes are too far apart to link. Each piece is named after its first
     member, which merges the many regions that near copies have in common.
@@ -80,10 +84,16 @@ def first_regions(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     sets = profiles.select(*SET_KEY, "n_shingles", "pivots", "regions").distinct()
     postings = sets.select(F.explode("pivots").alias("pivot"), "n_shingles", "set_hash").repartition("pivot")
     rare = postings.sortWithinPartitions(postings.columns).mapInArrow(
-        partial(_memberships, threshold), "set_hash long, region long"
+        partial(_memberships, threshold), "n_shingles long, set_hash long, region long"
+    )
+    memberships = rare.union(profiles.select("n_shingles", "set_hash", F.explode("regions")))
+    smallest_partner = F.expr(f"min(n_shingles) * {threshold.numerator} div {threshold.denominator}")
+    spare_places = MIN_SPARE_PLACES + F.floor(smallest_partner / SHINGLES_PER_SPARE_PLACE)
+    found = memberships.groupBy("set_hash").agg(
+        F.sort_array(F.collect_set("region")).alias("regions"),
+        (F.count("*") >= F.least(spare_places + 1, smallest_partner)).alias("enough"),
     )
-    memberships = rare.unionByName(profiles.select("set_hash", F.explode("regions").alias("region")))
-    return memberships.groupBy("set_hash").agg(F.sort_array(F.collect_set("region")).alias("regions"))
+    return found.where("enough").drop("enough")
 
 
 def _meetings(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +124,8 @@ def _profiles(
         values, bounds = shingle_sets(chunk["text"], width)
         sizes, places = np.diff(bounds), index.get_indexer(values)
         rare_first = np.argsort(64 * owners_of(bounds) + levels[places], kind="stable")
-        reach = np.minimum(sizes * (1 - threshold).numerator // (1 - threshold).denominator + 1, sizes)
+        may_lose = sizes * (1 - threshold).numerator // (1 - threshold).denominator
+        reach = np.minimum(may_lose + 1 + MIN_SPARE_PLACES + sizes // SHINGLES_PER_SPARE_PLACE, sizes)
         window, window_bounds = rare_first[ranges(bounds[:-1], reach)], bounds_of(reach)
         rare, known = np.flatnonzero(places[window] < 0), np.flatnonzero(places[window] >= 0)
         mixed = mix(values.view(np.uint64))
@@ -135,6 +146,8 @@ def _memberships(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iter
         return too_large | (rows["pivot"].to_numpy() != successors["pivot"].to_numpy())
 
     for rows, heads in with_run_heads(batches, cannot_link):
-        members, firsts = rows["set_hash"].to_numpy(), heads["set_hash"].to_numpy()
-        members, firsts = members[members != firsts], firsts[members != firsts]
-        yield pa.record_batch({"set_hash": np.append(members, firsts), "region": np.append(firsts, firsts)})
+        regions = heads["set_hash"].to_numpy()
+        later = np.flatnonzero(rows["set_hash"].to_numpy() != regions)
+        seconds = later[run_bounds(rows["pivot"].to_numpy()[later], regions[later])[:-1]]
+        members = pa.concat_batches([rows.take(later), heads.take(seconds)]).drop_columns("pivot")
+        yield members.append_column("region", regions[np.append(later, seconds)])
