@@ -91,28 +91,16 @@ def assign_shards(
     records = stage(docs.select(doc_id(), size.alias("size"), F.crc32(text).alias("text_crc32")))
     latest = SlotMap.load(spark, map_folder) or SlotMap.even(shards, slots)
 
-    _, weights = _slot_loads(records, replace(latest, scattered=[]))
+    weights = _slot_bytes(records, replace(latest, scattered=[]))
     too_heavy = np.flatnonzero(weights * shards > weights.sum()).tolist()
     current = replace(latest, shards=shards, scattered=sorted({*latest.scattered, *too_heavy}))
-    counts, weights = _slot_loads(records, current)
-    current = replace(current, shard_of=rebalance(latest.shard_of, weights, shards, tolerance))
+    current = replace(current, shard_of=rebalance(latest.shard_of, _slot_bytes(records, current), shards, tolerance))
     if current != latest or not latest.version:
         current = replace(current, version=latest.version + 1)
         current.save(spark, map_folder)
 
-    rows_before = np.zeros_like(counts)
-    for shard in range(shards):
-        own = np.equal(current.shard_of, shard)
-        rows_before[own] = np.cumsum(counts[own]) - counts[own]
-    ranked = with_row_id(_with_slot(records, current), records.columns, "rank", by=["virtual_slot"])
-    slot = F.col("virtual_slot")
-    return ranked.select(
-        *records.columns,
-        slot,
-        current.shard(slot).alias("shard"),
-        (_entry(rows_before.tolist(), slot) + F.col("rank") - 1).alias("position"),
-        F.lit(current.version).alias("map_version"),
-    )
+    placed = _with_slot(records, current).withColumn("shard", current.shard(F.col("virtual_slot")))
+    return _with_positions(placed, current).withColumn("map_version", F.lit(current.version))
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str, name: str = "shards") -> DataFrame:
@@ -146,12 +134,25 @@ def rebalance(shard_of: list[int], weights: np.ndarray, shards: int, tolerance:
     return shard_of.tolist()
 
 
-def _slot_loads(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
-    """The rows and the bytes of each virtual slot."""
-    loads = np.zeros((2, len(slot_map.shard_of)), np.int64)
-    for slot, *load in _with_slot(records, slot_map).groupBy("virtual_slot").agg(F.count("*"), F.sum("size")).collect():
-        loads[:, slot] = load
-    return loads
+def _with_positions(placed: DataFrame, slot_map: SlotMap) -> DataFrame:
+    """Number each shard's rows in strips by id, which even the copies of one text fill evenly."""
+    per_shard = len(slot_map.shard_of) // slot_map.shards
+    strip = F.col("shard") * per_shard + F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(per_shard))
+    rows = placed.withColumn("strip", strip.cast("int"))
+    counts = _totals(rows, "strip", F.lit(1), slot_map.shards * per_shard).reshape(slot_map.shards, per_shard)
+    rows_before = _entry((counts.cumsum(axis=1) - counts).ravel().tolist(), F.col("strip"))
+    ranked = with_row_id(rows, ["doc_id", "text_crc32", "size"], "rank", by=["strip"])
+    return ranked.select(*placed.columns, (rows_before + F.col("rank") - 1).alias("position"))
+
+
+def _slot_bytes(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
+    return _totals(_with_slot(records, slot_map), "virtual_slot", F.col("size"), len(slot_map.shard_of))
+
+
+def _totals(rows: DataFrame, index: str, amount: Column, length: int) -> np.ndarray:
+    """The sum of an amount for each value of an index, of which there are no more than virtual slots."""
+    sums = rows.groupBy(index).agg(F.sum(amount)).toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), length).astype(np.int64)
 
 
 def _with_slot(records: DataFrame, slot_map: SlotMap) -> DataFrame:
