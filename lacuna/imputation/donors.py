@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lacuna.kernels.arrays import matrix, vector
-from lacuna.kernels.kdtree import UNBOUNDED, Box, Region, Split, enclose, grow
+from lacuna.kernels.kdtree import UNBOUNDED, Box, Split, enclose, families, grow
 from lacuna.kernels.neighbours import OFFER_COLUMNS, DonorBlock, route, search, zones_of
 from lacuna.operators.ordering import first_per_group
 from lacuna.operators.quantiles import holds_rank, place_values
@@ -44,7 +44,7 @@ _OFFERS = f"key bigint, axis int, fold int, offer struct<{OFFER_COLUMNS}>"
 
 
 def search_donors(
-    rows: DataFrame, width: int, axes: Sequence[int], folds: Sequence[int], k: int, slack: float = 0.0
+    rows: DataFrame, width: int, axes: Sequence[int], folds: Sequence[int], k: int, probes: int | None = None
 ) -> DataFrame:
     """The ``k`` best donors of every cell that lies on one of ``axes`` and in one of ``folds``.
 
@@ -52,8 +52,9 @@ def search_donors(
     ``values``, both with NaN for a gap, and ``folds``. The result has one row per cell (``key``, ``axis``, ``fold``)
     and ``donor_rank``, with ``donor_key``, ``distance`` and ``donor_value``.
 
-    With ``slack`` above 0 the search is approximate: a donor may lie up to that share farther away than the
-    exact one of its rank, and any of several equally near rows will do.
+    With ``probes`` the search is approximate. Donors with other gaps are near in other ways, so a cell must look at
+    every pattern of gaps, but it visits only that many of each pattern's zones. Its visits are thus bounded by the
+    number of patterns, however many rows there are.
     """
     spark = rows.sparkSession
     rows = materialize(rows)
@@ -75,9 +76,9 @@ def search_donors(
 
     cells = rows.select("key", F.posexplode("folds").alias("axis", "fold"), "point")
     requests = cells.where(F.col("axis").isin(*axes) & F.col("fold").isin(*folds))
-    routed = _route(requests, DonorBlock(pilot), enclose(tree, boxes), k, slack)
+    routed = _route(requests, DonorBlock(pilot), tree, boxes, k, probes)
     from_pilot = routed.select(*_CELL, F.explode("offers").alias("offer"))
-    return _best_offers(from_pilot.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k, slack)), k)
+    return _best_offers(from_pilot.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k)), k)
 
 
 def _set_pilot_aside(
@@ -124,15 +125,18 @@ def _measure_zones(zoned: DataFrame, width: int) -> tuple[dict[int, int], dict[i
     return sizes, boxes
 
 
-def _route(requests: DataFrame, pilot: DonorBlock, zones: Region | None, k: int, slack: float) -> DataFrame:
+def _route(
+    requests: DataFrame, pilot: DonorBlock, tree: Split | int, boxes: dict[int, Box], k: int, probes: int | None
+) -> DataFrame:
+    zones, family_of = enclose(tree, boxes), np.array(families(tree))
     unlimited = requests.withColumns({"limit_ticks": F.lit(UNBOUNDED), "limit_key": F.lit(0).cast("bigint")})
     found = StructType.fromDDL(f"offers array<struct<{OFFER_COLUMNS}>>, zones array<int>")
     schema = StructType([*unlimited.schema.toNullable(), *found])
-    return materialize(unlimited.mapInArrow(lambda batches: route(batches, pilot, zones, k, slack), schema))
+    return materialize(unlimited.mapInArrow(lambda batches: route(batches, pilot, zones, family_of, k, probes), schema))
 
 
 def _search_zones(
-    routed: DataFrame, zoned: DataFrame, zone_rows: dict[int, int], block_rows: int, k: int, slack: float
+    routed: DataFrame, zoned: DataFrame, zone_rows: dict[int, int], block_rows: int, k: int
 ) -> DataFrame:
     """One task per block of a zone's rows and share of its visitors. The broadcast layout has one row per zone."""
     spark = routed.sparkSession
@@ -154,7 +158,7 @@ def _search_zones(
         return keyed.repartitionById(partitions, "partition").groupBy("partition", "task")
 
     meetings = by_task(visits, "share", "block").cogroup(by_task(zoned, "block", "share"))
-    return meetings.applyInArrow(lambda visitors, donors: search(visitors, donors, k, slack), _OFFERS)
+    return meetings.applyInArrow(lambda visitors, donors: search(visitors, donors, k), _OFFERS)
 
 
 def _best_offers(offers: DataFrame, k: int) -> DataFrame:

@@ -18,8 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_BINS = 256
-SCORED_ROWS = 1_024
+MAX_BINS = 64
+SCORED_ROWS = 256
+
+_BASE = MAX_BINS - 1
+_BITS = 1 << np.arange(MAX_BINS, dtype=np.uint64)
 
 
 class Settings(NamedTuple):
@@ -30,7 +33,6 @@ class Settings(NamedTuple):
     depth: int = 5
     min_leaf_rows: int = 20
     l2_penalty: float = 1.0
-    max_classes: int = 32
     seed: int = 42
 
     @property
@@ -39,89 +41,75 @@ class Settings(NamedTuple):
 
 
 class Binning(NamedTuple):
-    """How one predictor column maps to bins: by upper edges, or one bin per listed category plus a rest."""
+    """How a predictor becomes columns of bins: a number by upper ``edges``, a category by the digits of its code.
 
-    column: str
-    ordered: bool
-    marks: np.ndarray
+    Digits keep any number of ``categories`` apart in histograms of logarithmic width. The last bin of each is for
+    an unknown category, whose code is negative.
+    """
 
-    @classmethod
-    def fit(cls, column: str, ordered: bool, values: np.ndarray) -> Binning:
-        """Quantile edges for an ordered column, and the most frequent categories for another."""
-        distinct, counts = np.unique(values, return_counts=True)
-        if not ordered:
-            return cls(column, ordered, np.sort(distinct[np.argsort(-counts, kind="stable")[: MAX_BINS - 1]]))
-        edges = distinct[:-1] / 2 + distinct[1:] / 2
-        if len(edges) >= MAX_BINS:
-            # Bins narrow towards both ends, where a few rows span a wide range of values.
-            ranks = len(values) * (1 - np.cos(np.pi * np.arange(1, MAX_BINS) / MAX_BINS)) / 2
-            edges = np.unique(edges.take(np.searchsorted(counts.cumsum(), ranks), mode="clip"))
-        return cls(column, ordered, edges)
-
-    def apply(self, values: np.ndarray) -> np.ndarray:
-        bins = np.searchsorted(self.marks, values).astype(np.uint8)
-        if not self.ordered:
-            bins[~np.isin(values, self.marks)] = len(self.marks)
-        return bins
+    edges: Sequence[float] | None = None
+    categories: int = 0
 
+    @property
+    def widths(self) -> list[int]:
+        """The number of bins in each column."""
+        if self.edges is not None:
+            return [len(self.edges) + 1]
+        higher = Binning(categories=-(-self.categories // _BASE)).widths if self.categories > _BASE else []
+        return [min(self.categories, _BASE) + 1, *higher]
 
-class Step(NamedTuple):
-    """What one pass decided per node: bins ``low`` to ``low + span`` of ``predictor`` go left."""
+    def apply(self, values: np.ndarray) -> list[np.ndarray]:
+        if self.edges is not None:
+            return [np.searchsorted(self.edges, values).astype(np.uint8)]
+        digits = (np.where(values < 0, width - 1, values // _BASE**at % _BASE) for at, width in enumerate(self.widths))
+        return [digit.astype(np.uint8) for digit in digits]
 
-    predictor: np.ndarray
-    low: np.ndarray
-    span: np.ndarray
-    leaf_values: np.ndarray
 
-    def descend(self, bins: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
-        """The child that each row takes from its node at this level. Stacked steps move many trees at once."""
-        numbers = np.arange(1 << level, 2 << level, dtype=np.uint8)
-        predictor, low, span = (part[..., numbers] for part in self[:3])
-        # Bytes wrap around, so one comparison tests both ends of a range. On all nodes, that still beats a gather.
-        fails = bins[predictor] - low[..., None] > span[..., None]
-        return 2 * nodes + (fails & (nodes[..., None, :] == numbers[:, None])).any(axis=-2)
+class Step(NamedTuple):
+    """What one pass decided per node: the bins of ``column`` whose bit is set in ``to_right`` go right."""
 
+    column: np.ndarray
+    to_right: np.ndarray
+    leaf_values: np.ndarray
 
-class Block(NamedTuple):
-    """Training rows, each with its ``bins`` by predictor, its ``nodes`` by level and its score so far.
 
-    Boolean targets are learned with the logistic loss, and numbers with the squared error.
-    """
+class Growth(NamedTuple):
+    """All that changes for a block's rows while an ensemble grows: their ``nodes`` by level, and their scores."""
 
-    bins: np.ndarray
-    targets: np.ndarray
-    weights: np.ndarray
     nodes: np.ndarray
     scores: np.ndarray
 
     @classmethod
-    def start(cls, bins: np.ndarray, targets: np.ndarray, weights: np.ndarray, base: float, depth: int) -> Block:
-        nodes = np.repeat(1 << np.arange(depth, dtype=np.uint8)[:, None], len(targets), axis=1)
-        return cls(bins, targets, weights, nodes, np.full(len(targets), base))
+    def start(cls, rows: int, base: float, depth: int) -> Growth:
+        return cls(np.repeat(1 << np.arange(depth, dtype=np.uint8)[:, None], rows, axis=1), np.full(rows, base))
 
-    def advance(self, step: Step) -> Block:
+    def advance(self, bins: np.ndarray, step: Step) -> Growth:
         """Move every row one level down in each growing tree, and add the finished tree to its score."""
-        *below, leaves = (step.descend(self.bins, nodes, level) for level, nodes in enumerate(self.nodes))
-        scores = self.scores + step.leaf_values.take(leaves - len(step.leaf_values))
-        return self._replace(nodes=np.stack([self.nodes[0], *below]), scores=scores)
+        children = 2 * self.nodes + _turns(bins, self.nodes.astype(np.intp), step)
+        scores = self.scores + step.leaf_values.take(children[-1] - len(step.leaf_values))
+        return Growth(np.vstack([self.nodes[0], children[:-1]]), scores)
 
-    def histogram(self, binnings: Sequence[Binning]) -> np.ndarray:
-        """Sums of gradient (real part) and curvature (imaginary part) by node and bin.
+    def slopes(self, targets: np.ndarray, unit: float) -> np.ndarray:
+        """Gradient (real part) and curvature (imaginary part) of the logistic loss for booleans, else the squared.
 
-        The bins of all predictors lie end to end. One more at the end holds each node's number of rows.
+        They are whole multiples of ``unit``, a power of two, so their sums are exact in any order.
         """
-        bins, targets, weights, nodes, scores = self
-        slopes = np.empty(len(scores), dtype=complex)
-        weights = weights.astype(float)
+        slopes = np.empty(len(targets), dtype=complex)
         if targets.dtype == bool:
-            chance = 1 / (1 + np.exp(-scores))
-            slopes.real, slopes.imag = (chance - targets) * weights, chance * (1 - chance) * weights
+            chance = 1 / (1 + np.exp(-self.scores))
+            slopes.real, slopes.imag = chance - targets, np.ceil(chance * (1 - chance) / unit) * unit
         else:
-            slopes.real, slopes.imag = (scores - targets) * weights, weights
+            slopes.real, slopes.imag = self.scores - targets, 1
+        slopes.real = np.rint(slopes.real / unit) * unit
+        return slopes
 
+    def histogram(self, bins: np.ndarray, slopes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The weighted slopes summed by node and bin.
+
+        The bins of all columns lie end to end, from ``starts``. One more at the end holds each node's rows.
+        """
         # Tallying by the nodes of two levels jointly, and then summing either out, halves the work per row.
-        depth, starts = len(nodes), _bin_starts(binnings)
-        width = starts[-1] + 1
+        nodes, depth, width, slopes = self.nodes, len(self.nodes), starts[-1] + 1, slopes * weights
         sums = np.zeros((1 << depth, width), dtype=complex)
         for upper in range(1, depth // 2 + 1):
             few, many = 1 << upper, 1 << (depth - upper)
@@ -129,55 +117,72 @@ class Block(NamedTuple):
             joint = np.zeros(few * many * width, dtype=complex)
             joint[width - 1 :: width] = np.bincount(pairs, weights, few * many)
             pairs *= width
-            for start, predictor in zip(starts, bins):
-                np.add.at(joint[start:], pairs + predictor, slopes)
+            for start, column in zip(starts, bins):
+                np.add.at(joint[start:], pairs + column, slopes)
             joint = joint.reshape(few, many, width)
             sums[few : 2 * few], sums[many : 2 * many] = joint.sum(axis=1), joint.sum(axis=0)
         sums[1] = sums[2] + sums[3]
         return sums
 
 
+def bin_starts(binnings: Sequence[Binning]) -> np.ndarray:
+    """Where each column's bins begin in a histogram, and where the last ones end."""
+    return np.cumsum([0, *(width for binning in binnings for width in binning.widths)])
+
+
 def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Settings, passes_done: int) -> Step:
-    """The split with the greatest second-order gain for every node, and the values of the new leaves."""
-    starts, nodes = _bin_starts(binnings), np.arange(len(sums))
-    left = sums[:, :-1].copy()
-    total = left[:, : starts[1]].sum(axis=1)
-    for binning, start, stop in zip(binnings, starts, starts[1:]):
-        if binning.ordered:
-            np.cumsum(left[:, start:stop], axis=1, out=left[:, start:stop])
-    right = total[:, None] - left
+    """The split with the greatest second-order gain for every node, and the values of the new leaves.
+
+    Each node sorts unordered bins by the value they call for, which makes their best subset a prefix. Those with too
+    few rows for a leaf of their own call for the node's value, and so stay together.
+    """
+    starts, nodes = bin_starts(binnings), np.arange(len(sums))
+    left, total = sums[:, :-1].copy(), sums[:, : starts[1]].sum(axis=1)
+    # A side's share of the curvature stands in for its share of the rows; for regression they are equal.
+    least = (total.imag * (settings.min_leaf_rows - 0.5) / np.maximum(sums[:, -1].real, 1))[:, None]
+
+    def value(side: np.ndarray) -> np.ndarray:
+        return side.real / (side.imag + settings.l2_penalty)
 
     def worth(side: np.ndarray) -> np.ndarray:
-        return side.real**2 / (side.imag + settings.l2_penalty)
+        return side.real * value(side)
+
+    to_left, may_cut = np.empty(left.shape, np.uint64), np.ones(left.shape, bool)
+    ordered = (binning.edges is not None for binning in binnings for _ in binning.widths)
+    for is_ordered, start, stop in zip(ordered, starts, starts[1:]):
+        own, order = left[:, start:stop], np.arange(stop - start)
+        if not is_ordered:
+            wanted = np.where(own.imag > least, value(own), value(total)[:, None])
+            order = wanted.argsort(axis=1)
+            own, may_cut[:, start : stop - 1] = own[nodes[:, None], order], np.diff(np.sort(wanted)) > 0
+        left[:, start:stop], to_left[:, start:stop] = own.cumsum(axis=1), _BITS[order].cumsum(axis=-1)
+    right = total[:, None] - left
 
-    # A side's share of the curvature stands in for its share of the rows; for regression they are equal.
-    least = total.imag * (settings.min_leaf_rows - 0.5) / np.maximum(sums[:, -1].real, 1)
-    gains = (worth(left) + worth(right)) * (np.minimum(left.imag, right.imag) > least[:, None])
+    gains = (worth(left) + worth(right)) * (may_cut & (np.minimum(left.imag, right.imag) > least))
     best = gains.argmax(axis=1)
     splits = gains[nodes, best] > worth(total)
     chosen = np.where(splits, left[nodes, best], total)
     leaves = np.column_stack([chosen, total - chosen])[len(sums) // 2 :].ravel()
     rate = settings.learning_rate if passes_done >= settings.depth - 1 else 0.0
-
-    predictor = np.searchsorted(starts, best, side="right") - 1
-    high = np.where(splits, best - starts[predictor], MAX_BINS - 1).astype(np.uint8)
-    low = high * (splits & ~np.array([binning.ordered for binning in binnings])[predictor])
-    return Step(predictor, low, high - low, -rate * leaves.real / (leaves.imag + settings.l2_penalty))
+    return Step(np.searchsorted(starts, best, side="right") - 1, ~to_left[nodes, best] * splits, -rate * value(leaves))
 
 
-def sum_of_trees(steps: Step, bins: np.ndarray, depth: int) -> np.ndarray:
+def sum_of_trees(steps: Step, bins: np.ndarray) -> np.ndarray:
     """Each row's total over all trees, given the stacked steps. Tree ``t`` has level ``d`` from pass ``t + d``."""
-    leaf_values = steps.leaf_values[depth - 1 :]
-    trees, leaves = leaf_values.shape
-    totals = []
+    passes, leaves = steps.leaf_values.shape
+    depth, totals = leaves.bit_length() - 1, []
+    first_pass = leaves * np.arange(passes - depth + 1)[:, None]
     for some in np.array_split(bins, bins.shape[1] // SCORED_ROWS + 1, axis=1):
-        nodes = np.ones((trees, some.shape[1]), dtype=np.uint8)
+        some, nodes = np.ascontiguousarray(some), 1
         for level in range(depth):
-            nodes = Step(*(part[level : level + trees] for part in steps)).descend(some, nodes, level)
+            nodes = 2 * nodes + _turns(some, first_pass + leaves * level + nodes, steps)
         # Adding tree by tree gives equal rows equal totals to the last digit, whatever batch they are in.
-        totals.append(sum(leaf_values.take(nodes - leaves + leaves * np.arange(trees)[:, None])))
+        totals.append(steps.leaf_values.take(first_pass + leaves * (depth - 2) + nodes).cumsum(axis=0)[-1])
     return np.concatenate(totals)
 
 
-def _bin_starts(binnings: Sequence[Binning]) -> np.ndarray:
-    return np.cumsum([0, *(len(binning.marks) + 1 for binning in binnings)])
+def _turns(bins: np.ndarray, nodes: np.ndarray, step: Step) -> np.ndarray:
+    """1 where a row goes right at its node, which is given by its place in the flattened step."""
+    rows = bins.shape[1]
+    found = bins.take((rows * step.column).take(nodes) + np.arange(rows))
+    return (step.to_right.take(nodes) >> found).astype(np.uint8) & 1

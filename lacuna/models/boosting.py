@@ -1,10 +1,9 @@
-"""Gradient-boosted trees for many models at once.
+"""Gradient-boosted trees for many models at once. For a single one, see :mod:`lacuna.models.mllib_trees`.
 
-Validating an imputer takes one ensemble per column, fold and class. MLlib would fit them one by one, with a
-Spark job for every level of every tree. Here the distinct examples are dealt once into blocks of bounded
-size, and all ensembles then share one pass per tree: blocks make histograms, Spark sums them per ensemble,
-and only the chosen splits come back. If no ensemble has more than one block there is nothing to sum, and
-each block runs its passes within one task.
+Validating an imputer takes one ensemble per column, fold and bit of the class. MLlib would fit them one by one, with
+a Spark job for every level of every tree. Here each model's distinct examples are dealt once into blocks of bounded
+size, and all ensembles then share one pass per tree: blocks make histograms, Spark sums them per model, and only the
+chosen splits come back. Those sums are exact, so the result does not depend on the blocks.
 """
 
 from __future__ import annotations
@@ -12,218 +11,224 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import as_number, column, named, split_by_role
-from lacuna.kernels.ensemble import PREDICTION_COLUMNS, Ensemble, predict
-from lacuna.kernels.trees import Block, Settings, choose_step
-from lacuna.models.inputs import MODEL, Predictors, all_predictors, only_if_used
-from lacuna.operators.ordering import first_per_group
+from lacuna.functions.columns import named
+from lacuna.kernels.ensemble import PREDICTION_COLUMNS, Block, Ensemble, Model, predict
+from lacuna.kernels.trees import Settings
+from lacuna.models.binning import PredictorBins
+from lacuna.models.inputs import MODEL, Predictors, only_if_used
+from lacuna.operators.joins import Lookup
+from lacuna.operators.slicing import with_row_id
 from lacuna.session import run_together
 from lacuna.sources.workspace import materialize
 
 FOLD, NUMBER, TEXT = "_fold", "_number", "_text"
 
 BLOCK_ROWS_SETTING = "spark.lacuna.boostingBlockRows"
-BLOCK_ROWS = 250_000
-BLOCKS_PER_TASK = 8
+BLOCK_ROWS = 1_000_000
+MIN_BLOCKS = 2
 MAX_FAN_IN = 64
 CHECKPOINT_INTERVAL = 20
+EXACT_SUM_ROWS = 1 << 24
 
 DEFAULT_SETTINGS = Settings()
 
 
 @dataclass(frozen=True)
 class BoostedModels:
-    """The fitted ensembles by model and held-out fold. Their size depends on the settings, not on the data."""
+    """Fitted models by number. Their trees do not grow with the data; ``classes`` and the code book are tables."""
 
-    ensembles: Mapping[tuple[int, int], Sequence[Ensemble]]
-    predictors: Predictors
-    settings: Settings
+    models: Mapping[int, Model]
+    bins: PredictorBins
+    classes: Lookup
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add what each row's ``_model`` predicts when the row's ``_fold`` is held out.
+        """Add what each row's ``_model`` predicts when the row's ``_fold`` is held out. Text predictors are lost.
 
         That is ``predicted_number``, or ``predicted_text`` with its ``confidence``; null if there were no examples.
         """
-        ensembles, depth = self.ensembles, self.settings.depth
+        models = self.models
 
         @F.arrow_udf(PREDICTION_COLUMNS)
         def prediction(inputs: pa.Array) -> pa.Array:
-            return predict(ensembles, depth, pa.Table.from_struct_array(inputs))
+            return predict(models, pa.Table.from_struct_array(inputs))
 
+        encoded, values = self.bins.encode(rows)
+        inputs = {"model": F.col(MODEL), "fold": F.col(FOLD)}
+        inputs |= {name: F.coalesce(value, F.lit(-1)) for name, value in values.items()}
         # A local sort gives each Arrow batch few models, and so long vectors.
-        batched = rows.sortWithinPartitions(MODEL, FOLD)
-        predicted = batched.withColumn("_prediction", prediction(F.struct(*_inputs(rows, self.predictors))))
-        return predicted.select("*", "_prediction.*").drop("_prediction")
+        batched = encoded.sortWithinPartitions(MODEL, FOLD)
+        predicted = batched.withColumn("_prediction", prediction(F.struct(*named(inputs))))
+        names = self.classes.narrowed(lambda table: table.toDF(MODEL, FOLD, "predicted_text", "predicted_code"))
+        decoded = names.attach_to(predicted.select("*", "_prediction.*"), [MODEL, FOLD, "predicted_code"])
+        return decoded.drop("_prediction", "predicted_code")
 
 
 def fit_boosted(
-    examples: DataFrame, predictors: Predictors, held_out: Sequence[int], settings: Settings = DEFAULT_SETTINGS
+    examples: DataFrame,
+    predictors: Predictors,
+    bins: PredictorBins,
+    held_out: Sequence[int],
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> BoostedModels:
     """Fit every ``_model`` once per held-out fold, on its examples whose ``_fold`` is another.
 
-    A model learns ``_number`` by squared error, or ``_text`` by logistic loss with each class against the rest.
-    Only the ``settings.max_classes`` most frequent classes can be predicted. Text predictors are unordered.
+    A model learns ``_number`` by squared error, or ``_text``, with any number of classes, by logistic loss. Text
+    predictors are unordered and may have any number of categories. Predictors' names must begin with ``_``.
     """
     spark = examples.sparkSession
-    encoded = examples.select(*_inputs(examples, predictors), F.col(NUMBER).alias("number"), F.col(TEXT).alias("text"))
-    drawn = encoded.withColumn("draw", F.xxhash64(F.lit(settings.seed), "*"))
-    sizes, classes = run_together(
-        spark,
-        drawn.groupBy("model").agg(F.approx_count_distinct("draw", 0.1)).collect,
-        lambda: _frequent_classes(drawn, held_out, settings.max_classes),
-    )
-
-    constant, learning = [], []
-    for row in classes:
-        ensemble, has_something_to_learn = _starting_point(row, settings)
-        (learning if has_something_to_learn and predictors[row.model] else constant).append(ensemble)
-    if learning:
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
-        block_counts = {model: math.ceil(distinct_rows / block_rows) for model, distinct_rows in sizes}
-        tables, learning = _deal(drawn, block_counts, learning, _orderings(examples, predictors))
-        train = _train_within_blocks if max(block_counts.values()) == 1 else _train_across_blocks
-        learning = train(_to_blocks(tables, learning, block_counts, settings.depth), learning, settings)
-
-    ensembles = defaultdict(list)
-    for ensemble in constant + learning:
-        ensembles[ensemble.model, ensemble.fold].append(ensemble)
-    return BoostedModels(dict(ensembles), predictors, settings)
-
-
-def _inputs(df: DataFrame, predictors: Predictors) -> list[Column]:
-    """Model, fold and predictors. Trees only test text for equality, so its hash replaces a code book."""
-    names = all_predictors(predictors)
-    numeric, _ = split_by_role(df, names)
-    inputs = {"model": F.col(MODEL), "fold": F.col(FOLD)}
-    for position, name in enumerate(names):
-        value = as_number(df, name) if name in numeric else F.xxhash64(column(name))
-        inputs[f"x{position}"] = only_if_used(value, name, predictors, blank=0)
-    return named(inputs)
-
-
-def _orderings(df: DataFrame, predictors: Predictors) -> list[dict[str, bool]]:
-    """Per model, its columns among the :func:`_inputs` and whether each is ordered."""
-    names = all_predictors(predictors)
-    numeric, _ = split_by_role(df, names)
-    return [{f"x{names.index(name)}": name in numeric for name in allowed} for allowed in predictors]
-
-
-def _frequent_classes(examples: DataFrame, held_out: Sequence[int], most: int) -> list[Row]:
-    """Per model and held-out fold, the largest classes among its examples. Numbers count as one class."""
-    case = ["model", "fold"]
-    sums = named({"members": F.sum("members"), "total": F.sum("total")})
-    per_fold = examples.withColumns({"members": F.lit(1), "total": F.col("number")}).groupBy(*case, "text").agg(*sums)
-    seen = per_fold.withColumn("fold", F.explode(F.array_remove(F.lit(list(held_out)), F.col("fold"))))
-    classes = seen.groupBy(*case, "text").agg(*sums)
-    whole = classes.groupBy(*case).agg(F.sum("members").alias("rows"), F.count("*").alias("kinds"))
-    largest = first_per_group(classes, case, [F.desc("members"), "text"], most, "rank")
-    return sorted(largest.join(whole, case).collect(), key=lambda row: (row.model, row.fold, row.rank))
-
-
-def _starting_point(target: Row, settings: Settings) -> tuple[Ensemble, bool]:
-    """The ensemble of one of the :func:`_frequent_classes` before any tree, and whether it is to get trees."""
-    if target.text is None:
-        # The last digits of a distributed sum vary from run to run, and could tip a close choice of split.
-        base, learns = float(f"{target.total / target.rows:.12g}"), True
-    elif target.rank == 1 and target.kinds <= 2:
-        # The log odds of the second of two classes say all there is to say about the first.
-        base, learns = 0.0, False
-    else:
-        # In free text, a value with too few rows to fill one leaf just keeps its prior.
-        base = math.log(target.members / (target.rows - target.members))
-        learns = target.kinds <= settings.max_classes or target.members >= settings.min_leaf_rows
-    return Ensemble(target.model, target.fold, target.text, base), learns
-
-
-def _deal(
-    drawn: DataFrame, block_counts: Mapping[int, int], ensembles: list[Ensemble], orderings: list[dict[str, bool]]
-) -> tuple[RDD, list[Ensemble]]:
-    """``(model, block, Arrow table)`` for every block, and the ensembles with bins fitted on their first block.
-
-    Copies of a row merge into a count before the shuffle. Rows go by hash, so storage order changes nothing.
-    """
-
-    def pack(key: tuple, examples: pa.Table) -> pa.Table:
-        model, block = (part.as_py() for part in key)
-        own = [ensemble for ensemble in ensembles if ensemble.model == model and block == 0]
-        binned = [cloudpickle.dumps(ensemble.with_binnings(examples, orderings[model])) for ensemble in own]
-        table = pickle.dumps((model, block, examples.sort_by("draw").drop_columns(["model", "block", "draw"])))
-        return pa.table({"binned": pa.array([binned], pa.list_(pa.binary())), "table": [table]})
-
-    counts = F.lit([block_counts.get(model, 1) for model in range(max(block_counts) + 1)])
-    distinct = drawn.groupBy(*drawn.columns).count().withColumn("block", F.pmod("draw", F.get(counts, "model")))
-    dealt = distinct.repartition(sum(block_counts.values()), "model", "block").groupBy("model", "block")
-    packed = materialize(dealt.applyInArrow(pack, "binned array<binary>, table binary"))
-    binned = [pickle.loads(row[0]) for row in packed.select(F.explode("binned")).collect()]
-    return packed.select("table").rdd.map(lambda row: pickle.loads(row[0])), binned
+    encoded, values = bins.encode(examples)
+    roles = {"model": F.col(MODEL), "fold": F.col(FOLD), "number": F.col(NUMBER), "text": F.col(TEXT)}
+    inputs = {name: only_if_used(value, name, predictors, blank=-1) for name, value in values.items()}
+    distinct = materialize(encoded.groupBy(*named(roles | inputs)).count())
+
+    classes, totals = run_together(spark, lambda: _number_classes(distinct, held_out), lambda: _totals(distinct))
+    coded = _with_class_codes(distinct, classes, held_out)
+    ensembles = _regressions(totals, held_out) + _label_trees(classes.table)
+    models = {
+        model: Model(
+            {name: bins.binnings[name] for name in predictors[model]},
+            [ensemble for owner, ensemble in ensembles if owner == model],
+        )
+        for model, _ in ensembles
+    }
+    if learning := {number: model for number, model in sorted(models.items()) if model.binnings}:
+        sizes = {number: sum(row.distinct for row in totals if row.model == number) for number in learning}
+        models |= _train(_blocks(coded, learning, sizes, settings.depth), learning, settings)
+    return BoostedModels(models, bins, classes.narrowed(lambda table: table.drop("members")))
 
 
-def _to_blocks(tables: RDD, ensembles: list[Ensemble], block_counts: Mapping[int, int], depth: int) -> RDD:
-    """``(ensemble number, block)``, spread evenly over the tasks with each ensemble's blocks side by side."""
-    *first_places, places = accumulate((block_counts[ensemble.model] for ensemble in ensembles), initial=0)
-    cores = tables.context.defaultParallelism
-    tasks = min(places, cores * math.ceil(places / (cores * BLOCKS_PER_TASK)))
+def _number_classes(examples: DataFrame, held_out: Sequence[int]) -> Lookup:
+    """Per model and held-out fold, each class among its examples with a ``code`` that counts from the largest."""
+    case = ["model", "fold"]
+    learners = F.explode(F.array_remove(F.lit(list(held_out)), F.col("fold")))
+    seen = examples.where(F.isnotnull("text")).withColumn("fold", learners)
+    counts = materialize(seen.groupBy(*case, "text").agg((-F.sum("count")).alias("rarity")))
+    ranked = with_row_id(counts, ["rarity", "text"], "rank", case)
+    return Lookup.of(ranked.selectExpr(*case, "text", "rank - 1 AS code", "-rarity AS members"))
+
+
+def _with_class_codes(examples: DataFrame, classes: Lookup, held_out: Sequence[int]) -> DataFrame:
+    """Replace ``text`` by its code under each held-out fold."""
+    codes = {f"code{fold}": F.max(F.when(F.col("fold") == fold, F.col("code"))) for fold in held_out}
+    by_text = classes.narrowed(lambda table: table.groupBy("model", "text").agg(*named(codes)))
+    return by_text.attach_to(examples, ["model", "text"]).fillna(0, list(codes)).drop("text")
+
+
+def _totals(examples: DataFrame) -> list[Row]:
+    """Per model and fold: its distinct examples, and the rows, sum and extremes of their numbers."""
+    figures = {
+        "distinct": F.count("*"),
+        "rows": F.sum("count"),
+        "total": F.sum(F.col("number") * F.col("count")),
+        "low": F.min("number"),
+        "high": F.max("number"),
+    }
+    return examples.groupBy("model", "fold").agg(*named(figures)).collect()
+
+
+def _regressions(totals: Sequence[Row], held_out: Sequence[int]) -> list[tuple[int, Ensemble]]:
+    """The ensembles of numeric targets before any tree, each with its model."""
+    found = []
+    for model in sorted({row.model for row in totals if row.total is not None}):
+        for fold in held_out:
+            if seen := [row for row in totals if row.model == model and row.fold != fold]:
+                rows, spread = sum(row.rows for row in seen), max(r.high for r in seen) - min(r.low for r in seen)
+                # The last digits of a distributed sum vary from run to run, and could tip a close choice of split.
+                mean = float(f"{sum(row.total for row in seen) / rows:.12g}")
+                found.append((model, Ensemble(fold, None, 0, mean, _unit(rows, spread))))
+    return found
+
+
+def _label_trees(classes: DataFrame) -> list[tuple[int, Ensemble]]:
+    """The ensembles of text targets before any tree, each with its model. A lone class needs none."""
+    sizes = classes.groupBy("model", "fold").agg(F.count("*").alias("classes")).where("classes > 1")
+    levels = sizes.selectExpr("*", "explode(sequence(0, length(bin(classes - 1)) - 1)) AS level")
+    bits = classes.join(F.broadcast(levels), ["model", "fold"]).selectExpr("*", "shiftleft(1L, level) AS bit")
+    sides = bits.where("code % bit + bit < classes").groupBy("model", "fold", "level", "classes")
+    counted = sides.agg(F.sum("members"), F.expr("sum(members) FILTER (WHERE code & bit > 0)"))
+    return [
+        (model, Ensemble(fold, level, count, math.log(ones / (rows - ones)), _unit(rows, 1)))
+        for model, fold, level, count, rows, ones in sorted(counted.collect())
+    ]
+
+
+def _unit(rows: int, spread: float) -> float:
+    """The finest grain at which a double still holds the sum of so many gradients of about this size."""
+    return math.ldexp(1, math.frexp(min(rows, EXACT_SUM_ROWS) * spread)[1] - 51)
+
+
+def _blocks(examples: DataFrame, models: Mapping[int, Model], sizes: Mapping[int, int], depth: int) -> RDD:
+    """``(model number, block)``. A row counts towards a block's size once for each ensemble that keeps its score."""
+    spark = examples.sparkSession
+    limit = int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    work = [sizes[at] * len(models[at].ensembles) if at in models else 0 for at in range(max(models) + 1)]
+    block_size = min(limit, sum(work) / cores)
+    counts = [size and max(math.ceil(size / block_size), MIN_BLOCKS) for size in work]
+    tasks = min(sum(counts), max(cores, math.ceil(sum(work) / limit)))
 
-    def split(table: tuple[int, int, pa.Table]) -> Iterator[tuple[int, tuple[int, Block]]]:
-        model, block, examples = table
-        for number, ensemble in enumerate(ensembles):
-            if ensemble.model == model:
-                yield first_places[number] + block, (number, ensemble.block(examples, depth))
+    first, count = F.get(F.lit([0, *accumulate(counts)]), "model"), F.get(F.lit(counts), "model")
+    dealt = examples.where(F.col("model").isin(*models)).withColumn("block", first + F.pmod(F.xxhash64("*"), count))
+    dealt = dealt.withColumn("task", (F.col("block") % tasks).cast("int")).repartitionById(tasks, "task")
 
-    return tables.flatMap(split).partitionBy(tasks, lambda place: place * tasks // places).values()
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table({"rows": [pickle.dumps(rows)]})
 
+    def start(stored: Row) -> tuple[int, Block]:
+        rows = pickle.loads(stored.rows)
+        number = rows["model"][0].as_py()
+        return number, Block.start(models[number], rows, depth)
 
-def _train_within_blocks(blocks: RDD, ensembles: list[Ensemble], settings: Settings) -> list[Ensemble]:
-    return _in_order(_each(blocks, ensembles, lambda block, ensemble: ensemble.train_on(block, settings)))
+    return materialize(dealt.groupBy("task", "block").applyInArrow(pack, "rows binary")).rdd.map(start)
 
 
-def _train_across_blocks(blocks: RDD, ensembles: list[Ensemble], settings: Settings) -> list[Ensemble]:
+def _train(blocks: RDD, models: Mapping[int, Model], settings: Settings) -> dict[int, Model]:
     """The blocks carry their scores from pass to pass, which is what a cached RDD is for.
 
     A lost executor's blocks are rebuilt from the last checkpoint by replaying the steps taken since.
     """
-    binnings = [ensemble.binnings for ensemble in ensembles]
     passes, previous = [], None
     for done in range(settings.passes):
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if (done + 1) % CHECKPOINT_INTERVAL == 0:
             blocks.checkpoint()
-        sums = _sum_by_key(_each(blocks, binnings, Block.histogram), len(ensembles))
-        passes.append(_in_order(_each(sums, binnings, partial(choose_step, settings=settings, passes_done=done))))
+        sums = _sum_by_key(blocks.mapValues(Block.histograms), len(models))
+        passes.append(_choose_steps(sums, models, settings, done))
+        sums.cleanShuffleDependencies()
         if previous is not None:
             previous.unpersist()
-        previous, blocks = blocks, _each(blocks, passes[-1], Block.advance)
+        previous, blocks = blocks, _advanced(blocks, passes[-1])
     previous.unpersist()
-    return [ensemble.with_steps(steps) for ensemble, steps in zip(ensembles, zip(*passes))]
+    return {number: model.with_steps([steps[number] for steps in passes]) for number, model in models.items()}
 
 
-def _each(pairs: RDD, arguments: Sequence, function: Callable) -> RDD:
-    """Replace each value by ``function(value, arguments[key])``."""
-    return pairs.map(lambda pair: (pair[0], function(pair[1], arguments[pair[0]])))
+def _choose_steps(sums: RDD, models: Mapping[int, Model], settings: Settings, done: int) -> dict[int, list]:
+    return sums.map(lambda pair: (pair[0], models[pair[0]].choose_steps(pair[1], settings, done))).collectAsMap()
 
 
-def _in_order(pairs: RDD) -> list:
-    """The values of an RDD that has one per ensemble."""
-    return [value for _, value in sorted(pairs.collect(), key=operator.itemgetter(0))]
+def _advanced(blocks: RDD, steps: Mapping[int, list]) -> RDD:
+    return blocks.map(lambda pair: (pair[0], pair[1].advance(steps[pair[0]])))
 
 
 def _sum_by_key(histograms: RDD, keys: int) -> RDD:
     """Sum in stages when one task would otherwise have to read too many histograms."""
+
+    def add(some: list, others: list) -> list:
+        return list(map(operator.add, some, others))
+
     while (partitions := histograms.getNumPartitions()) > MAX_FAN_IN * keys:
         grouped = histograms.mapPartitionsWithIndex(
             lambda index, pairs: (((key, index // MAX_FAN_IN), sums) for key, sums in pairs)
         )
-        subtotals = grouped.reduceByKey(operator.add, math.ceil(partitions / MAX_FAN_IN), operator.itemgetter(1))
+        subtotals = grouped.reduceByKey(add, math.ceil(partitions / MAX_FAN_IN), operator.itemgetter(1))
         histograms = subtotals.map(lambda pair: (pair[0][0], pair[1]))
-    return histograms.reduceByKey(operator.add, min(keys, histograms.context.defaultParallelism))
+    return histograms.reduceByKey(add, min(keys, histograms.context.defaultParallelism))

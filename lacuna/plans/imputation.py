@@ -46,8 +46,8 @@ def impute_knn(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_knn_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Every missing cell's fill from donors that are at most 10% farther away than the nearest ones."""
-    fills = knn.donor_fills(_gaps(spark, folder), slack=knn.APPROXIMATE_SLACK)
+    """Every missing cell's fill from the best donors in its two nearest zones of each pattern of gaps."""
+    fills = knn.donor_fills(_gaps(spark, folder), probes=knn.APPROXIMATE_PROBES)
     donors = F.col("donor_keys").alias("donor_row_ids")
     return fills.select(RECORD_KEY, "feature", donors, "filled_number", "filled_text")
 
@@ -61,7 +61,7 @@ def impute_boosted_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """The later sales, completed by a boosted regression on the other features."""
     records, target = inputs.records(spark, folder), "sales_after"
     flagged = records.withColumn("was_missing", is_missing(records, target))
-    return boosted.impute_boosted(flagged, RECORD_KEY, FEATURES, [target]).select(RECORD_KEY, "was_missing", target)
+    return boosted.impute_one_number(flagged, RECORD_KEY, target, FEATURES).select(RECORD_KEY, "was_missing", target)
 
 
 def impute_boosted_categorical(spark: SparkSession, folder: str) -> DataFrame:

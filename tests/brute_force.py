@@ -16,15 +16,17 @@ def nearest(points: np.ndarray, keys: np.ndarray, point: np.ndarray, eligible: n
     return rows[best], distances[best]
 
 
-def knn_fills(table: pd.DataFrame, feature: str, k: int = 5) -> pd.DataFrame:
-    """For each gap of a feature, its ``donors``, their ``distances`` and the ``fill``."""
+def knn_fills(table: pd.DataFrame, feature: str, k: int = 5, among: pd.Series | None = None) -> pd.DataFrame:
+    """For each gap of a feature, its ``donors`` among all rows or those listed, their ``distances`` and the ``fill``."""
     categories = {name: sorted(table[name].dropna().unique()) for name in table if table[name].dtype == object}
     coded = table.assign(**{name: table[name].map({c: i for i, c in enumerate(cs)}) for name, cs in categories.items()})
     points = ((coded - coded.mean()) / coded.std(ddof=0).where(coded.nunique() > 1, 1)).to_numpy(float)
     targets, keys, found = coded[feature].to_numpy(float), table.index.to_numpy(), {}
+    mean = coded[feature].mean()
     for row in np.flatnonzero(np.isnan(targets)):
-        donors, distances = nearest(points, keys, points[row], ~np.isnan(targets), k)
-        fill = coded[feature].mean()
+        offered = np.arange(len(keys)) if among is None else np.searchsorted(keys, among[keys[row]])
+        best, distances = nearest(points[offered], keys[offered], points[row], ~np.isnan(targets[offered]), k)
+        donors, fill = offered[best], mean
         if len(donors):
             fill = np.average(targets[donors], weights=distances == 0 if 0 in distances else 1 / distances)
         if feature in categories:

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.imputation import donors
+from lacuna.models import boosting
 from lacuna.operators import joins, slicing
 
 NAN = float("nan")
@@ -29,9 +30,9 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 
 def as_if_large(spark: SparkSession) -> AbstractContextManager:
-    """Limits so low that groups are sliced, lookups are salted and donors lie in many blocks."""
+    """Limits so low that groups are sliced, lookups are salted, and donors and examples lie in many blocks."""
     limits = {slicing.SLICE_ROWS_SETTING: 60, joins.BROADCAST_BYTES_SETTING: 0, donors.BLOCK_ROWS_SETTING: 25}
-    return configured(spark, limits)
+    return configured(spark, limits | {boosting.BLOCK_ROWS_SETTING: 300})
 
 
 def values(df: DataFrame, name: str, order: str | None = None) -> list:

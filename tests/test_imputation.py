@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from functools import partial
 from itertools import count
@@ -9,7 +10,7 @@ import pytest
 
 from lacuna.imputation import comparison, donors, knn
 from lacuna.imputation.blanks import Blanks
-from lacuna.imputation.boosted import impute_boosted, predict_boosted
+from lacuna.imputation.boosted import BoostedImputer, impute_boosted, impute_one_number, predict_boosted
 from lacuna.imputation.median_mode import impute_median_mode, predict_median_mode
 from lacuna.kernels.trees import Settings
 from lacuna.models import boosting
@@ -134,7 +135,7 @@ def test_boosted_fills_recover_planted_relations(table, gappy, truth):
     assert (completed.text == truth.text)[sized & gappy.text.isna()].mean() > 0.95
 
 
-def test_boosted_folds_equal_hiding_and_refitting(masked):
+def test_boosted_folds_equal_hiding_and_refitting(masked, large):
     """So no hidden value reaches the model that predicts it."""
     some = replace(masked, targets=["number", "text"], folds=[1, 4])
     refitting = comparison.Imputer.by_refitting(partial(impute_boosted, targets=some.targets, settings=FEW_TREES))
@@ -142,7 +143,7 @@ def test_boosted_folds_equal_hiding_and_refitting(masked):
     assert_same_rows(together.toArrow(), refitting.predict(replace(some, folds=[4])).toArrow())
 
 
-def test_boosting_across_blocks_equals_boosting_within_one_even_if_caches_are_lost(spark, monkeypatch):
+def test_boosted_fills_do_not_depend_on_the_blocks_even_if_caches_are_lost(spark, monkeypatch):
     passes, sum_by_key = count(1), boosting._sum_by_key
 
     def lose_caches_now_and_then(histograms, keys):
@@ -151,17 +152,42 @@ def test_boosting_across_blocks_equals_boosting_within_one_even_if_caches_are_lo
                 cached.unpersist(True)
         return sum_by_key(histograms, keys)
 
-    features = ["id % 5 as x", "string(id % 3) as kind", "if(id % 17 = 0, null, id % 5 * (id % 3) + sin(id)) as y"]
+    features = ["cos(id) as x", "string(id % 70) as kind", "if(id % 17 = 0, null, cos(id) * (id % 7) + sin(id)) as y"]
     rows, plan = spark.range(1_500).selectExpr("id", *features), FEW_TREES._replace(trees=4)
     within = frame(impute_boosted(rows, "id", settings=plan), "id")
     monkeypatch.setattr(boosting, "_sum_by_key", lose_caches_now_and_then)
     monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
-    monkeypatch.setattr(boosting, "BLOCKS_PER_TASK", 1)
     monkeypatch.setattr(boosting, "MAX_FAN_IN", 3)
     with configured(spark, {boosting.BLOCK_ROWS_SETTING: 300}):
         across = frame(impute_boosted(rows.repartition(4), "id", settings=plan), "id")
     assert next(passes) == plan.passes + 1
-    assert list(across.y) == pytest.approx(list(within.y))
+    assert list(across.y) == list(within.y)
+
+
+def test_every_one_of_many_planted_classes_and_categories_is_recovered(spark):
+    hidden = "if(pmod(hash(id), 10) = 0, null, {})"
+    truths = {"y": "100 * pmod(hash(id % 400), 2)", "word": "string(id % 40)"}
+    columns = [f"{hidden.format(value)} AS {name}, {value} AS true_{name}" for name, value in truths.items()]
+    rows = spark.sql(f"SELECT id, string(id % 400) AS kind, id % 40 AS x, {', '.join(columns)} FROM range(40000)")
+    plan = Settings(trees=40, learning_rate=0.3)
+    words, numbers = (frame(impute_boosted(rows, "id", pair, settings=plan)) for pair in (["x", "word"], ["kind", "y"]))
+    assert (words.word == words.true_word).all()
+    assert (numbers.y - numbers.true_y).abs().max() < 5
+
+
+def test_a_stored_imputer_completes_other_rows_as_the_fitted_one_does(spark, table, tmp_path):
+    BoostedImputer.fit(table.limit(3), "id", ["text"]).save(str(tmp_path))
+    BoostedImputer.fit(table, "id", settings=FEW_TREES).save(str(tmp_path))
+    stored = BoostedImputer.load(spark, str(tmp_path))
+    assert tuples(stored.complete(table, "id")) == tuples(impute_boosted(table, "id", settings=FEW_TREES))
+    unseen = stored.complete(literal_table(spark, [(1, 80.0, "never seen", None, None, None)], table.schema), "id")
+    assert tuples(unseen) == [(1, 80, "never seen", pytest.approx(160, abs=40), 7, None, 2)]
+
+
+def test_one_column_by_mllib_follows_its_predictor_and_survives_having_no_values(table, gappy, truth):
+    completed = frame(impute_one_number(table, "id", "number", settings=FEW_TREES), "id")
+    assert (completed.number - truth.number)[gappy["net.size"].notna() & gappy.number.isna()].abs().mean() < 5
+    assert impute_one_number(table, "id", "unknown").where("unknown is not null").isEmpty()
 
 
 def test_a_lone_column_or_value_leaves_only_the_prior(spark):
@@ -184,14 +210,34 @@ def test_two_winners_each_fill_their_own_columns(table):
     assert mixed.text.equals(frame(knn.impute_knn(table, "id"), "id").text)
 
 
-def test_approximate_donors_are_nearly_all_as_near_as_the_exact_ones(spark, medium_tables):
-    records = inputs.records(spark, medium_tables)
+@pytest.mark.parametrize(("scale", "block_rows"), [("sf0.01", 50), ("sf0.1", 500)])
+def test_approximate_donors_are_nearly_all_as_near_as_the_exact_ones(spark, scale, block_rows):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    records = inputs.records(spark, folder)
+    exact = frame(knn.nearest_donors(Blanks.gaps(records, "row_id"))).groupby(["feature", "row_id"]).distance
+    with configured(spark, {donors.BLOCK_ROWS_SETTING: block_rows}):
+        fills = frame(imputation.impute_knn_approx(spark, folder), "row_id")
     raw = frame(records, "row_id")
-    listed = frame(knn.nearest_donors(Blanks.gaps(records, "row_id"), slack=knn.APPROXIMATE_SLACK))
-    fills = frame(imputation.impute_knn_approx(spark, medium_tables), "feature", "row_id")
-    for feature, donors in listed.groupby("feature"):
-        exact, found = knn_fills(raw, feature), fills.loc[feature]
-        assert (donors.distance <= donors.row_id.map(exact.distances).map(max) + 1e-9).mean() > 0.98
-        same = found.donor_row_ids.map(list) == exact.donors
+    for feature, found in fills.groupby("feature"):
+        recomputed = knn_fills(raw, feature, among=found.donor_row_ids)
+        assert list(found.donor_row_ids.map(list)) == list(recomputed.donors)
         filled = found.filled_text if raw[feature].dtype == object else found.filled_number
-        assert same.mean() > 0.5 and list(filled[same]) == pytest.approx(list(exact.fill[same]))
+        assert list(filled) == pytest.approx(list(recomputed.fill))
+        distances = recomputed.distances.explode().dropna()
+        assert len(distances) == exact.count()[feature].sum()
+        assert (distances <= exact.max()[feature][distances.index] + 1e-9).mean() > 0.98
+
+
+def test_approximate_visits_do_not_grow_with_the_rows(spark, monkeypatch):
+    search_zones, most_visits = donors._search_zones, []
+
+    def measure_and_search(routed, *arguments):
+        most_visits.append(routed.selectExpr("max(size(zones))").first()[0])
+        return search_zones(routed, *arguments)
+
+    monkeypatch.setattr(donors, "_search_zones", measure_and_search)
+    columns = [*(f"hash(id, {axis}) x{axis}" for axis in range(6)), "if(id % 10 = 0, null, hash(id)) y"]
+    with configured(spark, {donors.BLOCK_ROWS_SETTING: 200}):
+        for rows in (3_000, 30_000):
+            knn.nearest_donors(Blanks.gaps(spark.range(rows).selectExpr("id", *columns), "id"), probes=2)
+    assert most_visits == [2, 2]

@@ -1,11 +1,15 @@
 """The NumPy code of single tasks, without Spark."""
 
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lacuna.kernels import kdtree, trees
+from lacuna.kernels.ensemble import Block, Ensemble, Model, predict
 from tests import brute_force
 
 
@@ -31,38 +35,43 @@ def requests_for(donors: kdtree.Donors) -> kdtree.Requests:
 
 
 @settings(max_examples=120, deadline=None, database=None, derandomize=True)
-@given(point_sets(), st.sampled_from([1, 5]), st.sampled_from([0.0, 0.3]), st.sampled_from([8, 128]))
-def test_the_index_finds_what_comparing_all_rows_finds(donors, k, slack, leaf_rows):
+@given(point_sets(), st.sampled_from([1, 5]), st.sampled_from([8, 128]))
+def test_the_index_finds_what_comparing_all_rows_finds(donors, k, leaf_rows):
     requests = requests_for(donors)
-    asked, found = kdtree.DonorIndex(donors, leaf_rows).nearest(requests, k, slack)
+    asked, found = kdtree.DonorIndex(donors, leaf_rows).nearest(requests, k)
     for number, (point, axis, fold) in enumerate(zip(*requests[:3])):
         eligible = ~np.isin(donors.folds[:, axis], [0, fold])
-        expected, distances = brute_force.nearest(donors.points, donors.keys, point, eligible, k)
-        own = found[asked == number]
-        if slack == 0:
-            assert sorted(own) == sorted(expected)
-        else:
-            assert eligible[own].all() and len(set(own)) == len(expected)
-            assert (np.sort(kdtree.distances(donors.points[own], point)) <= distances * (1 + slack) + 2e-9).all()
-
-
-def train(parts, binnings, plan):
-    """Boost over blocks the way the Spark job does, and return the scores of their rows."""
-    blocks, steps = [], []
-    for columns, targets, weights in parts:
-        bins = np.stack([binning.apply(values) for binning, values in zip(binnings, columns)])
-        blocks.append(trees.Block.start(bins, targets, weights, 0.0, plan.depth))
+        expected, _ = brute_force.nearest(donors.points, donors.keys, point, eligible, k)
+        assert sorted(found[asked == number]) == sorted(expected)
+
+
+def train(model: Model, parts: list[dict], plan: trees.Settings) -> Model:
+    """Boost over blocks the way the Spark job does."""
+    blocks, passes = [], []
+    for columns in parts:
+        ones = np.ones(len(columns["x"]), int)
+        blocks.append(Block.start(model, pa.table({"fold": ones, "count": ones} | columns), plan.depth))
     for done in range(plan.passes):
-        steps.append(trees.choose_step(sum(block.histogram(binnings) for block in blocks), binnings, plan, done))
-        blocks = [block.advance(steps[-1]) for block in blocks]
-    stacked = trees.Step(*map(np.stack, zip(*steps)))
-    assert trees.sum_of_trees(stacked, blocks[0].bins, plan.depth) == pytest.approx(blocks[0].scores)
-    return np.concatenate([block.scores for block in blocks])
+        passes.append(model.choose_steps(list(map(sum, zip(*(block.histograms() for block in blocks)))), plan, done))
+        blocks = [block.advance(passes[-1]) for block in blocks]
+    fitted = model.with_steps(passes)
+    assert fitted.ensembles[0].score(blocks[0].bins) == pytest.approx(blocks[0].growths[0].scores)
+    return fitted
+
+
+def predicted(model: Model, columns: dict, field: str = "predicted_number") -> np.ndarray:
+    zeros = np.zeros(len(columns["x"]), int)
+    return predict({0: model}, pa.table({"model": zeros, "fold": zeros} | columns)).field(field).to_numpy()
+
+
+def regression(**binnings: trees.Binning) -> Model:
+    return Model(binnings, [Ensemble(0, None, 0, 0.0, 2.0**-30)])
 
 
-def greedy_tree(columns, targets, depth, min_rows):
-    """The fitted values of one regression tree, grown by trying every split of every node."""
-    sides = [columns[0] <= x for x in np.unique(columns[0])] + [columns[1] == x for x in np.unique(columns[1])]
+def greedy_tree(x, kind, targets, depth, min_rows):
+    """The fitted values of one regression tree, grown by trying every threshold and every subset in every node."""
+    subsets = [np.isin(kind, subset) for size in (1, 2) for subset in combinations(range(5), size)]
+    sides = [x <= cut for cut in np.unique(x)] + subsets
     sides = [left for left in sides if min_rows <= left.sum() <= len(left) - min_rows]
 
     def worth(values):
@@ -72,38 +81,47 @@ def greedy_tree(columns, targets, depth, min_rows):
     fitted = np.full(len(targets), targets.sum() / (len(targets) + 1))
     if depth and best is not None and worth(targets[best]) + worth(targets[~best]) > worth(targets):
         for side in (best, ~best):
-            fitted[side] = greedy_tree(columns[:, side], targets[side], depth - 1, min_rows)
+            fitted[side] = greedy_tree(x[side], kind[side], targets[side], depth - 1, min_rows)
     return fitted
 
 
 @pytest.fixture
-def problem():
+def problem() -> tuple[Model, dict]:
     random = np.random.default_rng(4)
-    columns = np.stack([random.integers(0, 60, 900), random.integers(0, 5, 900)]).astype(float)
-    targets = np.sin(columns[0] / 8) * np.array([3, -2, 0, 1, -4])[columns[1].astype(int)] + random.normal(0, 0.1, 900)
-    return columns, targets, [trees.Binning.fit("x", True, columns[0]), trees.Binning.fit("kind", False, columns[1])]
+    x, kind = random.integers(0, 20, 4000), random.integers(0, 5, 4000)
+    number = np.sin(x / 3) * np.array([3, -2, 0, 1, -4])[kind] + random.normal(0, 0.1, 4000)
+    model = regression(x=trees.Binning(edges=range(19)), kind=trees.Binning(categories=5))
+    return model, {"x": x, "kind": kind, "number": number}
 
 
 @pytest.mark.parametrize("depth", [2, 4, 5, 7])
 def test_the_first_tree_is_the_greedy_one(problem, depth):
-    columns, targets, binnings = problem
-    scores = train([(columns, targets, np.ones(900))], binnings, trees.Settings(trees=1, learning_rate=1, depth=depth))
-    assert scores == pytest.approx(greedy_tree(columns, targets, depth, min_rows=20))
+    model, columns = problem
+    fitted = train(model, [columns], trees.Settings(trees=1, learning_rate=1, depth=depth))
+    assert predicted(fitted, columns) == pytest.approx(greedy_tree(*columns.values(), depth, min_rows=20), abs=1e-8)
 
 
 def test_blocks_and_weights_change_nothing(problem):
-    columns, targets, binnings = problem
-    doubled = train([(columns, targets, np.ones(900))] * 2, binnings, trees.Settings())
-    weighted = train([(columns, targets, np.full(900, 2))], binnings, trees.Settings())
-    assert doubled[:900] == pytest.approx(weighted)
-    assert np.std(weighted - targets) < 0.25
-
-
-def test_columns_with_many_values_fit_a_byte():
-    values = np.r_[np.arange(5_000.0), np.full(300, 77.0)]
-    sizes = np.bincount(trees.Binning.fit("x", True, values).apply(np.arange(5_000.0)))
-    assert sizes.max() <= np.ceil(np.pi / 2 * len(values) / trees.MAX_BINS)
-    assert sizes[0] == sizes[-1] == 1
-    categories = trees.Binning.fit("kind", False, values)
-    assert 77 in categories.marks
-    assert list(categories.apply(np.array([-1.0, 4_999.0]))) == [trees.MAX_BINS - 1] * 2
+    model, columns = problem
+    doubled = train(model, [columns, {name: values[::-1] for name, values in columns.items()}], trees.Settings())
+    weighted = train(model, [columns | {"count": np.full(4000, 2)}], trees.Settings())
+    assert (predicted(doubled, columns) == predicted(weighted, columns)).all()
+    assert np.std(predicted(weighted, columns) - columns["number"]) < 0.25
+
+
+@pytest.mark.parametrize("categories", [0, 1, 63, 64, 5_000])
+def test_any_number_of_categories_stay_apart_and_an_unknown_one_matches_none(categories):
+    binning = trees.Binning(categories=categories)
+    bins = np.column_stack(binning.apply(np.arange(-1, categories)))
+    assert len(np.unique(bins, axis=0)) == categories + 1 and (bins[0] != bins[1:]).all()
+    assert (bins < binning.widths).all() and max(binning.widths) <= trees.MAX_BINS
+
+
+def test_the_label_tree_finds_the_most_likely_class_not_the_greedy_one():
+    # The odd classes together are likelier than the even ones, yet class 4 is the likeliest.
+    codes = np.repeat(np.arange(11), [20, 130, 20, 130, 250, 130, 20, 130, 20, 130, 20])
+    levels = [Ensemble(0, level, 11, 0.0, 2.0**-30) for level in range(4)]
+    columns = {"x": np.zeros(1000), "code0": codes}
+    fitted = train(Model({"x": trees.Binning(edges=[])}, levels), [columns], trees.Settings())
+    assert set(predicted(fitted, columns, "predicted_code")) == {4}
+    assert predicted(fitted, columns, "confidence") == pytest.approx(0.25, abs=0.01)
