@@ -4,16 +4,21 @@ import math
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.models.logistic import MAX_NEWTON_COEFFICIENTS, balanced_logistic
+from lacuna.jobs.imputation import copy_name
+from lacuna.models import logistic
+from lacuna.models.logistic import balanced_logistic
 from lacuna.models.predictability import METRICS, missingness_predictability, missingness_scores
 from lacuna.plans import imputation, imputation_sql, inputs, prediction, whole_jobs
+from lacuna.plans.shared_sql import RESPONSE_NUMBERS
 from lacuna.schemas.trial import FEATURES, MEASURES, TEXT_FEATURES
+from lacuna.sources.tables import table_path
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.support import frame
+from tests.support import exported, frame
 from tests.tables import AWKWARD, derive_tables
 
 
@@ -38,13 +43,24 @@ def test_logistic_probabilities_are_those_of_the_optimum(spark, small_tables, tm
         assert list(rows.probability) == pytest.approx(optimum, abs=1e-10)
 
 
-def test_a_logistic_model_with_many_categories_comes_close_to_its_optimum(spark):
-    towns = MAX_NEWTON_COEFFICIENTS + 10
+@pytest.mark.parametrize("towns", [100, 900])
+def test_a_logistic_model_reaches_its_optimum_with_few_or_many_categories(spark, towns):
     rows = spark.range(3 * towns).selectExpr("id", f"string(id % {towns}) as town", "nullif(id % 7, 0) as x")
     scores = missingness_scores(rows, "id", ["town", "x"], ["x"], partial(balanced_logistic, exact=True), holdout=False)
     table = frame(rows, "id")
     optimum = brute_force.balanced_logistic(table[["town"]], table.x.isna().to_numpy(int))
-    assert list(frame(scores, "id").probability) == pytest.approx(optimum, abs=1e-6)
+    assert list(frame(scores, "id").probability) == pytest.approx(optimum, abs=1e-10)
+
+
+def test_a_logistic_fit_that_is_unsettled_or_too_large_says_so(spark, monkeypatch):
+    rows = spark.range(90).selectExpr("id", "string(id % 30) as town", "nullif(id % 7, 0) as x")
+    fit = partial(missingness_scores, rows, "id", ["town", "x"], ["x"], partial(balanced_logistic, exact=True), False)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_STEPS", 0)
+    with pytest.warns(logistic.UnsettledFit):
+        fit()
+    monkeypatch.setattr(logistic, "MAX_COLLECTED_VALUES", 20)
+    with pytest.raises(ValueError, match="coefficients"):
+        fit()
 
 
 def test_a_logistic_model_without_predictors_is_undecided(spark):
@@ -136,8 +152,19 @@ def test_the_best_method_for_numbers_fills_them(spark, small_tables):
     assert best[MEASURES].equals(frame(imputation.impute_boosted(spark, small_tables), "row_id")[MEASURES])
 
 
-def test_the_comparison_runs_on_a_wide_table_of_mixed_types(spark, small_tables):
+def test_the_comparison_of_a_wide_table_agrees_with_its_reports(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(whole_jobs, "new_folder", lambda *_: str(tmp_path))
     summary = frame(whole_jobs.wide_imputation_evaluation(spark, small_tables), "method")
     assert list(summary.index) == ["gbt", "knn", "median_mode"]
     assert summary.notna().all().all()
     assert summary.best_numeric.sum() == summary.best_categorical.sum() == 1
+    scores = pd.DataFrame(exported(tmp_path / "masked_value_validation_results"))
+    responses = frame(inputs.responses(spark, small_tables))
+    observed = responses[RESPONSE_NUMBERS].astype(float)
+    for method, row in summary.iterrows():
+        copy = pd.read_parquet(table_path(str(tmp_path), copy_name(method)))
+        for figure in ("mae", "rmse", "accuracy"):
+            assert row[figure] == pytest.approx(pd.to_numeric(scores[figure][scores.method == method]).mean())
+        shifts = copy[RESPONSE_NUMBERS].astype(float).mean() - observed.mean()
+        assert row.mean_absolute_mean_change == pytest.approx(shifts.abs().mean())
+        assert all(copy[name].isin(responses[name].dropna()).all() for name in ("town", "remark"))
