@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lacuna.operators.ordering import first_per_group
-from lacuna.operators.reshape import stack_labelled
 from lacuna.sources import files
 from lacuna.sources.tables import literal_table
 
-_PART = "part"
+MAX_LAYERS = 16
+
+_PART, _VERSION = "part", "_version"
 _MANIFEST = "_current.json"
 
+Layers = Mapping[int, Mapping[int, int]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -26,9 +29,12 @@ class KeyedTable:
     So batches may come in any order and any number of times. Only on a tie does the later batch win.
 
     ``part`` is an integer expression of the key, such as its month, that divides the table into a modest
-    number of parts. A merge writes the parts it touches into a new numbered folder, and then a manifest that
-    says where every part lies. Nothing is overwritten, so a merge that stops halfway leaves the table as it
-    was. There must be one writer at a time. Folders that the last manifest does not name may be removed.
+    number of parts. A merge writes its rows into a new numbered folder, as one more *layer* of each part they touch,
+    and then a manifest of all layers. It absorbs only layers that are no larger than itself, so a row is rewritten
+    a logarithmic number of times, and a small batch costs little. Readers pick the winner among the layers.
+
+    Nothing is overwritten, so a merge that stops halfway leaves the table as it was. There must be one writer at a
+    time. Folders that the last manifest does not name may be removed.
     """
 
     spark: SparkSession
@@ -38,45 +44,64 @@ class KeyedTable:
     precedence: Sequence[str]
     part: Column
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all parts or of some."""
-        paths = [
-            f"{self.folder}/{version}/{_PART}={part}"
-            for part, version in self.part_versions().items()
-            if parts is None or part in parts
-        ]
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+    def read(
+        self, parts: Collection[int] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, of all parts or of some. ``only`` may drop whole keys before any row is shuffled."""
+        wanted = {part: layers for part, layers in self.layers().items() if parts is None or part in parts}
+        settled = {part: layers for part, layers in wanted.items() if len(layers) == 1}
+        layered = {part: layers for part, layers in wanted.items() if len(layers) > 1}
+        winners = first_per_group(only(self._stored(layered)), self.key, self._order)
+        return only(self._stored(settled)).unionByName(winners).drop(_VERSION)
 
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """The parts that rows belong to."""
-        return [row[0] for row in rows.select(self.part).distinct().collect()]
+    def parts_of(self, rows: DataFrame) -> dict[int, int]:
+        """The parts that rows belong to, and how many in each."""
+        return dict(rows.groupBy(self.part).count().collect())
 
     def merge(self, batch: DataFrame) -> None:
-        """Upsert a batch, whose keys must not be null. Parts that it does not touch are not even read."""
-        touched = self.parts_of(batch)
-        if not touched:
+        """Upsert a batch, whose keys must not be null. Layers that it does not absorb are not even read."""
+        arriving = self.parts_of(batch)
+        if not arriving:
             return
-        order = [F.desc(name) for name in self.precedence]
-        newest = first_per_group(batch.select(*self.schema.names), self.key, order)
-        candidates = stack_labelled({"stored": self.read(touched), "new": newest}, "_origin")
+        version, manifest, absorbed = max(self._versions(), default=0) + 1, self.layers(), {}
+        for part, rows in arriving.items():
+            layers, taken = manifest.setdefault(part, {}), absorbed.setdefault(part, {})
+            while layers and (layers[max(layers)] <= rows or len(layers) >= MAX_LAYERS):
+                newest = max(layers)
+                taken[newest] = layers.pop(newest)
+                rows += taken[newest]
+            layers[version] = rows
+        new = first_per_group(batch.select(*self.schema.names, F.lit(version).alias(_VERSION)), self.key, self._order)
+        candidates = new.unionByName(self._stored(absorbed)).withColumn(_PART, self.part)
         # One shuffle by range brings each key's rows together and also lays each part out in few, sorted files.
-        placed = candidates.withColumn(_PART, self.part).repartitionByRange(_PART, *self.key)
-        winners = first_per_group(placed, [_PART, *self.key], [*order, "_origin"]).drop("_origin")
-        version = max(self._versions(), default=0) + 1
-        manifest = self.part_versions() | dict.fromkeys(touched, version)
+        placed = candidates.repartitionByRange(_PART, *self.key)
+        winners = first_per_group(placed, [_PART, *self.key], self._order).drop(_VERSION)
         winners.write.partitionBy(_PART).parquet(f"{self.folder}/{version}")
-        files.write_text(self.spark, f"{self.folder}/{version}/{_MANIFEST}", json.dumps(manifest))
+        files.write_text(self.spark, f"{self.folder}/{version}/{_MANIFEST}", json.dumps(list(manifest.items())) + "\n")
 
-    def part_versions(self) -> dict[int, int]:
-        """The numbered folder that holds each part, from the last manifest that was written to its end."""
+    def layers(self) -> dict[int, dict[int, int]]:
+        """Per part, its numbered folders and the rows that went into each, from the last manifest that is whole."""
         for version in sorted(self._versions(), reverse=True):
             text = files.read_text(self.spark, f"{self.folder}/{version}/{_MANIFEST}")
-            if text and text.endswith("}"):
-                return {int(part): holder for part, holder in json.loads(text).items()}
+            if text and text.startswith("{") and text.endswith("}"):
+                # Tables written before there were layers name one folder per part, and no sizes.
+                return {int(part): {holder: 0} for part, holder in json.loads(text).items()}
+            if text and text.endswith("\n"):
+                return {part: {int(name): rows for name, rows in layers.items()} for part, layers in json.loads(text)}
         return {}
 
+    @property
+    def _order(self) -> list[Column]:
+        return [F.desc(name) for name in [*self.precedence, _VERSION]]
+
+    def _stored(self, layers: Layers) -> DataFrame:
+        paths = [f"{self.folder}/{version}/{_PART}={part}" for part, versions in layers.items() for version in versions]
+        if not paths:
+            return literal_table(self.spark, [], self.schema).withColumn(_VERSION, F.lit(0))
+        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3)).cast("int")
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumn(_VERSION, version)
+
     def _versions(self) -> list[int]:
         return [int(name) for name in files.names_in(self.spark, self.folder) if name.isdigit()]
 

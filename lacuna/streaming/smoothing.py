@@ -101,5 +101,8 @@ class SmoothedSeries:
             .select(*series_month)
         )
         parts = [row.month for row in near.table.select("month").distinct().collect()]
-        stored = self.table.read(parts).select(*self.inputs, self.month)
-        return near.attach_to(stored, series_month, "inner").drop("month")
+
+        def only_near(rows: DataFrame) -> DataFrame:
+            return near.attach_to(rows.select("*", self.month), series_month, "inner")
+
+        return self.table.read(parts, only_near).select(*self.inputs)

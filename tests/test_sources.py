@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from lacuna.functions.csv_fields import MISSING_TOKENS
 from lacuna.sources import csv, lines
+from lacuna.sources.files import exists, write_text
 from lacuna.sources.keyed_table import KeyedTable
-from lacuna.sources.tables import literal_table, publish_tables
-from lacuna.sources.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
+from lacuna.sources.tables import literal_table, publish_tables, stage
+from lacuna.sources.workspace import CHECKPOINT_SETTING, new_folder, scratch_folder, shared_folder
 from tests.support import NAN, configured, exported, tuples, values
 
 
@@ -104,7 +105,19 @@ class TestKeyedTable:
     def test_the_greatest_row_wins_whole_and_other_parts_stay(self, spark, table):
         table.merge(literal_table(spark, [(1, 1, "old"), (2, 1, "first"), (2, 2, None)], self.SCHEMA))
         assert tuples(table.read()) == [(1, 2, "new"), (2, 2, None), (11, 1, "other")]
-        assert table.part_versions() == {0: 2, 1: 1}
+        assert table.layers() == {0: {2: 5}, 1: {1: 1}}
+
+    def test_small_batches_pile_up_as_layers_until_they_outweigh_what_is_stored(self, spark, table, tmp_path):
+        table.merge(literal_table(spark, [(1, 2, "tie")], self.SCHEMA))
+        assert table.layers()[0] == {1: 2, 2: 1} and spark.read.parquet(str(tmp_path / "2")).count() == 1
+        assert tuples(table.read()) == [(1, 2, "tie"), (11, 1, "other")]
+        table.merge(literal_table(spark, [(1, 0, "stale")], self.SCHEMA))
+        assert list(table.layers()[0]) == [3] and tuples(table.read([0])) == [(1, 2, "tie")]
+
+    def test_a_manifest_without_layers_is_still_read(self, spark, table, tmp_path):
+        before = tuples(table.read())
+        write_text(spark, str(tmp_path / "1" / "_current.json"), json.dumps({0: 1, 1: 1}))
+        assert tuples(table.read()) == before
 
     def test_a_merge_that_fails_while_writing_changes_nothing(self, spark, table):
         before = tuples(table.read())
@@ -123,7 +136,15 @@ def test_work_lands_in_the_configured_folder(spark):
     assert new_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_scratch_folder_goes_with_its_block_and_nothing_else_does(spark):
+    kept = stage(spark.range(3))
+    with scratch_folder(spark, "test") as scratch:
+        assert stage(spark.range(5), within=scratch).count() == 5
+    assert not exists(spark, scratch) and kept.count() == 3
+
+
+@pytest.mark.parametrize("folder", [None, "file:///scratch"])
+def test_a_cluster_without_a_shared_folder_is_refused(folder):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)

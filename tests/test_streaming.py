@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lacuna.jobs.deliveries import SET_ASIDE, ReadingStore
 from lacuna.operators.timeseries import SeriesLayout
@@ -11,10 +12,11 @@ from lacuna.plans import database_sql, inputs
 from lacuna.sources.keyed_table import KeyedTable
 from lacuna.sources.tables import literal_table
 from lacuna.streaming import monitoring
+from lacuna.streaming.filling import fill_stream
 from lacuna.streaming.replay import deliveries_by_hash, deliveries_by_time, replay
 from lacuna.streaming.smoothing import SmoothedSeries
 from tests.compare import assert_same_rows, run_sql
-from tests.support import frame, tuples
+from tests.support import configured, frame, tuples
 
 READING = "station int, at timestamp_ntz, version int, x double"
 
@@ -81,8 +83,19 @@ def test_averages_are_right_after_every_late_or_corrected_batch(spark, smoothed)
             assert list(stored[f"x_ma_{window}_day"]) == pytest.approx(list(averages), nan_ok=True)
 
 
-def test_a_correction_rewrites_only_the_months_it_reaches(spark, smoothed):
+def test_a_correction_writes_only_the_rows_it_reaches(spark, smoothed):
     days = [(1, datetime(2020, 1, 1) + timedelta(day), 0, day) for day in range(150)]
     smoothed.revise(literal_table(spark, days, READING))
     smoothed.revise(literal_table(spark, [(1, datetime(2020, 3, 1), 1, -5)], READING))
-    assert smoothed.table.part_versions() == {202001: 1, 202002: 2, 202003: 2, 202004: 1, 202005: 1}
+    assert [month for month, layers in sorted(smoothed.table.layers().items()) if 2 in layers] == [202002, 202003]
+    assert spark.read.parquet(f"{smoothed.table.folder}/2").count() == 6
+
+
+def test_a_busy_station_of_a_stream_is_spread_over_tasks_without_broadcasts(spark, tmp_path, large):
+    history = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, 1 + id % 50) station", "double(nullif(id, 3)) AS x")
+    fills, output = history.groupBy("station").agg(F.max("x").alias("x")), str(tmp_path / "completed")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        replay([history], str(tmp_path), lambda stream: fill_stream(stream, fills, ["station"], output, history))
+    busy = spark.read.parquet(output).where("station = 0 AND x IS NOT NULL")
+    per_task = [rows for _, rows in busy.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 1_000 and max(per_task) < 500
