@@ -6,17 +6,39 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DoubleType, StringType
 
-from lacuna.jobs.climate import run_climate_screening, run_wind_smoothing
-from lacuna.jobs.database import run_customer_database
+from lacuna.jobs.climate import run_climate_pair, run_climate_screening, run_wind_smoothing
+from lacuna.jobs.database import export_sql, run_customer_database
 from lacuna.jobs.imputation import run_imputation_evaluation
 from lacuna.jobs.missingness import run_missingness_analysis
 from lacuna.jobs.resumable import STAGES, impute_and_publish
+from lacuna.jobs.stored_imputer import apply_imputer, fit_imputer
 from lacuna.plans.catalog import named_queries, run_query
 from lacuna.schemas import climate, trial
 from lacuna.session import build_session
 
 SHOWN_ROWS = 40
+ARGUMENTS = {
+    "source": "a CSV file, a folder of them, or a .parquet table of numbered lines",
+    "output": "the folder for the results; those of an earlier run are replaced",
+    "train": "the CSV file of the training period, or a folder of its parts",
+    "test": "the CSV file of the test period, or a folder of its parts",
+    "database": "the output folder of the database job",
+    "sql": "a query over " + ", ".join(trial.CONSTRAINTS),
+    "table": "the Parquet table to learn from",
+    "key": "its unique integer column",
+    "imputer": "the folder of the stored models",
+}
+
+
+def column_types(declaration: str) -> dict[str, DataType]:
+    """The types in a declaration such as ``Sales=double,Zip=string``."""
+    kinds = {"double": DoubleType(), "string": StringType()}
+    pairs = [item.rpartition("=") for item in declaration.split(",")]
+    if any(kind not in kinds for *_, kind in pairs):
+        raise argparse.ArgumentTypeError("expected HEADING=double or HEADING=string, separated by commas")
+    return {heading: kinds[kind] for heading, _, kind in pairs}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -24,10 +46,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lacuna", description="Diagnose and fill gaps, and smooth time series.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, job: Callable[..., DataFrame], summary: str) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable[..., DataFrame], summary: str, *arguments: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("source", help="a CSV file, a folder of them, or a .parquet table of numbered lines")
-        command.add_argument("output", help="the folder for the results; those of an earlier run are replaced")
+        for argument in arguments or ("source", "output"):
+            command.add_argument(argument, help=ARGUMENTS[argument])
         command.set_defaults(job=job)
         return command
 
@@ -43,13 +65,19 @@ def build_parser() -> argparse.ArgumentParser:
             default=trial.RECORD_SCHEMA,
             help="take the columns from the files instead of expecting those of the customer trial",
         )
+        study.add_argument("--types", type=column_types, help="with --infer-schema, e.g. Sales=double,Zip=string")
     database = add("database", run_customer_database, "Load raw and completed records into keyed tables and report.")
-    database.add_argument("--completed-copy", required=True, help="the table imputed_gbt.parquet of the imputation job")
+    database.add_argument("--completed-copy", required=True, help="a copy from the imputation job, as CSV or .parquet")
+    add("sql", export_sql, "Run a query over the published tables and export it as CSV.", "database", "sql", "output")
+    add("fit-imputer", fit_imputer, "Fit a boosted model per feature and store them.", "table", "key", "imputer")
+    add("apply-imputer", apply_imputer, "Complete customer files with stored models.", "source", "imputer", "output")
     resumable = add("impute-and-publish", impute_and_publish, "Impute, load and report, resuming an earlier run.")
     resumable.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     add("screening", run_climate_screening, "Find which variable of each station is noisiest around its trend.")
     smoothing = add("smoothing", run_wind_smoothing, "Smooth a variable with centred 7, 14 and 30-row averages.")
-    smoothing.add_argument("--signal", choices=climate.VARIABLES, default=climate.SIGNAL, help="the variable to smooth")
+    pair = add("climate-pair", run_climate_pair, "Screen and smooth two files in row order.", "train", "test", "output")
+    for job in (smoothing, pair):
+        job.add_argument("--signal", choices=climate.VARIABLES, default=climate.SIGNAL, help="the variable to smooth")
 
     queries = named_queries()
     query = commands.add_parser(

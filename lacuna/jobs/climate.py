@@ -1,16 +1,18 @@
-"""The two jobs on daily station files: find the noisiest variable, and smooth the wind speed."""
+"""The jobs on daily weather files: find the noisiest variable, and smooth the wind speed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.jobs.ingest import ingest_climate_files
+from lacuna.jobs.ingest import ingest_climate_files, ingest_climate_pair
 from lacuna.operators import timeseries
+from lacuna.operators.reshape import number_cells, stack_labelled
 from lacuna.operators.series_metrics import screening_metrics, series_summary, smoothing_metrics
-from lacuna.schemas.climate import DAILY_FILES, SIGNAL, SPLITS, VARIABLES, ZOOM_END, ZOOM_START
+from lacuna.schemas.climate import DAILY_FILES, FILE_PAIR, SIGNAL, SPLITS, VARIABLES, ZOOM_END, ZOOM_START
 from lacuna.session import run_together
 from lacuna.sources.csv import export, write_reports
+from lacuna.sources.tables import literal_table
 from lacuna.sources.workspace import materialize
 
 
@@ -55,3 +57,43 @@ def run_wind_smoothing(spark: SparkSession, source: str, output: str, signal: st
         write_reports(spark, views, output)
 
     return run_together(spark, write_metrics, write_views)[0]
+
+
+def run_climate_pair(spark: SparkSession, train: str, test: str, output: str, signal: str = SIGNAL) -> DataFrame:
+    """Screen and smooth one train and one test file, each a series in file order, undated and repeated days included.
+
+    Writes the summary, both metric reports and each file with its averages. Returns one row per figure of the two
+    reports; those of a file without rows are null.
+    """
+    days = ingest_climate_pair(spark, train, test, output)
+    case = ["split", "variable", "window_days"]
+
+    def write_report(name: str, metrics: DataFrame, cases: list[tuple]) -> DataFrame:
+        listed = literal_table(spark, cases, "split string, variable string, window_days int")
+        report = export(listed.join(metrics, case, "left").transform(_with_zero_points), f"{output}/{name}", case)
+        return number_cells(report, report.columns[len(case) :], case, "metric")
+
+    def write_screening() -> DataFrame:
+        size, training = timeseries.TREND_WINDOW, days.where(F.col("split") == "train")
+        metrics = screening_metrics(training, FILE_PAIR, VARIABLES, size).withColumn("window_days", F.lit(size))
+        cases = [("train", name, size) for name in VARIABLES]
+        return write_report("time_series_screening_metrics", metrics.drop("noise_rank"), cases)
+
+    def write_smoothing() -> DataFrame:
+        cases = [(split, signal, size) for split in SPLITS for size in timeseries.SMOOTHING_WINDOWS]
+        return write_report("moving_average_metrics", smoothing_metrics(days, FILE_PAIR, [signal]), cases)
+
+    def write_views() -> None:
+        smoothed = materialize(timeseries.moving_averages(days, FILE_PAIR, [signal])).orderBy("line_no")
+        views = {
+            f"{split}_{signal}_moving_average": smoothed.where(F.col("split") == split).drop(*FILE_PAIR.columns)
+            for split in SPLITS
+        }
+        write_reports(spark, views | {"dataset_summary": series_summary(days, FILE_PAIR, VARIABLES, "date")}, output)
+
+    screening, smoothing, _ = run_together(spark, write_screening, write_smoothing, write_views)
+    return stack_labelled({"screening": screening, "smoothing": smoothing}, "report")
+
+
+def _with_zero_points(report: DataFrame) -> DataFrame:
+    return report.fillna({"valid_points": 0}) if "valid_points" in report.columns else report

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.jobs import trial_reports as reports
+from lacuna.jobs.handover import read_completed_copy
 from lacuna.jobs.ingest import ingest_customer_files
 from lacuna.jobs.notes import write_notes
 from lacuna.operators import constraints
@@ -21,8 +22,8 @@ from lacuna.operators.relational import join_on_key, normalize_entities
 from lacuna.operators.reshape import nan_to_null, stack_labelled
 from lacuna.schemas.trial import CONSTRAINTS, CUSTOMERS, FEATURES, IMPUTED, METHODS, RAW_TABLES, RESULTS
 from lacuna.session import run_together
-from lacuna.sources.csv import export
-from lacuna.sources.tables import literal_table, publish_tables, write_table
+from lacuna.sources.csv import export, export_query
+from lacuna.sources.tables import literal_table, publish_tables, read_table, write_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -79,11 +80,9 @@ REPORTS = {
 def run_customer_database(spark: SparkSession, source: str, completed_copy: str, output: str) -> DataFrame:
     """Load raw customer files and the stored copy that completes them, and export the reports and notes.
 
-    The copy is a Parquet table with ``customer_id``, as the imputation job writes it. Returns one row per
-    customer, joined from the published tables.
+    Returns one row per customer, joined from the published tables.
     """
-    records = ingest_customer_files(spark, source, output)
-    tables = publish_database(records, {STORED_METHOD: spark.read.parquet(completed_copy)}, output)
+    tables = load_database(spark, source, completed_copy, output)
     export_reports(tables, output)
     write_notes(spark, output, {"Rows per table": dict(constraints.table_row_counts(tables).collect())})
     imputed = reports.with_method_names(tables[IMPUTED], tables[METHODS]).select(
@@ -97,6 +96,26 @@ def run_customer_database(spark: SparkSession, source: str, completed_copy: str,
     )
 
 
+def load_database(spark: SparkSession, source: str, completed_copy: str, output: str) -> dict[str, DataFrame]:
+    """Publish raw customer files and a copy that :func:`read_completed_copy` reads.
+
+    A copy with more records than there are customers breaks a foreign key, and so is refused.
+    """
+    records = ingest_customer_files(spark, source, output)
+    return publish_database(records, {STORED_METHOD: read_completed_copy(spark, completed_copy)}, output)
+
+
+def export_sql(spark: SparkSession, database: str, sql: str, output: str) -> DataFrame:
+    """Run a query over the four tables published in ``database``, export its result as CSV, and return it.
+
+    Only queries are accepted, so the tables cannot change.
+    """
+    for name in CONSTRAINTS:
+        read_table(spark, database, name).createOrReplaceTempView(name)
+    # A statement that opens with a parenthesis parses as a query or not at all.
+    return export_query(spark, f"({sql.strip().rstrip(';')}\n)", output)
+
+
 def raw_tables(records: DataFrame) -> dict[str, DataFrame]:
     """The customer and result tables of flat records with a ``customer_id``."""
     return normalize_entities(nan_to_null(records), "customer_id", RAW_TABLES)

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from lacuna.functions.columns import feature_columns
+from lacuna.functions.columns import column, feature_columns
 from lacuna.jobs.ingest import POSITION, ingest_customer_files
 from lacuna.jobs.notes import write_notes
 from lacuna.models.predictability import best_auc, missingness_predictability
 from lacuna.operators.correlation import correlation_matrix
 from lacuna.operators.dependence import observed_vs_missing_categorical, observed_vs_missing_numeric
-from lacuna.operators.missingness import missing_counts, missing_summary, missingness_correlation
+from lacuna.operators.missingness import missing_counts, missing_summary, missingness_correlation, table_profile
 from lacuna.schemas import trial
 from lacuna.sources.csv import export_together, write_reports
 from lacuna.sources.workspace import materialize
 
 
 def run_missingness_analysis(
-    spark: SparkSession, source: str, output: str, schema: StructType | None = trial.RECORD_SCHEMA
+    spark: SparkSession,
+    source: str,
+    output: str,
+    schema: StructType | None = trial.RECORD_SCHEMA,
+    types: Mapping[str, DataType] | None = None,
 ) -> DataFrame:
     """Ingest raw files, inferring their schema if it is None, and :func:`analyse_missingness` of the records."""
-    records = ingest_customer_files(spark, source, output, schema).drop(*POSITION)
+    records = ingest_customer_files(spark, source, output, schema, types).drop(*POSITION)
     return analyse_missingness(records, "customer_id", output)
 
 
@@ -45,12 +49,9 @@ def analyse_missingness(df: DataFrame, key: str, output: str, columns: Sequence[
     overview = materialize(counts.join(best.withColumnRenamed("missing_feature", "feature"), "feature", "left"))
 
     features = overview.collect()
+    profile = table_profile(df.select(*map(column, columns))).first()
     sections = {
-        "Table": {
-            "Rows": features[0].rows,
-            "Columns": len(features),
-            "Total missing cells": sum(row.missing_count for row in features),
-        },
+        "Table": dict(zip(["Rows", "Columns", "Total missing cells"], profile)),
         "Percent missing": {row.feature: row.missing_percent for row in features},
         "Best ROC AUC": {row.feature: row.best_roc_auc for row in features if row.missing_count},
     }

@@ -26,24 +26,30 @@ from lacuna.operators.timeseries import (
 NOISE_DECIMALS = 9
 
 
-def sampling_interval(df: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Each series' most common gap between rows in elapsed whole days; the smallest wins a tie."""
-    series = slice_series(df.select(*layout.columns), layout, [])
-    time = F.col(layout.time).cast("timestamp_ntz")
+def sampling_interval(df: DataFrame, layout: SeriesLayout, dated_by: str | None = None) -> DataFrame:
+    """Each series' most common gap between rows in elapsed whole days; the smallest wins a tie.
+
+    ``dated_by`` names the time column of a series that is ordered by something else, such as its line numbers.
+    """
+    dates = F.col(dated_by or layout.time).cast("timestamp_ntz").alias("_time")
+    series, time = slice_series(df.select(*layout.columns, dates), layout, []), F.col("_time")
     gaps = series.with_window_columns({"_days": F.extract(F.lit("DAY"), time - F.lag(time).over(series.window))})
     return modes(gaps, "_days", layout.keys).withColumnRenamed("mode", "most_common_interval_days")
 
 
-def series_summary(df: DataFrame, layout: SeriesLayout, columns: Sequence[str]) -> DataFrame:
+def series_summary(
+    df: DataFrame, layout: SeriesLayout, columns: Sequence[str], dated_by: str | None = None
+) -> DataFrame:
     """Per series: its rows, first and last day, missing cells (times included) and usual sampling interval."""
-    gaps_in_row = sum(is_missing(df, name).cast("int") for name in [layout.time, *columns])
+    time = dated_by or layout.time
+    gaps_in_row = sum(is_missing(df, name).cast("int") for name in [time, *columns])
     extents = df.groupBy(*layout.keys).agg(
         F.count("*").alias("rows"),
-        F.min(layout.time).cast("date").alias("start_date"),
-        F.max(layout.time).cast("date").alias("end_date"),
+        F.min(time).cast("date").alias("start_date"),
+        F.max(time).cast("date").alias("end_date"),
         F.sum(gaps_in_row).alias("missing_values"),
     )
-    return join_null_safe(extents, sampling_interval(df, layout), layout.keys, "left")
+    return join_null_safe(extents, sampling_interval(df, layout, time), layout.keys, "left")
 
 
 def screening_metrics(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.jobs import trial_reports
-from lacuna.jobs.database import REPORTS, publish_with_quarantine, raw_tables
+from lacuna.jobs.database import REPORTS, export_sql, publish_with_quarantine, raw_tables
 from lacuna.jobs.deliveries import ImputedStore, ReadingStore
 from lacuna.operators.constraints import all_foreign_key_violations, all_key_violations
 from lacuna.operators.relational import join_on_key
@@ -17,6 +17,28 @@ from lacuna.sources.tables import write_tables
 from lacuna.sources.workspace import materialize, new_folder
 from lacuna.streaming.replay import deliveries_by_time
 
+# Each side is reduced to one row per customer first, so a customer with many results multiplies counts, not rows.
+SATISFACTION_CHANGE_BY_METHOD = """
+WITH raw AS (
+    SELECT customer_id, count(*) AS n, count(change) AS known, sum(change) AS total
+    FROM (SELECT *, customer_satisfaction_after - customer_satisfaction_before AS change FROM intervention_results)
+    GROUP BY customer_id),
+imputed AS (
+    SELECT customer_id, method_id, count(*) AS n, count(change) AS known, sum(change) AS total
+    FROM (
+        SELECT *, customer_satisfaction_after - customer_satisfaction_before AS change
+        FROM imputed_intervention_results)
+    GROUP BY customer_id, method_id),
+totals AS (
+    SELECT method_id, group_name, count(*) AS customers, sum(raw.n * imputed.n) AS matches,
+        try_divide(sum(raw.total * imputed.n), sum(raw.known * imputed.n)) AS raw_satisfaction_change,
+        try_divide(sum(imputed.total * raw.n), sum(imputed.known * raw.n)) AS imputed_satisfaction_change
+    FROM customers JOIN raw USING (customer_id) JOIN imputed USING (customer_id)
+    GROUP BY method_id, group_name)
+SELECT method_name, totals.* EXCEPT (method_id) FROM totals JOIN imputation_methods USING (method_id)
+ORDER BY method_name, group_name
+"""
+
 
 def normalize_customer_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Number the flat records, store them as customers and results, and return the two joined again."""
@@ -42,6 +64,13 @@ def publish_checked_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publish_with_quarantine(inputs.staged(spark, folder), new_folder(spark, "published"))
 
 
+def export_sql_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the checked tables, then export by SQL how satisfaction changed per method and group."""
+    database = new_folder(spark, "published")
+    publish_with_quarantine(inputs.staged(spark, folder), database)
+    return export_sql(spark, database, SATISFACTION_CHANGE_BY_METHOD, new_folder(spark, "report"))
+
+
 def upsert_imputed_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after one delivery per method and a repeat of the first."""
     methods, rows = inputs.staged(spark, folder, METHODS, IMPUTED).values()

@@ -49,7 +49,7 @@ _LOADS = [
 ]
 _KEYED = "(FROM (SELECT DISTINCT * FROM {0}) WHERE {1} IS NOT NULL QUALIFY count(*) OVER (PARTITION BY {1}) = 1)"
 
-PUBLISH_CHECKED_TABLES = f"""
+_PUBLISHED = f"""
 WITH results AS {RESULTS}, imputed AS {IMPUTED},
 customers AS {_KEYED.format("staged_customers", "customer_id")},
 keyed_results AS {_KEYED.format("results", "result_id")},
@@ -57,7 +57,17 @@ keyed_imputed AS {_KEYED.format("imputed", "imputed_result_id")},
 intervention_results AS (SELECT * FROM keyed_results SEMI JOIN customers USING (customer_id)),
 imputed_intervention_results AS (
     SELECT * FROM keyed_imputed SEMI JOIN customers USING (customer_id) SEMI JOIN imputation_methods USING (method_id))
-SELECT * FROM {stacked(_LOAD_COUNTS, _LOADS)}
+"""
+
+PUBLISH_CHECKED_TABLES = f"{_PUBLISHED} SELECT * FROM {stacked(_LOAD_COUNTS, _LOADS)}"
+
+EXPORT_SQL_REPORT = f"""{_PUBLISHED}
+SELECT method_name, c.group_name, count(DISTINCT customer_id) AS customers, count(*) AS matches,
+    avg(r.customer_satisfaction_after - r.customer_satisfaction_before) AS raw_satisfaction_change,
+    avg(i.customer_satisfaction_after - i.customer_satisfaction_before) AS imputed_satisfaction_change
+FROM customers c JOIN intervention_results r USING (customer_id)
+    JOIN imputed_intervention_results i USING (customer_id) JOIN imputation_methods USING (method_id)
+GROUP BY ALL
 """
 
 UPSERT_IMPUTED_VERSIONS = f"""

@@ -18,7 +18,7 @@ def ingest_intervention_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_inferred_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The same lines read without a declared schema: a column with any word in it stays text."""
+    """The same lines read without a declared schema: fields go by heading, and a column with a word is text."""
     source = table_path(folder, inputs.CUSTOMER_LINES)
     return ingest_customer_files(spark, source, new_folder(spark, "ingest"), schema=None)
 

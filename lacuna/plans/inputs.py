@@ -11,13 +11,14 @@ from lacuna.sources.tables import read_table
 
 RECORD_KEY = "row_id"
 RESPONSE_KEY = "response_id"
+RECORDS = "intervention_rows"
 CUSTOMER_LINES = "intervention_csv"
 CLIMATE_LINES = "climate_csv"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """The flat trial table with gaps, one row per customer."""
-    return read_table(spark, folder, "intervention_rows")
+    return read_table(spark, folder, RECORDS)
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:

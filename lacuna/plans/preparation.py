@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.functions.columns import CATEGORICAL, column, feature_columns
+from lacuna.functions.columns import CATEGORICAL, column, feature_columns, rows_of, split_by_role
+from lacuna.jobs.standardized import Z_SCORES, restore_standardized, store_standardized
 from lacuna.operators import encoding, features, quantiles, sampling
 from lacuna.operators.missingness import gap_labels, incomplete_columns
 from lacuna.operators.reshape import select_by_role
@@ -45,6 +46,24 @@ def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select("reading_id", "station_id", "split", *(F.col(name).alias(f"{name}_z") for name in VARIABLES))
 
 
+def restore_scaled_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the wide table as z-scores, and give each cell's number or text back from what was stored alone."""
+    stored = new_folder(spark, "standardized")
+    store_standardized(inputs.responses(spark, folder), RESPONSE_KEY, stored)
+    restored = restore_standardized(spark, stored)
+    numeric, texts = split_by_role(restored, feature_columns(restored, [RESPONSE_KEY]))
+    cells = [
+        {
+            "feature": F.lit(name),
+            "z": F.col(Z_SCORES)[name],
+            "restored_number": column(name) if name in numeric else F.lit(None).cast("double"),
+            "restored_text": column(name) if name in texts else F.lit(None).cast("string"),
+        }
+        for name in numeric + texts
+    ]
+    return restored.select(RESPONSE_KEY, rows_of(cells))
+
+
 def prepare_model_features(spark: SparkSession, folder: str) -> DataFrame:
     """A linear model's features for all responses, fitted on those from before the test period."""
     responses = inputs.responses(spark, folder)

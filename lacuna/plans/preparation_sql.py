@@ -96,3 +96,18 @@ binned AS (
 SELECT feature, row_id, value, bin, edges[bin + 1] AS lower_edge, coalesce(edges[bin + 2], lower_edge) AS upper_edge
 FROM binned
 """
+
+RESTORE_SCALED_VALUES = f"""
+WITH codes AS {codes(_RESPONSE_TEXTS)},
+coded AS (
+    SELECT response_id, true AS training, feature, value FROM {cells(RESPONSES, RESPONSE_NUMBERS, "response_id")}
+    UNION ALL
+    SELECT response_id, true, feature, code FROM {_RESPONSE_TEXTS} LEFT JOIN codes USING (feature, value)),
+scaled AS (
+    SELECT response_id, feature, coalesce(value, avg(value) OVER station) AS number,
+        coalesce({_Z_SCORE.format("value")}, 0 * number) AS z
+    FROM coded WINDOW station AS (PARTITION BY feature))
+SELECT response_id, scaled.feature, z,
+    CASE WHEN code IS NULL THEN number END AS restored_number, value AS restored_text
+FROM scaled LEFT JOIN codes ON codes.feature = scaled.feature AND code = round_even(number, 0)
+"""

@@ -16,6 +16,7 @@ ZOOM_START, ZOOM_END = date(2015, 4, 1), date(2015, 6, 30)
 DAY_SCHEMA = StructType([StructField("date", DateType()), *(StructField(name, DoubleType()) for name in VARIABLES)])
 
 DAILY_FILES = SeriesLayout(keys=("station_id", "split"), time="date", tie_break=("line_no",))
+FILE_PAIR = SeriesLayout(keys=("split",), time="line_no")
 FEED = SeriesLayout(keys=("station_id", "split"), time="observed_at", tie_break=("reading_id",))
 
 # Of several deliveries for one station and time, the greatest by these columns counts.

@@ -10,6 +10,9 @@ RESULT_FEATURES = [*MEASURES, "purchase_made"]
 FEATURES = [*CUSTOMER_FEATURES, *RESULT_FEATURES]
 TEXT_FEATURES = [name for name in FEATURES if name not in MEASURES]
 
+# What the customer files call each feature.
+HEADINGS = {name: name.title() for name in FEATURES} | {"group_name": "Group"}
+
 RECORD_SCHEMA = StructType([StructField(name, DoubleType() if name in MEASURES else StringType()) for name in FEATURES])
 
 CUSTOMERS = "customers"

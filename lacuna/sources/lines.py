@@ -10,20 +10,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, computed_once, unused_name
+from lacuna.functions.columns import CATEGORICAL, NUMERIC, column, computed_once
 from lacuna.functions.csv_fields import parse_as, parse_number, split_fields, unquote, without_tokens
 from lacuna.operators.joins import attach
+from lacuna.operators.slicing import running_totals, slice_groups
+from lacuna.sources.tables import stage
+from lacuna.sources.workspace import materialize
 
 REJECT_REASON = "reject_reason"
+# A struct of a file's ``width`` and of the ``positions``, from 1, at which it has the columns of a schema.
+LAYOUT = "_layout"
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The line table at a location: a stored one if it ends in ``.parquet``, else that of the text files there.
 
-    Large text files are read in blocks by many tasks. Lines are numbered within their block, and the blocks'
-    line counts give the offsets.
+    Large text files are read once, in blocks, by many tasks. Each task counts the lines as they pass, and the
+    blocks' sizes turn those counts into line numbers, so the text is neither sorted nor shuffled by file.
     """
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(location)
@@ -32,32 +37,44 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("read_order"),
     )
+    text = stage(text)
+    sizes = text.groupBy(*block).agg(F.count("*").alias("count"), F.max("read_order").alias("last"))
     through_block = F.sum("count").over(Window.partitionBy("file_name").orderBy("block_start"))
-    offsets = text.groupBy(*block).count().select(*block, (through_block - F.col("count")).alias("offset"))
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    numbered = attach(text.withColumn("read_order", F.monotonically_increasing_id()), offsets, block)
-    return numbered.select("file_name", (F.col("offset") + in_block).alias("line_no"), "line_text")
+    numbered = attach(text, sizes.select(*block, (through_block - F.col("last")).alias("offset")), block)
+    return numbered.select("file_name", (F.col("offset") + F.col("read_order")).alias("line_no"), "line_text")
+
+
+def continue_numbering(lines: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Let ``line_no`` run on through all the files of a series, in the order of their names."""
+    lengths = materialize(lines.groupBy(*series, "file_name").agg(F.max("line_no").alias("_length")))
+    ends = running_totals(slice_groups(lengths, series, ["file_name"]), {"_end": F.col("_length")})
+    continued = attach(lines, ends, [*series, "file_name"])
+    return continued.withColumn("line_no", F.expr("_end - _length + line_no")).drop("_end", "_length")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's typed columns and ``reject_reason`` to the data lines. Works on streams too.
 
     Headers and empty lines are dropped, and absent trailing fields are null. A line gets a reason if it
-    misuses quotes, has too many fields or holds a value that does not fit its type.
+    misuses quotes, has too many fields or holds a value that does not fit its type. Fields go by position,
+    unless the lines carry their file's ``LAYOUT``.
     """
+    in_order = F.struct(F.sequence(F.lit(1), F.lit(len(schema))).alias("positions"), F.lit(len(schema)).alias("width"))
+    layout = F.col(LAYOUT) if LAYOUT in lines.columns else in_order
     split = _with_fields(lines.where((F.col("line_no") != 1) & (F.col("line_text") != "")))
     text = {field.name: f"_text_{position}" for position, field in enumerate(schema)}
-    texts = split.withColumns(
-        {name: without_tokens(unquote(F.get("_fields", position))) for position, name in enumerate(text.values())}
-    )
+    fields = (F.try_element_at("_fields", layout["positions"][position]) for position in range(len(schema)))
+    texts = split.withColumns({name: without_tokens(unquote(field)) for name, field in zip(text.values(), fields)})
     typed = texts.withColumns({field.name: parse_as(F.col(text[field.name]), field.dataType) for field in schema})
-    reason = F.when(F.isnull("_fields"), "misplaced quote").when(F.size("_fields") > len(schema), "too many fields")
+    reason = F.when(F.isnull("_fields"), "misplaced quote").when(layout.isNull(), "no readable header")
+    reason = reason.when(F.size("_fields") > layout["width"], "too many fields")
     for field in schema:
         if not isinstance(field.dataType, StringType):
             reason = reason.when(F.isnotnull(text[field.name]) & column(field.name).isNull(), f"bad {field.name}")
     parsed = {**{name: column(name) for name in schema.names}, REJECT_REASON: reason}
-    return typed.select(*lines.columns, computed_once(**parsed))
+    return typed.select(*lines.drop(LAYOUT).columns, computed_once(**parsed))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -103,24 +120,5 @@ def infer_roles(lines: DataFrame, file_columns: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame, file_columns: Sequence[str], reserved: Sequence[str] = ()) -> StructType:
-    """The schema that the files share: a column is a double if it is numeric in all of them, else text.
-
-    Columns go by position and take the heading that most files give them. One that is empty, repeated,
-    ``reserved`` or a column of the line table gets an underscore appended.
-    """
-    headings = (
-        infer_roles(lines, file_columns)
-        .groupBy("position", "column_name")
-        .agg(F.count("*").alias("files"), F.bool_and(F.col("role") == NUMERIC).alias("numeric"))
-    )
-    usual_heading = F.min_by("column_name", F.struct(-F.col("files"), "column_name"))
-    fields = []
-    for _, name, numeric in sorted(headings.groupBy("position").agg(usual_heading, F.bool_and("numeric")).collect()):
-        name = unused_name(name, [*reserved, *lines.columns, *(field.name for field in fields)])
-        fields.append(StructField(name, DoubleType() if numeric else StringType()))
-    return StructType(fields)
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.select("*", computed_once(_fields=split_fields(F.col("line_text"))))

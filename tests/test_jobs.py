@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from lacuna.__main__ import main
+from lacuna.__main__ import build_parser, main
 from lacuna.jobs import database, resumable
 from lacuna.jobs.imputation import run_imputation_evaluation
 from lacuna.jobs.ingest import POSITION, REJECTED, ingest_climate_files, ingest_customer_files
@@ -18,6 +19,7 @@ from lacuna.schemas import trial
 from lacuna.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, run_sql
 from tests.support import exported, frame, tuples
+from tests.tables import derive_tables
 
 
 def write_files(lines: pd.DataFrame, names: pd.Series, folder: Path) -> str:
@@ -57,16 +59,31 @@ def test_files_of_any_schema_are_typed_by_what_all_of_them_hold(spark, tmp_path)
     source = tmp_path / "in"
     source.mkdir()
     (source / "a.csv").write_text("Net sales,zip.code,Customer_ID\n1.5,100,7\nNA,200,8\n")
-    (source / "b.csv").write_text("Net sales,zip.code\n2,N1\n")
-    (source / "c.csv").write_text("Net sales,town\n")
+    (source / "b.csv").write_text("zip.code,Net sales\nN1,2\nzip.code,Net sales\n1,2,3\n")
+    (source / "c.csv").write_text("Net sales,town\n300,Ulm\n")
     typed = ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None).drop(*POSITION)
-    assert typed.columns == ["customer_id", "Net sales", "zip.code", "Customer_ID_"]
-    assert tuples(typed) == [(1, 1.5, "100", 7), (2, None, "200", 8), (3, 2, "N1", None)]
+    assert typed.columns == ["customer_id", "Net sales", "zip.code", "town", "Customer_ID_"]
+    assert tuples(typed.drop("customer_id")) == [
+        (None, "200", None, 8),
+        (1.5, "100", None, 7),
+        (2, "N1", None, None),
+        (300, None, "Ulm", None),
+    ]
 
 
-def test_an_inferred_schema_keeps_every_well_formed_line(spark, medium_tables):
+def test_a_declared_type_rejects_a_stray_word_instead_of_giving_way_to_it(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,x,zip\n1,2,007\nmany,3,008\n")
+    types = build_parser().parse_args(["imputation", "in", "out", "--types", "x=double,zip=string"]).types
+    typed = ingest_customer_files(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), None, types)
+    assert tuples(typed.drop(*POSITION)) == [(1, 1, 2, "007")]
+    assert tuples(read_table(spark, str(tmp_path / "out"), REJECTED).drop("file_name")) == [(3, "many,3,008", "bad x")]
+
+
+def test_an_inferred_schema_keeps_every_well_formed_line(spark, medium_tables, tmp_path):
     typed = frame(files.ingest_inferred_csv(spark, medium_tables))
-    for name, roles in run_sql(files_sql.INFER_CSV_ROLES, medium_tables).to_pandas().groupby("column_name"):
+    once = "FROM source QUALIFY line_no = 1 OR line_text <> min_by(line_text, line_no) OVER (PARTITION BY file_name)"
+    headed_once = derive_tables(medium_tables, {inputs.CUSTOMER_LINES: once}, tmp_path)
+    for name, roles in run_sql(files_sql.INFER_CSV_ROLES, headed_once).to_pandas().groupby("column_name"):
         assert (typed[name].dtype == float) == (roles.role == "numeric").all()
         assert typed[name].isna().sum() == roles.missing_count.sum()
         assert typed[name].count() == roles.numeric_count.sum() + roles.text_count.sum()
@@ -77,10 +94,35 @@ def test_station_files_give_what_their_line_table_gives(spark, station_files, sm
     assert_same_rows(days.toArrow(), run_sql(files_sql.INGEST_CLIMATE_CSV, small_tables))
 
 
-def test_a_station_file_must_say_whose_it_is(spark, tmp_path):
-    (tmp_path / "weather.csv").write_text("date\n2020-01-01\n")
+@pytest.mark.parametrize("name", ["train.csv", "17/latest.csv", "17/train_and_test.csv"])
+def test_a_station_file_must_say_whose_it_is(spark, tmp_path, name):
+    (tmp_path / "17").mkdir()
+    (tmp_path / name).write_text("date\n2020-01-01\n")
     with pytest.raises(Exception, match="Not named"):
-        ingest_climate_files(spark, str(tmp_path / "weather.csv"), str(tmp_path / "out"))
+        ingest_climate_files(spark, str(tmp_path / name), str(tmp_path / "out"))
+
+
+def test_several_files_of_one_series_follow_each_other(spark, tmp_path):
+    (tmp_path / "17").mkdir()
+    (tmp_path / "17" / "TRAIN-2019.csv").write_text("date,x\n2019-01-01,1\n2019-01-02,2\n")
+    (tmp_path / "17" / "train_latest.csv").write_text("date,x\n2019-01-02,3\n")
+    days = ingest_climate_files(spark, str(tmp_path / "17"), str(tmp_path / "out"))
+    assert tuples(days.select("split", "line_no", "meantemp")) == [("train", 2, 1), ("train", 3, 2), ("train", 5, 3)]
+
+
+def test_a_plain_pair_of_files_is_smoothed_in_row_order(spark, tmp_path):
+    dates = ["2020-01-09", "2020-01-01", "2020-01-03", "2020-01-05", "", "2020-01-05", "2020-01-07", "2020-01-09"]
+    lines = [f"{date},1,2,{speed},4" for speed, date in enumerate(dates)]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *lines, "yesterday,1,2,3,4"]))
+    (tmp_path / "b.csv").write_text("header\n")
+    main(["climate-pair", str(tmp_path / "a.csv"), str(tmp_path / "b.csv"), str(output := tmp_path / "out")])
+    smoothed = pd.DataFrame(exported(output / "train_wind_speed_moving_average"))
+    assert list(smoothed.date) == dates and list(smoothed.wind_speed_ma_7_day) == ["", "", "", "3.0", "4.0", "", "", ""]
+    (summary,) = exported(output / "dataset_summary")
+    assert list(summary.values()) == ["train", "8", "2020-01-01", "2020-01-09", "1", "2"]
+    assert [row["valid_points"] for row in exported(output / "moving_average_metrics")] == list("000200")
+    assert len(exported(output / "time_series_screening_metrics")) == 4
+    assert tuples(read_table(spark, str(output), REJECTED).select("line_no", "reject_reason")) == [(10, "bad date")]
 
 
 def test_the_climate_commands_write_their_views_and_replace_them(spark, station_files, small_tables, tmp_path):
@@ -156,6 +198,54 @@ def test_a_bad_copy_stops_the_load_before_anything_is_written(spark, small_table
     assert database.publish_database(raw, {"a": raw, "b": raw}, str(tmp_path))[trial.IMPUTED].count() == 2 * raw.count()
 
 
+def test_csv_copies_reach_the_database_by_position_with_every_digit(spark, small_tables, records):
+    raw = records[trial.FEATURES]
+    copies = frame(whole_jobs.completed_csv_handover_job(spark, small_tables), "customer_id")
+    assert set(copies.method) == {"gbt", "knn", "median_mode"}
+    for method, copy in copies.groupby("method"):
+        assert copy[trial.FEATURES].notna().all().all() and ((copy[trial.FEATURES] == raw) | raw.isna()).all().all()
+        assert (copy.filled_cells == raw.isna().sum(axis=1)).all()
+        assert list(copy.imputed_result_id.dropna()) == (list(raw.index) if method == "gbt" else [])
+
+
+def test_a_csv_copy_may_repeat_records_but_not_add_or_garble_any(spark, tmp_path):
+    # These records, and the faults in them, are made up for the test.
+    raw, copy, line = tmp_path / "raw.csv", tmp_path / "copy.csv", '" a,""b""",B,1,2,3,4,Yes\n'
+    raw.write_text("header\nA\nA\n")
+
+    def load(*lines: str) -> dict:
+        copy.write_text("".join(["header\n", *lines]))
+        return database.load_database(spark, str(raw), str(copy), str(tmp_path / "out"))
+
+    assert tuples(load(line, line)[trial.IMPUTED].select("customer_id", "group_name")) == [(1, ' a,"b"'), (2, ' a,"b"')]
+    with pytest.raises(ConstraintViolation, match="unknown_parent"):
+        load(line, line, line)
+    with pytest.raises(ValueError, match="Line 2 .* bad sales_before"):
+        load("A,B,many\n", line)
+
+
+def test_a_stored_imputer_completes_other_customers(spark, small_tables, records):
+    raw = records[trial.FEATURES]
+    completed = frame(whole_jobs.apply_stored_imputer_job(spark, small_tables), "customer_id")
+    assert completed.notna().all().all() and ((completed[trial.FEATURES] == raw) | raw.isna()).all().all()
+    assert (completed.filled_cells == raw.isna().sum(axis=1)).all()
+    pairs = pd.concat([completed.sales_after[raw.sales_after.isna()], raw.sales_before], axis=1).dropna()
+    assert pairs.rank().corr().iloc[0, 1] > 0.8
+
+
+def test_sql_is_exported_in_its_order_and_cannot_change_the_tables(spark, small_tables, tmp_path):
+    folder, report = str(tmp_path / "database"), tmp_path / "report"
+    raw = inputs.records(spark, small_tables).withColumnRenamed("row_id", "customer_id")
+    database.publish_database(raw, {"a": raw, "b": raw}, folder)
+    main(["sql", folder, "SELECT method_name FROM imputation_methods ORDER BY 1 DESC;", str(report)])
+    assert exported(report) == [{"method_name": "b"}, {"method_name": "a"}]
+    emptying = "INSERT OVERWRITE customers SELECT 1, 'a', 'b'"
+    for statement in (emptying, f"WITH one AS (SELECT 1) {emptying}", f"SELECT 1); {emptying} --", "DROP VIEW v"):
+        with pytest.raises(ParseException):
+            database.export_sql(spark, folder, statement, str(report))
+    assert read_table(spark, folder, trial.CUSTOMERS).count() == raw.count()
+
+
 def test_reports_are_exported_in_their_order(spark, small_tables, tmp_path):
     database.export_reports(inputs.staged(spark, small_tables), str(tmp_path))
     folders = [tmp_path / report.folder for report in database.REPORTS.values()]
