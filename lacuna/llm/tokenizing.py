@@ -5,23 +5,24 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lacuna.llm.ragged import bounds_of, from_lists, to_lists
+from lacuna.llm.ragged import bounds_of, from_bytes, from_lists, to_bytes, to_lists
 from lacuna.llm.words import text_chunks
 
 DEFAULT_FILE = "word_bpe_49k.json"
 CHUNK_BYTES = 4 << 20
 REMEMBERED_BYTES = 32 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 1024
+WORDS_PER_LINE = 64
 
 _SEPARATOR = "`"
-_PROBE = " One,  two\n\n3.5\tit's (done) \r\n"
+_PROBE = " One,  Two\n\n3.5\tIt's (done), done.) a.b... \r\n"
 
 
 @dataclass(frozen=True)
@@ -56,20 +57,20 @@ def unsigned_type(largest: int) -> np.dtype:
 
 
 class _Encoder:
-    """Where a tokenizer drops white space, a text's ids are those of its words, so each is encoded once per task."""
+    """Encodes each distinct word once per task, if a probe shows that a text's ids are just those of its words."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizer
-        self.separator, whole, *by_word = self._ids([_SEPARATOR, _PROBE, *_PROBE.split()])
+        self.separator, whole, *by_word = self._ids([_SEPARATOR, _PROBE, *_words(pa.array([_PROBE]))[0].as_py()])
         self.word_by_word = whole == list(chain.from_iterable(by_word)) and len(self.separator) == 1
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.word_by_word:
             return from_lists(pa.concat_arrays([self._each([text]) for text in texts.to_pylist()]))
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = _words(texts)
         words = split.flatten().dictionary_encode()
         ids, bounds = from_lists(self._recall(words.dictionary).take(words.indices))
         return ids, bounds[split.offsets.to_numpy()]
@@ -84,18 +85,20 @@ class _Encoder:
         new = np.flatnonzero(place[:-1] < 0)
         place[new] = len(self.known) + np.arange(len(new))
         unseen = words.take(new)
-        encoded = map(self._together, batched(unseen.to_pylist(), WORDS_PER_CALL))
+        encoded = [self._together(unseen[at : at + WORDS_PER_CALL]) for at in range(0, len(unseen), WORDS_PER_CALL)]
         self.known = pa.concat_arrays([self.known, unseen])
         self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
         return self.known_ids.take(place[:-1])
 
-    def _together(self, words: tuple[str, ...]) -> pa.ListArray:
+    def _together(self, words: pa.Array) -> pa.ListArray:
         """Encode words in one call, which halves the cost, unless one of them yields the separator's id itself."""
-        ids = np.array(self._ids([f" {_SEPARATOR} ".join((*words, ""))])[0], np.uint32)
+        marked = pc.binary_join_element_wise(words, f"{_SEPARATOR} ", " ")
+        lines = pc.binary_join(to_lists(marked, np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words))), "")
+        ids = np.concatenate([np.array(line, np.uint32) for line in self._ids(lines.to_pylist())])
         is_separator = ids == self.separator[0]
         ends = np.flatnonzero(is_separator)
         if len(ends) != len(words):
-            return self._each(list(words))
+            return self._each(words.to_pylist())
         return to_lists(ids[~is_separator], bounds_of(np.diff(ends, prepend=-1) - 1))
 
     def _each(self, texts: list[str]) -> pa.ListArray:
@@ -106,3 +109,14 @@ class _Encoder:
 
     def _forget(self) -> None:
         self.known, self.known_ids = pa.array([], pa.string()), self._each([])
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Words in fewer forms: without a capital after a space, and apart from a comma or full stop after a letter."""
+    data, bounds = from_bytes(texts)
+    small = data - ord("a") < 26
+    stops = 1 + np.flatnonzero(small[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord("."))))
+    capitals = 1 + np.flatnonzero((data[:-2] == ord(" ")) & (data[1:-1] - ord("A") < 26) & small[2:])
+    spaced = np.insert(data, stops, ord(" "))
+    spaced[capitals + np.searchsorted(stops, capitals)] += ord("a") - ord("A")
+    return pc.ascii_split_whitespace(to_bytes(spaced, bounds + np.searchsorted(stops, bounds)).view(pa.string()))
