@@ -11,8 +11,9 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -186,7 +187,7 @@ def _blocks(examples: DataFrame, models: Mapping[int, Model], sizes: Mapping[int
     def start(stored: Row) -> tuple[int, Block]:
         rows = pickle.loads(stored.rows)
         number = rows["model"][0].as_py()
-        return number, Block.start(models[number], rows, depth)
+        return number, models[number].block(rows, depth)
 
     return materialize(dealt.groupBy("task", "block").applyInArrow(pack, "rows binary")).rdd.map(start)
 
@@ -201,22 +202,24 @@ def _train(blocks: RDD, models: Mapping[int, Model], settings: Settings) -> dict
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if (done + 1) % CHECKPOINT_INTERVAL == 0:
             blocks.checkpoint()
-        sums = _sum_by_key(blocks.mapValues(Block.histograms), len(models))
-        passes.append(_choose_steps(sums, models, settings, done))
+        sums = _sum_by_key(_each(blocks, models, Model.histograms), len(models))
+        choose = partial(Model.choose_steps, settings=settings, passes_done=done)
+        passes.append(_each(sums, models, choose).collectAsMap())
         sums.cleanShuffleDependencies()
         if previous is not None:
             previous.unpersist()
-        previous, blocks = blocks, _advanced(blocks, passes[-1])
+        previous, blocks = blocks, _advanced(blocks, models, passes[-1])
     previous.unpersist()
     return {number: model.with_steps([steps[number] for steps in passes]) for number, model in models.items()}
 
 
-def _choose_steps(sums: RDD, models: Mapping[int, Model], settings: Settings, done: int) -> dict[int, list]:
-    return sums.map(lambda pair: (pair[0], models[pair[0]].choose_steps(pair[1], settings, done))).collectAsMap()
+def _each(pairs: RDD, models: Mapping[int, Model], method: Callable) -> RDD:
+    """Replace each value by what the model of its key makes of it."""
+    return pairs.map(lambda pair: (pair[0], method(models[pair[0]], pair[1])))
 
 
-def _advanced(blocks: RDD, steps: Mapping[int, list]) -> RDD:
-    return blocks.map(lambda pair: (pair[0], pair[1].advance(steps[pair[0]])))
+def _advanced(blocks: RDD, models: Mapping[int, Model], steps: Mapping[int, list]) -> RDD:
+    return blocks.map(lambda pair: (pair[0], models[pair[0]].advance(pair[1], steps[pair[0]])))
 
 
 def _sum_by_key(histograms: RDD, keys: int) -> RDD:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -24,12 +25,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This spares every Python task a pause. A cluster's temporary folders may have paths too long for such sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     name: str = "lacuna", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").startswith("local") and os.name == "posix" else {}
+    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

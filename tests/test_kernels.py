@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lacuna.kernels import kdtree, trees
-from lacuna.kernels.ensemble import Block, Ensemble, Model, predict
+from lacuna.kernels.ensemble import Ensemble, Model, predict
 from tests import brute_force
 
 
@@ -50,12 +50,12 @@ def train(model: Model, parts: list[dict], plan: trees.Settings) -> Model:
     blocks, passes = [], []
     for columns in parts:
         ones = np.ones(len(columns["x"]), int)
-        blocks.append(Block.start(model, pa.table({"fold": ones, "count": ones} | columns), plan.depth))
+        blocks.append(model.block(pa.table({"fold": ones, "count": ones} | columns), plan.depth))
     for done in range(plan.passes):
-        passes.append(model.choose_steps(list(map(sum, zip(*(block.histograms() for block in blocks)))), plan, done))
-        blocks = [block.advance(passes[-1]) for block in blocks]
+        passes.append(model.choose_steps(list(map(sum, zip(*map(model.histograms, blocks)))), plan, done))
+        blocks = [model.advance(block, passes[-1]) for block in blocks]
     fitted = model.with_steps(passes)
-    assert fitted.ensembles[0].score(blocks[0].bins) == pytest.approx(blocks[0].growths[0].scores)
+    assert fitted.ensembles[0].score(blocks[0]["bins"]) == pytest.approx(trees.Growth(*blocks[0]["growths"][0]).scores)
     return fitted
 
 
