@@ -2,6 +2,7 @@
 
 Words are identified by a 64-bit hash. The most frequent ones, which would be the hot keys of a join, are looked up
 in a table of bounded size that goes to every task. Only occurrences of the others are joined with their counts.
+Words seen once, which are most of any vocabulary, always go that way.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def unigram_scores(docs: DataFrame, training: Column, frequent_words: int = FREQ
     with scratch_folder(docs.sparkSession, "unigram") as scratch:
         partial_counts = training_texts.mapInArrow(_count_words, "word long, count long")
         counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), within=scratch)
-        frequent = most_frequent(counts, "count", frequent_words)
+        frequent = most_frequent(counts.where(F.col("count") > 1), "count", frequent_words)
         words, frequencies = frequent["word"].to_numpy(), frequent["count"].to_numpy()
         schema = "doc_id long, text_hash long, words long, known long, log_sum double, rare array<long>"
         looked_up = stage(texts.mapInArrow(partial(_look_up, words, frequencies), schema), within=scratch)
