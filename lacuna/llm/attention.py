@@ -9,6 +9,7 @@ unigram model. Activations and weights are bounded, so no exponential can overfl
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from lacuna.llm.ragged import bounds_of, ranges, row_sums
 MAX_LOGIT = 40
 MIN_BATCH_TOKENS, MAX_BATCH_TOKENS, BATCH_GROWTH = 512, 16_384, 16
 SCORED_AT_ONCE = 16_384
+CACHED_CELLS = 48_000
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class AttentionSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context or not 0 < self.classes <= 256:
-            raise ValueError("stride must lie within the context, and classes between 1 and 256.")
+        if not 0 < self.stride <= self.context or not 0 < self.classes <= 256 or self.dimensions % 2:
+            raise ValueError("stride must lie within the context, classes between 1 and 256, and dimensions be even.")
 
 
 class Weights(NamedTuple):
@@ -107,7 +109,7 @@ class AttentionModel:
         for at in range(0, len(done), SCORED_AT_ONCE // stride):
             batch = slice(at, at + SCORED_AT_ONCE // stride)
             symbols = spans[first_input[batch]].astype(np.intp)
-            hidden = self._attend(weights, symbols[:, :-1], stride)[0]
+            hidden = np.concatenate([tile.hidden for tile in _attend(weights, symbols[:, :-1], stride)])
             scores = self._predict(weights, hidden, symbols[:, -stride:].ravel())[0].reshape(-1, stride)
             sums[batch] = np.einsum("ws,ws->w", scores, np.arange(stride) < left[batch, None], dtype=np.float32)
         return (row_sums(sums, bounds_of(windows)) + row_sums(self.log_share[ids], bounds)) / math.log(10)
@@ -135,47 +137,17 @@ class AttentionModel:
         """The log loss of predicting all but the first symbol of each row, and its flat gradient."""
         flat = np.zeros_like(self.state[0])
         weights, of = self.weights(self.state[0]), self.weights(flat)
-        inputs, width = np.ascontiguousarray(symbols[:, :-1]), self.settings.dimensions
-        hidden, vectors, queries, attention, mixed = self._attend(weights, inputs, inputs.shape[1])
-        scores, of_hidden = self._predict(weights, hidden, symbols[:, 1:].ravel(), of)
-
-        of_hidden *= 1 - hidden * hidden
-        of.value[:] = mixed.T @ of_hidden
-        of_mixed = (of_hidden @ weights.value.T.copy()).reshape(vectors.shape)
-        of_logits = of_mixed @ vectors.transpose(0, 2, 1)
-        of_logits -= np.einsum("wtd,wtd->wt", of_mixed, mixed.reshape(vectors.shape))[:, :, None]
-        of_logits *= attention
-        distance = np.subtract.outer(*[np.arange(inputs.shape[1])] * 2).clip(0)
-        of.distance_bias[:] = np.bincount(distance.ravel(), of_logits.sum(axis=0).ravel())
-        of_queries = (of_logits @ vectors).reshape(-1, width)
-        of_queries *= 1 - queries * queries
-        of.query[:] = vectors.reshape(-1, width).T @ of_queries
-
-        of_vectors = of_hidden.reshape(vectors.shape)
-        of_vectors += attention.transpose(0, 2, 1) @ of_mixed
-        of_vectors += of_logits.transpose(0, 2, 1) @ queries.reshape(vectors.shape)
-        of_hidden += of_queries @ weights.query.T.copy()
-        for dimension in range(width):
-            of.embeddings[:, dimension] = np.bincount(inputs.ravel(), of_hidden[:, dimension], len(of.embeddings))
+        inputs = np.ascontiguousarray(symbols[:, :-1])
+        tiles = list(_attend(weights, inputs, inputs.shape[1]))
+        hidden = np.concatenate([tile.hidden for tile in tiles])
+        scores, upstream = self._predict(weights, hidden, symbols[:, 1:].ravel(), of)
+        for tile, start in zip(tiles, range(0, len(hidden), len(tiles[0].hidden))):
+            _attend_backward(weights, of, tile, upstream[start : start + len(tile.hidden)])
+        # Seen as complex numbers, two dimensions are scattered at a time.
+        for sums, terms in zip(of.embeddings.view(np.complex64).T, upstream.view(np.complex64).T):
+            np.add.at(sums, inputs.ravel(), terms)
         return -float(scores.sum(dtype=np.float64)), flat
 
-    def _attend(self, weights: Weights, inputs: np.ndarray, last: int) -> tuple[np.ndarray, ...]:
-        """Masked attention for the ``last`` places of each window. Their hidden states come first."""
-        (count, context), width = inputs.shape, self.settings.dimensions
-        vectors = weights.embeddings.take(inputs, axis=0)
-        own = vectors[:, -last:].reshape(-1, width)
-        queries = own @ weights.query
-        np.tanh(queries, out=queries)
-        distance = np.subtract.outer(np.arange(context - last, context), np.arange(context))
-        attention = queries.reshape(count, last, width) @ vectors.transpose(0, 2, 1)
-        np.exp(attention, out=attention)
-        attention *= np.exp(weights.distance_bias)[distance] * (distance >= 0)
-        attention *= 1 / (attention.reshape(-1, context) @ np.ones(context, np.float32)).reshape(count, last, 1)
-        mixed = (attention @ vectors).reshape(-1, width)
-        hidden = mixed @ weights.value
-        hidden += own
-        return np.tanh(hidden, out=hidden), vectors, queries, attention, mixed
-
     def _predict(
         self, weights: Weights, hidden: np.ndarray, targets: np.ndarray, of: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
@@ -196,6 +168,55 @@ class AttentionModel:
         return chances[back], of and of_hidden.take(back, axis=0)
 
 
+class _Attended(NamedTuple):
+    """The hidden states of some windows, and what their gradient needs."""
+
+    hidden: np.ndarray
+    vectors: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    mixed: np.ndarray
+
+
+def _attend(weights: Weights, inputs: np.ndarray, last: int) -> Iterator[_Attended]:
+    """Masked attention for the ``last`` places of each window, in batches that fit the processor's cache."""
+    context, width = inputs.shape[1], weights.embeddings.shape[1]
+    distance = np.subtract.outer(np.arange(context - last, context), np.arange(context))
+    mask, ones = np.exp(weights.distance_bias)[distance] * (distance >= 0), np.ones(context, np.float32)
+    for windows in _tiles(len(inputs), context * width):
+        vectors = weights.embeddings.take(inputs[windows], axis=0)
+        own, keys = vectors[:, -last:].reshape(-1, width), vectors.transpose(0, 2, 1).copy()
+        queries = own @ weights.query
+        attention = np.tanh(queries, out=queries).reshape(-1, last, width) @ keys
+        np.exp(attention, out=attention)
+        attention *= mask
+        attention *= 1 / (attention.reshape(-1, context) @ ones).reshape(-1, last, 1)
+        mixed = (attention @ vectors).reshape(-1, width)
+        hidden = mixed @ weights.value
+        hidden += own
+        yield _Attended(np.tanh(hidden, out=hidden), vectors, keys, queries, attention, mixed)
+
+
+def _attend_backward(weights: Weights, of: Weights, tile: _Attended, upstream: np.ndarray) -> None:
+    """Add to the attention weights' gradients, and turn ``upstream`` from the hidden states' into the embeddings'."""
+    hidden, vectors, keys, queries, attention, mixed = tile
+    upstream *= 1 - hidden * hidden
+    of.value[:] += mixed.T @ upstream
+    of_mixed = upstream @ weights.value.T.copy()
+    of_logits = of_mixed.reshape(vectors.shape) @ keys
+    of_logits -= ((of_mixed * mixed) @ np.ones_like(mixed[0])).reshape(len(vectors), -1, 1)
+    of_logits *= attention
+    distance = np.subtract.outer(*[np.arange(vectors.shape[1])] * 2)
+    of.distance_bias[:] += np.bincount(np.abs(distance).ravel(), of_logits.sum(axis=0).ravel())
+    of_queries = (of_logits @ vectors).reshape(hidden.shape)
+    of_queries *= 1 - queries * queries
+    of.query[:] += vectors.reshape(hidden.shape).T @ of_queries
+    upstream += (attention.transpose(0, 2, 1) @ of_mixed.reshape(vectors.shape)).reshape(hidden.shape)
+    upstream += (of_logits.transpose(0, 2, 1) @ queries.reshape(vectors.shape)).reshape(hidden.shape)
+    upstream += of_queries @ weights.query.T.copy()
+
+
 def _softmax(
     hidden: np.ndarray,
     targets: np.ndarray,
@@ -204,15 +225,22 @@ def _softmax(
     gradients: tuple[np.ndarray, np.ndarray] | None,
 ) -> np.ndarray:
     """The targets' log probabilities. The loss's gradients for ``hidden`` and ``output`` are added to those given."""
-    odds = hidden @ output.T.copy()
-    np.exp(odds, out=odds)
-    totals = odds @ prior
-    at, relative = np.arange(0, odds.size, len(prior)) + targets, totals / prior[targets]
-    scores = np.log(odds.ravel()[at]) - np.log(relative)
-    if gradients:
-        of_hidden, of_output = gradients
-        odds.ravel()[at] -= relative
-        shares, prior = (1 / totals)[:, None], prior[:, None]
-        of_hidden += odds @ (prior * output) * shares
-        of_output += prior * (odds.T @ (hidden * shares))
-    return scores
+    by_column, weighted, own_priors = output.T.copy(), prior[:, None] * output, prior.take(targets)
+    own_odds, totals = np.empty((2, len(hidden)), np.float32)
+    for rows in _tiles(len(hidden), len(prior)):
+        odds = hidden[rows] @ by_column
+        np.exp(odds, out=odds)
+        at = np.arange(0, odds.size, len(prior)) + targets[rows]
+        own_odds[rows], totals[rows] = odds.take(at), odds @ prior
+        if gradients:
+            of_hidden, of_output = gradients
+            odds.ravel()[at] = own_odds[rows] - totals[rows] / own_priors[rows]
+            odds *= (1 / totals[rows])[:, None]
+            of_hidden[rows] += odds @ weighted
+            of_output += prior[:, None] * (odds.T @ hidden[rows])
+    return np.log(own_odds * own_priors) - np.log(totals)
+
+
+def _tiles(rows: int, row_cells: int) -> Iterator[slice]:
+    step = max(CACHED_CELLS // row_cells, 1)
+    return (slice(start, start + step) for start in range(0, rows, step))
