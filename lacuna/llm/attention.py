@@ -36,7 +36,7 @@ class AttentionSettings:
     stride: int = 12
     symbols: int = 4096
     classes: int = 16
-    learning_rate: float = 0.3
+    learning_rate: float = 0.2
     seed: int = 0
 
     def __post_init__(self) -> None:
