@@ -13,6 +13,7 @@ trees are all at different levels, so they share one numbering.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ import numpy as np
 MAX_BINS = 64
 SCORED_ROWS = 256
 
-_BASE = MAX_BINS - 1
+# Numbers below MAX_BINS that share no factor, so that the remainders by several of them tell codes apart.
+_MODULI = (63, 62, 61, 59, 55, 53, 47, 43, 41, 37, 29, 23)
 _BITS = 1 << np.arange(MAX_BINS, dtype=np.uint64)
 
 
@@ -41,10 +43,11 @@ class Settings(NamedTuple):
 
 
 class Binning(NamedTuple):
-    """How a predictor becomes columns of bins: a number by upper ``edges``, a category by the digits of its code.
+    """How a predictor becomes columns of bins: a number by upper ``edges``, a category by remainders of its code.
 
-    Digits keep any number of ``categories`` apart in histograms of logarithmic width. The last bin of each is for
-    an unknown category, whose code is negative.
+    Remainders keep any number of ``categories`` apart in histograms of logarithmic width. There is one more than
+    that takes, because categories whose effects cancel in two columns still stand out in a third. The last bin of
+    each column is for an unknown category, whose code is negative.
     """
 
     edges: Sequence[float] | None = None
@@ -55,14 +58,15 @@ class Binning(NamedTuple):
         """The number of bins in each column."""
         if self.edges is not None:
             return [len(self.edges) + 1]
-        higher = Binning(categories=-(-self.categories // _BASE)).widths if self.categories > _BASE else []
-        return [min(self.categories, _BASE) + 1, *higher]
+        if self.categories < MAX_BINS:
+            return [max(self.categories, 1) + 1]
+        needed = next(count for count in range(len(_MODULI)) if math.prod(_MODULI[:count]) >= self.categories)
+        return [modulus + 1 for modulus in _MODULI[: needed + 1]]
 
     def apply(self, values: np.ndarray) -> list[np.ndarray]:
         if self.edges is not None:
             return [np.searchsorted(self.edges, values).astype(np.uint8)]
-        digits = (np.where(values < 0, width - 1, values // _BASE**at % _BASE) for at, width in enumerate(self.widths))
-        return [digit.astype(np.uint8) for digit in digits]
+        return [np.where(values < 0, width - 1, values % (width - 1)).astype(np.uint8) for width in self.widths]
 
 
 class Step(NamedTuple):

@@ -117,6 +117,13 @@ def test_any_number_of_categories_stay_apart_and_an_unknown_one_matches_none(cat
     assert (bins < binning.widths).all() and max(binning.widths) <= trees.MAX_BINS
 
 
+@pytest.mark.parametrize("values", [np.repeat([100.0, 0.0], [10, 390]), np.arange(400) / 4], ids=["few", "all"])
+def test_each_of_400_categories_gets_its_own_value(values):
+    columns = {"x": np.arange(400), "number": np.random.default_rng(0).permutation(values), "count": np.full(400, 90)}
+    fitted = train(regression(x=trees.Binning(categories=400)), [columns], trees.Settings())
+    assert predicted(fitted, columns) == pytest.approx(columns["number"], abs=1)
+
+
 def test_the_label_tree_finds_the_most_likely_class_not_the_greedy_one():
     # The odd classes together are likelier than the even ones, yet class 4 is the likeliest.
     codes = np.repeat(np.arange(11), [20, 130, 20, 130, 250, 130, 20, 130, 20, 130, 20])
