@@ -14,6 +14,7 @@ from lacuna.models.predictability import best_auc, missingness_predictability
 from lacuna.operators.correlation import correlation_matrix
 from lacuna.operators.dependence import observed_vs_missing_categorical, observed_vs_missing_numeric
 from lacuna.operators.missingness import missing_counts, missing_summary, missingness_correlation, table_profile
+from lacuna.operators.ordering import sort_report
 from lacuna.schemas import trial
 from lacuna.sources.csv import export_together, write_reports
 from lacuna.sources.workspace import materialize
@@ -35,7 +36,7 @@ def analyse_missingness(df: DataFrame, key: str, output: str, columns: Sequence[
     """Write five CSV reports and notes on any table; return each feature's gaps and ``best_roc_auc``."""
     spark, columns = df.sparkSession, columns or feature_columns(df, [key])
     profiles = {
-        "missing_summary": missing_summary(df, columns).orderBy("position"),
+        "missing_summary": sort_report(missing_summary(df, columns), ["position"]),
         "missingness_indicator_correlation": correlation_matrix(missingness_correlation(df, columns), columns),
     }
     write_reports(spark, profiles, output)

@@ -56,7 +56,7 @@ class KeyedTable:
 
     def parts_of(self, rows: DataFrame) -> dict[int, int]:
         """The parts that rows belong to, and how many in each."""
-        return dict(rows.groupBy(self.part).count().collect())
+        return dict(rows.select(self.part.alias(_PART)).groupBy(_PART).count().collect())
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert a batch, whose keys must not be null. Layers that it does not absorb are not even read."""
