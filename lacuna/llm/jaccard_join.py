@@ -1,12 +1,9 @@
 """An exact Jaccard self-join of documents on word shingles, by recursive Voronoi partitioning.
 
-Documents with equal sets are joined as one. Single shingles are the first pivots (:mod:`shingle_regions`), and only
-documents that share such a region have their sets moved at all. From there on the pivots are documents
-(:mod:`voronoi`): Spark splits the regions that are too large for a task, and tasks split theirs further. A large
-region that no pivots divide, a crowd of near copies, is cut into tiles.
-
-A document can be in many regions, and carries *marks* so that each pair still counts once: two members that share a
-mark also meet elsewhere, and are not compared here. Tasks report link counts and spanning trees, never pairs.
+Documents with equal sets are joined as one. Single shingles are the first pivots (:mod:`.shingle_regions`), and only
+documents that share such regions have their sets moved at all. From there on the pivots are documents, with windows
+from the triangle inequality (:mod:`.voronoi`). Spark splits the regions that are too large for a task
+(:mod:`.large_regions`), and tasks split theirs further. Tasks report link counts and spanning trees, never pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +20,16 @@ from pyspark.sql import functions as F
 
 from lacuna.llm.components import connected_components
 from lacuna.llm.corpus import DOCUMENT_KEY, document_key, most_frequent, on_every_core, whole_text, with_findings
-from lacuna.llm.ragged import bounds_of, from_bytes, from_lists, run_bounds, to_bytes, to_lists, whole_groups
+from lacuna.llm.large_regions import MEMBER, RegionSplitter, shingles_of
+from lacuna.llm.ragged import from_lists, run_bounds, to_bytes, whole_groups
 from lacuna.llm.shingle_regions import SET_KEY, count_meetings, first_regions, profile, shingle_sets
-from lacuna.llm.tiles import oversized, tiled
-from lacuna.llm.voronoi import PIVOTS, USEFUL_SPLIT, first_reachable, join_region, place, shared_counts
+from lacuna.llm.voronoi import first_reachable, join_region, shared_counts
 from lacuna.llm.words import text_chunks
 from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
-REGION_BYTES = 16 << 20
-
 _NODE = "struct<no_id: boolean, doc_id: long, text_hash: long>"
-_MEMBER = ["node", "copies", "shingles"]
 
 
 @dataclass(frozen=True)
@@ -61,12 +55,13 @@ class JaccardRule:
         return Fraction(self.similarity).limit_denominator(1_000_000)
 
 
-def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), count_links: bool = True) -> DataFrame:
     """Link all documents that are similar enough, and group them by those links.
 
     Words lie between ASCII white space, with A to Z in lower case. Returns a row per row: ``doc_id``, ``text_hash``,
-    ``n_shingles``, ``component_id`` (the smallest id it reaches, its own included), ``n_links`` (to other rows) and
-    ``is_first``, which marks the document that names the component.
+    ``n_shingles``, ``component_id`` (the smallest id it reaches, its own included), ``is_first``, which marks the
+    document that names the component, ``linked`` and ``n_links`` (to other rows). Without ``count_links`` the last
+    is left out, and sets that link to the same pivot are never compared with each other.
 
     A text of fewer than ``width`` words is one shingle. One without words, null included, links with nothing.
     Repeated rows link like any copies. A null id comes after all others, and an empty table gives no rows.
@@ -81,33 +76,30 @@ def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
         classes = classes.join(first_regions(profiles, rule.threshold), "set_hash", "left")
         classes = keep(classes.where(F.isnotnull("regions") | (F.col("copies") > 1)))
 
-        regions = _fitting_regions(_members(texts, classes, rule, scratch), rule, scratch)
-        ordered = regions.repartition("region").sortWithinPartitions("region", "node")
-        joined = keep(ordered.mapInArrow(partial(_join, rule.threshold), f"node {_NODE}, parent {_NODE}, links long"))
+        joined = keep(_links(keep(_sets(texts, classes, rule.width)), rule, count_links, scratch))
         roots = connected_components(joined.where("node != parent").select("node", "parent"), scratch)
         links = joined.groupBy("node").agg(F.sum("links").alias("links"))
         outcomes = classes.join(links, "node", "left").join(roots, "node", "left")
-        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        n_links = F.zeroifnull("links") + F.col("copies") - 1
         outcomes = keep(outcomes.select(*SET_KEY, F.coalesce("root", "node").alias("root"), n_links.alias("n_links")))
 
-        root = F.coalesce("root", _document())
-        return stage(
-            Lookup(outcomes)
-            .attach_to(profiles.drop("pivots", "regions"), SET_KEY)
-            .select(
-                *DOCUMENT_KEY,
-                "n_shingles",
-                root["doc_id"].alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (root == _document()).alias("is_first"),
-            )
+        rows, root = Lookup(outcomes).attach_to(profiles, SET_KEY), F.coalesce("root", _document())
+        groups = rows.select(
+            *DOCUMENT_KEY,
+            "n_shingles",
+            root["doc_id"].alias("component_id"),
+            (root == _document()).alias("is_first"),
+            (F.zeroifnull("n_links") > 0).alias("linked"),
+            F.zeroifnull("n_links").alias("n_links"),
         )
+        return stage(groups if count_links else groups.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`: that of the smallest id."""
-    linked = near_duplicate_groups(docs, rule).where("n_links > 0").groupBy(*DOCUMENT_KEY, "is_first").count()
-    surplus = stage(linked.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
+    linked = near_duplicate_groups(docs, rule, count_links=False).where("linked")
+    repeats = linked.groupBy(*DOCUMENT_KEY, "is_first").count()
+    surplus = stage(repeats.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
     repeated_firsts = surplus.where("is_first")
     kept = with_findings(docs, surplus, "left_anti").select("row")
     if not repeated_firsts.isEmpty():
@@ -115,73 +107,39 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     return kept.select("row.*")
 
 
-def _members(texts: DataFrame, classes: DataFrame, rule: JaccardRule, scratch: str) -> DataFrame:
-    """The set of each class in each of its first regions, marked with its earlier ones."""
+def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` of each class that is in any first region."""
 
     def add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            shingles = to_bytes(*shingle_sets(chunk["text"], rule.width))
-            yield chunk.drop_columns("text").append_column("shingles", shingles)
+            yield chunk.drop_columns("text").append_column("shingles", to_bytes(*shingle_sets(chunk["text"], width)))
 
     wanted = classes.dropna(subset="regions").select("node.doc_id", "node.text_hash", "copies", "regions")
     found = Lookup(wanted).attach_to(texts, DOCUMENT_KEY, "inner").distinct()
     schema = "doc_id long, text_hash long, copies long, regions array<long>, shingles binary"
-    sets = stage(found.mapInArrow(add_shingles, schema), within=scratch).withColumn("node", _document())
+    return found.mapInArrow(add_shingles, schema).withColumn("node", _document()).select(*MEMBER, "regions")
+
+
+def _links(sets: DataFrame, rule: JaccardRule, count_links: bool, scratch: str) -> DataFrame:
+    """Rows of a ``node``, some of its ``links``, and a ``parent`` that it reaches and that is not larger."""
+    splitter, reach = RegionSplitter(rule.threshold, rule.region_sets, scratch), 1 - rule.threshold
+    sets = splitter.with_cores(sets, reach / 2 if count_links else reach)
+    cored = sets.where(F.isnotnull("core"))
+    cores = cored.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("rows"))
+    in_cores = Lookup(stage(cores, within=scratch)).attach_to(cored, ["core"], "inner")
+
     placed = sets.select("*", F.posexplode("regions").alias("earlier", "region"))
-    return placed.select("region", *_MEMBER, F.slice("regions", 1, F.col("earlier")).alias("marks"))
-
-
-def _fitting_regions(members: DataFrame, rule: JaccardRule, scratch: str) -> DataFrame:
-    """Split regions, all those of one depth together, until each fits a task."""
-    fitting = []
-    while True:
-        large = oversized(members, "region", F.length("shingles"), rule.region_sets, REGION_BYTES)
-        large = Lookup(stage(large, within=scratch))
-        if large.table.isEmpty():
-            return reduce(lambda rows, more: rows.unionByName(more), fitting, members)
-        fitting.append(large.attach_to(members, ["region"], "left_anti"))
-        placed = stage(_placed(large.attach_to(members, ["region"], "inner"), rule.threshold), within=scratch)
-        sizes = placed.select("region", "members", F.explode("visits")).groupBy("region", "members", "col").count()
-        work = sizes.groupBy("region").agg(F.sum(F.pow(F.col("count") / F.col("members"), 2)).alias("work"))
-        judged = Lookup(stage(work, within=scratch)).attach_to(placed, ["region"])
-
-        tiles = tiled(judged.where(F.col("work") > USEFUL_SPLIT), "region", "node")
-        elsewhere = F.when(F.col("own_part") != F.col("other_part"), F.xxhash64("tile", "own_part"))
-        fitting.append(_moved(tiles, F.col("tile"), elsewhere))
-        visitors = judged.where(F.col("work") <= USEFUL_SPLIT).withColumn("visit", F.explode("visits"))
-        region = F.xxhash64("region", "visit")
-        members = _moved(visitors, region, F.when(F.col("visit") != F.col("home"), region))
-
-
-def _placed(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add each member's ``home`` and all its ``visits`` among pivots drawn from its region, one part at a time."""
-
-    def place_part(rows: pa.Table) -> pa.Table:
-        rows = pa.concat_batches(rows.sort_by("pivot").to_batches())
-        pivots = len(rows) - rows["pivot"].null_count
-        homes, regions = (result[pivots:] for result in place(_sets(rows), np.arange(pivots), threshold))
-        visits = to_lists(np.nonzero(regions)[1].copy(), bounds_of(regions.sum(axis=1)))
-        return pa.table(rows[pivots:].select(columns).append_column("home", homes).append_column("visits", visits))
-
-    columns, draw = members.columns, F.xxhash64("node", "region")
-    pivots = members.groupBy("region", "parts", F.pmod(draw, F.lit(PIVOTS)).alias("pivot"))
-    pivots = pivots.agg(F.min_by("shingles", draw).alias("shingles"))
-    pivots = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = members.withColumn("part", F.pmod(draw, "parts")).unionByName(pivots, allowMissingColumns=True)
-    schema = rows.select(*columns, F.col("part").alias("home"), F.array("part").alias("visits")).schema
-    return rows.groupBy("region", "part").applyInArrow(place_part, schema)
-
-
-def _moved(members: DataFrame, region: Column, mark: Column) -> DataFrame:
-    """The members in a new region, with one more mark unless that is null."""
-    marks = F.array_compact(F.array_append("marks", mark))
-    return members.select(region.alias("region"), *_MEMBER, marks.alias("marks"))
+    marks = F.array_compact(F.array_append(F.slice("regions", 1, F.col("earlier")), F.col("core")))
+    members = splitter.fitting(placed.select("region", *MEMBER, marks.alias("marks")))
+    ordered = members.repartition("region").sortWithinPartitions("region", "node")
+    compared = ordered.mapInArrow(partial(_join, rule.threshold), f"node {_NODE}, parent {_NODE}, links long")
+    return compared.union(in_cores.select("node", "parent", F.col("rows") - F.col("copies")))
 
 
 def _join(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each linked member of each region: the rows it links to there, and the first member it reaches."""
-    for rows in whole_groups(text_chunks(batches, "shingles", REGION_BYTES), "region"):
-        sets, copies = _sets(rows), rows["copies"].to_numpy()
+    for rows in whole_groups(text_chunks(batches, "shingles"), "region"):
+        sets, copies = shingles_of(rows), rows["copies"].to_numpy()
         marks, mark_bounds = from_lists(rows["marks"])
         marks = np.split(marks, mark_bounds[1:-1])
         links, parents = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -195,11 +153,6 @@ def _join(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield found.filter(links > 0)
 
 
-def _sets(rows: pa.RecordBatch) -> list[np.ndarray]:
-    data, bounds = from_bytes(rows["shingles"])
-    return np.split(data.view(np.int64), bounds[1:-1] // 8)
-
-
 def _document() -> Column:
     """A document as a node of the graph of links. Nodes are ordered by id, with null last."""
     return F.struct(F.isnull("doc_id"), *DOCUMENT_KEY).cast(_NODE)

@@ -1,4 +1,4 @@
-"""Splitting a group that is too large for one task into tiles, so that any two of its rows share exactly one."""
+"""Splitting a group that is too large for one task into tiles, so that any two of its rows share one."""
 
 from __future__ import annotations
 
@@ -14,13 +14,16 @@ def oversized(rows: DataFrame, group: str, weight: Column, max_rows: int, max_we
     return sizes.where(F.col("parts") > 2)
 
 
-def tiled(rows: DataFrame, group: str, identity: str) -> DataFrame:
+def tiled(rows: DataFrame, group: str, identity: str, settled: tuple[Column, Column] | None = None) -> DataFrame:
     """Give each row an ``own_part``, and copy it to the ``tile`` that it forms with each ``other_part``.
 
-    A null in ``parts`` counts as one, so a group that fits stays one tile.
+    A null in ``parts`` counts as one, so a group that fits stays one tile. ``settled`` tells which rows need not meet
+    each other, and their share of the group. They get parts of their own, between which there are no tiles.
     """
-    parts = F.coalesce("parts", F.lit(1))
-    rows = rows.withColumn("own_part", F.pmod(F.xxhash64(group, identity), parts))
-    rows = rows.withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    (is_settled, share), parts = settled or (F.lit(False), F.lit(0)), F.coalesce("parts", F.lit(1))
+    open_parts, settled_parts, draw = F.ceil(parts * (1 - share)), F.ceil(parts * share), F.xxhash64(group, identity)
+    own = F.when(is_settled, open_parts + F.pmod(draw, settled_parts)).otherwise(F.pmod(draw, open_parts))
+    partners = F.when(is_settled, open_parts).otherwise(open_parts + settled_parts)
+    others = F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))
     pair = F.least("own_part", "other_part"), F.greatest("own_part", "other_part")
-    return rows.withColumn("tile", F.xxhash64(group, *pair))
+    return rows.withColumns({"own_part": own, "other_part": others}).withColumn("tile", F.xxhash64(group, *pair))

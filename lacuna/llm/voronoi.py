@@ -19,8 +19,7 @@ PIVOTS = 8
 SMALL_REGION = 16
 USEFUL_SPLIT = 0.75
 CELLS_AT_ONCE = 1 << 22
-
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 
 
 def shared_counts(sets: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
@@ -41,13 +40,17 @@ def shared_counts(sets: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
     return counts
 
 
-def place(sets: Sequence[np.ndarray], pivots: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Each set's home among the regions of these pivots, and a matrix of all the regions it is in."""
+def distances_to(sets: Sequence[np.ndarray], pivots: np.ndarray) -> np.ndarray:
+    """Each set's distance to those that are the pivots."""
     shared, union = _overlaps(sets, pivots)
-    distances = 1 - shared / union
+    return 1 - shared / union
+
+
+def place(distances: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """From distances to pivots, each set's home among their regions, and a matrix of all the regions it is in."""
     homes = distances.argmin(axis=1)
-    in_window = distances - distances.min(axis=1, keepdims=True) <= 2 * (1 - threshold) + _ROUNDING
-    return homes, in_window & (np.arange(len(pivots)) <= homes[:, None])
+    in_window = distances - distances.min(axis=1, keepdims=True) <= 2 * (1 - threshold) + ROUNDING
+    return homes, in_window & (np.arange(distances.shape[1]) <= homes[:, None])
 
 
 def join_region(sets: Sequence[np.ndarray], wanted: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -56,7 +59,7 @@ def join_region(sets: Sequence[np.ndarray], wanted: np.ndarray, threshold: Fract
     The region is split again and again, until it is small or so tight that the windows hold nearly everything.
     """
     if len(sets) > SMALL_REGION and wanted.any():
-        homes, regions = place(sets, np.arange(PIVOTS) * len(sets) // PIVOTS, threshold)
+        homes, regions = place(distances_to(sets, np.arange(PIVOTS) * len(sets) // PIVOTS), threshold)
         if np.square(regions.sum(axis=0)).sum() <= USEFUL_SPLIT * len(sets) ** 2:
             linked = np.zeros_like(wanted)
             for region, inside in enumerate(map(np.flatnonzero, regions.T)):

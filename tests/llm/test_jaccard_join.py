@@ -8,6 +8,7 @@ import pytest
 from lacuna.llm import voronoi
 from lacuna.llm.components import connected_components
 from lacuna.llm.jaccard_join import JaccardRule, drop_near_duplicates, near_duplicate_groups
+from lacuna.llm.large_regions import RegionSplitter
 from lacuna.sources.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, spaced, with_words_replaced
 from tests.support import tuples
@@ -57,6 +58,25 @@ def test_components_and_link_counts_equal_brute_force(spark, rule):
     assert joined(documents(spark, rows), rule) == brute_force(rows, rule)
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rows, rule = tangled_corpus(), JaccardRule(region_sets=12)
+    groups = near_duplicate_groups(documents(spark, rows), rule, count_links=False)
+    expected = [(name, component, links > 0) for name, _, component, links in brute_force(rows, rule)]
+    assert tuples(groups.select("doc_id", "component_id", "linked")) == sorted(expected)
+
+
+def test_a_tight_crowd_is_linked_without_being_compared(spark, monkeypatch):
+    fitting, compared = RegionSplitter.fitting, []
+
+    def counted(splitter, members):
+        compared.append(fitting(splitter, members).count())
+        return fitting(splitter, members)
+
+    monkeypatch.setattr(RegionSplitter, "fitting", counted)
+    crowd = documents(spark, [(name, f"{prose(1, 100)} visitor {name}") for name in range(1500)])
+    assert set(joined(crowd, JaccardRule())) == {(name, 98, 0, 1499) for name in range(1500)} and compared == [0]
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = prose(1, 23).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[4:]))]
