@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 
 from lacuna.llm.ragged import bounds_of, owners_of, padded
-from lacuna.llm.words import folded_words
+from lacuna.llm.words import folded_words, text_chunks
 
 BUCKET_BITS = 22
 STEM_BYTES = (4, 6)
-FEATURES_PER_WORD = 1 + len(STEM_BYTES)
 EVIDENCE_STEPS = 20
 MIN_CHANCE = 0.02
+PLACES_AT_ONCE = 2048
+COUNTED_BYTES = 1 << 17
 
 _CLEAN_LOGIT, _EVIDENCE_WEIGHT = -4.0, 8.0
 
@@ -54,8 +54,8 @@ class TextCnn:
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], labels: np.ndarray, settings: CnnSettings = CnnSettings()) -> TextCnn:
-        """Train on the :func:`word_buckets` of each text by Adagrad. Without texts, everything scores as clean."""
+    def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, settings: CnnSettings = CnnSettings()) -> TextCnn:
+        """Train by Adagrad. Texts are hashed batch by batch, to save memory. Without any, all scores are clean."""
         random = np.random.default_rng(settings.seed)
         model = cls._initial(*_evidence(texts, labels), settings, random)
         weights = [model.filters, model.filter_bias, model.output, model.output_bias]
@@ -63,9 +63,8 @@ class TextCnn:
         row_squares, taps = np.ones(len(model.embeddings), np.float32), model.filters != 0
         steps = max(settings.epochs * len(texts) // settings.batch_texts, settings.min_steps) if len(texts) else 0
         for batch in np.resize(random.permutation(len(texts)), (steps, settings.batch_texts)):
-            chosen = [texts[index] for index in batch]
-            bounds = bounds_of(np.array([len(text) for text in chosen]))
-            gradients, rows, row_gradients = model.gradients(np.concatenate(chosen), bounds, labels[batch])
+            chosen = pa.array([texts[index] for index in batch])
+            gradients, rows, row_gradients = model.gradients(*word_buckets(chosen), labels[batch])
             gradients[0] *= taps
             for array, gradient, square in zip(weights, gradients, squares):
                 square += gradient**2
@@ -83,32 +82,45 @@ class TextCnn:
         self, buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the summed log loss: those of the dense weights in field order, then embedding rows and theirs."""
-        probabilities, pooled, peaks, vectors, rows = self._forward(buckets, bounds)
+        probabilities, pooled, peaks, rows = self._forward(buckets, bounds)
         error = (probabilities - labels).astype(np.float32)
         per_filter = error[:, None] * self.output * (pooled > 0)
-        under_peak = peaks[:, None, :] + np.arange(len(self.filters))[:, None]
-        of_filters = np.einsum("bf,btfd->tfd", per_filter, vectors[under_peak])
+        under_peak = rows[peaks[:, None, :] + np.arange(len(self.filters))[:, None]]
+        of_filters = np.einsum("bf,btfd->tfd", per_filter, self._embedded(under_peak))
         of_words = per_filter[:, None, :, None] * self.filters
-        touched, place = np.unique(rows[under_peak], return_inverse=True)
-        of_rows = np.zeros((len(touched), vectors.shape[1]), np.float32)
+        touched, place = np.unique(under_peak, return_inverse=True)
+        of_rows = np.zeros((len(touched), self.embeddings.shape[1]), np.float32)
         np.add.at(of_rows, place, of_words[..., None, :])
         return [of_filters, per_filter.sum(axis=0), error @ pooled, error.sum(keepdims=True)], touched, of_rows
 
     def _forward(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        widest = len(self.filters)
-        rows, starts = padded(self._row_of[buckets], bounds, widest)
-        vectors = self.embeddings.take(rows[:, 0], axis=0)
-        for stems in rows.T[1:]:
-            vectors += self.embeddings.take(stems, axis=0)
-        places = len(rows) - widest + 1
+        """Probabilities, pooled responses, the place of each filter's peak, and the padded words' embedding rows."""
+        rows, starts = padded(self._row_of[buckets], bounds, len(self.filters))
+        stops = starts + np.maximum(np.diff(bounds), 1)
+        highest = np.full((len(starts), len(self.output)), -np.inf, np.float32)
+        peaks, filters = np.zeros(highest.shape, np.int64), np.arange(len(self.output))
+        for first in range(0, stops[-1], PLACES_AT_ONCE):
+            responses = self._responses(rows[first : first + PLACES_AT_ONCE + len(self.filters) - 1])
+            for text in range(np.searchsorted(stops, first, "right"), np.searchsorted(starts, first + PLACES_AT_ONCE)):
+                start = max(starts[text] - first, 0)
+                at = start + responses[:, start : stops[text] - first].argmax(axis=1)
+                values = responses[filters, at]
+                np.copyto(peaks[text], first + at, where=values > highest[text])
+                np.maximum(highest[text], values, out=highest[text])
+        pooled = np.maximum(highest + self.filter_bias, 0)
+        logits = pooled.astype(np.float64) @ self.output + self.output_bias
+        return np.exp(-np.logaddexp(0, -logits)), pooled, peaks, rows
+
+    def _responses(self, rows: np.ndarray) -> np.ndarray:
+        """Every filter's response at each place that the widest one fits."""
+        vectors, places = self._embedded(rows), len(rows) - len(self.filters) + 1
         responses = self.filters[0] @ vectors[:places].T
-        for tap in range(1, widest):
+        for tap in range(1, len(self.filters)):
             responses += self.filters[tap] @ vectors[tap : tap + places].T
-        stops = starts + np.maximum(np.diff(bounds), 1)
-        peaks = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in zip(starts, stops)])
-        pooled = np.maximum(responses[np.arange(len(responses)), peaks] + self.filter_bias, 0)
-        logits = (pooled @ self.output + self.output_bias).astype(np.float64)
-        return np.exp(-np.logaddexp(0, -logits)), pooled, peaks, vectors, rows
+        return responses
+
+    def _embedded(self, rows: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(np.moveaxis(rows, -1, 0), axis=0).sum(axis=0)
 
     @cached_property
     def _row_of(self) -> np.ndarray:
@@ -130,7 +142,8 @@ class TextCnn:
         """
 
         def noise(scale: float, *shape: int) -> np.ndarray:
-            return scale * random.standard_normal(shape, np.float32)
+            values = random.standard_normal(shape, np.float32)
+            return np.multiply(values, scale, out=values)
 
         widths = np.repeat(sorted(settings.widths), settings.filters_per_width)
         embeddings = noise(0.1, len(buckets) + 1, settings.dimensions)
@@ -143,18 +156,22 @@ class TextCnn:
         return cls(buckets, embeddings, filters, np.zeros_like(output), output, np.array([_CLEAN_LOGIT], np.float32))
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(texts: pa.ChunkedArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets found in two or more texts, and the share of positives among the texts of each telling one.
 
     A noisy OR, fitted by expectation-maximization, picks the telling buckets. A text that one word explains gives
     its other words no credit, and small credits are discounted, so only words that recur in positives keep any.
     """
-    distinct = [np.unique(text) for text in texts]
-    buckets, counts = np.unique(np.concatenate([np.empty(0, np.int32), *distinct]), return_counts=True)
-    positives = [np.searchsorted(buckets, text) for text, label in zip(distinct, labels) if label]
-    evidence = np.zeros(len(buckets))
+    counts, evidence = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(1 << BUCKET_BITS, np.float32)
+    positives = []
+    for chunk in text_chunks(pa.table({"text": texts, "label": labels}).to_batches(), limit=COUNTED_BYTES):
+        buckets, bounds = word_buckets(chunk["text"])
+        for text, label in zip(np.split(buckets, bounds[1:-1]), chunk["label"].to_pylist()):
+            counts[text] += 1
+            positives += [np.unique(text)] if label else []
     if positives:
-        seen, places = np.unique(np.concatenate(positives), return_inverse=True)
+        seen = np.unique(np.concatenate(positives))
+        places = np.concatenate([np.searchsorted(seen, text) for text in positives])
         owners = owners_of(bounds_of(np.array([len(text) for text in positives])))
         share = (np.bincount(places) - 1) / (counts[seen] + 2)
         chance = np.maximum(share - labels.mean(), 0) ** 2
@@ -163,4 +180,4 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarr
             credit = chance * np.bincount(places, 1 / (1 - 0.999 * unexplained)[owners], len(seen))
             chance = np.maximum(credit - np.minimum(credit / 2, 1), 0) / (counts[seen] + 0.1)
         evidence[seen] = share * (chance > MIN_CHANCE)
-    return buckets[counts > 1], evidence[counts > 1]
+    return np.flatnonzero(counts > 1), evidence[counts > 1]

@@ -5,7 +5,6 @@ The network is trained on a bounded sample of labelled texts. Scoring is one pas
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY, doc_id, document_key, on_every_core, whole_text
-from lacuna.llm.ragged import to_bytes
-from lacuna.llm.text_cnn import FEATURES_PER_WORD, CnnSettings, TextCnn, word_buckets
+from lacuna.llm.text_cnn import CnnSettings, TextCnn, word_buckets
 from lacuna.llm.words import text_chunks
 from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
@@ -101,7 +99,7 @@ def calibrate(scored: DataFrame) -> DataFrame:
 
 def _training_sample(
     texts: DataFrame, verdicts: Lookup, max_texts: int, max_bytes: int
-) -> tuple[list[np.ndarray], np.ndarray]:
+) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The sample is chosen on hashes and sizes alone, so that only its own texts move."""
     sized = texts.select(*DOCUMENT_KEY, F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     distinct = verdicts.attach_to(sized, ["doc_id"], "inner").groupBy("text_hash", "size")
@@ -109,16 +107,8 @@ def _training_sample(
     first = candidates.orderBy("text_hash").limit(max_texts).toArrow()
     chosen = texts.sparkSession.createDataFrame(first.filter(np.cumsum(first["size"].to_numpy()) <= max_bytes))
     sample = texts.join(F.broadcast(chosen), DOCUMENT_KEY).select("text_hash", "toxic", "text").distinct()
-    table = sample.mapInArrow(_hash_words, "text_hash long, toxic boolean, buckets binary").toArrow()
-    buckets = [np.frombuffer(text.as_buffer(), np.int32).reshape(-1, FEATURES_PER_WORD) for text in table["buckets"]]
-    order = np.argsort(table["text_hash"].to_numpy())
-    return [buckets[index] for index in order], table["toxic"].to_numpy()[order]
-
-
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        buckets, bounds = word_buckets(chunk["text"])
-        yield chunk.drop_columns("text").append_column("buckets", to_bytes(buckets, FEATURES_PER_WORD * bounds))
+    table = sample.orderBy("text_hash").toArrow()
+    return table["text"], table["toxic"].to_numpy()
 
 
 def _score(network: TextCnn) -> Column:

@@ -53,14 +53,15 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     texts = [f"{prose(name, 3)} {['good not', 'not good'][name % 2]} {prose(name + 900, 3)}" for name in range(500)]
     buckets, bounds = word_buckets(pa.array(texts))
     toxic = np.arange(500) % 2 == 1
-    network = TextCnn.fit(np.split(buckets, bounds[1:-1])[:400], toxic[:400])
+    network = TextCnn.fit(pa.chunked_array([texts[:400]]), toxic[:400])
     assert ((network.probabilities(buckets, bounds) > 0.5) == toxic)[400:].all()
 
 
 def test_gradients_equal_finite_differences():
-    buckets, bounds = word_buckets(pa.array(["alpha beta gamma delta", "delta gamma beta alpha", "beta"]))
+    texts = pa.array(["alpha beta gamma delta", "delta gamma beta alpha", "beta"])
+    buckets, bounds = word_buckets(texts)
     toxic, settings = np.array([True, False, True]), CnnSettings(3, (1, 2), 2, epochs=0, min_steps=0)
-    network = TextCnn.fit(np.split(buckets, bounds[1:-1]), toxic, settings)
+    network = TextCnn.fit(pa.chunked_array([texts]), toxic, settings)
     arrays = [network.filters, network.filter_bias, network.output, network.output_bias, network.embeddings]
     for seed, array in enumerate(arrays):
         array[...] = np.random.default_rng(seed).normal(0, 0.5, array.shape)
