@@ -58,23 +58,38 @@ class Lines:
         never falls there, so a pair is given up as soon as it passes the limit.
         """
         width, diagonal = 2 * limit + 1, lengths[0] - lengths[1]
-        band, distances = (1 << width) - 1, np.abs(diagonal)
-        going, done = np.flatnonzero(lengths[1]), 0
+        band, distances, done = (1 << width) - 1, np.abs(diagonal), np.zeros_like(diagonal)
+        going = np.flatnonzero(lengths[1])
         falls = np.full(len(going), (1 << limit) - 1)
         rises = band ^ falls
         while len(going):
-            columns = done + np.arange(COLUMNS_AT_ONCE)[:, None]
-            rows = done + np.arange(-limit, COLUMNS_AT_ONCE + limit)[:, None]
+            columns = done[going] + np.arange(COLUMNS_AT_ONCE)[:, None]
+            rows = done[going] + np.arange(-limit, COLUMNS_AT_ONCE + limit)[:, None]
             down = self.chars.take(starts[0, going] + rows, mode="clip")
             across = self.chars.take(starts[1, going] + columns, mode="clip")
-            level = sum((down[bit : bit + COLUMNS_AT_ONCE] == across) << bit for bit in range(width))
-            for column, matches in enumerate(level):
-                same = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+            matches = sum((down[bit : bit + COLUMNS_AT_ONCE] == across) << bit for bit in range(width))
+            level = np.empty_like(matches)
+            for column in range(COLUMNS_AT_ONCE):
+                level[column] = same = _level_diagonals(matches[column], rises, falls) & band
                 grows, shrinks, below = falls | ~(same | rises), same & rises, same >> 1
-                level[column], rises, falls = same, (shrinks | ~(below | grows)) & band, below & grows
-            steps_up = (~level >> (limit + diagonal[going])) & (columns < lengths[1, going])
-            distances[going] += steps_up.sum(axis=0)
-            done += COLUMNS_AT_ONCE
-            left = (distances[going] <= limit) & (done < lengths[1, going])
+                rises, falls = (shrinks | ~(below | grows)) & band, below & grows
+            distances[going] += ((~level >> (limit + diagonal[going])) & (columns < lengths[1, going])).sum(axis=0)
+            done[going] += COLUMNS_AT_ONCE
+
+            # If the diagonals that matched throughout keep all others level, nothing changes until one of them stops.
+            steady = np.bitwise_and.reduce(matches)
+            at_rest = _level_diagonals(steady, rises, falls) & band == band
+            skip = np.maximum(lengths[1, going] - done[going], 0) * at_rest
+            for bit in range(width):
+                on = np.flatnonzero(steady >> bit & 1)
+                origins = starts[:, going[on]] + done[going[on]] + [[bit - limit], [0]]
+                skip[on] = self._common_run(origins, skip[on], 1)
+            done[going] += skip
+            left = (distances[going] <= limit) & (done[going] < lengths[1, going])
             going, rises, falls = going[left], rises[left], falls[left]
         return np.minimum(distances, limit + 1)
+
+
+def _level_diagonals(matches: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> np.ndarray:
+    """The diagonals whose distance does not grow in the next column, given how it changes down this one."""
+    return (((matches & rises) + rises) ^ rises) | matches | falls

@@ -31,6 +31,7 @@ def mistyped(line: str, edits: int, draw: random.Random) -> str:
 def test_banded_distances_equal_the_full_matrix(limit):
     draw = random.Random(limit)
     firsts = ["".join(draw.choices("ab😀", k=draw.randint(0, 80))) for _ in range(400)]
+    firsts[:100] = [(line[: draw.choice([1, 2, 3, 50])] * 150)[:150] + line[:20] for line in firsts[:100]]
     seconds = [mistyped(line, draw.randint(0, 2 * limit + 2), draw) for line in firsts]
     found = Lines(pa.array(firsts + seconds)).distances(np.arange(400), np.arange(400, 800), limit)
     assert found.tolist() == [min(levenshtein(*pair), limit + 1) for pair in zip(firsts, seconds)]
