@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY, document_key, on_every_core, whole_text, with_findings
@@ -77,24 +77,14 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
         scan = partial(_corpus_seeds, rule, _bloom_filter(wanted))
         scanned = stage(texts.mapInArrow(scan, _CORPUS_SEEDS), within=scratch)
         hits = Lookup(wanted).attach_to(scanned.where(F.isnotnull("seed")), ["seed"], "inner")
-        overlaps = hits.mapInArrow(partial(_verify, rule), _OVERLAPS)
-        found = overlaps.groupBy(*DOCUMENT_KEY).agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
-        )
+        found = stage(_per_document(hits.mapInArrow(partial(_verify, rule), _OVERLAPS)), within=scratch)
         rows = scanned.where(F.isnull("seed")).select(*DOCUMENT_KEY, F.col("position").alias("n_words"))
-        spans = F.coalesce("spans", F.array())
-        covered = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-        report = Lookup(stage(found, within=scratch)).attach_to(rows, DOCUMENT_KEY)
-        return stage(
-            report.select(
-                *rows.columns,
-                F.isnotnull("spans").alias("contaminated"),
-                F.coalesce("item_ids", F.array()).alias("item_ids"),
-                spans.alias("spans"),
-                covered.alias("overlap_words"),
-            )
-        )
+        verdict = [
+            F.isnotnull("spans").alias("contaminated"),
+            *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
+            F.zeroifnull("overlap_words").alias("overlap_words"),
+        ]
+        return stage(Lookup(found).attach_to(rows, DOCUMENT_KEY).select(*rows.columns, *verdict))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -174,13 +164,15 @@ def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield overlaps.filter(good.any(axis=1))
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that touch joined."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], joined).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start: long, end: long>>"), add)
+def _per_document(overlaps: DataFrame) -> DataFrame:
+    """Each document's ``item_ids``, its ``spans`` with those that touch joined, and their ``overlap_words``."""
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end", "item_id")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = overlaps.distinct().withColumn("apart", F.col("start") > reached)
+    spans = marked.withColumn("span", F.count_if("apart").over(in_order)).groupBy(*DOCUMENT_KEY, "span")
+    joined = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("ids"))
+    return joined.groupBy(*DOCUMENT_KEY).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"),
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        F.sum(F.col("end") - F.col("start")).alias("overlap_words"),
+    )
