@@ -2,7 +2,7 @@
 
 A piece whose length lies in ``(capacity / (k + 1), capacity / k]`` belongs to class ``k``, and a sequence of that
 class takes exactly ``k`` pieces. No piece depends on any other, so each task packs its own documents as they stream
-by, with one open sequence per class, and nothing is sorted or shuffled.
+by, with one open sequence per class, and nothing is shuffled.
 
 Whole documents would leave about a fifth of all places empty. A document that fills its place badly is therefore
 cut where its first piece fills the place of a later class to the brim.
@@ -99,7 +99,9 @@ def pack_harmonic(
             ]
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
 
-    return on_every_core(docs.select(doc_id(), whole_text())).mapInArrow(pack_task, from_arrow_schema(_PIECES))
+    # A fixed order makes a retried task build the very same sequences.
+    texts = on_every_core(docs.select(doc_id(), whole_text())).sortWithinPartitions("doc_id", "text")
+    return texts.mapInArrow(pack_task, from_arrow_schema(_PIECES))
 
 
 def place_pieces(documents: Iterable[Piece], capacity: int, classes: int, max_padding: float) -> Iterator[Placed]:
