@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import doc_id, on_every_core, whole_text
+from lacuna.llm.corpus import doc_id, ready_for_python, whole_text
 from lacuna.llm.outputs import empty_folder, part_count
 from lacuna.llm.ragged import bounds_of, from_bytes, ranges, to_bytes, to_lists
 from lacuna.llm.storage import create, open_ranges
@@ -126,7 +126,7 @@ def write_packed(
 
     texts = docs.select(doc_id(), whole_text())
     parts = part_count(texts, F.octet_length("text") + DOCUMENT_BYTES, part_bytes)
-    pieces = on_every_core(texts).mapInArrow(split, "doc_id long, start long, ids binary").repartition(parts)
+    pieces = ready_for_python(texts).mapInArrow(split, "doc_id long, start long, ids binary").repartition(parts)
     decreasing = pieces.sortWithinPartitions(F.length("ids").desc(), "doc_id", "start", "ids")
     written = decreasing.mapInArrow(partial(_write_part, target, capacity, id_type, pad_id), _PARTS)
     return write_table(written, folder, _MANIFEST)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lacuna.operators.joins import Lookup
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
-SPREAD_BELOW_BYTES = 64 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 
 
 def doc_id() -> Column:
@@ -33,12 +34,17 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(doc_id().cast("string")) % folds).eqNullSafe(remainder)
 
 
-def on_every_core(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for Spark to split, ahead of heavy work per row. Others pass unchanged."""
-    size = rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
-    if size >= SPREAD_BELOW_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def ready_for_python(rows: DataFrame) -> DataFrame:
+    """Ready texts for heavy work in Python. A table that would leave half the cores idle is dealt out.
+
+    Spark's own Arrow batches hold 10,000 texts, of which several copies lie outside the heap at a time. So this also
+    limits their bytes for the session, unless it already has such a setting.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, on_every_core, whole_text, with_findings
+from lacuna.llm.corpus import DOCUMENT_KEY, document_key, ready_for_python, whole_text, with_findings
 from lacuna.llm.ragged import from_bytes, padded, to_bytes
 from lacuna.llm.words import Words, folded_words, hash_windows, text_chunks
 from lacuna.operators.joins import Lookup
@@ -70,7 +70,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     Null and empty texts overlap nothing, on either side. An item with a null id contaminates but is not listed.
     Repeated rows get the same result, and an empty benchmark leaves every document clean.
     """
-    texts = on_every_core(docs.select(*document_key(), whole_text()))
+    texts = ready_for_python(docs.select(*document_key(), whole_text()))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text())
     with scratch_folder(docs.sparkSession, "overlaps") as scratch:
         wanted = stage(items.mapInArrow(partial(_benchmark_seeds, rule), _BENCHMARK_SEEDS), within=scratch)

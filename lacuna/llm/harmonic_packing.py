@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lacuna.llm.corpus import doc_id, on_every_core, whole_text
+from lacuna.llm.corpus import doc_id, ready_for_python, whole_text
 from lacuna.llm.tokenizing import Vocabulary
 
 SEQUENCES_PER_TASK = 1 << 32
@@ -100,7 +100,7 @@ def pack_harmonic(
             yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECES)
 
     # A fixed order makes a retried task build the very same sequences.
-    texts = on_every_core(docs.select(doc_id(), whole_text())).sortWithinPartitions("doc_id", "text")
+    texts = ready_for_python(docs.select(doc_id(), whole_text())).sortWithinPartitions("doc_id", "text")
     return texts.mapInArrow(pack_task, from_arrow_schema(_PIECES))
 
 

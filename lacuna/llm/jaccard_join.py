@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.components import connected_components
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, most_frequent, on_every_core, whole_text, with_findings
+from lacuna.llm.corpus import DOCUMENT_KEY, document_key, most_frequent, ready_for_python, whole_text, with_findings
 from lacuna.llm.large_regions import MEMBER, RegionSplitter, shingles_of
 from lacuna.llm.ragged import from_lists, run_bounds, to_bytes, whole_groups
 from lacuna.llm.shingle_regions import SET_KEY, count_meetings, first_regions, profile, shingle_sets
@@ -66,7 +66,7 @@ def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), co
     A text of fewer than ``width`` words is one shingle. One without words, null included, links with nothing.
     Repeated rows link like any copies. A null id comes after all others, and an empty table gives no rows.
     """
-    texts = on_every_core(docs.select(*document_key(), whole_text()))
+    texts = ready_for_python(docs.select(*document_key(), whole_text()))
     with scratch_folder(docs.sparkSession, "jaccard") as scratch:
         keep = partial(stage, within=scratch)
         common = most_frequent(keep(count_meetings(texts, rule.width)), "meetings", rule.common_shingles)

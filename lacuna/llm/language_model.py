@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.attention import AttentionModel, AttentionSettings
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, on_every_core, whole_text
+from lacuna.llm.corpus import DOCUMENT_KEY, document_key, ready_for_python, whole_text
 from lacuna.llm.ragged import from_bytes, to_bytes
 from lacuna.llm.tokenizing import Vocabulary, unsigned_type
 from lacuna.llm.words import text_chunks
@@ -52,7 +52,7 @@ def attention_scores(
         for chunk, ids, bounds in vocabulary.encode(batches, end_id):
             yield chunk.drop_columns("text").append_column("ids", to_bytes(ids.astype(id_type), bounds))
 
-    texts = on_every_core(docs.select(*document_key(), training.alias("training"), whole_text()))
+    texts = ready_for_python(docs.select(*document_key(), training.alias("training"), whole_text()))
     with scratch_folder(docs.sparkSession, "attention") as scratch:
         encoded = texts.mapInArrow(encode, "doc_id long, text_hash long, training boolean, ids binary")
         encoded = stage(encoded, within=scratch)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, on_every_core, whole_text, with_findings
+from lacuna.llm.corpus import DOCUMENT_KEY, document_key, ready_for_python, whole_text, with_findings
 from lacuna.llm.edit_distance import MAX_LIMIT, Lines
 from lacuna.llm.ragged import from_bytes, owners_of, portions, ranges, run_bounds, whole_groups, with_run_heads
 from lacuna.llm.tiles import oversized, tiled
@@ -110,7 +110,7 @@ def _is_filled(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    texts = on_every_core(docs.select(*document_key(), whole_text()))
+    texts = ready_for_python(docs.select(*document_key(), whole_text()))
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.where(_is_filled(F.col("line"))).select(
         F.xxhash64("line").alias("line_hash"),

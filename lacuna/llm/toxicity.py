@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import DOCUMENT_KEY, doc_id, document_key, on_every_core, whole_text
+from lacuna.llm.corpus import DOCUMENT_KEY, doc_id, document_key, ready_for_python, whole_text
 from lacuna.llm.text_cnn import CnnSettings, TextCnn, word_buckets
 from lacuna.llm.words import text_chunks
 from lacuna.operators.joins import Lookup
@@ -71,7 +71,7 @@ class ToxicityModel:
         return self._judged(docs, F.struct("*").alias("row")).where(~F.col("rejected")).select("row.*")
 
     def _judged(self, docs: DataFrame, kept: Column) -> DataFrame:
-        rows = self.thresholds.attach_to(on_every_core(docs.select(kept, _language(), whole_text())), ["lang"])
+        rows = self.thresholds.attach_to(ready_for_python(docs.select(kept, _language(), whole_text())), ["lang"])
         scored = rows.select("*", _score(self.network)).drop("text").fillna({"threshold": DEFAULT_THRESHOLD})
         return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 

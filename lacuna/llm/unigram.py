@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, most_frequent, on_every_core, whole_text
+from lacuna.llm.corpus import DOCUMENT_KEY, document_key, most_frequent, ready_for_python, whole_text
 from lacuna.llm.ragged import row_sums, to_lists
 from lacuna.llm.words import spaced_words, text_chunks
 from lacuna.sources.tables import stage
@@ -38,7 +38,7 @@ def unigram_scores(docs: DataFrame, training: Column, frequent_words: int = FREQ
     A null or empty text is just its end. Repeated rows all count in training and share one row of the result.
     Without training rows every score is 0. ``frequent_words`` changes the plan but not the result.
     """
-    texts = on_every_core(docs.select(*document_key(), whole_text(), training.alias("training")))
+    texts = ready_for_python(docs.select(*document_key(), whole_text(), training.alias("training")))
     training_texts = texts.where("training").select("text")
     with scratch_folder(docs.sparkSession, "unigram") as scratch:
         partial_counts = training_texts.mapInArrow(_count_words, "word long, count long")
