@@ -2,8 +2,8 @@
 
 Validating an imputer takes one ensemble per column, fold and bit of the class. MLlib would fit them one by one, with
 a Spark job for every level of every tree. Here each model's distinct examples are dealt once into blocks of bounded
-size, and all ensembles then share one pass per tree: blocks make histograms, Spark sums them per model, and only the
-chosen splits come back. Those sums are exact, so the result does not depend on the blocks.
+size, and all ensembles then share one pass per tree: blocks make histograms, and their sums per model decide
+the next splits. The sums are exact, so the result depends neither on the blocks nor on where they are added up.
 """
 
 from __future__ import annotations
@@ -11,18 +11,28 @@ from __future__ import annotations
 import math
 import operator
 import pickle
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import named
-from lacuna.kernels.ensemble import PREDICTION_COLUMNS, Block, Ensemble, Model, predict
+from lacuna.kernels.ensemble import (
+    PREDICTION_COLUMNS,
+    Block,
+    Ensemble,
+    Model,
+    add_histograms,
+    keyed_advance,
+    keyed_histograms,
+    keyed_steps,
+    predict,
+)
 from lacuna.kernels.trees import Settings
 from lacuna.models.binning import PredictorBins
 from lacuna.models.inputs import MODEL, Predictors, only_if_used
@@ -37,6 +47,7 @@ BLOCK_ROWS_SETTING = "spark.lacuna.boostingBlockRows"
 BLOCK_ROWS = 1_000_000
 MIN_BLOCKS = 2
 MAX_FAN_IN = 64
+MAX_COLLECTED_BYTES = 16 << 20
 CHECKPOINT_INTERVAL = 20
 EXACT_SUM_ROWS = 1 << 24
 
@@ -197,41 +208,43 @@ def _train(blocks: RDD, models: Mapping[int, Model], settings: Settings) -> dict
 
     A lost executor's blocks are rebuilt from the last checkpoint by replaying the steps taken since.
     """
-    passes, previous = [], None
+    passes, previous, shipped = [], None, _PickledOnce(models)
+    sent = blocks.getNumPartitions() * sum(model.histogram_bytes(settings.depth) for model in models.values())
     for done in range(settings.passes):
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if (done + 1) % CHECKPOINT_INTERVAL == 0:
             blocks.checkpoint()
-        sums = _sum_by_key(_each(blocks, models, Model.histograms), len(models))
-        choose = partial(Model.choose_steps, settings=settings, passes_done=done)
-        passes.append(_each(sums, models, choose).collectAsMap())
-        sums.cleanShuffleDependencies()
+        histograms = blocks.map(partial(keyed_histograms, shipped))
+        if sent <= MAX_COLLECTED_BYTES:
+            sums = histograms.reduceByKeyLocally(add_histograms)
+            passes.append(dict(map(partial(keyed_steps, models, settings, done), sums.items())))
+        else:
+            sums = _sum_by_key(histograms, len(models))
+            passes.append(sums.map(partial(keyed_steps, shipped, settings, done)).collectAsMap())
+            sums.cleanShuffleDependencies()
         if previous is not None:
             previous.unpersist()
-        previous, blocks = blocks, _advanced(blocks, models, passes[-1])
+        previous, blocks = blocks, blocks.map(partial(keyed_advance, shipped, passes[-1]))
     previous.unpersist()
     return {number: model.with_steps([steps[number] for steps in passes]) for number, model in models.items()}
 
 
-def _each(pairs: RDD, models: Mapping[int, Model], method: Callable) -> RDD:
-    """Replace each value by what the model of its key makes of it."""
-    return pairs.map(lambda pair: (pair[0], method(models[pair[0]], pair[1])))
+class _PickledOnce:
+    """Arrives in a task as the value itself. The models' code is large, and would else be pickled for every job."""
 
+    def __init__(self, value: object) -> None:
+        self.pickled = cloudpickle.dumps(value)
 
-def _advanced(blocks: RDD, models: Mapping[int, Model], steps: Mapping[int, list]) -> RDD:
-    return blocks.map(lambda pair: (pair[0], models[pair[0]].advance(pair[1], steps[pair[0]])))
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
 
 
 def _sum_by_key(histograms: RDD, keys: int) -> RDD:
     """Sum in stages when one task would otherwise have to read too many histograms."""
-
-    def add(some: list, others: list) -> list:
-        return list(map(operator.add, some, others))
-
     while (partitions := histograms.getNumPartitions()) > MAX_FAN_IN * keys:
         grouped = histograms.mapPartitionsWithIndex(
             lambda index, pairs: (((key, index // MAX_FAN_IN), sums) for key, sums in pairs)
         )
-        subtotals = grouped.reduceByKey(add, math.ceil(partitions / MAX_FAN_IN), operator.itemgetter(1))
+        subtotals = grouped.reduceByKey(add_histograms, math.ceil(partitions / MAX_FAN_IN), operator.itemgetter(1))
         histograms = subtotals.map(lambda pair: (pair[0][0], pair[1]))
-    return histograms.reduceByKey(add, min(keys, histograms.context.defaultParallelism))
+    return histograms.reduceByKey(add_histograms, min(keys, histograms.context.defaultParallelism))

@@ -17,7 +17,7 @@ def nearest(points: np.ndarray, keys: np.ndarray, point: np.ndarray, eligible: n
 
 
 def knn_fills(table: pd.DataFrame, feature: str, k: int = 5, among: pd.Series | None = None) -> pd.DataFrame:
-    """For each gap of a feature, its ``donors`` among all rows or those listed, their ``distances`` and the ``fill``."""
+    """For each gap of a feature, its ``donors`` among all or the listed rows, their ``distances`` and the fill."""
     categories = {name: sorted(table[name].dropna().unique()) for name in table if table[name].dtype == object}
     coded = table.assign(**{name: table[name].map({c: i for i, c in enumerate(cs)}) for name, cs in categories.items()})
     points = ((coded - coded.mean()) / coded.std(ddof=0).where(coded.nunique() > 1, 1)).to_numpy(float)

@@ -158,6 +158,7 @@ def test_boosted_fills_do_not_depend_on_the_blocks_even_if_caches_are_lost(spark
     monkeypatch.setattr(boosting, "_sum_by_key", lose_caches_now_and_then)
     monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 3)
     monkeypatch.setattr(boosting, "MAX_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_BYTES", 0)
     with configured(spark, {boosting.BLOCK_ROWS_SETTING: 300}):
         across = frame(impute_boosted(rows.repartition(4), "id", settings=plan), "id")
     assert next(passes) == plan.passes + 1
