@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.operators.joins import Lookup
@@ -47,6 +47,12 @@ def ready_for_python(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, so that heaps which shuffles have swollen leave room for Python."""
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, cores, numPartitions=cores).select(F.reflect(F.lit("java.lang.System"), F.lit("gc"))).collect()
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join a stored table that has at most one row per ``DOCUMENT_KEY``.
 

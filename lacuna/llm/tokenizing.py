@@ -16,7 +16,7 @@ from lacuna.llm.ragged import bounds_of, from_bytes, from_lists, to_bytes, to_li
 from lacuna.llm.words import text_chunks
 
 DEFAULT_FILE = "word_bpe_49k.json"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 1024
 WORDS_PER_LINE = 64
@@ -49,6 +49,8 @@ class Vocabulary:
             encoder = encoder or _Encoder(Tokenizer.from_str(self.definition))
             ids, bounds = encoder.encode(pc.fill_null(chunk["text"], ""))
             yield chunk, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        del encoder
+        pa.default_memory_pool().release_unused()
 
 
 def unsigned_type(largest: int) -> np.dtype:

@@ -22,9 +22,12 @@ def text_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows in chunks of at most ``limit`` bytes of text, or of one row, which bounds a task's memory."""
+    # Workers outlive their tasks. With one allocator, Arrow reuses what NumPy frees, and both hand it back at the end.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, limit))
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
