@@ -79,12 +79,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
         hits = Lookup(wanted).attach_to(scanned.where(F.isnotnull("seed")), ["seed"], "inner")
         found = stage(_per_document(hits.mapInArrow(partial(_verify, rule), _OVERLAPS)), within=scratch)
         rows = scanned.where(F.isnull("seed")).select(*DOCUMENT_KEY, F.col("position").alias("n_words"))
-        verdict = [
+        findings = [
             F.isnotnull("spans").alias("contaminated"),
             *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
             F.zeroifnull("overlap_words").alias("overlap_words"),
         ]
-        return stage(Lookup(found).attach_to(rows, DOCUMENT_KEY).select(*rows.columns, *verdict))
+        return stage(Lookup(found).attach_to(rows, DOCUMENT_KEY).select(*rows.columns, *findings))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:

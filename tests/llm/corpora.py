@@ -44,7 +44,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """The table with extra columns that must disturb nothing."""
-    return df.withColumns({name: F.lit(name) for name in CLASHING}).withColumn("a.map", F.create_map(F.lit(1), F.lit(2)))
+    return df.withColumns({name: F.lit(name) for name in CLASHING} | {"a.map": F.create_map(F.lit(1), F.lit(2))})
 
 
 ODD_ROWS = [

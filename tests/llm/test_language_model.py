@@ -115,4 +115,5 @@ def test_without_training_rows_or_any_rows(odd_docs, no_docs, vocabulary):
     for row in attention_scores(odd_docs, F.lit(False), vocabulary).collect():
         assert row.score == pytest.approx(-row.n_subwords * math.log10(vocabulary.size + 1), rel=1e-4)
     assert set(values(unigram_scores(odd_docs, F.lit(False)), "base_score")) == {0}
-    assert attention_scores(no_docs, F.lit(True), vocabulary).count() == unigram_scores(no_docs, F.lit(True)).count() == 0
+    assert attention_scores(no_docs, F.lit(True), vocabulary).count() == 0
+    assert unigram_scores(no_docs, F.lit(True)).count() == 0
