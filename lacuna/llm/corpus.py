@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +14,7 @@ from lacuna.operators.joins import Lookup
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4_000_000
+BITMAP_CELLS = 1 << 20
 
 
 def doc_id() -> Column:
@@ -58,7 +61,26 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
 
     The documents' own columns come back inside the struct ``row``, where no name of theirs can clash.
     """
-    return Lookup(findings).attach_to(docs.select(*document_key(), F.struct("*").alias("row")), DOCUMENT_KEY, how)
+    return attach_to_few(docs.select(*document_key(), F.struct("*").alias("row")), findings, DOCUMENT_KEY, how)
+
+
+def attach_to_few(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join large rows to a stored table that has the keys of only some.
+
+    If the table is too large to broadcast, a bitmap of its keys, of fixed size, keeps most others out of the shuffle.
+    """
+    lookup = Lookup(table)
+    if lookup.small:
+        return lookup.attach_to(rows, on, how)
+    bit = F.pmod(F.xxhash64(*on), F.lit(64 * BITMAP_CELLS))
+    cell = F.shiftright(bit, 6).alias("_cell")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = table.groupBy(cell).agg(F.bit_or(flag).alias("_flags"))
+    marked = rows.select("*", cell).join(F.broadcast(bitmap), "_cell", "left")
+    may_match = F.zeroifnull("_flags").bitwiseAND(flag) != 0
+    candidates, others = (marked.where(side).drop("_cell", "_flags") for side in (may_match, ~may_match))
+    joined = lookup.attach_to(candidates, on, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def most_frequent(counts: DataFrame, count: str, limit: int) -> pa.Table:

@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.components import connected_components
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, most_frequent, ready_for_python, whole_text, with_findings
+from lacuna.llm.corpus import (
+    DOCUMENT_KEY,
+    attach_to_few,
+    document_key,
+    most_frequent,
+    ready_for_python,
+    whole_text,
+    with_findings,
+)
 from lacuna.llm.large_regions import MEMBER, RegionSplitter, shingles_of
 from lacuna.llm.ragged import from_lists, run_bounds, to_bytes, whole_groups
 from lacuna.llm.shingle_regions import SET_KEY, count_meetings, first_regions, profile, shingle_sets
@@ -115,7 +123,7 @@ def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
             yield chunk.drop_columns("text").append_column("shingles", to_bytes(*shingle_sets(chunk["text"], width)))
 
     wanted = classes.dropna(subset="regions").select("node.doc_id", "node.text_hash", "copies", "regions")
-    found = Lookup(wanted).attach_to(texts, DOCUMENT_KEY, "inner").distinct()
+    found = attach_to_few(texts, wanted, DOCUMENT_KEY, "inner").distinct()
     schema = "doc_id long, text_hash long, copies long, regions array<long>, shingles binary"
     return found.mapInArrow(add_shingles, schema).withColumn("node", _document()).select(*MEMBER, "regions")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import DOCUMENT_KEY, document_key, ready_for_python, whole_text, with_findings
+from lacuna.llm.corpus import DOCUMENT_KEY, attach_to_few, document_key, ready_for_python, whole_text, with_findings
 from lacuna.llm.edit_distance import MAX_LIMIT, Lines
 from lacuna.llm.ragged import from_bytes, owners_of, portions, ranges, run_bounds, whole_groups, with_run_heads
 from lacuna.llm.tiles import oversized, tiled
@@ -130,7 +130,7 @@ def _near_matches(lines: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
     keys = shared.groupBy("line_hash").agg(
         F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("is_segment"), F.col("key"))).alias("own")
     )
-    sharing = Lookup(stage(keys, within=scratch)).attach_to(lines, ["line_hash"], "inner")
+    sharing = attach_to_few(lines, stage(keys, within=scratch), ["line_hash"], "inner")
     distinct = stage(sharing.groupBy(*_LINE, "line", "keys", "own").agg(F.min("place").alias("place")), within=scratch)
 
     members = distinct.withColumn("key", F.explode("keys"))

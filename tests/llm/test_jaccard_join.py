@@ -87,7 +87,7 @@ def test_odd_rows(odd_docs, any_size):
     assert joined(odd_docs, JaccardRule()) == brute_force(ODD_ROWS, JaccardRule())
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_docs, no_docs):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_docs, no_docs, large):
     near_copy = odd_docs.where("doc_id = 5").limit(1).replace(5, 77, "doc_id").replace(prose(5, 40), prose(5, 39))
     kept = drop_near_duplicates(odd_docs.union(near_copy))
     assert kept.columns == odd_docs.columns

@@ -55,7 +55,7 @@ def test_each_line_finds_its_earliest_match_as_brute_force_does(spark, rule, bat
     assert tuples(found.select("doc_id", "line_no", "source.doc_id", "source.line_no", "distance")) == expected
 
 
-def test_later_copies_are_cut_out_and_blank_lines_stay(spark):
+def test_later_copies_are_cut_out_and_blank_lines_stay(spark, any_size):
     line, own = prose(1, 3000), prose(2, 9)
     rows = [(1, f"{line}\n\nOK\n\nOK", 0), (2, f"X{line[1:-1]}\n\n{own}\n", 0), (3, f"OK\n\n{line}", 0), (4, " ", 0)]
     docs = literal_table(spark, rows, "doc_id long, text string, n_chars long")
