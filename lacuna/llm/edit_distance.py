@@ -1,4 +1,4 @@
-"""Edit distances up to a small limit, for many pairs of lines at once."""
+"""Edit distances up to a limit, for many pairs of lines at once."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lacuna.llm.ragged import bounds_of, from_bytes
+from lacuna.llm.ragged import bounds_of, from_bytes, portions
+from lacuna.llm.words import GOLDEN
 
-MAX_LIMIT = 30
+WORD_LIMIT = 30
 CELLS_AT_ONCE = 1 << 20
 COLUMNS_AT_ONCE = 32
 
@@ -20,36 +21,73 @@ class Lines:
         text = from_bytes(lines)[0].tobytes().decode() + "\0"
         self.chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         self.lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-        bounds = bounds_of(self.lengths)
-        self.starts = bounds[:-1]
-        bits = np.left_shift(1, self.chars % 61, dtype=np.uint64)
-        self.parities = np.bitwise_xor.reduceat(bits, bounds)[:-1] * (self.lengths > 0)
-
-    def distances(self, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
-        """The Levenshtein distance of each pair of line numbers, or ``limit + 1`` if it is greater than ``limit``."""
-        # An edit changes the length by at most one, and for at most two characters whether their count is odd.
-        close = np.abs(self.lengths[first] - self.lengths[second]) <= limit
-        close = np.flatnonzero(close & (np.bitwise_count(self.parities[first] ^ self.parities[second]) <= 2 * limit))
-        distances = np.full(len(first), limit + 1)
-        for some in np.array_split(close, 1 + len(close) * COLUMNS_AT_ONCE // CELLS_AT_ONCE):
-            pairs = np.stack([first[some], second[some]])
+        self.starts = bounds_of(self.lengths)[:-1]
+
+    def substring_hashes(self, size: int) -> np.ndarray:
+        """A hash of ``size`` characters from each place on, across the ends of lines. Its high bits are the best."""
+        hashes, width = self.chars * GOLDEN, 1
+        while step := min(width, size - width):
+            longer = hashes[:-step] * np.uint64(pow(int(GOLDEN), width, 1 << 64))
+            longer += hashes[step:]
+            hashes, width = longer, width + step
+        return hashes
+
+    def distances(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
+        """The Levenshtein distance of each pair of line numbers, or its ``limit + 1`` if it is greater than that."""
+        limits = np.broadcast_to(limit, len(first))
+        close, distances = np.flatnonzero(np.abs(self.lengths[first] - self.lengths[second]) <= limits), limits + 1
+        for portion in portions(np.maximum(2 * limits[close], COLUMNS_AT_ONCE), CELLS_AT_ONCE):
+            some = close[portion]
+            pairs, most = np.stack([first[some], second[some]]), int(limits[some].max(initial=0))
             starts, ends = self.starts[pairs], self.starts[pairs] + self.lengths[pairs]
             starts += self._common_run(starts, (ends - starts).min(axis=0), 1)
             ends -= self._common_run(ends - 1, (ends - starts).min(axis=0), -1)
-            distances[some] = self._banded(starts, ends - starts, limit)
+            measure = self._banded if most <= WORD_LIMIT else self._furthest_reaching
+            distances[some] = np.minimum(measure(starts, ends - starts, most), distances[some])
         return distances
 
+    def triple_counts(self, bits: int) -> np.ndarray:
+        """Per line, its triples of consecutive characters counted by a hash of so many bits, modulo 256."""
+        cells = self.substring_hashes(3) >> 64 - bits
+        offsets = (np.arange(len(self.lengths)) << bits).repeat(self.lengths)
+        cells = cells[: len(offsets[2:])].view(np.int64)
+        cells += offsets[2:]
+        cells[offsets[2:] != offsets[:-2]] = spare = len(self.lengths) << bits
+        return np.bincount(cells, minlength=spare)[:spare].astype(np.int8).reshape(-1, 1 << bits)
+
     def _common_run(self, origins: np.ndarray, most: np.ndarray, direction: int) -> np.ndarray:
         """For how many characters the two sides of each pair agree, going one way from their origins."""
-        run, going, width = np.zeros_like(most), np.flatnonzero(most), COLUMNS_AT_ONCE
+        run, going, width = np.zeros_like(most), np.flatnonzero(most), 4
         while len(going):
+            width = min(2 * width, 1 + CELLS_AT_ONCE // len(going))
             places = (origins[:, going] + direction * run[going])[:, :, None] + direction * np.arange(width)
             differs = np.not_equal(*self.chars.take(places, mode="clip"))
             run[going] += np.where(differs.any(axis=1), differs.argmax(axis=1), width)
             going = going[~differs.any(axis=1) & (run[going] < most[going])]
-            width = min(2 * width, 1 + CELLS_AT_ONCE // (1 + len(going)))
         return np.minimum(run, most)
 
+    def _furthest_reaching(self, starts: np.ndarray, lengths: np.ndarray, limit: int) -> np.ndarray:
+        """For bands wider than a word: the last row that each diagonal reaches with so many edits (Ukkonen, 1985)."""
+        distances, going = np.full(lengths.shape[1], limit + 1), np.arange(lengths.shape[1])
+        reached, edits = np.zeros((len(going), 1), np.int64), 0
+        while len(going) and edits <= limit:
+            diagonals, (rows, columns) = np.arange(-edits, edits + 1), lengths[:, going]
+            last = np.minimum(rows[:, None], columns[:, None] - diagonals)
+            np.minimum(reached, last, out=reached)
+            down, across = starts[0, going, None] + reached, starts[1, going, None] + reached + diagonals
+            same = self.chars.take(down, mode="clip") == self.chars.take(across, mode="clip")
+            on = np.nonzero(same & (reached < last))
+            reached[on] += self._common_run(np.stack([down[on], across[on]]), last[on] - reached[on], 1)
+            final = np.clip(columns - rows, -edits, edits)
+            done = (final == columns - rows) & (reached[np.arange(len(going)), final + edits] == rows)
+            distances[going[done]] = edits
+            going, before, edits = going[~done], reached[~done], edits + 1
+            reached = np.zeros((len(going), 2 * edits + 1), np.int64)
+            reached[:, 2:] = before
+            for moved in (reached[:, 1:-1], reached[:, :-2]):
+                np.maximum(moved, before + 1, out=moved)
+        return distances
+
     def _banded(self, starts: np.ndarray, lengths: np.ndarray, limit: int) -> np.ndarray:
         """Myers's bit-parallel recurrence on a diagonal band (Hyyrö, 2003), one 64-bit word per pair.
 

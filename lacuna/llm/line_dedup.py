@@ -1,8 +1,8 @@
-"""Removing lines that repeat an earlier line, exactly or within a few edits (Pass-Join; Li and others, 2011).
+"""Removing lines that repeat an earlier line, exactly or nearly (after Pass-Join; Li and others, 2011).
 
-A line is cut into ``max_edits + 1`` segments. So few edits leave one of them whole, and move it only a little. Each
-line therefore probes, for each length that a match could have, the few substrings where such a segment could lie.
-Only hashes are shuffled for this. Texts move just for the lines that share one, and those are verified bit-parallel.
+A line is cut into one segment more than the edits it may be from a match, so every match holds one of them whole.
+Distinct lines of similar length meet in a task. There each looks up all its substrings among the segments of earlier
+lines, and the lines so found are verified by their edit distance.
 """
 
 from __future__ import annotations
@@ -13,21 +13,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY, attach_to_few, document_key, ready_for_python, whole_text, with_findings
-from lacuna.llm.edit_distance import MAX_LIMIT, Lines
-from lacuna.llm.ragged import from_bytes, owners_of, portions, ranges, run_bounds, whole_groups, with_run_heads
+from lacuna.llm.edit_distance import Lines
+from lacuna.llm.ragged import portions, ranges, run_bounds, whole_groups
 from lacuna.llm.tiles import oversized, tiled
-from lacuna.llm.words import GOLDEN, hash_spans, text_chunks
+from lacuna.llm.words import text_chunks
 from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
-TILE_LINES = 2048
-TILE_BYTES = 4 << 20
+BAND_RATIO = 1.15
+TILE_LINES = 1 << 20
+TILE_BYTES = 96 << 20
+HASHED_AT_ONCE = 1 << 16
+PROBES_AT_ONCE = 1 << 19
+HITS_AT_ONCE = 1 << 19
 PAIRS_AT_ONCE = 1 << 19
+COMPARED_AT_ONCE = 1 << 21
 
 _LINE = ["line_hash", "line_crc32"]
 _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
@@ -35,15 +41,27 @@ _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines match if they are equal, or if both have ``min_chars`` code points and are within ``max_edits``."""
+    """Lines match if they are equal, or if both have ``min_chars`` code points and few edits lie between them.
+
+    That is ``edit_percent`` of the longer one's length, rounded down, or ``max_edits`` where that is more.
+    """
 
     max_edits: int = 2
     min_chars: int = 24
     tile_lines: int = TILE_LINES
+    edit_percent: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= min(self.min_chars - 1, MAX_LIMIT):
-            raise ValueError(f"max_edits must be below min_chars, and between 0 and {MAX_LIMIT}.")
+        if not 0 <= self.max_edits < self.min_chars or not 0 <= self.edit_percent < 50:
+            raise ValueError("max_edits must be below min_chars, edit_percent below 50, and neither negative.")
+
+    def limit(self, longer: np.ndarray) -> np.ndarray:
+        """The edits allowed in pairs whose longer lines have these lengths."""
+        return np.maximum(longer * self.edit_percent // 100, self.max_edits)
+
+    def longest_match(self, length: Column) -> Column:
+        """The greatest length of a line that could match one of this length."""
+        return F.greatest(F.floor(length.cast("long") * 100 / (100 - self.edit_percent)), length + self.max_edits)
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -58,7 +76,8 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         occurrences = stage(lines.drop("line"), within=scratch)
         copies = occurrences.groupBy(*_LINE).agg(F.min("place").alias("source"), F.count("*").alias("copies"))
         exact = copies.where("copies > 1").select(*_LINE, "source", F.lit(0).alias("distance"))
-        matches = exact.unionByName(_near_matches(lines, rule, scratch))
+        exact = stage(exact, within=scratch)
+        matches = exact.unionByName(_near_matches(lines, occurrences, exact, rule, scratch))
         earliest = matches.groupBy(*_LINE).agg(F.min(F.struct("source", "distance")).alias("match"))
         matched = Lookup(stage(earliest, within=scratch)).attach_to(occurrences, _LINE, "inner")
         return stage(matched.where(F.col("match.source") < F.col("place")).select("place.*", "match.*").distinct())
@@ -116,106 +135,154 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("line").alias("line_hash"),
         F.crc32("line").alias("line_crc32"),
         F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
+        F.length("line").alias("chars"),
+        F.octet_length("line").alias("bytes"),
         "line",
     )
 
 
-def _near_matches(lines: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
+def _near_matches(
+    lines: DataFrame, occurrences: DataFrame, exact: DataFrame, rule: LineRule, scratch: str
+) -> DataFrame:
     """For distinct lines, the first places of earlier lines within the limit, among them the earliest."""
-    postings = lines.select("line_hash", "line").mapInArrow(
-        partial(_postings, rule), "key long, line_hash long, is_segment boolean, salt long"
-    )
-    index = postings.repartition("key", "salt").sortWithinPartitions("key", F.desc("is_segment"), "line_hash")
-    shared = index.mapInArrow(_shared_postings, postings.schema)
-    keys = shared.groupBy("line_hash").agg(
-        F.collect_set("key").alias("keys"), F.collect_set(F.when(F.col("is_segment"), F.col("key"))).alias("own")
-    )
-    sharing = attach_to_few(lines, stage(keys, within=scratch), ["line_hash"], "inner")
-    distinct = stage(sharing.groupBy(*_LINE, "line", "keys", "own").agg(F.min("place").alias("place")), within=scratch)
-
-    members = distinct.withColumn("key", F.explode("keys"))
-    members = members.withColumn("is_segment", F.array_contains("own", F.col("key"))).drop("keys", "own")
-    crowded = stage(oversized(members, "key", F.octet_length("line"), rule.tile_lines, TILE_BYTES), within=scratch)
-    tiles = tiled(Lookup(crowded).attach_to(members, ["key"]), "key", "line_hash")
-    tiles = tiles.select("tile", "place", *_LINE, "is_segment", "line").repartition("tile")
+    crowded = oversized(_in_bands(occurrences, exact, rule), "band", F.col("bytes"), rule.tile_lines, TILE_BYTES)
+    members = Lookup(stage(crowded, within=scratch)).attach_to(_in_bands(lines, exact, rule), ["band"])
+    tiles = tiled(members, "band", "line_hash").select("tile", "place", *_LINE, "reach", "line").repartition("tile")
     schema = f"line_hash long, line_crc32 long, source {_PLACE}, distance int"
     return tiles.sortWithinPartitions("tile", "place").mapInArrow(partial(_first_matches, rule), schema)
 
 
-def probe_spans(lengths: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
-    """The substrings that lines of these lengths probe: their index, start, size, and whether they are own segments.
-
-    There is one index per length and segment number, and a line probes those of its own and shorter lengths. If
-    segment ``i`` is the one that counts, at most ``i`` edits lie before it and ``max_edits - i`` after it, which
-    limits its shift from both sides.
-    """
-    segments = max_edits + 1
-    for shorter in range(segments):
-        for number in range(segments):
-            length, after = lengths - shorter, max_edits - number
-            start, end = number * length // segments, (number + 1) * length // segments
-            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                first = np.clip(start + shift, 0, lengths)
-                size = np.clip(end + shift, first, lengths) - first
-                yield length * segments + number, first, size, shorter == shift == 0
-
-
-def _postings(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of each line's segments and probes.
-
-    Lines that already share a key within their chunk are salted, as they need not meet any others to know it. One
-    of them also goes unsalted, so that a key sends one row per chunk to its task however many lines have it.
-    """
-    for chunk in text_chunks(batches, "line"):
-        data, bounds = from_bytes(chunk["line"])
-        byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        bounds = np.searchsorted(byte_of, bounds)
-        line_hashes, rows = np.unique(chunk["line_hash"].to_numpy(), return_index=True)
-        long_enough = np.diff(bounds)[rows] >= rule.min_chars
-        line_hashes, rows = line_hashes[long_enough], rows[long_enough]
-        index, start, size, is_segment = map(np.array, zip(*probe_spans(np.diff(bounds)[rows], rule.max_edits)))
-        start, end = byte_of[bounds[rows] + start].ravel(), byte_of[bounds[rows] + start + size].ravel()
-        keys = (hash_spans(data, start, end - start) + index.ravel().astype(np.uint64) * GOLDEN).view(np.int64)
-        owners, is_segment = np.tile(line_hashes, len(index)), np.repeat(is_segment, len(rows))
-        order = np.lexsort((~is_segment, keys))
-        runs = run_bounds(keys[order])
-        firsts, crowded = order[runs[:-1]], order[np.repeat(np.diff(runs) > 1, np.diff(runs))]
-        for chosen, salts in [(firsts, np.zeros_like(firsts)), (crowded, owners[crowded] | 1)]:
-            columns = {"key": keys[chosen], "line_hash": owners[chosen], "is_segment": is_segment[chosen]}
-            yield pa.record_batch(columns | {"salt": salts})
-
-
-def _shared_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From postings sorted by key with segments first, the salted ones and those that join a segment to a line."""
-
-    def key_changes(rows: pa.RecordBatch, successors: pa.RecordBatch) -> np.ndarray:
-        return rows["key"].to_numpy() != successors["key"].to_numpy()
-
-    for rows, heads in with_run_heads(batches, key_changes):
-        differs = rows["line_hash"].to_numpy() != heads["line_hash"].to_numpy()
-        joined = differs & heads["is_segment"].to_numpy(zero_copy_only=False)
-        yield pa.concat_batches([rows.filter(joined | (rows["salt"].to_numpy() != 0)), heads.filter(joined)])
+def _in_bands(lines: DataFrame, exact: DataFrame, rule: LineRule) -> DataFrame:
+    """Each line's first copy, once per ``band`` of lengths from its own to the ``reach`` of its longest match."""
+    marked = attach_to_few(lines.where(F.col("chars") >= rule.min_chars), exact.drop("distance"), _LINE, "left")
+    firsts = marked.where(F.isnull("source") | (F.col("source") == F.col("place")))
+    bands = F.sequence(*(F.floor(F.log(BAND_RATIO, length)) for length in ("chars", "reach")))
+    return firsts.withColumn("reach", rule.longest_match(F.col("chars"))).withColumn("band", F.explode(bands))
 
 
 def _first_matches(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In tiles sorted by place, each line tries the earlier ones in ever longer stretches until one matches."""
-    for rows in whole_groups(text_chunks(batches, "line", TILE_BYTES), "tile"):
-        lines, is_segment = Lines(rows["line"]), rows["is_segment"].to_numpy(zero_copy_only=False)
-        tiles = run_bounds(rows["tile"].to_numpy())
-        untried, source, distance = tiles[owners_of(tiles)], np.full(len(rows), -1), np.zeros(len(rows), np.int32)
-        stretch = 8
-        while len(searching := np.flatnonzero((source < 0) & (untried < np.arange(len(rows))))):
-            counts = np.minimum(searching - untried[searching], stretch)
+    """In tiles sorted by place, the earliest match of each line that has one."""
+    for rows in whole_groups(text_chunks(batches, "line"), "tile"):
+        bounds = run_bounds(rows["tile"].to_numpy())
+        for tile in map(rows.slice, bounds, np.diff(bounds)):
+            source, distance = _earliest(tile["line"].cast(pa.large_string()), tile["reach"].to_numpy(), rule)
+            found = np.flatnonzero(source < np.arange(len(tile)))
+            matches = tile.select(_LINE).take(found).append_column("source", tile["place"].take(source[found]))
+            yield matches.append_column("distance", distance[found])
+
+
+def _earliest(lines: pa.Array, reach: np.ndarray, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the first line that each line matches, which may be its own, and their distance.
+
+    A line tries the owners of each segment that it holds in ever longer stretches, up to its earliest match so far.
+    """
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    index = _SegmentIndex(lines, lengths, rule.limit(reach) + 1)
+    source, distance = np.arange(len(lines)), np.zeros(len(lines), np.int32)
+    for hits in index.hits():
+        # With a line's hits together, a pair that shares many segments is not verified anew for each.
+        (seekers, untried, ends), stretch = hits[:, hits[0].argsort()], 1
+        while len(seekers):
+            counts = np.minimum(ends - untried, stretch)
             for some in portions(counts, PAIRS_AT_ONCE):
-                seekers, tries = searching[some], counts[some]
-                pairs = np.stack([np.repeat(seekers, tries), ranges(untried[seekers], tries)])
-                later, earlier = pairs[:, is_segment[pairs].any(axis=0)]
-                distances = lines.distances(later, earlier, rule.max_edits)
-                close = np.flatnonzero(distances <= rule.max_edits)
-                close = close[run_bounds(later[close])[:-1]]
-                source[later[close]], distance[later[close]] = earlier[close], distances[close]
-            untried[searching] += counts
-            stretch *= 4
-        found = np.flatnonzero(source >= 0)
-        matches = rows.select(_LINE).take(found).append_column("source", rows["place"].take(source[found]))
-        yield matches.append_column("distance", distance[found])
+                later, earlier = seekers[some].repeat(counts[some]), index.owners(ranges(untried[some], counts[some]))
+                codes = _distinct((later * len(lines) + earlier)[earlier < source[later]])
+                pairs = np.stack(np.divmod(codes, len(lines)))
+                for (later, earlier), distances in _verified(index, pairs, rule):
+                    np.minimum.at(source, later, earlier)
+                    best = source[later] == earlier
+                    distance[later[best]] = distances[best]
+            untried += counts
+            left = np.flatnonzero(untried < ends)
+            left = left[index.owners(untried[left]) < source[seekers[left]]]
+            seekers, untried, ends, stretch = seekers[left], untried[left], ends[left], 8 * stretch
+    return source, distance
+
+
+def _verified(index: _SegmentIndex, pairs: np.ndarray, rule: LineRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those pairs of line numbers that match, and their distances."""
+    lines, lengths = index.lines, index.lengths
+    pairs = pairs[:, np.ptp(lengths[pairs], axis=0) <= rule.limit(lengths[pairs].max(axis=0))]
+    pairs = pairs[:, index.fewest_edits(*pairs) <= rule.limit(lengths[pairs].max(axis=0))]
+    longer = lengths[pairs].max(axis=0)
+    for some in portions(longer, COMPARED_AT_ONCE):
+        needed, sides = np.unique(pairs[:, some], return_inverse=True)
+        limits = rule.limit(longer[some])
+        distances = Lines(lines.take(needed)).distances(*sides, limits)
+        yield pairs[:, some][:, distances <= limits], distances[distances <= limits]
+
+
+class _SegmentIndex:
+    """So many ``segments`` of each line, all of one size. An entry is a hash with the line's number as its low bits."""
+
+    def __init__(self, lines: pa.Array, lengths: np.ndarray, segments: np.ndarray) -> None:
+        self.lines, self.lengths, self.size = lines, lengths, int((lengths // segments).min())
+        self.low_bits = np.uint64((1 << len(lines).bit_length()) - 1)
+        slot_bits = int(8 * segments.sum()).bit_length()
+        self.occupied, self.shift = np.zeros(1 << slot_bits, bool), 64 - slot_bits
+        triple_bits = (1 + int(lengths.mean()) // 6).bit_length()
+        self.triples = np.empty((len(lines), 1 << triple_bits), np.int8)
+        self.entries, filled = np.empty(segments.sum(), np.uint64), 0
+        for some, part, hashes in self._substrings():
+            counts = segments[some]
+            own = hashes[part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts)]
+            self.occupied[(own >> self.shift).view(np.int64)] = True
+            entries = _distinct(self._tagged(own, np.arange(some.start, some.stop).repeat(counts)))
+            self.entries[filled : filled + len(entries)], self.triples[some] = entries, part.triple_counts(triple_bits)
+            filled += len(entries)
+        self.entries = self.entries[:filled]
+        self.entries.sort()
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """The line numbers of the entries at these places."""
+        return (self.entries[places] & self.low_bits).view(np.int64)
+
+    def fewest_edits(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """A floor for each pair's distance: an edit removes at most three triples of characters, and adds as many."""
+        floors, step = np.empty(len(first)), 1 + COMPARED_AT_ONCE // self.triples.shape[1]
+        for some in (slice(at, at + step) for at in range(0, len(first), step)):
+            floors[some] = np.abs(self.triples[first[some]] - self.triples[second[some]]).view(np.uint8).sum(axis=1) / 6
+        return floors
+
+    def hits(self) -> Iterator[np.ndarray]:
+        """In batches: the lines that hold a segment of earlier ones, and where the entries of those begin and end."""
+        return _pooled(map(self._look_up, _pooled(self._probes(), PROBES_AT_ONCE)), HITS_AT_ONCE)
+
+    def _probes(self) -> Iterator[np.ndarray]:
+        for some, part, hashes in self._substrings():
+            at = np.flatnonzero(self.occupied.take((hashes >> self.shift).view(np.int64)))
+            owners = np.arange(len(part.starts)).repeat(np.diff(np.searchsorted(at, part.starts), append=len(at)))
+            inside = at + self.size <= (part.starts + part.lengths)[owners]
+            yield self._tagged(hashes[at[inside]], some.start + owners[inside])
+
+    def _look_up(self, probes: np.ndarray) -> np.ndarray:
+        probes = _distinct(probes)
+        firsts = np.searchsorted(self.entries, probes & ~self.low_bits)
+        shared = (firsts < len(self.entries)) & (self.entries.take(firsts, mode="clip") < probes)
+        probes, firsts = probes[shared], firsts[shared]
+        return np.stack([(probes & self.low_bits).view(np.int64), firsts, np.searchsorted(self.entries, probes)])
+
+    def _tagged(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        return hashes & ~self.low_bits | owners.view(np.uint64)
+
+    def _substrings(self) -> Iterator[tuple[slice, Lines, np.ndarray]]:
+        for some in portions(self.lengths, HASHED_AT_ONCE):
+            part = Lines(self.lines[some])
+            yield some, part, part.substring_hashes(self.size)
+
+
+def _pooled(arrays: Iterator[np.ndarray], columns: int) -> Iterator[np.ndarray]:
+    """The arrays joined side by side until they have so many columns."""
+    pool, pooled = [], 0
+    for array in arrays:
+        pool.append(array)
+        if (pooled := pooled + array.shape[-1]) >= columns:
+            yield np.hstack(pool)
+            pool, pooled = [], 0
+    if pool:
+        yield np.hstack(pool)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_bounds(values)[:-1]]

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ def mistyped(line: str, edits: int, draw: random.Random) -> str:
     return line
 
 
-@pytest.mark.parametrize("limit", [0, 1, 2, 5, 30])
+@pytest.mark.parametrize("limit", [0, 1, 2, 5, 30, 31, 70])
 def test_banded_distances_equal_the_full_matrix(limit):
     draw = random.Random(limit)
     firsts = ["".join(draw.choices("ab😀", k=draw.randint(0, 80))) for _ in range(400)]
@@ -55,6 +56,35 @@ def test_each_line_finds_its_earliest_match_as_brute_force_does(spark, rule, bat
     assert tuples(found.select("doc_id", "line_no", "source.doc_id", "source.line_no", "distance")) == expected
 
 
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(tile_lines=8)], ids=["whole", "tiled"])
+def test_longer_lines_find_their_earliest_match_as_brute_force_does(spark, rule):
+    # Made-up lines with deliberate typing errors.
+    draw = random.Random(5)
+    bases = [prose(size, 40)[:size] for size in (58, 60, 77, 100, 133)] + ["abc" * 27]
+    lines = [mistyped(draw.choice(bases), draw.randint(0, 6), draw) for _ in range(90)]
+    expected = []
+    for name, line in enumerate(lines):
+        for source, earlier in enumerate(lines[:name]):
+            allowed = max(2, len(line) // 20, len(earlier) // 20)
+            if abs(len(line) - len(earlier)) <= allowed >= (distance := levenshtein(line, earlier)):
+                expected.append((name, source, distance))
+                break
+    found = repeated_lines(documents(spark, enumerate(lines)), rule)
+    assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
+
+
+def test_a_twentieth_of_a_line_may_differ_and_no_more(spark):
+    # Made-up pairs, corrupted at even steps so that as few segments as possible stay whole.
+    lines, expected = [], []
+    for size, mark, extra, order in product([60, 200, 619, 620, 5000], ["#", ""], [0, 1], [1, -1]):
+        line, edits = prose(len(lines), size)[:size], size // 20 + extra
+        places = {(2 * step + 1) * size // (2 * edits) for step in range(edits)}
+        lines += [line, "".join(mark if at in places else char for at, char in enumerate(line))][::order]
+        expected += [] if extra else [(len(lines) - 1, len(lines) - 2, edits)]
+    found = repeated_lines(documents(spark, enumerate(lines)))
+    assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
+
+
 def test_later_copies_are_cut_out_and_blank_lines_stay(spark, any_size):
     line, own = prose(1, 3000), prose(2, 9)
     rows = [(1, f"{line}\n\nOK\n\nOK", 0), (2, f"X{line[1:-1]}\n\n{own}\n", 0), (3, f"OK\n\n{line}", 0), (4, " ", 0)]
