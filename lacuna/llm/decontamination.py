@@ -7,7 +7,7 @@ hit are then compared. A Bloom filter of bounded size keeps almost all of the co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -28,7 +28,7 @@ FILTER_BITS_PER_SEED = 128
 MAX_FILTER_BITS = 1 << 28
 
 _FILTER_SHIFTS = (0, 18, 36)
-_BENCHMARK_SEEDS = "item_id long, item_words long, seed long, item_context binary"
+_BENCHMARK_SEEDS = "item_id long, item_words long, mask long, seed long, item_context binary"
 _CORPUS_SEEDS = "doc_id long, text_hash long, position long, seed long, context binary"
 _OVERLAPS = "doc_id long, text_hash long, item_id long, start long, end long"
 
@@ -41,24 +41,42 @@ def _ones(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` consecutive words of an item, with at most ``substitutions`` of them replaced.
 
-    A shorter item must appear whole and unchanged, and one of fewer than ``min_item_words`` is too common to count.
-    Masks that could miss an overlap are refused.
+    A shorter item must appear whole: with at most one word replaced if it has ``tolerant_item_words``, for
+    which it also gets the lighter ``short_masks``, and else unchanged. Masks that could miss an overlap are refused.
+    Every item counts, unless ``min_item_words`` is raised for a benchmark whose shortest ones are everyday phrases.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110100111")
-    min_item_words: int = 8
+    min_item_words: int = 1
+    tolerant_item_words: int = 8
+    short_masks: tuple[str, ...] = ("111011",)
 
     def __post_init__(self) -> None:
-        if not all(mask[0] == mask[-1] == "1" and len(mask) <= self.window for mask in self.masks):
+        if not all(mask[0] == mask[-1] == "1" and len(mask) <= self.window for mask, _, _ in self.seed_masks):
             raise ValueError("A mask must begin and end with 1 and fit the window.")
-        if min(map(len, self.masks)) > self.min_item_words:
-            raise ValueError("No mask fits the shortest items.")
-        placed = [{at + one for one in _ones(mask)} for mask in self.masks for at in range(self.window - len(mask) + 1)]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(read.isdisjoint(replaced) for read in placed):
-                raise ValueError(f"The masks miss an overlap whose words {replaced} are replaced.")
+        for size in range(1, self.window + 1):
+            masks = [mask for mask, fewest, most in self.seed_masks if fewest <= size <= most]
+            placed = [{at + one for one in _ones(mask)} for mask in masks for at in range(size - len(mask) + 1)]
+            for replaced in combinations(range(size), int(self.allowed(size))):
+                if not any(read.isdisjoint(replaced) for read in placed):
+                    raise ValueError(f"The masks miss an overlap whose words {replaced} of {size} are replaced.")
+
+    @property
+    def seed_masks(self) -> list[tuple[str, int, int]]:
+        """Every mask, with the fewest and most words of the overlaps that it serves. The shortest are hashed whole."""
+        tolerant = min(self.tolerant_item_words, self.window)
+        return [
+            *((mask, tolerant, self.window) for mask in self.masks),
+            *((mask, tolerant, self.window - 1) for mask in self.short_masks if tolerant < self.window),
+            *(("1" * size, size, size) for size in range(1, tolerant)),
+        ]
+
+    def allowed(self, words: np.ndarray | int) -> np.ndarray:
+        """The substitutions allowed in overlaps of so many words."""
+        short = min(self.substitutions, 1) * (words >= self.tolerant_item_words)
+        return np.where(words == self.window, self.substitutions, short)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -74,9 +92,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     items = benchmark.select(F.col("item_id").cast("long"), whole_text())
     with scratch_folder(docs.sparkSession, "overlaps") as scratch:
         wanted = stage(items.mapInArrow(partial(_benchmark_seeds, rule), _BENCHMARK_SEEDS), within=scratch)
-        scan = partial(_corpus_seeds, rule, _bloom_filter(wanted))
+        used = sorted(row.mask for row in wanted.select("mask").distinct().collect())
+        scan = partial(_corpus_seeds, rule, used, _bloom_filter(wanted))
         scanned = stage(texts.mapInArrow(scan, _CORPUS_SEEDS), within=scratch)
-        hits = Lookup(wanted).attach_to(scanned.where(F.isnotnull("seed")), ["seed"], "inner")
+        hits = Lookup(wanted.drop("mask")).attach_to(scanned.where(F.isnotnull("seed")), ["seed"], "inner")
         found = stage(_per_document(hits.mapInArrow(partial(_verify, rule), _OVERLAPS)), within=scratch)
         rows = scanned.where(F.isnull("seed")).select(*DOCUMENT_KEY, F.col("position").alias("n_words"))
         findings = [
@@ -94,12 +113,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
 
 def _seeds(
-    words: Words, rule: OverlapRule, choose: Callable[[np.ndarray], np.ndarray]
+    words: Words, rule: OverlapRule, masks: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
     """Per mask, the chosen seeds' texts, positions, hashes and surrounding words, where 0 stands for no word."""
     reach = rule.window - 1
     hashes, starts = padded(words.hashes() | 1, words.bounds, reach)
-    for number, mask in enumerate(rule.masks):
+    for number in masks:
+        mask = rule.seed_masks[number][0]
         seeds = hash_windows(hashes, _ones(mask), len(hashes) - reach) + np.uint64(number)
         at = choose(seeds)
         at = at[(hashes[at] != 0) & (hashes[at + len(mask) - 1] != 0)]
@@ -111,19 +131,22 @@ def _seeds(
 
 def _benchmark_seeds(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = folded_words(chunk["text"])
-        for owners, _, seeds, context in _seeds(words, rule, lambda seeds: np.arange(len(seeds))):
-            sizes = np.diff(words.bounds)[owners]
-            item = {"item_id": chunk["item_id"].take(owners), "item_words": sizes}
-            yield pa.record_batch(item | {"seed": seeds, "item_context": context}).filter(sizes >= rule.min_item_words)
+        words, masks = folded_words(chunk["text"]), range(len(rule.seed_masks))
+        for number, (owners, _, seeds, context) in enumerate(_seeds(words, rule, masks, lambda of: np.arange(len(of)))):
+            sizes, (_, fewest, most) = np.diff(words.bounds)[owners], rule.seed_masks[number]
+            served = (sizes >= max(fewest, rule.min_item_words)) & (np.minimum(sizes, rule.window) <= most)
+            item = {"item_id": chunk["item_id"].take(owners), "item_words": sizes, "mask": np.full_like(sizes, number)}
+            yield pa.record_batch(item | {"seed": seeds, "item_context": context}).filter(served)
 
 
-def _corpus_seeds(rule: OverlapRule, bloom: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _corpus_seeds(
+    rule: OverlapRule, masks: Sequence[int], bloom: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The seeds that pass the filter, and for each text one row without a seed at the position of its end."""
     for chunk in text_chunks(batches):
         words, count = folded_words(chunk["text"]), len(chunk)
         ends = np.arange(count), np.diff(words.bounds), pa.nulls(count, pa.int64()), pa.nulls(count, pa.binary())
-        for owners, *columns in [ends, *_seeds(words, rule, partial(_passing, bloom))]:
+        for owners, *columns in [ends, *_seeds(words, rule, masks, partial(_passing, bloom))]:
             keys = chunk.select(DOCUMENT_KEY).take(owners).columns
             yield pa.record_batch([*keys, *columns], [*DOCUMENT_KEY, "position", "seed", "context"])
 
@@ -156,7 +179,7 @@ def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         so_far = np.cumulative_sum(cost, axis=1, include_initial=True)
         length = np.minimum(hits["item_words"].to_numpy(), rule.window)[:, None]
         replaced = np.take_along_axis(so_far, np.arange(rule.window) + length, axis=1) - so_far[:, : rule.window]
-        good = replaced <= rule.substitutions * (length == rule.window)
+        good = replaced <= rule.allowed(length)
         position = hits["position"].to_numpy()
         start = position - (rule.window - 1) + good.argmax(axis=1)
         end = position - good[:, ::-1].argmax(axis=1) + length[:, 0]

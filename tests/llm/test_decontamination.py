@@ -19,10 +19,10 @@ def brute_force(text: str, items, rule: OverlapRule) -> tuple[list[int], set[int
     for name, item in items:
         wanted = re.findall(r"\w+", item.lower())
         size = min(len(wanted), rule.window)
-        for start in range(len(words) - size + 1 if len(wanted) >= rule.min_item_words else 0):
+        for start in range(len(words) - size + 1):
             for offset in range(len(wanted) - size + 1):
                 replaced = sum(one != other for one, other in zip(words[start : start + size], wanted[offset:]))
-                if replaced <= rule.substitutions * (size == rule.window):
+                if replaced <= (rule.substitutions if size == rule.window else size >= 8):
                     found.add(name)
                     covered.update(range(start, start + size))
     return sorted(found), covered
@@ -45,6 +45,15 @@ def test_overlaps_equal_brute_force(spark):
     assert 30 < sum(row.contaminated for row in report) < 120
 
 
+def test_short_items_are_found_whole_and_from_eight_words_with_one_replaced(spark):
+    items = [(size, prose(size, size)) for size in range(1, 13)]
+    cases = [(size, places) for size, _ in items for places in [[], [0, size - 1], *([at] for at in range(size))]]
+    texts = [with_words_replaced(prose(size, size), places) for size, places in cases]
+    report = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items)).orderBy("doc_id").collect()
+    expected = [([size], size) if len(places) <= (size >= 8) else ([], 0) for size, places in cases]
+    assert [(row.item_ids, row.overlap_words) for row in report] == expected
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(substitutions=3)
