@@ -27,13 +27,13 @@ CACHED_CELLS = 48_000
 class AttentionSettings:
     """The shape of the model.
 
-    A window holds ``context`` tokens and scores its last ``stride``. The most frequent ids are ``symbols`` of their
-    own, and all others share one, whose probability they divide by their counts.
+    A window holds ``context`` tokens and scores its last ``stride``. Every id seen in training is a symbol of its own,
+    however many there are. Unseen ids fill the table up to ``symbols``, and those left over share its last one.
     """
 
     dimensions: int = 16
     context: int = 16
-    stride: int = 12
+    stride: int = 8
     symbols: int = 4096
     classes: int = 16
     learning_rate: float = 0.2
@@ -64,7 +64,8 @@ class AttentionModel:
     def __init__(self, counts: np.ndarray, end_id: int, settings: AttentionSettings = AttentionSettings()) -> None:
         self.settings, self.end_id, self.steps = settings, end_id, 0
         smoothed = counts + 1 / math.sqrt(len(counts))
-        self.symbol_of = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), settings.symbols - 1)
+        shared = max(np.count_nonzero(counts), settings.symbols - 1)
+        self.symbol_of = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), shared)
         mass = np.bincount(self.symbol_of, smoothed)
         self.log_share = np.log(smoothed / mass[self.symbol_of]).astype(np.float32)
         root = np.sqrt(mass)

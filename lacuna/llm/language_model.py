@@ -28,6 +28,7 @@ SHARES = (1, 3, 12)
 MIN_TASK_TOKENS = 1 << 20
 SHUFFLED_BYTES = 4 << 20
 AVERAGING_TASKS = 16
+COLLECTED_BYTES = 64 << 20
 
 _UPDATE = "tokens long, steps long, weighted_state binary"
 
@@ -78,10 +79,12 @@ def _id_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
 def _train(model: AttentionModel, encoded: DataFrame, tokens: int) -> None:
     """One pass over the rows. A task that learns from very few adds mostly noise, so small tasks are merged."""
     lot, first = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(sum(SHARES))), 0
+    # Each averaging task returns the state in double precision, which is large for a wide vocabulary.
+    averaging = min(max(COLLECTED_BYTES // (2 * model.state.nbytes), 1), AVERAGING_TASKS)
     for share in SHARES:
         tasks = max(tokens * share // sum(SHARES) // MIN_TASK_TOKENS, 1)
         rows = encoded.where(lot.between(first, first + share - 1)).select("ids").coalesce(tasks)
-        updates = rows.mapInArrow(partial(_learn, model), _UPDATE).repartition(min(tasks, AVERAGING_TASKS))
+        updates = rows.mapInArrow(partial(_learn, model), _UPDATE).repartition(min(tasks, averaging))
         for total in _add_updates(updates.mapInArrow(_add_updates, _UPDATE).toArrow().to_batches()):
             learned, model.steps, weighted_state = total.to_pylist()[0].values()
             model.state = (np.frombuffer(weighted_state) / learned).astype(np.float32).reshape(model.state.shape)

@@ -78,6 +78,24 @@ def test_attention_learns_to_look_further_back_than_one_token():
     assert -score(learner, ids[:4000])[0] / 1000 < 1.2 * math.log10(8)
 
 
+def test_context_tells_apart_the_rarest_ids_of_a_wide_vocabulary():
+    learner = AttentionModel(np.repeat([50, 40, 0], [6000, 2, 10]), END)
+    assert len(set(learner.symbol_of[:6002])) == 6002
+    cues = np.random.default_rng(4).integers(0, 2, 10_000)
+    learner.learn(np.column_stack([cues, 6000 + cues]).ravel())
+    usual, swapped = score(learner, [0, 6000, 1, 6001], [0, 6001, 1, 6000])
+    assert usual > swapped + 1
+
+
+def test_by_default_every_token_is_scored_after_half_a_window():
+    model = AttentionModel(np.ones(END + 1), END)
+    model.state[0] = np.random.default_rng(5).normal(0, 0.4, model.state.shape[1])
+    text = np.random.default_rng(6).integers(0, 12, 40).tolist()
+    stream = [END] * 9 + text
+    chances = [next_id_probability(model, stream[at - at % 8 : at + 9], token) for at, token in enumerate(text)]
+    assert score(model, text) == pytest.approx([np.log10(chances).sum()], rel=1e-5)
+
+
 def test_held_out_sentences_beat_the_same_words_shuffled(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(language_model, "MIN_TASK_TOKENS", 5000)
     draw = np.random.default_rng(3)
