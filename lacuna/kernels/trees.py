@@ -19,12 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_BINS = 64
+MAX_BINS = 255
+CATEGORY_BINS = 64
 SCORED_ROWS = 256
 
-# Numbers below MAX_BINS that share no factor, so that the remainders by several of them tell codes apart.
+# Numbers below CATEGORY_BINS that share no factor, so that the remainders by several of them tell codes apart.
 _MODULI = (63, 62, 61, 59, 55, 53, 47, 43, 41, 37, 29, 23)
-_BITS = 1 << np.arange(MAX_BINS, dtype=np.uint64)
 
 
 class Settings(NamedTuple):
@@ -58,7 +58,7 @@ class Binning(NamedTuple):
         """The number of bins in each column."""
         if self.edges is not None:
             return [len(self.edges) + 1]
-        if self.categories < MAX_BINS:
+        if self.categories < CATEGORY_BINS:
             return [max(self.categories, 1) + 1]
         needed = next(count for count in range(len(_MODULI)) if math.prod(_MODULI[:count]) >= self.categories)
         return [modulus + 1 for modulus in _MODULI[: needed + 1]]
@@ -70,7 +70,7 @@ class Binning(NamedTuple):
 
 
 class Step(NamedTuple):
-    """What one pass decided per node: the bins of ``column`` whose bit is set in ``to_right`` go right."""
+    """What one pass decided per node: the bins of ``column`` whose bit is set in its bytes of ``to_right`` go right."""
 
     column: np.ndarray
     to_right: np.ndarray
@@ -151,7 +151,7 @@ def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Setting
     def worth(side: np.ndarray) -> np.ndarray:
         return side.real * value(side)
 
-    to_left, may_cut = np.empty(left.shape, np.uint64), np.ones(left.shape, bool)
+    ranks, may_cut = np.empty(left.shape, np.uint8), np.ones(left.shape, bool)
     ordered = (binning.edges is not None for binning in binnings for _ in binning.widths)
     for is_ordered, start, stop in zip(ordered, starts, starts[1:]):
         own, order = left[:, start:stop], np.arange(stop - start)
@@ -159,7 +159,7 @@ def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Setting
             wanted = np.where(own.imag > least, value(own), value(total)[:, None])
             order = wanted.argsort(axis=1)
             own, may_cut[:, start : stop - 1] = own[nodes[:, None], order], np.diff(np.sort(wanted)) > 0
-        left[:, start:stop], to_left[:, start:stop] = own.cumsum(axis=1), _BITS[order].cumsum(axis=-1)
+        left[:, start:stop], ranks[:, start:stop] = own.cumsum(axis=1), order.argsort(axis=-1)
     right = total[:, None] - left
 
     gains = (worth(left) + worth(right)) * (may_cut & (np.minimum(left.imag, right.imag) > least))
@@ -168,7 +168,10 @@ def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Setting
     chosen = np.where(splits, left[nodes, best], total)
     leaves = np.column_stack([chosen, total - chosen])[len(sums) // 2 :].ravel()
     rate = settings.learning_rate if passes_done >= settings.depth - 1 else 0.0
-    return Step(np.searchsorted(starts, best, side="right") - 1, ~to_left[nodes, best] * splits, -rate * value(leaves))
+    column = np.searchsorted(starts, best, side="right") - 1
+    own_bins = np.minimum(starts[column, None] + np.arange(MAX_BINS), starts[column + 1, None] - 1)
+    to_right = (ranks[nodes[:, None], own_bins] > (best - starts[column])[:, None]) & splits[:, None]
+    return Step(column, np.packbits(to_right, axis=1, bitorder="little").ravel(), -rate * value(leaves))
 
 
 def sum_of_trees(steps: Step, bins: np.ndarray) -> np.ndarray:
@@ -189,4 +192,5 @@ def _turns(bins: np.ndarray, nodes: np.ndarray, step: Step) -> np.ndarray:
     """1 where a row goes right at its node, which is given by its place in the flattened step."""
     rows = bins.shape[1]
     found = bins.take((rows * step.column).take(nodes) + np.arange(rows))
-    return (step.to_right.take(nodes) >> found).astype(np.uint8) & 1
+    node_bytes = step.to_right.size // step.column.size
+    return step.to_right.take(nodes * node_bytes + (found >> 3)) >> (found & 7) & 1

@@ -18,7 +18,7 @@ _ENSEMBLES = (
     "model int, predictors array<string>, fold int, level int, classes long, base double, unit double, "
     "passes int, split_columns binary, to_right binary, leaf_values binary"
 )
-_STEP_TYPES = ("<i8", "<u8", "<f8")
+_STEP_TYPES = ("<i8", "u1", "<f8")
 
 
 def model_tables(spark: SparkSession, fitted: BoostedModels) -> dict[str, DataFrame]:

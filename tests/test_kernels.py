@@ -101,6 +101,14 @@ def test_the_first_tree_is_the_greedy_one(problem, depth):
     assert predicted(fitted, columns) == pytest.approx(greedy_tree(*columns.values(), depth, min_rows=20), abs=1e-8)
 
 
+@pytest.mark.parametrize("cut", [0, 63, 64, 201, 253])
+def test_a_number_can_be_split_between_any_two_of_255_bins(cut):
+    x = np.arange(255).repeat(30)
+    columns, one_tree = {"x": x, "number": 1.0 * (x > cut)}, trees.Settings(trees=1, learning_rate=1, depth=2)
+    fitted = train(regression(x=trees.Binning(edges=range(trees.MAX_BINS - 1))), [columns], one_tree)
+    assert predicted(fitted, columns) == pytest.approx(columns["number"], abs=0.05)
+
+
 def test_blocks_and_weights_change_nothing(problem):
     model, columns = problem
     doubled = train(model, [columns, {name: values[::-1] for name, values in columns.items()}], trees.Settings())
