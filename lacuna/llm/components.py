@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lacuna.llm.corpus import DOCUMENT_KEY
 from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
 
+NODE = "struct<no_id: boolean, doc_id: long, text_hash: long>"
+
+
+def document_node() -> Column:
+    """A document as a node of a graph of links. Nodes are ordered by id, with null last."""
+    return F.struct(F.isnull("doc_id"), *DOCUMENT_KEY).cast(NODE)
+
 
 def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
     """From edges between a ``node`` and a smaller ``parent``, each node's ``root``: the smallest it can reach.
@@ -25,3 +34,16 @@ def connected_components(edges: DataFrame, scratch: str) -> DataFrame:
         node = F.when(is_lowest, F.col("node")).otherwise(F.col("parent"))
         parent = F.when(is_lowest, F.coalesce("above", "parent")).otherwise(F.col("root"))
         edges = stage(seen.select(node.alias("node"), parent.alias("parent")).distinct(), within=scratch)
+
+
+def first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row of its connected component."""
+    firsts = np.arange(len(linked))
+    unseen = linked.any(axis=1)
+    while unseen.any():
+        first = unseen.argmax()
+        frontier = np.array([first])
+        while len(frontier):
+            firsts[frontier], unseen[frontier] = first, False
+            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
+    return firsts

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.operators.joins import Lookup
+from lacuna.sources.tables import stage
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -64,6 +65,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return attach_to_few(docs.select(*document_key(), F.struct("*").alias("row")), findings, DOCUMENT_KEY, how)
 
 
+def keep_firsts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the rows whose verdict is not ``is_first``, and the repeats of those that are. Rows without one stay.
+
+    ``verdicts`` has a row with the ``DOCUMENT_KEY`` for each row that was judged.
+    """
+    repeats = verdicts.groupBy(*DOCUMENT_KEY, "is_first").count()
+    surplus = stage(repeats.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
+    repeated_firsts = surplus.where("is_first")
+    kept = with_findings(docs, surplus, "left_anti").select("row")
+    if not repeated_firsts.isEmpty():
+        kept = kept.union(with_findings(docs, repeated_firsts, "inner").dropDuplicates(DOCUMENT_KEY).select("row"))
+    return kept.select("row.*")
+
+
 def attach_to_few(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join large rows to a stored table that has the keys of only some.
 

@@ -15,30 +15,29 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lacuna.llm.components import connected_components
+from lacuna.llm.components import NODE, connected_components, document_node, first_reachable
 from lacuna.llm.corpus import (
     DOCUMENT_KEY,
     attach_to_few,
     document_key,
+    keep_firsts,
     most_frequent,
     ready_for_python,
     whole_text,
-    with_findings,
 )
-from lacuna.llm.large_regions import MEMBER, RegionSplitter, shingles_of
+from lacuna.llm.large_regions import MEMBER, RegionSplitter
 from lacuna.llm.ragged import from_lists, run_bounds, to_bytes, whole_groups
-from lacuna.llm.shingle_regions import SET_KEY, count_meetings, first_regions, profile, shingle_sets
-from lacuna.llm.voronoi import first_reachable, join_region, shared_counts
+from lacuna.llm.shingle_regions import count_meetings, first_regions, profile
+from lacuna.llm.shingles import SET_KEY, shared_counts, shingle_sets, shingles_of
+from lacuna.llm.voronoi import join_region
 from lacuna.llm.words import text_chunks
 from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
-_NODE = "struct<no_id: boolean, doc_id: long, text_hash: long>"
-
 
 @dataclass(frozen=True)
 class JaccardRule:
@@ -80,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), co
         common = most_frequent(keep(count_meetings(texts, rule.width)), "meetings", rule.common_shingles)
         profiles = keep(profile(texts, rule.width, rule.threshold, common))
         classes = profiles.where(F.col("n_shingles") > 0).groupBy(*SET_KEY)
-        classes = classes.agg(F.min(_document()).alias("node"), F.count("*").alias("copies"))
+        classes = classes.agg(F.min(document_node()).alias("node"), F.count("*").alias("copies"))
         classes = classes.join(first_regions(profiles, rule.threshold), "set_hash", "left")
         classes = keep(classes.where(F.isnotnull("regions") | (F.col("copies") > 1)))
 
@@ -91,12 +90,12 @@ def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), co
         n_links = F.zeroifnull("links") + F.col("copies") - 1
         outcomes = keep(outcomes.select(*SET_KEY, F.coalesce("root", "node").alias("root"), n_links.alias("n_links")))
 
-        rows, root = Lookup(outcomes).attach_to(profiles, SET_KEY), F.coalesce("root", _document())
+        rows, root = Lookup(outcomes).attach_to(profiles, SET_KEY), F.coalesce("root", document_node())
         groups = rows.select(
             *DOCUMENT_KEY,
             "n_shingles",
             root["doc_id"].alias("component_id"),
-            (root == _document()).alias("is_first"),
+            (root == document_node()).alias("is_first"),
             (F.zeroifnull("n_links") > 0).alias("linked"),
             F.zeroifnull("n_links").alias("n_links"),
         )
@@ -105,14 +104,7 @@ def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), co
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`: that of the smallest id."""
-    linked = near_duplicate_groups(docs, rule, count_links=False).where("linked")
-    repeats = linked.groupBy(*DOCUMENT_KEY, "is_first").count()
-    surplus = stage(repeats.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
-    repeated_firsts = surplus.where("is_first")
-    kept = with_findings(docs, surplus, "left_anti").select("row")
-    if not repeated_firsts.isEmpty():
-        kept = kept.union(with_findings(docs, repeated_firsts, "inner").dropDuplicates(DOCUMENT_KEY).select("row"))
-    return kept.select("row.*")
+    return keep_firsts(docs, near_duplicate_groups(docs, rule, count_links=False).where("linked"))
 
 
 def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
@@ -125,7 +117,7 @@ def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     wanted = classes.dropna(subset="regions").select("node.doc_id", "node.text_hash", "copies", "regions")
     found = attach_to_few(texts, wanted, DOCUMENT_KEY, "inner").distinct()
     schema = "doc_id long, text_hash long, copies long, regions array<long>, shingles binary"
-    return found.mapInArrow(add_shingles, schema).withColumn("node", _document()).select(*MEMBER, "regions")
+    return found.mapInArrow(add_shingles, schema).withColumn("node", document_node()).select(*MEMBER, "regions")
 
 
 def _links(sets: DataFrame, rule: JaccardRule, count_links: bool, scratch: str) -> DataFrame:
@@ -140,7 +132,7 @@ def _links(sets: DataFrame, rule: JaccardRule, count_links: bool, scratch: str)
     marks = F.array_compact(F.array_append(F.slice("regions", 1, F.col("earlier")), F.col("core")))
     members = splitter.fitting(placed.select("region", *MEMBER, marks.alias("marks")))
     ordered = members.repartition("region").sortWithinPartitions("region", "node")
-    compared = ordered.mapInArrow(partial(_join, rule.threshold), f"node {_NODE}, parent {_NODE}, links long")
+    compared = ordered.mapInArrow(partial(_join, rule.threshold), f"node {NODE}, parent {NODE}, links long")
     return compared.union(in_cores.select("node", "parent", F.col("rows") - F.col("copies")))
 
 
@@ -159,8 +151,3 @@ def _join(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             links[start:stop], parents[start:stop] = linked @ copies[start:stop], start + first_reachable(linked)
         found = pa.record_batch({"node": rows["node"], "parent": rows["node"].take(parents), "links": links})
         yield found.filter(links > 0)
-
-
-def _document() -> Column:
-    """A document as a node of the graph of links. Nodes are ordered by id, with null last."""
-    return F.struct(F.isnull("doc_id"), *DOCUMENT_KEY).cast(_NODE)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lacuna.llm.ragged import bounds_of, from_bytes, to_lists
+from lacuna.llm.ragged import bounds_of, to_lists
+from lacuna.llm.shingles import shingles_of
 from lacuna.llm.tiles import oversized, tiled
 from lacuna.llm.voronoi import PIVOTS, ROUNDING, USEFUL_SPLIT, distances_to, place
 from lacuna.operators.joins import Lookup
@@ -28,12 +29,6 @@ REGION_BYTES = 16 << 20
 MEMBER = ["node", "copies", "shingles"]
 
 
-def shingles_of(members: pa.RecordBatch) -> list[np.ndarray]:
-    """Each member's set."""
-    data, bounds = from_bytes(members["shingles"])
-    return np.split(data.view(np.int64), bounds[1:-1] // 8)
-
-
 @dataclass(frozen=True)
 class RegionSplitter:
     """Works on regions of more than ``max_sets`` members or ``REGION_BYTES``, and stores its steps in ``scratch``."""

@@ -23,39 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY
-from lacuna.llm.ragged import bounds_of, owners_of, padded, ranges, row_sums, run_bounds, to_lists, with_run_heads
-from lacuna.llm.words import hash_windows, mix, spaced_words, text_chunks
+from lacuna.llm.ragged import bounds_of, owners_of, ranges, run_bounds, to_lists, with_run_heads
+from lacuna.llm.shingles import SET_KEY, set_keys, shingle_sets
+from lacuna.llm.words import text_chunks
 
-SET_KEY = ["set_hash", "set_check"]
 CROWD_CHUNK_BYTES = 4 << 20
 MIN_SPARE_PLACES, SHINGLES_PER_SPARE_PLACE = 2, 32
 
-_LONGEST = 127
 _PROFILES = (
     "doc_id long, text_hash long, set_hash long, set_check long, n_shingles long, "
     "pivots array<long>, regions array<long>"
 )
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles in ascending order, and bounds. Fewer than ``width`` words are one shingle.
-
-    A shingle is 56 bits of hash below its negated length, since long words are rare and should come first.
-    """
-    words = spaced_words(texts)
-    counts = np.diff(words.bounds)
-    counts = np.maximum(counts - width + 1, counts > 0)
-    hashes, starts = padded(words.hashes(), words.bounds, width)
-    at, size_before = ranges(starts, counts), bounds_of(padded(words.lengths, words.bounds, width)[0])
-    shortness = np.maximum(_LONGEST - (size_before[width:] - size_before[:-width]), 0)
-    values = ((shortness << 56) | (hash_windows(hashes, range(width), len(shortness)) >> 8).view(np.int64))[at]
-    bounds = bounds_of(counts)
-    for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
-        values[start:stop].sort()
-    distinct = run_bounds(values, owners_of(bounds))[:-1]
-    return values[distinct], np.searchsorted(distinct, bounds)
-
-
 def profile(texts: DataFrame, width: int, threshold: Fraction, common: pa.Table) -> DataFrame:
     """Per row: a 128-bit identity of its set, its size, and the first regions that it is in.
 
@@ -128,10 +108,7 @@ def _profiles(
         reach = np.minimum(may_lose + 1 + MIN_SPARE_PLACES + sizes // SHINGLES_PER_SPARE_PLACE, sizes)
         window, window_bounds = rare_first[ranges(bounds[:-1], reach)], bounds_of(reach)
         rare, known = np.flatnonzero(places[window] < 0), np.flatnonzero(places[window] >= 0)
-        mixed = mix(values.view(np.uint64))
-        described = {
-            "set_hash": row_sums(mixed, bounds, np.uint64).view(np.int64),
-            "set_check": row_sums(mix(mixed), bounds, np.uint64).view(np.int64),
+        described = set_keys(values, bounds) | {
             "n_shingles": sizes,
             "pivots": to_lists(values[window[rare]], np.searchsorted(rare, window_bounds)),
             "regions": to_lists(regions[places[window[known]]], np.searchsorted(known, window_bounds)),

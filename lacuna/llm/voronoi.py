@@ -13,36 +13,17 @@ from fractions import Fraction
 
 import numpy as np
 
-from lacuna.llm.ragged import bounds_of, owners_of, run_bounds
+from lacuna.llm.shingles import overlaps
 
 PIVOTS = 8
 SMALL_REGION = 16
 USEFUL_SPLIT = 0.75
-CELLS_AT_ONCE = 1 << 22
 ROUNDING = 1e-9
 
 
-def shared_counts(sets: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    """The size of each set's intersection with each chosen one, as products of membership matrices."""
-    sizes = np.array([len(members) for members in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    holders = np.diff(run_bounds(values[order]))
-    rows = owners_of(bounds_of(sizes))[order[np.repeat(holders > 1, holders)]]
-    bounds = bounds_of(holders[holders > 1])
-    counts, step = np.zeros((len(sets), len(chosen)), np.int64), max(CELLS_AT_ONCE // len(sets), 1)
-    for first in range(0, len(bounds) - 1, step):
-        columns = bounds[first : first + step + 1]
-        holds = np.zeros((len(sets), len(columns) - 1), np.float32)
-        holds[rows[columns[0] : columns[-1]], owners_of(columns)] = 1
-        counts += (holds @ holds[chosen].T).astype(np.int64)
-    counts[chosen, np.arange(len(chosen))] = sizes[chosen]
-    return counts
-
-
 def distances_to(sets: Sequence[np.ndarray], pivots: np.ndarray) -> np.ndarray:
     """Each set's distance to those that are the pivots."""
-    shared, union = _overlaps(sets, pivots)
+    shared, union = overlaps(sets, pivots)
     return 1 - shared / union
 
 
@@ -69,23 +50,5 @@ def join_region(sets: Sequence[np.ndarray], wanted: np.ndarray, threshold: Fract
             return linked
     if not wanted.any():
         return wanted
-    shared, union = _overlaps(sets, np.arange(len(sets)))
+    shared, union = overlaps(sets, np.arange(len(sets)))
     return wanted & (shared * threshold.denominator >= union * threshold.numerator)
-
-
-def first_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row of its connected component."""
-    firsts = np.arange(len(linked))
-    unseen = linked.any(axis=1)
-    while unseen.any():
-        first = unseen.argmax()
-        frontier = np.array([first])
-        while len(frontier):
-            firsts[frontier], unseen[frontier] = first, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return firsts
-
-
-def _overlaps(sets: Sequence[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    sizes, shared = np.array([len(members) for members in sets]), shared_counts(sets, chosen)
-    return shared, np.add.outer(sizes, sizes[chosen]) - shared

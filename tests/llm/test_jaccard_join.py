@@ -98,13 +98,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_docs, no_do
 @pytest.mark.parametrize(("percent", "worth_splitting"), [(90, True), (85, True), (70, False)])
 def test_windows_lose_no_pair_on_a_line_of_overlapping_sets(percent, worth_splitting, monkeypatch):
     sets, threshold = [np.arange(start, start + 40) for start in range(300)], Fraction(percent, 100)
-    overlaps, compared = voronoi._overlaps, []
+    overlaps, compared = voronoi.overlaps, []
 
     def counted(members, chosen):
         compared.append(len(members) * len(chosen))
         return overlaps(members, chosen)
 
-    monkeypatch.setattr(voronoi, "_overlaps", counted)
+    monkeypatch.setattr(voronoi, "overlaps", counted)
     gap = np.abs(np.subtract.outer(np.arange(300), np.arange(300)))
     expected = (gap > 0) & ((40 - gap) * threshold.denominator >= (40 + gap) * threshold.numerator)
     assert (voronoi.join_region(sets, gap > 0, threshold) == expected).all()
