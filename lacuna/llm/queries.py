@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.llm.best_fit_packing import read_packed, write_packed
+from lacuna.llm.byte_tokenizers import ByteTokenizer
 from lacuna.llm.corpus import DOCUMENT_KEY, in_fold
 from lacuna.llm.decontamination import find_overlaps
 from lacuna.llm.harmonic_packing import pack_harmonic
+from lacuna.llm.interval_trees import hash_of, siblings
 from lacuna.llm.jaccard_join import JaccardRule, near_duplicate_groups
 from lacuna.llm.language_model import attention_scores
 from lacuna.llm.line_dedup import dedup_lines
+from lacuna.llm.manifest import Manifest
+from lacuna.llm.min_max_dedup import min_max_groups
+from lacuna.llm.min_max_hashing import MinMaxRule
 from lacuna.llm.sharding import assign_shards
+from lacuna.llm.token_alignment import Alignment
 from lacuna.llm.tokenizing import Vocabulary
 from lacuna.llm.toxicity import ToxicityModel
 from lacuna.llm.unigram import unigram_scores
@@ -101,5 +107,25 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component and whether it is kept, where 5-word shingles link at a similarity of 0.85."""
+    groups = min_max_groups(_documents(spark, folder), MinMaxRule(width=5, similarity=0.85))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def audited_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of documents, and check every row of a copy against its proof, which is given as a digest."""
+    checked = Manifest.build(docs, new_folder(docs.sparkSession, "manifest")).verify(copy)
+    proof = hash_of(siblings(F.col("path"))).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def aligned_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary group each text, and how usual its links are in the corpus."""
+    tokenizers = map(ByteTokenizer.load, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return Alignment.of(_documents(spark, folder), *tokenizers).summaries()
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")

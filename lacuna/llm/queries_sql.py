@@ -28,10 +28,13 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
 
-SIMILAR_DOCUMENT_GROUPS = f"""
+
+def _linked_documents(width: int) -> str:
+    return f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start : start + 3], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 2, 2))) AS start FROM {_WORDS} WHERE len(words) > 0)),
+    SELECT DISTINCT doc_id, array_to_string(words[start : start + {width - 1}], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - {width - 2}, 2))) AS start FROM {_WORDS}
+        WHERE len(words) > 0)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
     SELECT a.doc_id, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
@@ -45,3 +48,8 @@ SELECT doc_id, n_shingles, (SELECT min(reached) FROM reach WHERE reach.doc_id =
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+
+SIMILAR_DOCUMENT_GROUPS = _linked_documents(4)
+
+NEAR_DUPLICATE_COMPONENTS = f"SELECT * EXCLUDE (n_links), doc_id = component_id AS kept FROM ({_linked_documents(5)})"

@@ -14,7 +14,8 @@ from lacuna.sources.tables import literal_table
 # Names that the operators give their own working and result columns.
 CLASHING = (
     "row text_hash score threshold rejected toxic line lines line_no place source_doc_ids removed_lines region node "
-    "count seed ids start size shard position training is_first payload digest _salt _rows _right_0"
+    "count seed ids start size shard position training is_first payload digest _salt _rows _right_0 "
+    "bands groups group shingles root tree lo tie leaf path turn a_ids rare"
 ).split()
 
 

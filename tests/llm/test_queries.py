@@ -22,8 +22,9 @@ def texts(medium_tables) -> pd.Series:
     [
         (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
         (queries.similar_document_groups, queries_sql.SIMILAR_DOCUMENT_GROUPS),
+        (queries.near_duplicate_components, queries_sql.NEAR_DUPLICATE_COMPONENTS),
     ],
-    ids=["pages", "groups"],
+    ids=["pages", "groups", "components"],
 )
 def test_query_matches_its_statement(spark, medium_tables, query, statement):
     assert_same_rows(query(spark, medium_tables).toArrow(), run_sql(statement, medium_tables))
