@@ -1,6 +1,6 @@
 """Gradient histograms: what one task of the boosting job does with its block of rows.
 
-A block turns its rows into a histogram of fixed size. Histograms add up, and their sum alone decides the
+A block turns its rows into a sparse histogram. Histograms add up, and their sum alone decides the
 next splits, so the rows of one ensemble can lie in any number of blocks.
 
 Growing one tree level per pass would take ``trees * depth`` passes. Instead ``depth`` trees grow at once,
@@ -13,18 +13,16 @@ trees are all at different levels, so they share one numbering.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_BINS = 255
-CATEGORY_BINS = 64
 SCORED_ROWS = 256
 
-# Numbers below CATEGORY_BINS that share no factor, so that the remainders by several of them tell codes apart.
-_MODULI = (63, 62, 61, 59, 55, 53, 47, 43, 41, 37, 29, 23)
+# The keys of the bins that occur, a bit for each node and key whose sum is not zero, and those sums.
+Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Settings(NamedTuple):
@@ -43,39 +41,51 @@ class Settings(NamedTuple):
 
 
 class Binning(NamedTuple):
-    """How a predictor becomes columns of bins: a number by upper ``edges``, a category by remainders of its code.
+    """How a predictor becomes a column of bins: a number by upper ``edges``, and text by one bin per category.
 
-    Remainders keep any number of ``categories`` apart in histograms of logarithmic width. There is one more than
-    that takes, because categories whose effects cancel in two columns still stand out in a third. The last bin of
-    each column is for an unknown category, whose code is negative.
+    Text has one more bin, the last, for the negative code of an unknown category.
     """
 
     edges: Sequence[float] | None = None
     categories: int = 0
 
     @property
-    def widths(self) -> list[int]:
-        """The number of bins in each column."""
-        if self.edges is not None:
-            return [len(self.edges) + 1]
-        if self.categories < CATEGORY_BINS:
-            return [max(self.categories, 1) + 1]
-        needed = next(count for count in range(len(_MODULI)) if math.prod(_MODULI[:count]) >= self.categories)
-        return [modulus + 1 for modulus in _MODULI[: needed + 1]]
+    def width(self) -> int:
+        return 1 + (self.categories if self.edges is None else len(self.edges))
 
-    def apply(self, values: np.ndarray) -> list[np.ndarray]:
-        if self.edges is not None:
-            return [np.searchsorted(self.edges, values).astype(np.uint8)]
-        return [np.where(values < 0, width - 1, values % (width - 1)).astype(np.uint8) for width in self.widths]
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        bins = values % self.width if self.edges is None else np.searchsorted(self.edges, values)
+        return bins.astype(np.min_scalar_type(self.width - 1))
+
+
+class Columns(NamedTuple):
+    """A block's ``bins`` by column and row, the bins ``occurring`` in each column, and their ``places`` among those."""
+
+    bins: np.ndarray
+    occurring: Sequence[np.ndarray]
+    places: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, bins: np.ndarray) -> Columns:
+        found = [np.unique(column, return_inverse=True) for column in bins]
+        return cls(bins, [occurring for occurring, _ in found], [places.astype(bins.dtype) for _, places in found])
 
 
 class Step(NamedTuple):
-    """What one pass decided per node: the bins of ``column`` whose bit is set in its bytes of ``to_right`` go right."""
+    """What one pass decided per node: a ``column``, and from its offset in ``to_right`` on, a bit for each bin."""
 
     column: np.ndarray
+    offsets: np.ndarray
     to_right: np.ndarray
     leaf_values: np.ndarray
 
+    @classmethod
+    def stacked(cls, steps: Sequence[tuple]) -> Step:
+        """The steps of all passes as one, with a row per pass and the bits end to end."""
+        columns, offsets, to_right, leaf_values = zip(*steps)
+        earlier = np.cumsum([0, *map(len, to_right)])[:-1, None]
+        return cls(np.stack(columns), np.stack(offsets) + earlier, np.concatenate(to_right), np.stack(leaf_values))
+
 
 class Growth(NamedTuple):
     """All that changes for a block's rows while an ensemble grows: their ``nodes`` by level, and their scores."""
@@ -107,13 +117,15 @@ class Growth(NamedTuple):
         slopes.real = np.rint(slopes.real / unit) * unit
         return slopes
 
-    def histogram(self, bins: np.ndarray, slopes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The weighted slopes summed by node and bin.
+    def histogram(self, columns: Columns, slopes: np.ndarray, weights: np.ndarray, firsts: np.ndarray) -> Histogram:
+        """The weighted slopes summed by node and by each bin that occurs.
 
-        The bins of all columns lie end to end, from ``starts``. One more at the end holds each node's rows.
+        Bins are keyed through all columns, from their ``firsts``. One more at the end holds each node's rows.
         """
+        keys = np.concatenate([*map(np.add, columns.occurring, firsts), firsts[-1:]])
+        starts = np.searchsorted(keys, firsts)
         # Tallying by the nodes of two levels jointly, and then summing either out, halves the work per row.
-        nodes, depth, width, slopes = self.nodes, len(self.nodes), starts[-1] + 1, slopes * weights
+        nodes, depth, width, slopes = self.nodes, len(self.nodes), len(keys), slopes * weights
         sums = np.zeros((1 << depth, width), dtype=complex)
         for upper in range(1, depth // 2 + 1):
             few, many = 1 << upper, 1 << (depth - upper)
@@ -121,27 +133,40 @@ class Growth(NamedTuple):
             joint = np.zeros(few * many * width, dtype=complex)
             joint[width - 1 :: width] = np.bincount(pairs, weights, few * many)
             pairs *= width
-            for start, column in zip(starts, bins):
-                np.add.at(joint[start:], pairs + column, slopes)
+            for start, places in zip(starts, columns.places):
+                np.add.at(joint[start:], pairs + places, slopes)
             joint = joint.reshape(few, many, width)
             sums[few : 2 * few], sums[many : 2 * many] = joint.sum(axis=1), joint.sum(axis=0)
         sums[1] = sums[2] + sums[3]
-        return sums
+        return _sparse(keys, sums)
 
 
-def bin_starts(binnings: Sequence[Binning]) -> np.ndarray:
-    """Where each column's bins begin in a histogram, and where the last ones end."""
-    return np.cumsum([0, *(width for binning in binnings for width in binning.widths)])
+def add_histograms(one: Histogram, other: Histogram) -> Histogram:
+    """The sum of two blocks' histograms, which need not have the same bins."""
+    (keys, sums), (other_keys, other_sums) = _dense(one), _dense(other)
+    if np.array_equal(keys, other_keys):
+        return _sparse(keys, sums + other_sums)
+    merged = np.union1d(keys, other_keys)
+    totals = np.zeros((len(merged), len(sums)), dtype=complex)
+    totals[np.searchsorted(merged, keys)] = sums.T
+    totals[np.searchsorted(merged, other_keys)] += other_sums.T
+    return _sparse(merged, totals.T)
 
 
-def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Settings, passes_done: int) -> Step:
+def first_keys(binnings: Sequence[Binning]) -> np.ndarray:
+    """The key of each column's first bin, and the one after the last column's."""
+    return np.cumsum([0, *(binning.width for binning in binnings)])
+
+
+def choose_step(histogram: Histogram, binnings: Sequence[Binning], settings: Settings, passes_done: int) -> Step:
     """The split with the greatest second-order gain for every node, and the values of the new leaves.
 
-    Each node sorts unordered bins by the value they call for, which makes their best subset a prefix. Those with too
-    few rows for a leaf of their own call for the node's value, and so stay together.
+    Each node sorts categories by the value they call for, which makes their best subset a prefix. Unknown ones, and
+    those with too few rows for a leaf of their own, call for the node's value, and so stay together.
     """
-    starts, nodes = bin_starts(binnings), np.arange(len(sums))
-    left, total = sums[:, :-1].copy(), sums[:, : starts[1]].sum(axis=1)
+    (keys, sums), firsts = _dense(histogram), first_keys(binnings)
+    starts, nodes = np.searchsorted(keys, firsts), np.arange(len(sums))
+    left, total = np.empty_like(sums[:, :-1]), sums[:, : starts[1]].sum(axis=1)
     # A side's share of the curvature stands in for its share of the rows; for regression they are equal.
     least = (total.imag * (settings.min_leaf_rows - 0.5) / np.maximum(sums[:, -1].real, 1))[:, None]
 
@@ -151,15 +176,16 @@ def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Setting
     def worth(side: np.ndarray) -> np.ndarray:
         return side.real * value(side)
 
-    ranks, may_cut = np.empty(left.shape, np.uint8), np.ones(left.shape, bool)
-    ordered = (binning.edges is not None for binning in binnings for _ in binning.widths)
-    for is_ordered, start, stop in zip(ordered, starts, starts[1:]):
-        own, order = left[:, start:stop], np.arange(stop - start)
-        if not is_ordered:
-            wanted = np.where(own.imag > least, value(own), value(total)[:, None])
-            order = wanted.argsort(axis=1)
-            own, may_cut[:, start : stop - 1] = own[nodes[:, None], order], np.diff(np.sort(wanted)) > 0
-        left[:, start:stop], ranks[:, start:stop] = own.cumsum(axis=1), order.argsort(axis=-1)
+    usual, calls, may_cut = value(total), {}, np.ones(left.shape, bool)
+    for at, (binning, start, stop) in enumerate(zip(binnings, starts, starts[1:])):
+        own = sums[:, start:stop]
+        if binning.edges is None:
+            codes = keys[start:stop] - firsts[at]
+            wanted = np.where((own.imag > least) & (codes < binning.categories), value(own), usual[:, None])
+            order = nodes[:, None], wanted.argsort(axis=1)
+            own, may_cut[:, start : stop - 1] = own[order], np.diff(wanted[order]) > 0
+            calls[at] = codes, wanted, wanted[order]
+        own.cumsum(axis=1, out=left[:, start:stop])
     right = total[:, None] - left
 
     gains = (worth(left) + worth(right)) * (may_cut & (np.minimum(left.imag, right.imag) > least))
@@ -167,11 +193,20 @@ def choose_step(sums: np.ndarray, binnings: Sequence[Binning], settings: Setting
     splits = gains[nodes, best] > worth(total)
     chosen = np.where(splits, left[nodes, best], total)
     leaves = np.column_stack([chosen, total - chosen])[len(sums) // 2 :].ravel()
+    column = np.where(splits, np.searchsorted(starts, best, side="right") - 1, np.diff(firsts).argmin())
+
+    sizes = (np.diff(firsts)[column] + 7) // 8
+    offsets, to_right = sizes.cumsum() - sizes, np.zeros(8 * sizes.sum(), bool)
+    for node, at, cut, offset in np.column_stack([nodes, column, best, offsets])[splits].tolist():
+        turns = to_right[8 * offset :][: binnings[at].width]
+        if at in calls:
+            codes, wanted, rising = calls[at]
+            turns[:] = usual[node] > (last_left := rising[node, cut - starts[at]])
+            turns[codes] = wanted[node] > last_left
+        else:
+            turns[keys[cut] - firsts[at] + 1 :] = True
     rate = settings.learning_rate if passes_done >= settings.depth - 1 else 0.0
-    column = np.searchsorted(starts, best, side="right") - 1
-    own_bins = np.minimum(starts[column, None] + np.arange(MAX_BINS), starts[column + 1, None] - 1)
-    to_right = (ranks[nodes[:, None], own_bins] > (best - starts[column])[:, None]) & splits[:, None]
-    return Step(column, np.packbits(to_right, axis=1, bitorder="little").ravel(), -rate * value(leaves))
+    return Step(column, offsets, np.packbits(to_right, bitorder="little"), -rate * value(leaves))
 
 
 def sum_of_trees(steps: Step, bins: np.ndarray) -> np.ndarray:
@@ -192,5 +227,16 @@ def _turns(bins: np.ndarray, nodes: np.ndarray, step: Step) -> np.ndarray:
     """1 where a row goes right at its node, which is given by its place in the flattened step."""
     rows = bins.shape[1]
     found = bins.take((rows * step.column).take(nodes) + np.arange(rows))
-    node_bytes = step.to_right.size // step.column.size
-    return step.to_right.take(nodes * node_bytes + (found >> 3)) >> (found & 7) & 1
+    return step.to_right.take(step.offsets.take(nodes) + (found >> 3)) >> (found.astype(np.uint8, copy=False) & 7) & 1
+
+
+def _sparse(keys: np.ndarray, sums: np.ndarray) -> Histogram:
+    used = sums != 0
+    return keys, np.packbits(used, axis=1), sums.take(np.flatnonzero(used))
+
+
+def _dense(histogram: Histogram) -> tuple[np.ndarray, np.ndarray]:
+    keys, used, values = histogram
+    sums = np.zeros((len(used), len(keys)), dtype=complex)
+    sums.put(np.flatnonzero(np.unpackbits(used, axis=1, count=len(keys)).view(bool)), values)
+    return keys, sums

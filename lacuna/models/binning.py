@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import as_number, column, split_by_role
 from lacuna.kernels.trees import MAX_BINS, Binning
-from lacuna.operators.encoding import CodeBook
+from lacuna.models.inputs import MODEL
+from lacuna.operators.encoding import CodeBook, category_dictionary
 from lacuna.operators.quantiles import place_values
 from lacuna.operators.reshape import number_cells
 from lacuna.session import run_together
@@ -19,18 +21,31 @@ from lacuna.session import run_together
 
 @dataclass(frozen=True)
 class PredictorBins:
-    """Each predictor's binning. The categories themselves stay in the code book, which is a table."""
+    """Each predictor's binning, and any that models have of their own. The categories stay in a table."""
 
     binnings: Mapping[str, Binning]
     codes: CodeBook
+    own_edges: Mapping[tuple, Sequence[float]] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, predictors: Sequence[str]) -> PredictorBins:
-        numeric, categorical = split_by_role(rows, predictors)
+    def fit(cls, rows: DataFrame, predictors: Sequence[str], leaf_rows: int, per_model: bool = False) -> PredictorBins:
+        """Every category gets a bin that has the ``leaf_rows`` to be split off; no tree can tell rarer ones apart.
+
+        With ``per_model``, each ``_model`` takes the edges of numbers from its own rows alone.
+        """
+        (numeric, categorical), by = split_by_role(rows, predictors), [MODEL] if per_model else []
         edges, codes = run_together(
-            rows.sparkSession, lambda: _upper_edges(rows, numeric), lambda: CodeBook.fit(rows, categorical)
+            rows.sparkSession,
+            lambda: _upper_edges(rows, numeric, by),
+            lambda: CodeBook.of(category_dictionary(rows, categorical, leaf_rows)),
         )
-        return cls({name: Binning(edges.get(name), codes.sizes.get(name, 0)) for name in predictors}, codes)
+        numbers = {name: Binning(edges.get((name,), [])) for name in numeric}
+        texts = {name: Binning(categories=codes.sizes.get(name, 0)) for name in categorical}
+        return cls(numbers | texts, codes, edges if per_model else {})
+
+    def of(self, model: int, name: str) -> Binning:
+        """The binning of one model's predictor."""
+        return Binning(self.own_edges[name, model]) if (name, model) in self.own_edges else self.binnings[name]
 
     def encode(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
         """The rows with text predictors as codes, and each predictor's value. Unknown text is null."""
@@ -39,11 +54,13 @@ class PredictorBins:
         return self.codes.encode(rows, categorical), values
 
 
-def _upper_edges(rows: DataFrame, numeric: Sequence[str]) -> dict[str, list[float]]:
+def _upper_edges(rows: DataFrame, numeric: Sequence[str], by: Sequence[str]) -> dict[tuple, list[float]]:
     def bin_at(rank: Column) -> Column:
         # Bins narrow towards both ends, where a few rows span a wide range of values.
         return F.least(F.floor(F.acos(1 - 2 * rank / F.col("n")) * (MAX_BINS / math.pi)), F.lit(MAX_BINS - 1))
 
     ends_a_bin = bin_at(F.col("before")) < bin_at(F.col("before") + F.col("count"))
-    found = place_values(number_cells(rows, numeric), "value", ["feature"], ends_a_bin).collect()
-    return {name: sorted(row.value for row in found if row.feature == name) for name in numeric}
+    edges, case = defaultdict(list), ["feature", *by]
+    for row in place_values(number_cells(rows, numeric, by), "value", case, ends_a_bin).collect():
+        edges[tuple(row[name] for name in case)].append(row.value)
+    return {key: sorted(values) for key, values in edges.items()}

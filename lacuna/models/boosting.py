@@ -2,8 +2,9 @@
 
 Validating an imputer takes one ensemble per column, fold and bit of the class. MLlib would fit them one by one, with
 a Spark job for every level of every tree. Here each model's distinct examples are dealt once into blocks of bounded
-size, and all ensembles then share one pass per tree: blocks make histograms, and their sums per model decide
-the next splits. The sums are exact, so the result depends neither on the blocks nor on where they are added up.
+size, and all ensembles then share one pass per tree: blocks make histograms, and their sums per ensemble decide
+the next splits. Up to ``EXACT_SUM_ROWS`` rows the sums are exact, so the result depends neither on the blocks nor on
+where they are added up. Beyond that, their last digits may.
 """
 
 from __future__ import annotations
@@ -18,22 +19,13 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lacuna.functions.columns import named
-from lacuna.kernels.ensemble import (
-    PREDICTION_COLUMNS,
-    Block,
-    Ensemble,
-    Model,
-    add_histograms,
-    keyed_advance,
-    keyed_histograms,
-    keyed_steps,
-    predict,
-)
-from lacuna.kernels.trees import Settings
+from lacuna.kernels.ensemble import PREDICTION_COLUMNS, Block, Ensemble, Model, Trainer, predict
+from lacuna.kernels.trees import Settings, add_histograms
 from lacuna.models.binning import PredictorBins
 from lacuna.models.inputs import MODEL, Predictors, only_if_used
 from lacuna.operators.joins import Lookup
@@ -47,7 +39,8 @@ BLOCK_ROWS_SETTING = "spark.lacuna.boostingBlockRows"
 BLOCK_ROWS = 1_000_000
 MIN_BLOCKS = 2
 MAX_FAN_IN = 64
-MAX_COLLECTED_BYTES = 16 << 20
+MAX_COLLECTED_BYTES = 64 << 20
+MAX_TREE_BYTES = 2 << 30
 CHECKPOINT_INTERVAL = 20
 EXACT_SUM_ROWS = 1 << 24
 
@@ -56,7 +49,7 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class BoostedModels:
-    """Fitted models by number. Their trees do not grow with the data; ``classes`` and the code book are tables."""
+    """Fitted models by number. A split takes a bit per category; ``classes`` and the code book are tables."""
 
     models: Mapping[int, Model]
     bins: PredictorBins
@@ -107,14 +100,14 @@ def fit_boosted(
     ensembles = _regressions(totals, held_out) + _label_trees(classes.table)
     models = {
         model: Model(
-            {name: bins.binnings[name] for name in predictors[model]},
+            {name: bins.of(model, name) for name in predictors[model]},
             [ensemble for owner, ensemble in ensembles if owner == model],
         )
         for model, _ in ensembles
     }
     if learning := {number: model for number, model in sorted(models.items()) if model.binnings}:
         sizes = {number: sum(row.distinct for row in totals if row.model == number) for number in learning}
-        models |= _train(_blocks(coded, learning, sizes, settings.depth), learning, settings)
+        models |= _train(_blocks(coded, learning, sizes), Trainer(learning, settings))
     return BoostedModels(models, bins, classes.narrowed(lambda table: table.drop("members")))
 
 
@@ -178,8 +171,8 @@ def _unit(rows: int, spread: float) -> float:
     return math.ldexp(1, math.frexp(min(rows, EXACT_SUM_ROWS) * spread)[1] - 51)
 
 
-def _blocks(examples: DataFrame, models: Mapping[int, Model], sizes: Mapping[int, int], depth: int) -> RDD:
-    """``(model number, block)``. A row counts towards a block's size once for each ensemble that keeps its score."""
+def _blocks(examples: DataFrame, models: Mapping[int, Model], sizes: Mapping[int, int]) -> RDD:
+    """Pickled blocks of examples. A row counts towards a block's size once for each ensemble that keeps its score."""
     spark = examples.sparkSession
     limit = int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
     cores = spark.sparkContext.defaultParallelism
@@ -195,42 +188,55 @@ def _blocks(examples: DataFrame, models: Mapping[int, Model], sizes: Mapping[int
     def pack(rows: pa.Table) -> pa.Table:
         return pa.table({"rows": [pickle.dumps(rows)]})
 
-    def start(stored: Row) -> tuple[int, Block]:
-        rows = pickle.loads(stored.rows)
-        number = rows["model"][0].as_py()
-        return number, models[number].block(rows, depth)
-
-    return materialize(dealt.groupBy("task", "block").applyInArrow(pack, "rows binary")).rdd.map(start)
+    return materialize(dealt.groupBy("task", "block").applyInArrow(pack, "rows binary")).rdd
 
 
-def _train(blocks: RDD, models: Mapping[int, Model], settings: Settings) -> dict[int, Model]:
-    """The blocks carry their scores from pass to pass, which is what a cached RDD is for.
+def _train(packed: RDD, trainer: Trainer) -> dict[int, Model]:
+    """The binned blocks are cached once. Only their rows' nodes and scores are cached anew in each pass.
 
-    A lost executor's blocks are rebuilt from the last checkpoint by replaying the steps taken since.
+    A lost executor's blocks are binned again, and their scores rebuilt from the last checkpoint by replaying the steps.
     """
-    passes, previous, shipped = [], None, _PickledOnce(models)
-    sent = blocks.getNumPartitions() * sum(model.histogram_bytes(settings.depth) for model in models.values())
-    for done in range(settings.passes):
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if trainer.tree_bytes > MAX_TREE_BYTES:
+        raise ValueError(f"The trees could take {trainer.tree_bytes >> 20} MiB. Leave out text such as ids.")
+    shared = packed.context.broadcast(_PickledByValue(trainer))
+
+    def binned(stored: Row) -> Block:
+        rows = pickle.loads(stored.rows)
+        return shared.value.block(rows["model"][0].as_py(), rows)
+
+    def choose_steps(histograms: RDD, done: int) -> dict[int, tuple]:
+        if packed.getNumPartitions() * trainer.histogram_bytes <= MAX_COLLECTED_BYTES:
+            return dict(trainer.choose(done, *keyed) for keyed in histograms.reduceByKeyLocally(add_histograms).items())
+        sums = _sum_by_key(histograms, len(trainer.binnings))
+        steps = sums.map(lambda keyed: shared.value.choose(done, *keyed)).collectAsMap()
+        sums.cleanShuffleDependencies()
+        return steps
+
+    def advanced(state: RDD, steps: dict[int, tuple]) -> RDD:
+        return _cached(state.map(lambda pair: shared.value.advance(steps, *pair)))
+
+    blocks = _cached(packed.map(binned))
+    passes, previous, growths = [], None, _cached(blocks.map(lambda block: shared.value.start(block)))
+    for done in range(trainer.settings.passes):
         if (done + 1) % CHECKPOINT_INTERVAL == 0:
-            blocks.checkpoint()
-        histograms = blocks.map(partial(keyed_histograms, shipped))
-        if sent <= MAX_COLLECTED_BYTES:
-            sums = histograms.reduceByKeyLocally(add_histograms)
-            passes.append(dict(map(partial(keyed_steps, models, settings, done), sums.items())))
-        else:
-            sums = _sum_by_key(histograms, len(models))
-            passes.append(sums.map(partial(keyed_steps, shipped, settings, done)).collectAsMap())
-            sums.cleanShuffleDependencies()
+            growths.checkpoint()
+        state = blocks.zip(growths)
+        passes.append(choose_steps(state.flatMap(lambda pair: shared.value.histograms(*pair)), done))
         if previous is not None:
             previous.unpersist()
-        previous, blocks = blocks, blocks.map(partial(keyed_advance, shipped, passes[-1]))
-    previous.unpersist()
-    return {number: model.with_steps([steps[number] for steps in passes]) for number, model in models.items()}
+        previous, growths = growths, advanced(state, passes[-1])
+    for cached in (blocks, previous, growths, shared):
+        cached.unpersist()
+    return trainer.finish(passes)
+
+
+def _cached(rows: RDD) -> RDD:
+    """Cached element by element. ``zip`` would otherwise send both sides through Python once more to align batches."""
+    return rows._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-class _PickledOnce:
-    """Arrives in a task as the value itself. The models' code is large, and would else be pickled for every job."""
+class _PickledByValue:
+    """Arrives as the value itself, with its code. As a broadcast, a worker unpickles it once and not in every pass."""
 
     def __init__(self, value: object) -> None:
         self.pickled = cloudpickle.dumps(value)

@@ -16,9 +16,9 @@ from lacuna.sources.tables import literal_table, read_table
 _BINS = "predictor string, edges array<double>, categories long"
 _ENSEMBLES = (
     "model int, predictors array<string>, fold int, level int, classes long, base double, unit double, "
-    "passes int, split_columns binary, to_right binary, leaf_values binary"
+    "passes int, split_columns binary, offsets binary, to_right binary, leaf_values binary"
 )
-_STEP_TYPES = ("<i8", "u1", "<f8")
+_STEP_TYPES = ("<i8", "<i8", "u1", "<f8")
 
 
 def model_tables(spark: SparkSession, fitted: BoostedModels) -> dict[str, DataFrame]:
@@ -39,8 +39,10 @@ def model_tables(spark: SparkSession, fitted: BoostedModels) -> dict[str, DataFr
 def load_models(spark: SparkSession, folder: str) -> BoostedModels:
     """The models whose :func:`model_tables` lie in a folder. Categories and classes stay there, as tables."""
     binnings = {name: Binning(*binning) for name, *binning in read_table(spark, folder, "bins").collect()}
-    models = {}
-    for row in read_table(spark, folder, "ensembles").orderBy("model", "fold", "level").collect():
+    models, ensembles = {}, read_table(spark, folder, "ensembles")
+    if "offsets" not in ensembles.columns:
+        raise ValueError(f"The models in {folder} were stored in an older form. Fit them again.")
+    for row in ensembles.orderBy("model", "fold", "level").collect():
         model = models.setdefault(row.model, Model({name: binnings[name] for name in row.predictors}, []))
         model.ensembles.append(Ensemble(row.fold, row.level, row.classes, row.base, row.unit, _unpacked(row)))
     codes = CodeBook(Lookup(read_table(spark, folder, "categories")))
@@ -49,11 +51,13 @@ def load_models(spark: SparkSession, folder: str) -> BoostedModels:
 
 def _packed(steps: Step | None) -> tuple:
     if steps is None:
-        return 0, None, None, None
+        return (0,)
     return len(steps.column), *(array.astype(kind).tobytes() for array, kind in zip(steps, _STEP_TYPES))
 
 
 def _unpacked(row: Row) -> Step | None:
     if not row.passes:
         return None
-    return Step(*(np.frombuffer(data, kind).reshape(row.passes, -1) for data, kind in zip(row[-3:], _STEP_TYPES)))
+    column, offsets, to_right, leaf_values = map(np.frombuffer, row[-len(_STEP_TYPES) :], _STEP_TYPES)
+    by_pass = row.passes, -1
+    return Step(column.reshape(by_pass), offsets.reshape(by_pass), to_right, leaf_values.reshape(by_pass))

@@ -17,15 +17,16 @@ from lacuna.operators.slicing import with_row_id
 from lacuna.sources.workspace import materialize
 
 
-def number_categories(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def number_categories(cells: DataFrame, by: Sequence[str], min_rows: int = 1) -> DataFrame:
     """Each group's distinct values of ``category``, with their ``count`` and ``code`` from 0 by code point."""
-    counts = materialize(cells.where(F.isnotnull("category")).groupBy(*by, "category").count())
-    return with_row_id(counts, ["category"], "code", by).withColumn("code", F.col("code") - 1)
+    counts = cells.where(F.isnotnull("category")).groupBy(*by, "category").count()
+    listed = materialize(counts.where(F.col("count") >= min_rows))
+    return with_row_id(listed, ["category"], "code", by).withColumn("code", F.col("code") - 1)
 
 
-def category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature``, ``category`` and ``code`` for every distinct non-null value of the text columns."""
-    return number_categories(text_cells(df, columns), ["feature"]).drop("count")
+def category_dictionary(df: DataFrame, columns: Sequence[str], min_rows: int = 1) -> DataFrame:
+    """``feature``, ``category`` and ``code`` for every non-null value that a text column has in ``min_rows``."""
+    return number_categories(text_cells(df, columns), ["feature"], min_rows).drop("count")
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,7 @@ def impute_boosted_numeric(spark: SparkSession, folder: str) -> DataFrame:
 def impute_boosted_categorical(spark: SparkSession, folder: str) -> DataFrame:
     """The purchase flag and the segment as observed, as boosted classifiers predict them, and completed."""
     blanks = replace(_gaps(spark, folder), targets=["purchase_made", "customer_segment"])
-    return boosted.predict_every_row(blanks).select(
+    return boosted.predict_texts(blanks).select(
         "feature",
         RECORD_KEY,
         F.col("true_text").alias("observed"),

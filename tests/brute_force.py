@@ -35,16 +35,23 @@ def knn_fills(table: pd.DataFrame, feature: str, k: int = 5, among: pd.Series |
     return pd.DataFrame.from_dict(found, orient="index", columns=["donors", "distances", "fill"])
 
 
-def balanced_logistic(predictors: pd.DataFrame, labels: np.ndarray) -> np.ndarray:
-    """Each row's probability at the optimum, found by Newton's method on a dense matrix."""
-    columns = []
-    for _, values in predictors.dropna(axis=1, how="all").items():
+def design_matrix(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """A column of ones, then the rows' z-scores and flags by the training fills, scales and categories."""
+    columns = [np.ones(len(rows))]
+    for name, values in train.dropna(axis=1, how="all").items():
         if values.dtype == object:
-            columns.append(pd.get_dummies(values.fillna(values.mode()[0])))
+            filled = rows[name].fillna(values.mode()[0])
+            columns += [filled == category for category in sorted(values.dropna().unique())]
         else:
             filled = values.fillna(values.median())
-            columns.append((filled - filled.mean()) / (filled.std(ddof=0) if filled.nunique() > 1 else 1))
-    design = np.column_stack([np.ones(len(labels)), *columns]).astype(float)
+            scale = filled.std(ddof=0) if filled.nunique() > 1 else 1
+            columns.append((rows[name].fillna(values.median()) - filled.mean()) / scale)
+    return np.column_stack(columns).astype(float)
+
+
+def balanced_logistic(predictors: pd.DataFrame, labels: np.ndarray, scored: pd.DataFrame | None = None) -> np.ndarray:
+    """The probability of each training row, or each ``scored`` one, at the optimum that dense Newton steps find."""
+    design = design_matrix(predictors, predictors)
     weights = len(labels) / (2 * np.bincount(labels)[labels])
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     coefficients = np.zeros(design.shape[1])
@@ -52,4 +59,4 @@ def balanced_logistic(predictors: pd.DataFrame, labels: np.ndarray) -> np.ndarra
         chances = 1 / (1 + np.exp(-design @ coefficients))
         curvature = design.T * (weights * chances * (1 - chances)) @ design + penalty
         coefficients -= np.linalg.solve(curvature, design.T @ (weights * (chances - labels)) + penalty @ coefficients)
-    return chances
+    return chances if scored is None else 1 / (1 + np.exp(-design_matrix(predictors, scored) @ coefficients))

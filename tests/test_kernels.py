@@ -1,5 +1,6 @@
 """The NumPy code of single tasks, without Spark."""
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lacuna.kernels import kdtree, trees
-from lacuna.kernels.ensemble import Ensemble, Model, predict
+from lacuna.kernels.ensemble import Ensemble, Model, Trainer, predict
 from tests import brute_force
 
 
@@ -47,15 +48,19 @@ def test_the_index_finds_what_comparing_all_rows_finds(donors, k, leaf_rows):
 
 def train(model: Model, parts: list[dict], plan: trees.Settings) -> Model:
     """Boost over blocks the way the Spark job does."""
-    blocks, passes = [], []
+    trainer, blocks, passes = Trainer({0: model}, plan), [], []
     for columns in parts:
         ones = np.ones(len(columns["x"]), int)
-        blocks.append(model.block(pa.table({"fold": ones, "count": ones} | columns), plan.depth))
+        blocks.append(trainer.block(0, pa.table({"fold": ones, "count": ones} | columns)))
+    growths = list(map(trainer.start, blocks))
     for done in range(plan.passes):
-        passes.append(model.choose_steps(list(map(sum, zip(*map(model.histograms, blocks)))), plan, done))
-        blocks = [model.advance(block, passes[-1]) for block in blocks]
-    fitted = model.with_steps(passes)
-    assert fitted.ensembles[0].score(blocks[0]["bins"]) == pytest.approx(trees.Growth(*blocks[0]["growths"][0]).scores)
+        found = [dict(trainer.histograms(*state)) for state in zip(blocks, growths)]
+        sums = {key: reduce(trees.add_histograms, (own[key] for own in found)) for key in found[0]}
+        passes.append(dict(trainer.choose(done, *keyed) for keyed in sums.items()))
+        growths = [trainer.advance(passes[-1], *state) for state in zip(blocks, growths)]
+    fitted = trainer.finish(passes)[0]
+    scores = fitted.ensembles[0].score(trees.Columns(*blocks[0]["columns"]).bins)
+    assert scores == pytest.approx(trees.Growth(*growths[0][0]).scores)
     return fitted
 
 
@@ -120,9 +125,17 @@ def test_blocks_and_weights_change_nothing(problem):
 @pytest.mark.parametrize("categories", [0, 1, 63, 64, 5_000])
 def test_any_number_of_categories_stay_apart_and_an_unknown_one_matches_none(categories):
     binning = trees.Binning(categories=categories)
-    bins = np.column_stack(binning.apply(np.arange(-1, categories)))
-    assert len(np.unique(bins, axis=0)) == categories + 1 and (bins[0] != bins[1:]).all()
-    assert (bins < binning.widths).all() and max(binning.widths) <= trees.MAX_BINS
+    assert binning.apply(np.arange(-1, categories)).tolist() == [categories, *range(categories)]
+    assert binning.width == categories + 1
+
+
+@pytest.mark.parametrize("categories", [6_517, 20_000])
+def test_thousands_of_categories_each_get_their_effect_from_blocks_that_hold_different_ones(categories):
+    effects = np.random.default_rng(0).normal(size=categories)
+    columns = {"x": np.arange(categories), "number": effects, "count": np.full(categories, 90)}
+    halves = [{name: values[half::2] for name, values in columns.items()} for half in (0, 1)]
+    fitted = train(regression(x=trees.Binning(categories=categories)), halves, trees.Settings(20, learning_rate=0.3))
+    assert 1 - np.mean((predicted(fitted, columns) - effects) ** 2) / effects.var() > 0.99
 
 
 @pytest.mark.parametrize("values", [np.repeat([100.0, 0.0], [10, 390]), np.arange(400) / 4], ids=["few", "all"])
