@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.columns import column, is_missing, quoted, role_of
 from lacuna.operators.reshape import with_all_pairs
+from lacuna.operators.wide_correlation import WIDE_COLUMNS, wide_correlations
 
 INDICATOR_PREFIX = "is_missing_"
 MISSING_LABEL = "Missing"
@@ -112,7 +113,16 @@ def gap_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def missingness_correlation(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of the gap flags of every ordered pair; null if a flag is constant."""
+    """The Pearson correlation of the gap flags of every ordered pair; null if a flag is constant.
+
+    In a wide table nearly every row has a pattern of its own, so there :func:`wide_correlations` does the counting.
+    """
+    if len(columns) >= WIDE_COLUMNS:
+        marks = df.select(*(F.when(~is_missing(df, name), 0).alias(name) for name in columns))
+        found = wide_correlations(marks, columns, diagonal=True)
+        orders = F.array_distinct(F.array(F.array("feature_1", "feature_2"), F.array("feature_2", "feature_1")))
+        mirrored = found.select(F.explode(orders).alias("pair"), F.col("missingness_correlation").alias("correlation"))
+        return mirrored.selectExpr("pair[0] AS feature_1", "pair[1] AS feature_2", "correlation")
 
     def cell(first: bool, second: bool) -> Column:
         here = (F.col("missing_1") == first) & (F.col("missing_2") == second)
