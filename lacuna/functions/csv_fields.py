@@ -38,6 +38,10 @@ MISSING_TOKENS = (
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# In a record, text may follow the closing quote, and a quote that does not begin its field is plain text.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_RECORD_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_CLOSED_RECORD = rf"\A{_RECORD_FIELD}(?:,{_RECORD_FIELD})*+\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
@@ -54,6 +58,36 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a line of a record leaves a quoted field open."""
+    from_field_start = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return F.when(line.contains('"'), ~from_field_start.rlike(_CLOSED_RECORD)).otherwise(begins_in_quotes)
+
+
+def record_fields(record: Column | str) -> Column:
+    """The fields of a record that closes all its quotes, as they are written."""
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_RECORD_FIELD}),"))
+    return F.when(F.contains(record, F.lit('"')), quoted_fields).otherwise(F.split(record, ","))
+
+
+def record_values(record: Column | str) -> Column:
+    """What the :func:`record_fields` stand for: without enclosing quotes, and with doubled ones undone."""
+
+    def value(field: Column) -> Column:
+        inside = F.regexp_extract(field, rf"\A{_QUOTED}", 1)
+        joined = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.substr(field, F.length(inside) + 3))
+        return F.when(field.startswith('"'), joined).otherwise(field)
+
+    fields = record_fields(record)
+    return F.when(F.contains(record, F.lit('"')), F.transform(fields, value)).otherwise(fields)
+
+
+def strictly_quoted(record: Column) -> Column:
+    """A record with the same values, written so that :func:`split_fields` accepts it."""
+    escaped = F.transform(record_values(record), lambda value: F.replace(value, F.lit('"'), F.lit('""')))
+    return F.when(record.rlike(_LINE), record).otherwise(F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"')))
+
+
 def without_tokens(text: Column) -> Column:
     """The text, or null if it is exactly a missing-value token."""
     return F.when(~text.isin(*MISSING_TOKENS), text)

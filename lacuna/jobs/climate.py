@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from lacuna.sources.tables import literal_table
 from lacuna.sources.workspace import materialize
 
 
-def run_climate_screening(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_climate_screening(spark: SparkSession, source: str, output: str, date_forms: Sequence[str] = ()) -> DataFrame:
     """Write a summary of all series, and metrics, trends and a zoom of the training ones; return the metrics."""
-    days = ingest_climate_files(spark, source, output)
+    days = ingest_climate_files(spark, source, output, date_forms)
     train = days.where(F.col("split") == "train")
 
     def write_metrics() -> DataFrame:
@@ -36,9 +38,11 @@ def run_climate_screening(spark: SparkSession, source: str, output: str) -> Data
     return run_together(spark, write_metrics, write_views)[0]
 
 
-def run_wind_smoothing(spark: SparkSession, source: str, output: str, signal: str = SIGNAL) -> DataFrame:
+def run_wind_smoothing(
+    spark: SparkSession, source: str, output: str, signal: str = SIGNAL, date_forms: Sequence[str] = ()
+) -> DataFrame:
     """Write each split with a signal's moving averages, the training residuals and zoom; return the metrics."""
-    days = ingest_climate_files(spark, source, output)
+    days = ingest_climate_files(spark, source, output, date_forms)
 
     def write_metrics() -> DataFrame:
         metrics = smoothing_metrics(days, DAILY_FILES, [signal]).drop("variable")
@@ -59,13 +63,15 @@ def run_wind_smoothing(spark: SparkSession, source: str, output: str, signal: st
     return run_together(spark, write_metrics, write_views)[0]
 
 
-def run_climate_pair(spark: SparkSession, train: str, test: str, output: str, signal: str = SIGNAL) -> DataFrame:
+def run_climate_pair(
+    spark: SparkSession, train: str, test: str, output: str, signal: str = SIGNAL, date_forms: Sequence[str] = ()
+) -> DataFrame:
     """Screen and smooth one train and one test file, each a series in file order, undated and repeated days included.
 
     Writes the summary, both metric reports and each file with its averages. Returns one row per figure of the two
     reports; those of a file without rows are null.
     """
-    days = ingest_climate_pair(spark, train, test, output)
+    days = ingest_climate_pair(spark, train, test, output, date_forms)
     case = ["split", "variable", "window_days"]
 
     def write_report(name: str, metrics: DataFrame, cases: list[tuple]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from lacuna.functions.columns import column, feature_columns
-from lacuna.jobs.ingest import POSITION, ingest_customer_files
+from lacuna.jobs.ingest import ingest_customer_files, without_position
 from lacuna.jobs.notes import write_notes
 from lacuna.models.predictability import best_auc, missingness_predictability
 from lacuna.operators.correlation import correlation_matrix
@@ -26,9 +26,10 @@ def run_missingness_analysis(
     output: str,
     schema: StructType | None = trial.RECORD_SCHEMA,
     types: Mapping[str, DataType] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Ingest raw files, inferring their schema if it is None, and :func:`analyse_missingness` of the records."""
-    records = ingest_customer_files(spark, source, output, schema, types).drop(*POSITION)
+    records = without_position(ingest_customer_files(spark, source, output, schema, types, multiline))
     return analyse_missingness(records, "customer_id", output)
 
 

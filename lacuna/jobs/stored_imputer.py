@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.imputation.boosted import BoostedImputer
-from lacuna.jobs.ingest import POSITION, ingest_customer_files
+from lacuna.jobs.ingest import ingest_customer_files, without_position
 from lacuna.sources.tables import write_table
 
 
@@ -18,5 +18,5 @@ def fit_imputer(spark: SparkSession, table: str, key: str, imputer: str) -> Data
 
 def apply_imputer(spark: SparkSession, source: str, imputer: str, output: str) -> DataFrame:
     """Ingest raw customer files, complete them with a stored imputer, and write and return them as ``completed``."""
-    records = ingest_customer_files(spark, source, output).drop(*POSITION)
+    records = without_position(ingest_customer_files(spark, source, output))
     return write_table(BoostedImputer.load(spark, imputer).complete(records, "customer_id"), output, "completed")

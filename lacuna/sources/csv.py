@@ -5,17 +5,23 @@ For deliveries whose malformed lines must be accounted for one by one, see :mod:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lacuna.functions.columns import column, is_floating, present
-from lacuna.functions.csv_fields import parse_as, parse_number, without_tokens
+from lacuna.functions.columns import column, present, unused_name
+from lacuna.functions.csv_fields import parse_as, parse_number, record_values, without_tokens
+from lacuna.functions.dates import DATE_FORMS
+from lacuna.operators.dates import DATE_FAULT, DATE_FORM, PARSED_AT, infer_date_forms, parse_dates
+from lacuna.operators.reshape import stack_labelled
 from lacuna.session import run_together
 from lacuna.sources.files import require_replaceable
+from lacuna.sources.lines import REJECT_REASON
+from lacuna.sources.records import ACCEPTED, HEADER, malformed_records, read_records, record_files
+from lacuna.sources.tables import stage
 from lacuna.sources.workspace import materialize
 
 _DIALECT = {
@@ -39,38 +45,50 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     Without a schema, a column gets the first of bigint, double and boolean that fits all its present values,
     and is text otherwise. With one, fields are taken by position and a value that does not fit is null.
-    ``multiline`` allows line breaks inside quotes, at the price that a file cannot be split among tasks.
+    ``multiline`` allows line breaks inside quotes, and still shares a large file among tasks; a record that is
+    unclosed or longer than its header is then an error.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    if schema is not None:
-        reader = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
-    raw = reader.csv(path)
-    text = raw.withColumns({name: without_tokens(column(name)) for name in raw.columns})
-    fields = _infer_schema(text) if schema is None else schema
-    return text.withColumns({field.name: parse_as(column(field.name), field.dataType) for field in fields})
+    text = _read_text(spark, path, None if schema is None else schema.names, multiline)
+    return _typed(text, _infer_schema(text) if schema is None else schema)
 
 
 def read_time_series(
-    spark: SparkSession, paths_by_split: Mapping[str, str], date_column: str = "date", split_column: str = "split"
+    spark: SparkSession,
+    paths_by_split: Mapping[str, str],
+    date_column: str = "date",
+    split_column: str = "split",
+    forms: Sequence[str] = DATE_FORMS,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read the CSV files of each split into one table with a parsed date and the split's name."""
-    date = parse_as(column(date_column).cast("string"), T.DateType())
-    splits = [
-        read_csv(spark, path).withColumns({date_column: date, split_column: F.lit(split)})
-        for split, path in paths_by_split.items()
-    ]
-    return reduce(DataFrame.unionByName, splits)
+    """Read the CSV files of each split into one table with a parsed date and the split's name.
+
+    Each split's dates are read in the one of ``forms`` that fits most of them, as timestamps if any has a time. Dates
+    that could be read in two ways, or that do not fit the form, raise a ``ValueError``; fewer forms settle the former.
+    To set such rows aside instead, see :func:`lacuna.jobs.partner_files.ingest_dated_files`.
+    """
+    splits = {split: _read_text(spark, path, None, multiline) for split, path in paths_by_split.items()}
+    text = stack_labelled(splits, split_column)
+    inferred = materialize(infer_date_forms(text, date_column, [split_column], forms))
+    verdicts = inferred.collect()
+    for found in verdicts:
+        if found[DATE_FAULT] or found.fitting_values < found.date_values:
+            fault = found[DATE_FAULT] or f"{found.date_values - found.fitting_values} are not {found[DATE_FORM]}"
+            raise ValueError(f"Cannot read the dates of {paths_by_split[found[split_column]]}: {fault}.")
+    date = F.col(PARSED_AT).cast("timestamp_ntz" if any(found.have_times for found in verdicts) else "date")
+    dated = parse_dates(text, date_column, inferred, [split_column], forms).withColumn(date_column, date)
+    others = [field for field in _infer_schema(text) if field.name not in (date_column, split_column)]
+    return _typed(dated, others).select(*map(column, text.columns[1:]), column(split_column))
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace a folder of headed UTF-8 CSV files. Null, NaN and empty text all become an empty field.
 
-    A sorted table keeps its order: its part files, taken by name, follow one another.
+    Nested values are written as JSON. A sorted table keeps its order: its part files follow one another by name.
     """
-    floats = [field.name for field in df.schema if is_floating(field.dataType)]
-    without_nan = df.withColumns({name: present(df, name) for name in floats})
+    numbered = df.toDF(*(f"_{position}" for position in range(len(df.columns))))
+    flat = numbered.select(*(_as_field(numbered, field) for field in numbered.schema)).toDF(*df.columns)
     require_replaceable(df.sparkSession, folder)
-    without_nan.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder)
+    flat.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder)
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str) -> None:
@@ -109,6 +127,39 @@ def export_query(spark: SparkSession, sql: str, folder: str) -> DataFrame:
     return export(spark.sql(sql), folder)
 
 
+def _as_field(df: DataFrame, field: T.StructField) -> Column:
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+        return F.to_json(field.name)
+    return F.col(field.name).cast("string") if isinstance(field.dataType, T.NullType) else present(df, field.name)
+
+
+def _read_text(spark: SparkSession, path: str, names: Sequence[str] | None, multiline: bool) -> DataFrame:
+    """The fields as text, null where they are missing, under the given names or else those of the first header."""
+    if multiline:
+        raw = _fields_of_records(stage(read_records(spark, path)), names)
+    else:
+        schema = None if names is None else T.StructType([T.StructField(name, T.StringType()) for name in names])
+        raw = spark.read.options(**_DIALECT).csv(path, schema)
+    return raw.withColumns({name: without_tokens(column(name)) for name in raw.columns})
+
+
+def _fields_of_records(records: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    file, values = record_files(records), record_values("record_text").alias("values")
+    if bad := malformed_records(records).select(*file, "line_no", REJECT_REASON).first():
+        raise ValueError(f"Line {bad.line_no} of {bad[0]} cannot be read: {bad[REJECT_REASON]}.")
+    if names is None:
+        names = []
+        for (headings,) in records.where(F.col("status") == HEADER).orderBy(*file).select(values).take(1):
+            for heading in headings:
+                names.append(unused_name(heading, names))
+    rows = records.where(F.col("status") == ACCEPTED).select(values)
+    return rows.select(*(F.get("values", position).alias(name) for position, name in enumerate(names)))
+
+
+def _typed(text: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
+    return text.withColumns({field.name: parse_as(column(field.name), field.dataType) for field in fields})
+
+
 def _infer_schema(text: DataFrame) -> T.StructType:
     def fits(name: str) -> Column:
         value = column(name)

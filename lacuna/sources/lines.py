@@ -1,7 +1,7 @@
 """Raw CSV deliveries as tables of numbered lines, so that every line is accounted for.
 
 A line table has ``line_no`` (from 1), ``line_text`` and any columns that name the file. Line 1 is the header,
-and no record spans lines.
+and no record spans lines. For files in which they do, see :mod:`lacuna.sources.records`.
 """
 
 from __future__ import annotations
@@ -24,16 +24,27 @@ REJECT_REASON = "reject_reason"
 LAYOUT = "_layout"
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def is_line_table(location: str) -> bool:
+    """Whether a location names a stored line table rather than text files."""
+    return location.rstrip("/").endswith(".parquet")
+
+
+def file_columns_of(lines: DataFrame) -> list[str]:
+    """The columns that name a line's file."""
+    return [name for name in lines.columns if name not in ("line_no", "line_text")]
+
+
+def read_lines(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
     """The line table at a location: a stored one if it ends in ``.parquet``, else that of the text files there.
 
     Large text files are read once, in blocks, by many tasks. Each task counts the lines as they pass, and the
     blocks' sizes turn those counts into line numbers, so the text is neither sorted nor shuffled by file.
+    Without a ``line_end``, a line feed, a carriage return or both end a line.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if is_line_table(location):
         return spark.read.parquet(location)
     block = ["file_name", "block_start"]
-    text = spark.read.text(location, recursiveFileLookup=True).select(
+    text = spark.read.text(location, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
