@@ -8,11 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, StringType
 
+from lacuna.functions.dates import DATE_FORMS
 from lacuna.jobs.climate import run_climate_pair, run_climate_screening, run_wind_smoothing
-from lacuna.jobs.database import export_sql, run_customer_database
+from lacuna.jobs.database import database_profile, export_sql, restore_database, run_customer_database
 from lacuna.jobs.imputation import run_imputation_evaluation
 from lacuna.jobs.missingness import run_missingness_analysis
+from lacuna.jobs.partner_files import ingest_dated_files, split_records
 from lacuna.jobs.resumable import STAGES, impute_and_publish
+from lacuna.jobs.stored_classifiers import apply_classifiers, fit_classifiers
 from lacuna.jobs.stored_imputer import apply_imputer, fit_imputer
 from lacuna.plans.catalog import named_queries, run_query
 from lacuna.schemas import climate, trial
@@ -29,6 +32,8 @@ ARGUMENTS = {
     "table": "the Parquet table to learn from",
     "key": "its unique integer column",
     "imputer": "the folder of the stored models",
+    "classifiers": "the location of the stored classifiers",
+    "records": "the Parquet table to score",
 }
 
 
@@ -66,18 +71,41 @@ def build_parser() -> argparse.ArgumentParser:
             help="take the columns from the files instead of expecting those of the customer trial",
         )
         study.add_argument("--types", type=column_types, help="with --infer-schema, e.g. Sales=double,Zip=string")
+        study.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     database = add("database", run_customer_database, "Load raw and completed records into keyed tables and report.")
     database.add_argument("--completed-copy", required=True, help="a copy from the imputation job, as CSV or .parquet")
-    add("sql", export_sql, "Run a query over the published tables and export it as CSV.", "database", "sql", "output")
+    for reader in (
+        add("sql", export_sql, "Export a query over the published tables as CSV.", "database", "sql", "output"),
+        add("tables", database_profile, "Show the size and gaps of the published tables.", "database"),
+    ):
+        reader.add_argument("--version", type=int, help="the number of an earlier load, from 1")
+    restore = add("restore", restore_database, "Make an earlier load the current one again.", "database")
+    restore.add_argument("version", type=int, help="the number of that load, from 1")
+    add("records", split_records, "Find the records of CSV files whose quoted fields hold line breaks.")
+    dates = add("dates", ingest_dated_files, "Parse a date column that each file writes in a form of its own.")
+    dates.add_argument("--date-column", default="date", help="its heading")
+    dates.add_argument("--forms", nargs="+", default=DATE_FORMS, help="the forms to try, such as dd/MM/yyyy")
+    add("fit-classifiers", fit_classifiers, "Fit and store models of the gaps.", "table", "key", "classifiers")
+    scoring = ("records", "key", "classifiers", "output")
+    add("apply-classifiers", apply_classifiers, "Score records with the stored models of the gaps.", *scoring)
     add("fit-imputer", fit_imputer, "Fit a boosted model per feature and store them.", "table", "key", "imputer")
     add("apply-imputer", apply_imputer, "Complete customer files with stored models.", "source", "imputer", "output")
     resumable = add("impute-and-publish", impute_and_publish, "Impute, load and report, resuming an earlier run.")
     resumable.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage to run")
-    add("screening", run_climate_screening, "Find which variable of each station is noisiest around its trend.")
+    screening = add("screening", run_climate_screening, "Find each station's noisiest variable.")
     smoothing = add("smoothing", run_wind_smoothing, "Smooth a variable with centred 7, 14 and 30-row averages.")
     pair = add("climate-pair", run_climate_pair, "Screen and smooth two files in row order.", "train", "test", "output")
     for job in (smoothing, pair):
         job.add_argument("--signal", choices=climate.VARIABLES, default=climate.SIGNAL, help="the variable to smooth")
+    for job in (screening, smoothing, pair):
+        job.add_argument(
+            "--any-dates",
+            dest="date_forms",
+            action="store_const",
+            const=DATE_FORMS,
+            default=(),
+            help="allow times, and infer each file's form among " + ", ".join(DATE_FORMS),
+        )
 
     queries = named_queries()
     query = commands.add_parser(

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.functions.columns import is_missing, named
 from lacuna.jobs import trial_reports as reports
 from lacuna.jobs.handover import read_completed_copy
 from lacuna.jobs.ingest import ingest_customer_files
@@ -22,8 +23,11 @@ from lacuna.operators.relational import join_on_key, normalize_entities
 from lacuna.operators.reshape import nan_to_null, stack_labelled
 from lacuna.schemas.trial import CONSTRAINTS, CUSTOMERS, FEATURES, IMPUTED, METHODS, RAW_TABLES, RESULTS
 from lacuna.session import run_together
-from lacuna.sources.csv import export, export_query
-from lacuna.sources.tables import literal_table, publish_tables, read_table, write_table
+from lacuna.sources.buckets import Table
+from lacuna.sources.csv import export
+from lacuna.sources.snapshots import Snapshot, publish_tables
+from lacuna.sources.tables import literal_table, write_table
+from lacuna.sources.versions import Versions
 
 Tables = Mapping[str, DataFrame]
 
@@ -35,11 +39,11 @@ class Report(NamedTuple):
     """A standard report: its folder, how it is computed from the tables, and the order it is exported in."""
 
     folder: str
-    compute: Callable[[Tables], DataFrame]
+    compute: Callable[[Mapping[str, Table]], DataFrame]
     order: Sequence[str] = ()
     descending: Sequence[str] = ()
 
-    def export(self, tables: Tables, output: str) -> DataFrame:
+    def export(self, tables: Mapping[str, Table], output: str) -> DataFrame:
         return export(self.compute(tables), f"{output}/{self.folder}", report_order(self.order, self.descending))
 
 
@@ -82,9 +86,10 @@ def run_customer_database(spark: SparkSession, source: str, completed_copy: str,
 
     Returns one row per customer, joined from the published tables.
     """
-    tables = load_database(spark, source, completed_copy, output)
+    published = load_database(spark, source, completed_copy, output)
+    tables = published.stored
     export_reports(tables, output)
-    write_notes(spark, output, {"Rows per table": dict(constraints.table_row_counts(tables).collect())})
+    write_notes(spark, output, {"Rows per table": dict(constraints.table_row_counts(published).collect())})
     imputed = reports.with_method_names(tables[IMPUTED], tables[METHODS]).select(
         "customer_id",
         "imputed_result_id",
@@ -96,7 +101,7 @@ def run_customer_database(spark: SparkSession, source: str, completed_copy: str,
     )
 
 
-def load_database(spark: SparkSession, source: str, completed_copy: str, output: str) -> dict[str, DataFrame]:
+def load_database(spark: SparkSession, source: str, completed_copy: str, output: str) -> Snapshot:
     """Publish raw customer files and a copy that :func:`read_completed_copy` reads.
 
     A copy with more records than there are customers breaks a foreign key, and so is refused.
@@ -105,15 +110,12 @@ def load_database(spark: SparkSession, source: str, completed_copy: str, output:
     return publish_database(records, {STORED_METHOD: read_completed_copy(spark, completed_copy)}, output)
 
 
-def export_sql(spark: SparkSession, database: str, sql: str, output: str) -> DataFrame:
+def export_sql(spark: SparkSession, database: str, sql: str, output: str, version: int | None = None) -> DataFrame:
     """Run a query over the four tables published in ``database``, export its result as CSV, and return it.
 
-    Only queries are accepted, so the tables cannot change.
+    Only queries are accepted, so the tables cannot change. They all come from one load: the latest, or ``version``.
     """
-    for name in CONSTRAINTS:
-        read_table(spark, database, name).createOrReplaceTempView(name)
-    # A statement that opens with a parenthesis parses as a query or not at all.
-    return export_query(spark, f"({sql.strip().rstrip(';')}\n)", output)
+    return export(Snapshot.open(spark, database, version).query(sql), output)
 
 
 def raw_tables(records: DataFrame) -> dict[str, DataFrame]:
@@ -132,29 +134,63 @@ def imputed_version_tables(spark: SparkSession, copies: Mapping[str, DataFrame])
     return {METHODS: methods, IMPUTED: nan_to_null(rows)}
 
 
-def publish_database(records: DataFrame, copies: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Replace the four tables, or raise before touching any if a constraint would be broken."""
-    spark = records.sparkSession
-    tables = raw_tables(records) | imputed_version_tables(spark, copies)
-    constraints.require_valid(tables, CONSTRAINTS)
-    return publish_tables(spark, tables, output)
+def publish_database(records: DataFrame, copies: Mapping[str, DataFrame], output: str) -> Snapshot:
+    """Split flat records and their completed copies into the four tables, and :func:`replace_database` with them."""
+    return replace_database(raw_tables(records) | imputed_version_tables(records.sparkSession, copies), output)
+
+
+def replace_database(tables: Tables, location: str, on_written: Callable[[str], None] | None = None) -> Snapshot:
+    """Replace the four tables all or nothing, bucketed by customer.
+
+    Raises before writing anything if a constraint would be broken. After a failure at any later point, readers still
+    find the four tables of the load before, and the call can simply be repeated.
+    """
+    ordered = {name: nan_to_null(tables[name]) for name in CONSTRAINTS}
+    constraints.require_valid(ordered, CONSTRAINTS)
+    return publish_tables(tables[CUSTOMERS].sparkSession, ordered, location, reports.KEY, on_written)
+
+
+def restore_database(spark: SparkSession, database: str, version: int) -> DataFrame:
+    """Make an earlier load the current one again, and return its :func:`database_profile`."""
+    Versions(spark, database).restore(version)
+    return database_profile(spark, database)
+
+
+def database_profile(spark: SparkSession, database: str, version: int | None = None) -> DataFrame:
+    """Per ``table_name`` of one load: its ``rows``, ``missing_cells``, and the range of its primary key."""
+
+    def profile(table: DataFrame, key: str) -> DataFrame:
+        gaps = sum(F.count_if(is_missing(table, name)) for name in table.columns)
+        figures = {"rows": F.count("*"), "missing_cells": gaps, "min_key": F.min(key), "max_key": F.max(key)}
+        return table.agg(*named(figures))
+
+    tables = Snapshot.open(spark, database, version)
+    return stack_labelled({name: profile(tables[name], CONSTRAINTS[name].primary_key) for name in tables}, "table_name")
+
+
+def checked_tables(staged: Tables) -> dict[str, DataFrame]:
+    """The staged rows that keep the constraints."""
+    return {name: constraints.accepted_rows(rows) for name, rows in _screened(staged).items()}
 
 
 def publish_with_quarantine(staged: Tables, output: str) -> DataFrame:
     """Replace the four tables by the staged rows that keep the constraints, and account for all others."""
-    spark = staged[CUSTOMERS].sparkSession
-    screened = constraints.screen_tables({name: staged[name] for name in CONSTRAINTS}, CONSTRAINTS)
+    spark, screened = staged[CUSTOMERS].sparkSession, _screened(staged)
     accepted = {name: constraints.accepted_rows(rows) for name, rows in screened.items()}
     published, _ = run_together(
         spark,
-        lambda: publish_tables(spark, accepted, output),
+        lambda: publish_tables(spark, accepted, output, reports.KEY),
         lambda: write_table(constraints.quarantine(screened), output, QUARANTINE),
     )
     sizes = constraints.table_row_counts(published).withColumnRenamed("rows", "published_rows")
     return constraints.screening_counts(screened).join(sizes, "table_name")
 
 
-def export_reports(tables: Tables, output: str) -> None:
+def export_reports(tables: Mapping[str, Table], output: str) -> None:
     """Write the five standard reports as CSV."""
     exports = [partial(report.export, tables, output) for report in REPORTS.values()]
-    run_together(tables[CUSTOMERS].sparkSession, *exports)
+    run_together(tables[METHODS].sparkSession, *exports)
+
+
+def _screened(staged: Tables) -> dict[str, DataFrame]:
+    return constraints.screen_tables({name: staged[name] for name in CONSTRAINTS}, CONSTRAINTS)

@@ -6,7 +6,8 @@ still matches, Spark finished every one of its outputs, and no stage before it h
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Mapping
+from functools import cache, partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from lacuna.schemas import trial
 from lacuna.sources import files
 from lacuna.sources.csv import read_export
 from lacuna.sources.lines import read_lines
+from lacuna.sources.snapshots import Snapshot
 from lacuna.sources.tables import literal_table, read_table, table_path
+from lacuna.sources.versions import Versions
 
 IMPUTE, PUBLISH, REPORT = STAGES = ("impute", "publish", "report")
 
@@ -45,7 +48,7 @@ def impute_and_publish(spark: SparkSession, source: str, output: str, stop_after
     work = {
         IMPUTE: lambda: write_completed_copies(records(), "customer_id", output),
         PUBLISH: lambda: publish_database(records(), {STORED_METHOD: stored(copy_name(STORED_METHOD))}, output),
-        REPORT: lambda: export_reports({name: stored(name) for name in trial.CONSTRAINTS}, output),
+        REPORT: lambda: export_reports(Snapshot.open(spark, output).stored, output),
     }
     # Last stage first: a stop in between must not leave a later stage marked as finished behind an earlier one.
     for stage in reversed(STAGES[finished:]):
@@ -56,20 +59,28 @@ def impute_and_publish(spark: SparkSession, source: str, output: str, stop_after
 
     listing, contents = [], {}
     for position, stage in enumerate(stages):
-        for name, path in _outputs(output, stage).items():
-            listing.append((stage, name, position < finished))
-            contents[name] = read_export(spark, path) if stage == REPORT else spark.read.parquet(path)
+        written = _read_back(spark, output, stage)
+        listing += [(stage, name, position < finished) for name in written]
+        contents.update(written)
     sizes = table_row_counts(contents).withColumnRenamed("table_name", "output")
     outputs = literal_table(spark, listing, "stage string, output string, reused boolean")
     return outputs.join(sizes, "output").select("stage", "output", "rows", "reused")
 
 
-def _outputs(output: str, stage: str) -> dict[str, str]:
-    return {
-        IMPUTE: {method: table_path(output, copy_name(method)) for method in METHODS},
-        PUBLISH: {table: table_path(output, table) for table in trial.CONSTRAINTS},
-        REPORT: {name: f"{output}/{report.folder}" for name, report in REPORTS.items()},
-    }[stage]
+def _outputs(spark: SparkSession, output: str, stage: str) -> dict[str, str]:
+    if stage == IMPUTE:
+        return {method: table_path(output, copy_name(method)) for method in METHODS}
+    if stage == REPORT:
+        return {name: f"{output}/{report.folder}" for name, report in REPORTS.items()}
+    load = Versions(spark, output).open()
+    return {table: table_path(load.folder, table) for table in trial.CONSTRAINTS}
+
+
+def _read_back(spark: SparkSession, output: str, stage: str) -> Mapping[str, DataFrame]:
+    if stage == PUBLISH:
+        return Snapshot.open(spark, output)
+    read = partial(read_export, spark) if stage == REPORT else spark.read.parquet
+    return {name: read(path) for name, path in _outputs(spark, output, stage).items()}
 
 
 def _marker(output: str, stage: str) -> str:
@@ -78,7 +89,9 @@ def _marker(output: str, stage: str) -> str:
 
 def _is_finished(spark: SparkSession, output: str, stage: str, fingerprint: str) -> bool:
     marked = files.read_text(spark, _marker(output, stage)) == fingerprint
-    return marked and all(files.is_complete(spark, path) for path in _outputs(output, stage).values())
+    if not marked or stage == PUBLISH and not Versions(spark, output).numbers():
+        return False
+    return all(files.is_complete(spark, path) for path in _outputs(spark, output, stage).values())
 
 
 def _fingerprint(lines: DataFrame) -> str:

@@ -2,6 +2,7 @@
 
 Staged ids may repeat on both sides of a join, and every pairing counts. So that a hot id costs its rows and
 not their square, each side is first reduced to counts and sums per id, and those are multiplied.
+On published tables, which are bucketed by that id, neither step needs a shuffle.
 """
 
 from __future__ import annotations
@@ -13,60 +14,84 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.columns import is_missing, named, present, rows_of
 from lacuna.operators.drift import OBSERVED_ONLY, observed_value
-from lacuna.operators.joins import attach
-from lacuna.operators.relational import first_matches
+from lacuna.operators.joins import Lookup
+from lacuna.operators.relational import first_matches, join_on_key
 from lacuna.operators.reshape import nan_to_null
 from lacuna.schemas.trial import CUSTOMER_FEATURES, FEATURES, MEASURES, RESULT_FEATURES
+from lacuna.sources.buckets import Table, all_rows
 
 KEY = "customer_id"
 SATISFACTION = "customer_satisfaction_after"
 SPOT_CHECK_ROWS = 20
 
 
-def with_method_names(imputed: DataFrame, methods: DataFrame) -> DataFrame:
+def with_method_names(imputed: Table, methods: DataFrame) -> Table:
     """The imputed rows of known methods, with the name as ``method``."""
-    return attach(imputed, methods.withColumnRenamed("method_name", "method"), ["method_id"], "inner")
+    names = Lookup.of(methods.withColumnRenamed("method_name", "method"))
+    return imputed.transform(lambda rows: names.attach_to(rows, ["method_id"], "inner"))
 
 
-def customers_by_group(customers: DataFrame) -> DataFrame:
+def customers_by_group(customers: Table) -> DataFrame:
     """The number of customers per trial group, the null group included."""
-    return customers.groupBy("group_name").agg(F.count("*").alias("customers"))
+    return all_rows(customers).groupBy("group_name").agg(F.count("*").alias("customers"))
 
 
-def sales_change_by_segment(customers: DataFrame, results: DataFrame) -> DataFrame:
+def sales_change_by_segment(customers: Table, results: Table) -> DataFrame:
     """Average sales per segment. The change covers results with both figures, so it is no difference of averages."""
     return _sales_by_segment(customers, results).drop("pairs")
 
 
-def purchase_counts_by_group(customers: DataFrame, results: DataFrame) -> DataFrame:
+def purchase_counts_by_group(customers: Table, results: Table) -> DataFrame:
     """The number of results per trial group and purchase flag, where both are known."""
-    members = customers.dropna(subset=["group_name"]).groupBy(KEY, "group_name").agg(F.count("*").alias("members"))
-    purchases = results.dropna(subset=["purchase_made"]).groupBy(KEY, "purchase_made").count()
+    sides = [_counted(customers, "group_name", "members"), _counted(results, "purchase_made", "count")]
     matches = F.sum(F.col("members") * F.col("count")).alias("rows")
-    return members.join(purchases, KEY).groupBy("group_name", "purchase_made").agg(matches)
+    return join_on_key(sides, KEY).groupBy("group_name", "purchase_made").agg(matches)
 
 
 def rows_missing_value(
-    customers: DataFrame, results: DataFrame, column: str = SATISFACTION, n: int = SPOT_CHECK_ROWS
+    customers: Table, results: Table, column: str = SATISFACTION, n: int = SPOT_CHECK_ROWS
 ) -> DataFrame:
     """The first ``n`` whole records whose result lacks the column."""
-    lacking = nan_to_null(results.where(is_missing(results, column)).select(KEY, *RESULT_FEATURES))
-    return first_matches([customers.select(KEY, *CUSTOMER_FEATURES), lacking], KEY, n)
+
+    def lacking(rows: DataFrame) -> DataFrame:
+        return nan_to_null(rows.where(is_missing(rows, column)).select(KEY, *RESULT_FEATURES))
+
+    described = customers.transform(lambda rows: rows.select(KEY, *CUSTOMER_FEATURES))
+    return first_matches([described, results.transform(lacking)], KEY, n)
 
 
 def raw_vs_imputed(
-    customers: DataFrame,
-    results: DataFrame,
-    named_copies: DataFrame,
+    customers: Table,
+    results: Table,
+    named_copies: Table,
     method: str,
     column: str = SATISFACTION,
     n: int = SPOT_CHECK_ROWS,
 ) -> DataFrame:
     """The first ``n`` gaps of a result column beside the values that one method put there."""
-    raw = results.where(is_missing(results, column)).select(KEY, present(results, column).alias(f"raw_{column}"))
-    filled = present(named_copies, column).alias(f"{method}_imputed_{column}")
-    imputed = named_copies.where(F.col("method") == method).select(KEY, filled)
-    return first_matches([customers.select(KEY), raw, imputed], KEY, n)
+
+    def gaps(rows: DataFrame) -> DataFrame:
+        return rows.where(is_missing(rows, column)).select(KEY, present(rows, column).alias(f"raw_{column}"))
+
+    def fills(rows: DataFrame) -> DataFrame:
+        filled = present(rows, column).alias(f"{method}_imputed_{column}")
+        return rows.where(F.col("method") == method).select(KEY, filled)
+
+    known = customers.transform(lambda rows: rows.select(KEY))
+    return first_matches([known, results.transform(gaps), named_copies.transform(fills)], KEY, n)
+
+
+def filled_measures(customers: Table, results: Table, named_copies: Table) -> DataFrame:
+    """Every missing measure of every result, once per imputed row of its customer, with the ``fill`` found there."""
+    gaps = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in MEASURES)))
+    fills = F.create_map(*(part for name in MEASURES for part in (F.lit(name), F.col(name)))).alias("fills")
+    sides = [
+        customers.transform(lambda rows: rows.select(KEY, "group_name")),
+        results.transform(lambda rows: nan_to_null(rows).select(KEY, "result_id", F.explode(gaps).alias("feature"))),
+        named_copies.transform(lambda rows: nan_to_null(rows).select(KEY, "imputed_result_id", "method", fills)),
+    ]
+    cell = [KEY, "result_id", "imputed_result_id", "group_name", "method", "feature"]
+    return join_on_key(sides, KEY).select(*cell, F.col("fills")[F.col("feature")].alias("fill"))
 
 
 def sales_change_by_method(customers: DataFrame, results: DataFrame, named_copies: DataFrame) -> DataFrame:
@@ -119,21 +144,27 @@ def _sales(df: DataFrame) -> dict[str, Column]:
     return {"before": before, "after": after, "change": after - before}
 
 
-def _sales_by_segment(customers: DataFrame, results: DataFrame) -> DataFrame:
+def _counted(table: Table, name: str, count: str) -> Table:
+    """Per customer and non-null value of a column, the number of rows."""
+    return table.transform(lambda rows: rows.dropna(subset=[name]).groupBy(KEY, name).agg(F.count("*").alias(count)))
+
+
+def _sales_by_segment(customers: Table, results: Table) -> DataFrame:
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(KEY).agg(
+            *(F.sum(value).alias(f"{name}_sum") for name, value in _sales(rows).items()),
+            *(F.count(value).alias(f"{name}_count") for name, value in _sales(rows).items()),
+        )
+
     def over_matches(total: str) -> Column:
         return F.sum(F.col("count") * F.col(total))
 
-    sales = _sales(results)
-    totals = results.groupBy(KEY).agg(
-        *(F.sum(value).alias(f"{name}_sum") for name, value in sales.items()),
-        *(F.count(value).alias(f"{name}_count") for name, value in sales.items()),
-    )
     averages = {
-        f"avg_sales_{name}": F.try_divide(over_matches(f"{name}_sum"), over_matches(f"{name}_count")) for name in sales
+        f"avg_sales_{name}": F.try_divide(over_matches(f"{name}_sum"), over_matches(f"{name}_count"))
+        for name in ("before", "after", "change")
     }
-    segments = customers.dropna(subset=["customer_segment"]).groupBy(KEY, "customer_segment").count()
-    matched = segments.join(totals, KEY).groupBy("customer_segment")
-    return matched.agg(*named(averages), over_matches("change_count").alias("pairs"))
+    matched = join_on_key([_counted(customers, "customer_segment", "count"), results.transform(totals)], KEY)
+    return matched.groupBy("customer_segment").agg(*named(averages), over_matches("change_count").alias("pairs"))
 
 
 def _held(table: DataFrame, features: list[str], rows: str, by: Sequence[str] = (), prefix: str = "held_") -> DataFrame:

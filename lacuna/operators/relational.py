@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lacuna.functions.columns import column
 from lacuna.operators.ordering import first_rows
+from lacuna.sources.buckets import Table, part_by_part
 from lacuna.sources.workspace import materialize
 
 
@@ -24,19 +25,27 @@ def normalize_entities(df: DataFrame, key: str, tables: Mapping[str, Sequence[st
     }
 
 
-def join_on_key(tables: Sequence[DataFrame], key: str) -> DataFrame:
-    """The inner join of tables that share a key. Repeated keys multiply and null keys match nothing."""
-    return reduce(lambda left, right: left.join(right, key), tables)
+def join_on_key(tables: Sequence[Table], key: str) -> DataFrame:
+    """The inner join of tables that share a key. Repeated keys multiply and null keys match nothing.
+
+    Tables that were bucketed together by that key are joined where they lie, without a shuffle.
+    """
+    return part_by_part(lambda parts: reduce(lambda left, right: left.join(right, key), parts), tables, key)
 
 
-def first_matches(tables: Sequence[DataFrame], key: str, n: int = 20) -> DataFrame:
+def first_matches(tables: Sequence[Table], key: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of :func:`join_on_key`, ordered by all its columns from left to right, nulls first.
 
     The full join, which is quadratic in a repeated key, is never formed. Only the ``n`` lowest keys that all
     tables share can matter, and of each table only its first ``n`` rows with those keys.
     """
-    shared = join_on_key([table.select(key).distinct() for table in tables], key)
-    lowest = F.broadcast(materialize(first_rows(shared, [key], n)))
-    heads = [table.join(lowest, key, "left_semi") for table in tables]
-    matches = join_on_key([first_rows(head, head.columns, n) for head in heads], key)
+
+    def early_matches(parts: Sequence[DataFrame]) -> DataFrame:
+        shared = join_on_key([part.select(key).distinct() for part in parts], key)
+        lowest = F.broadcast(materialize(first_rows(shared, [key], n)))
+        heads = [part.join(lowest, key, "left_semi") for part in parts]
+        first, *others = (first_rows(head, head.columns, n) for head in heads)
+        return join_on_key([first, *map(F.broadcast, others)], key)
+
+    matches = part_by_part(early_matches, tables, key)
     return first_rows(matches, matches.columns, n)

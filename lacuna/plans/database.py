@@ -13,6 +13,8 @@ from lacuna.operators.relational import join_on_key
 from lacuna.operators.slicing import with_row_id
 from lacuna.plans import inputs
 from lacuna.schemas.trial import CONSTRAINTS, CUSTOMERS, FEATURES, IMPUTED, METHODS, RESULTS, STAGED_NAMES
+from lacuna.sources.buckets import Table
+from lacuna.sources.snapshots import Snapshot
 from lacuna.sources.tables import write_tables
 from lacuna.sources.workspace import materialize, new_folder
 from lacuna.streaming.replay import deliveries_by_time
@@ -66,11 +68,23 @@ def publish_checked_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_sql_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the checked tables, then export by SQL how satisfaction changed per method and group."""
-    database = new_folder(spark, "published")
-    publish_with_quarantine(inputs.staged(spark, folder), database)
+    database = inputs.published(spark, folder)
     return export_sql(spark, database, SATISFACTION_CHANGE_BY_METHOD, new_folder(spark, "report"))
 
 
+def published_sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the checked tables in buckets, then join them without a shuffle for each segment's average sales."""
+    tables = _published(spark, folder)
+    return trial_reports.sales_change_by_segment(tables[CUSTOMERS], tables[RESULTS])
+
+
+def published_fills(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish likewise, then join all three tables to list every missing measure beside each method's fill."""
+    tables = _published(spark, folder)
+    copies = trial_reports.with_method_names(tables[IMPUTED], tables[METHODS])
+    return trial_reports.filled_measures(tables[CUSTOMERS], tables[RESULTS], copies)
+
+
 def upsert_imputed_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after one delivery per method and a repeat of the first."""
     methods, rows = inputs.staged(spark, folder, METHODS, IMPUTED).values()
@@ -128,5 +142,9 @@ def sales_change_by_method(spark: SparkSession, folder: str) -> DataFrame:
     return trial_reports.sales_change_by_method(customers, results, inputs.completed_copies(spark, folder))
 
 
+def _published(spark: SparkSession, folder: str) -> dict[str, Table]:
+    return Snapshot.open(spark, inputs.published(spark, folder)).stored
+
+
 def _export(spark: SparkSession, folder: str, report: str, *tables: str) -> DataFrame:
     return REPORTS[report].export(inputs.staged(spark, folder, *tables), new_folder(spark, "report"))

@@ -2,7 +2,7 @@
 
 from lacuna.plans.shared_sql import COPIES, IMPUTED, READINGS, RECORDS, RESULTS, each, stacked
 from lacuna.schemas.climate import VARIABLES
-from lacuna.schemas.trial import FEATURES
+from lacuna.schemas.trial import FEATURES, MEASURES
 
 _FEATURES = each("{0}", FEATURES)
 _MATCHES = f"(SELECT * FROM staged_customers JOIN {RESULTS} USING (customer_id))"
@@ -70,6 +70,21 @@ FROM customers c JOIN intervention_results r USING (customer_id)
 GROUP BY ALL
 """
 
+PUBLISHED_SALES_BY_SEGMENT = f"""{_PUBLISHED}
+SELECT customer_segment, avg(sales_before) AS avg_sales_before, avg(sales_after) AS avg_sales_after,
+    avg(sales_after - sales_before) AS avg_sales_change
+FROM customers JOIN intervention_results USING (customer_id) WHERE customer_segment IS NOT NULL GROUP BY ALL
+"""
+
+_FILLS = """
+    SELECT customer_id, result_id, imputed_result_id, c.group_name, method_name AS method, '{0}' AS feature,
+        i.{0} AS fill
+    FROM customers c JOIN intervention_results r USING (customer_id)
+        JOIN imputed_intervention_results i USING (customer_id) JOIN imputation_methods USING (method_id)
+    WHERE r.{0} IS NULL"""
+
+PUBLISHED_FILLS = f"{_PUBLISHED} SELECT * FROM {stacked(_FILLS, MEASURES)}"
+
 UPSERT_IMPUTED_VERSIONS = f"""
 SELECT method_id, customer_id, method_name, imputed_result_id, {_FEATURES}
 FROM {COPIES} WHERE customer_id IS NOT NULL AND imputed_result_id IS NOT NULL

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna.jobs.ingest import ingest_climate_files, ingest_customer_files
+from lacuna.jobs.partner_files import ingest_dated_files, split_records
 from lacuna.plans import inputs
-from lacuna.sources.csv import read_export, write_csv
+from lacuna.sources.csv import read_csv, read_export, write_csv
 from lacuna.sources.lines import infer_roles
 from lacuna.sources.tables import read_table, table_path
 from lacuna.sources.workspace import new_folder
@@ -28,6 +29,22 @@ def ingest_climate_csv(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_climate_files(spark, table_path(folder, inputs.CLIMATE_LINES), new_folder(spark, "ingest"))
 
 
+def read_multiline_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the partners' files, whose quoted fields hold line breaks. Malformed ones are written aside."""
+    return split_records(spark, table_path(folder, inputs.PARTNER_LINES), new_folder(spark, "records"))
+
+
+def ingest_partner_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The partners' records as one typed table, with each file's fields matched by its own header."""
+    source = table_path(folder, inputs.PARTNER_LINES)
+    return ingest_customer_files(spark, source, new_folder(spark, "ingest"), schema=None, multiline=True)
+
+
+def ingest_dated_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Each partner record's date, read in its file's own form. Unclear files and invalid dates are written aside."""
+    return ingest_dated_files(spark, table_path(folder, inputs.PARTNER_LINES), new_folder(spark, "dated"))
+
+
 def infer_csv_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of each raw customer file are numeric, going by its text alone."""
     return infer_roles(read_table(spark, folder, inputs.CUSTOMER_LINES), ["file_name"])
@@ -39,3 +56,10 @@ def export_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_csv(responses, output)
     write_csv(responses, output)
     return read_export(spark, output, responses.schema)
+
+
+def reread_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses as a recipient without their schema reads the export, remarks of several lines included."""
+    output = new_folder(spark, "export")
+    write_csv(inputs.responses(spark, folder), output)
+    return read_csv(spark, output, multiline=True)

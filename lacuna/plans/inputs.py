@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lacuna.jobs.database import publish_with_quarantine
 from lacuna.jobs.trial_reports import with_method_names
 from lacuna.schemas import trial
 from lacuna.sources.tables import read_table
+from lacuna.sources.workspace import new_folder
 
 RECORD_KEY = "row_id"
 RESPONSE_KEY = "response_id"
 RECORDS = "intervention_rows"
 CUSTOMER_LINES = "intervention_csv"
 CLIMATE_LINES = "climate_csv"
+PARTNER_LINES = "partner_csv"
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +44,13 @@ def staged(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame
     return {name: read_table(spark, folder, trial.STAGED_NAMES[name]) for name in names or trial.STAGED_NAMES}
 
 
+def published(spark: SparkSession, folder: str) -> str:
+    """A new location at which the staged rows that keep their constraints have been published."""
+    database = new_folder(spark, "published")
+    publish_with_quarantine(staged(spark, folder), database)
+    return database
+
+
 def completed_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The staged imputed rows of known methods, with the name as ``method``."""
     return with_method_names(*staged(spark, folder, trial.IMPUTED, trial.METHODS).values())

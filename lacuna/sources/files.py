@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,29 @@ def write_text(spark: SparkSession, location: str, text: str, replace: bool = Tr
         stream.write(text.encode())
 
 
+def create_whole(spark: SparkSession, location: str, text: str) -> bool:
+    """Let a small file appear whole or not at all, by renaming a hidden draft. False if the name is taken.
+
+    HDFS decides between simultaneous writers. On other stores, the later of two may replace the earlier's file.
+    """
+    file_system, path = resolve(spark, location)
+    draft_location = f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    write_text(spark, draft_location, text, replace=False)
+    _, draft = resolve(spark, draft_location)
+    if not file_system.exists(path) and file_system.rename(draft, path):
+        return True
+    file_system.delete(draft, False)
+    if not file_system.exists(path):
+        raise OSError(f"Could not create {location}.")
+    return False
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from the root, as Spark's readers and catalog take it."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI, which means the same to every machine and library."""
     file_system, path = resolve(spark, location)

@@ -1,4 +1,4 @@
-"""Parquet tables: reading, replacing and publishing them by name."""
+"""Parquet tables by name. To replace several all or nothing, see :mod:`lacuna.sources.snapshots`."""
 
 from __future__ import annotations
 
@@ -43,19 +43,11 @@ def stage(df: DataFrame, partition_by: Sequence[str] = (), within: str | None =
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several tables at once and return them as read back."""
+    """Replace several tables side by side and return them as read back."""
     written = run_together(spark, *(partial(write_table, df, folder, name) for name, df in tables.items()))
     return dict(zip(tables, written))
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several tables and make each queryable by its name in ``spark.sql``."""
-    published = write_tables(spark, tables, folder)
-    for name, table in published.items():
-        table.createOrReplaceTempView(name)
-    return published
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of parameters as a table. Going through Arrow keeps Python workers out of the plan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

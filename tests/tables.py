@@ -60,7 +60,7 @@ AWKWARD = {
         FROM source UNION ALL
         SELECT 1, 'train', generate_subscripts(lines, 1), unnest(lines) FROM (SELECT [
             'date', '2015-02-29,1', '2016-02-29,1', '2015-1-01,1', ' 2015-01-01,1',
-            '"2015-01-02",1', 'NA,1', '2015-01-03x'
+            '"2015-01-02",1', 'NA,1', '2015-01-03x', '#N/A,1,2,99,4'
         ] AS lines)""",
 }
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from lacuna.__main__ import build_parser, main
 from lacuna.jobs import database, resumable
 from lacuna.jobs.imputation import run_imputation_evaluation
-from lacuna.jobs.ingest import POSITION, REJECTED, ingest_climate_files, ingest_customer_files
+from lacuna.jobs.ingest import REJECTED, ingest_climate_files, ingest_customer_files, without_position
 from lacuna.jobs.missingness import run_missingness_analysis
 from lacuna.operators.constraints import ConstraintViolation
 from lacuna.plans import files, files_sql, inputs, whole_jobs, whole_jobs_sql
 from lacuna.schemas import trial
+from lacuna.sources.snapshots import Snapshot
 from lacuna.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, run_sql
 from tests.support import exported, frame, tuples
@@ -61,7 +62,7 @@ def test_files_of_any_schema_are_typed_by_what_all_of_them_hold(spark, tmp_path)
     (source / "a.csv").write_text("Net sales,zip.code,Customer_ID\n1.5,100,7\nNA,200,8\n")
     (source / "b.csv").write_text("zip.code,Net sales\nN1,2\nzip.code,Net sales\n1,2,3\n")
     (source / "c.csv").write_text("Net sales,town\n300,Ulm\n")
-    typed = ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None).drop(*POSITION)
+    typed = without_position(ingest_customer_files(spark, str(source), str(tmp_path / "out"), schema=None))
     assert typed.columns == ["customer_id", "Net sales", "zip.code", "town", "Customer_ID_"]
     assert tuples(typed.drop("customer_id")) == [
         (None, "200", None, 8),
@@ -75,7 +76,7 @@ def test_a_declared_type_rejects_a_stray_word_instead_of_giving_way_to_it(spark,
     (tmp_path / "a.csv").write_text("x,x,zip\n1,2,007\nmany,3,008\n")
     types = build_parser().parse_args(["imputation", "in", "out", "--types", "x=double,zip=string"]).types
     typed = ingest_customer_files(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), None, types)
-    assert tuples(typed.drop(*POSITION)) == [(1, 1, 2, "007")]
+    assert tuples(without_position(typed)) == [(1, 1, 2, "007")]
     assert tuples(read_table(spark, str(tmp_path / "out"), REJECTED).drop("file_name")) == [(3, "many,3,008", "bad x")]
 
 
@@ -218,6 +219,7 @@ def test_a_csv_copy_may_repeat_records_but_not_add_or_garble_any(spark, tmp_path
         return database.load_database(spark, str(raw), str(copy), str(tmp_path / "out"))
 
     assert tuples(load(line, line)[trial.IMPUTED].select("customer_id", "group_name")) == [(1, ' a,"b"'), (2, ' a,"b"')]
+    assert tuples(load('"a\r\n\nb"\n', line)[trial.IMPUTED].select("group_name")) == [(' a,"b"',), ("a\r\n\nb",)]
     with pytest.raises(ConstraintViolation, match="unknown_parent"):
         load(line, line, line)
     with pytest.raises(ValueError, match="Line 2 .* bad sales_before"):
@@ -243,7 +245,13 @@ def test_sql_is_exported_in_its_order_and_cannot_change_the_tables(spark, small_
     for statement in (emptying, f"WITH one AS (SELECT 1) {emptying}", f"SELECT 1); {emptying} --", "DROP VIEW v"):
         with pytest.raises(ParseException):
             database.export_sql(spark, folder, statement, str(report))
-    assert read_table(spark, folder, trial.CUSTOMERS).count() == raw.count()
+    assert Snapshot.open(spark, folder)[trial.CUSTOMERS].count() == raw.count()
+
+    unusual = "SELECT method_name, NULL AS x, ';' AS y, array(method_id) z FROM imputation_methods ORDER BY 1; -- all"
+    database.export_sql(spark, folder, unusual, str(report))
+    assert exported(report)[0] == {"method_name": "a", "x": "", "y": ";", "z": "[1]"}
+    twice_named = "SELECT * FROM imputation_methods a JOIN imputation_methods b ON a.method_id = b.method_id"
+    assert database.export_sql(spark, folder, twice_named, str(report)).count() == len(exported(report)) == 2
 
 
 def test_reports_are_exported_in_their_order(spark, small_tables, tmp_path):

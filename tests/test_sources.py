@@ -11,7 +11,8 @@ from lacuna.functions.csv_fields import MISSING_TOKENS
 from lacuna.sources import csv, lines
 from lacuna.sources.files import exists, write_text
 from lacuna.sources.keyed_table import KeyedTable
-from lacuna.sources.tables import literal_table, publish_tables, stage
+from lacuna.sources.snapshots import publish_tables
+from lacuna.sources.tables import literal_table, stage
 from lacuna.sources.workspace import CHECKPOINT_SETTING, new_folder, scratch_folder, shared_folder
 from tests.support import NAN, configured, exported, tuples, values
 
