@@ -238,5 +238,5 @@ def _sparse(keys: np.ndarray, sums: np.ndarray) -> Histogram:
 def _dense(histogram: Histogram) -> tuple[np.ndarray, np.ndarray]:
     keys, used, values = histogram
     sums = np.zeros((len(used), len(keys)), dtype=complex)
-    sums.put(np.flatnonzero(np.unpackbits(used, axis=1, count=len(keys)).view(bool)), values)
+    sums.ravel()[np.flatnonzero(np.unpackbits(used, axis=1, count=len(keys)).view(bool))] = values
     return keys, sums

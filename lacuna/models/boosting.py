@@ -9,12 +9,12 @@ where they are added up. Beyond that, their last digits may.
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -198,7 +198,7 @@ def _train(packed: RDD, trainer: Trainer) -> dict[int, Model]:
     """
     if trainer.tree_bytes > MAX_TREE_BYTES:
         raise ValueError(f"The trees could take {trainer.tree_bytes >> 20} MiB. Leave out text such as ids.")
-    shared = packed.context.broadcast(_PickledByValue(trainer))
+    shared = packed.context.broadcast(_Resident(trainer))
 
     def binned(stored: Row) -> Block:
         rows = pickle.loads(stored.rows)
@@ -235,16 +235,36 @@ def _cached(rows: RDD) -> RDD:
     return rows._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-class _PickledByValue:
-    """Arrives as the value itself, with its code. As a broadcast, a worker unpickles it once and not in every pass."""
+class _Resident:
+    """Arrives in a worker as the value itself, with its code. As a broadcast, it is unpickled once and not per pass.
+
+    A worker collects its garbage after every task, which with NumPy and pandas loaded takes longer than a small pass.
+    So whatever is alive on arrival is frozen, and left out of those collections.
+    """
 
     def __init__(self, value: object) -> None:
-        self.pickled = cloudpickle.dumps(value)
+        def settle() -> object:
+            gc.unfreeze()
+            gc.collect()
+            gc.freeze()
+            return value
+
+        self.pickled = cloudpickle.dumps(_Call(settle))
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (self.pickled,)
 
 
+@dataclass(frozen=True)
+class _Call:
+    """Unpickles as what a function returns."""
+
+    function: Callable[[], object]
+
+    def __reduce__(self) -> tuple:
+        return self.function, ()
+
+
 def _sum_by_key(histograms: RDD, keys: int) -> RDD:
     """Sum in stages when one task would otherwise have to read too many histograms."""
     while (partitions := histograms.getNumPartitions()) > MAX_FAN_IN * keys:

@@ -95,7 +95,8 @@ def test_hourly_and_day_first_series_load_and_unclear_ones_are_refused(spark, tm
 
 
 def test_the_pair_job_smooths_hourly_files_when_asked_to_infer_dates(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("\n".join(["header", *(f"13/01/2020 0{hour}:00,1,2,{hour},4" for hour in range(7))]))
+    hours = [f"13/01/2020 0{hour}:00,1,2,{hour},4" for hour in range(7)]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *hours]))
     (tmp_path / "b.csv").write_text("header\n01/02/2020,1,2,3,4")
     main(["climate-pair", str(tmp_path / "a.csv"), str(tmp_path / "b.csv"), str(tmp_path / "out"), "--any-dates"])
     middle = exported(tmp_path / "out" / "train_wind_speed_moving_average")[3]
