@@ -30,20 +30,19 @@ _VERSION_FILE = re.compile(r"slot-map-(\d+)\.json")
 class SlotMap:
     """One version of the map. ``shard_of`` has an entry per virtual slot.
 
-    Records hash by text, so copies share a shard. A slot heavier than a whole shard would defeat any map, so it is
-    listed in ``scattered``, and its records hash again by text and id.
+    Records hash by text and id, or by text alone if the map keeps ``copies_together``.
     """
 
     version: int
     shards: int
     shard_of: list[int]
-    scattered: list[int]
+    copies_together: bool
 
     @classmethod
-    def even(cls, shards: int, slots: int = VIRTUAL_SLOTS) -> SlotMap:
+    def even(cls, shards: int, slots: int = VIRTUAL_SLOTS, copies_together: bool = False) -> SlotMap:
         """Version 0, which deals out the slots in turn and knows no data yet."""
         _require_slot_per_shard(shards, slots)
-        return cls(0, shards, [slot % shards for slot in range(slots)], [])
+        return cls(0, shards, [slot % shards for slot in range(slots)], copies_together)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
@@ -60,9 +59,8 @@ class SlotMap:
 
     def virtual_slot(self, text_crc32: Column, record_id: Column) -> Column:
         """The virtual slot of a record."""
-        slots = F.lit(len(self.shard_of))
-        home, elsewhere = F.pmod(F.xxhash64(text_crc32), slots), F.pmod(F.xxhash64(text_crc32, record_id), slots)
-        return F.when(home.isin(self.scattered), elsewhere).otherwise(home).cast("int")
+        identity = [text_crc32] if self.copies_together else [text_crc32, record_id]
+        return F.pmod(F.xxhash64(*identity), F.lit(len(self.shard_of))).cast("int")
 
     def shard(self, virtual_slot: Column) -> Column:
         """The shard of a virtual slot."""
@@ -75,13 +73,19 @@ class SlotMap:
 
 
 def assign_shards(
-    docs: DataFrame, map_folder: str, shards: int, slots: int = VIRTUAL_SLOTS, tolerance: float = TOLERANCE
+    docs: DataFrame,
+    map_folder: str,
+    shards: int,
+    slots: int = VIRTUAL_SLOTS,
+    tolerance: float = TOLERANCE,
+    copies_together: bool = False,
 ) -> DataFrame:
     """Give every row a shard, so that the shards hold nearly equal bytes.
 
     The latest map in ``map_folder`` is rebalanced for these documents, and stored as a new version if that changed
-    it. ``slots`` only matters for the first version. Returns ``doc_id``, ``size`` (UTF-8 bytes plus one),
-    ``text_crc32``, ``virtual_slot``, ``shard``, ``position`` (in the shard, gapless from 0) and ``map_version``.
+    it. Returns ``doc_id``, ``size`` (UTF-8 bytes plus one), ``text_crc32``, ``virtual_slot``, ``shard``, ``position``
+    (in the shard, gapless from 0) and ``map_version``. With ``copies_together``, equal texts always share a shard, even
+    if they outweigh it. That choice and ``slots`` are fixed by the first version.
 
     A null text is empty and a null id sorts first. Repeated rows take neighbouring positions in one shard. A text
     is never split, so one larger than a fair share leaves the shards uneven. An empty table gives no rows.
@@ -89,12 +93,10 @@ def assign_shards(
     spark, text = docs.sparkSession, whole_text()
     size = F.octet_length(text).cast("long") + 1
     records = stage(docs.select(doc_id(), size.alias("size"), F.crc32(text).alias("text_crc32")))
-    latest = SlotMap.load(spark, map_folder) or SlotMap.even(shards, slots)
+    latest = SlotMap.load(spark, map_folder) or SlotMap.even(shards, slots, copies_together)
 
-    weights = _slot_bytes(records, replace(latest, scattered=[]))
-    too_heavy = np.flatnonzero(weights * shards > weights.sum()).tolist()
-    current = replace(latest, shards=shards, scattered=sorted({*latest.scattered, *too_heavy}))
-    current = replace(current, shard_of=rebalance(latest.shard_of, _slot_bytes(records, current), shards, tolerance))
+    weights = _slot_bytes(records, latest)
+    current = replace(latest, shards=shards, shard_of=rebalance(latest.shard_of, weights, shards, tolerance))
     if current != latest or not latest.version:
         current = replace(current, version=latest.version + 1)
         current.save(spark, map_folder)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
+from xxhash import xxh64_intdigest
 
 from lacuna.llm.sharding import SlotMap, assign_shards, rebalance, write_shards
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -20,7 +21,8 @@ def assert_even_and_gapless(placed, shards: int) -> None:
 
 def test_rebalancing_stores_a_version_and_moves_only_what_it_must(spark, tmp_path):
     docs, folder = documents(spark, ROWS), str(tmp_path / "map")
-    before, same, after = (frame(assign_shards(docs, folder, shards), "doc_id") for shards in (8, 8, 9))
+    placements = (assign_shards(docs, folder, shards, copies_together=True) for shards in (8, 8, 9))
+    before, same, after = (frame(placed, "doc_id") for placed in placements)
     assert_even_and_gapless(before, 8)
     assert_even_and_gapless(after, 9)
     assert before.equals(same) and {*before.map_version} == {1} and {*after.map_version} == {2}
@@ -34,10 +36,22 @@ def test_rebalancing_stores_a_version_and_moves_only_what_it_must(spark, tmp_pat
         latest.save(spark, folder)
 
 
-def test_copies_that_outweigh_a_shard_are_scattered(spark, tmp_path, any_size):
+def test_copies_that_outweigh_a_shard_leave_the_shards_even(spark, tmp_path, any_size):
     docs = documents(spark, ROWS + [(name, prose(1, 50)) for name in range(3000, 4500)] + [(7, None)] * 300)
     assert_even_and_gapless(frame(assign_shards(docs, str(tmp_path), 8)), 8)
-    assert len(SlotMap.load(spark, str(tmp_path)).scattered) == 1
+
+
+@pytest.mark.parametrize("together", [False, True])
+def test_every_record_lies_where_a_plain_hash_and_the_stored_map_put_it(spark, tmp_path, together):
+    rows = ROWS + [(name, prose(1, 50)) for name in range(3000, 4500)]
+    placed = frame(assign_shards(documents(spark, rows), str(tmp_path), 8, copies_together=together), "doc_id")
+    shard_of, expected = SlotMap.load(spark, str(tmp_path)).shard_of, []
+    for name, text in rows:
+        # Spark hashes column after column, each time with the last hash as the seed, starting from 42.
+        hashed = xxh64_intdigest(zlib.crc32(text.encode()).to_bytes(8, "little"), 42)
+        hashed = hashed if together else xxh64_intdigest(name.to_bytes(8, "little"), hashed)
+        expected.append(shard_of[hashed % len(shard_of)])
+    assert list(placed.shard) == expected and len(set(expected[3000:])) == (1 if together else 8)
 
 
 def test_removing_a_shard_hands_its_slots_to_the_others():
