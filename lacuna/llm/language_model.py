@@ -1,13 +1,15 @@
 """Training the attention model on a whole corpus, and scoring every text with it.
 
-Training is local SGD with parameter averaging. The training texts fall into a few growing shares. All tasks start a
-share from the same weights, learn from their own rows, and are averaged. Every training token is learned from once,
-and a lost task repeats only its own rows.
+Training is local SGD with parameter averaging. The training texts fall into a few growing shares, and each share is
+dealt to replicas by a hash. All replicas start a share from the same weights, learn from their rows in the order of
+that hash, and are averaged. Every training token is learned from once, a lost task repeats only its own replica, and
+the model does not depend on how the corpus is stored or on the cluster.
 """
 
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,7 +27,7 @@ from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
 SHARES = (1, 3, 12)
-MIN_TASK_TOKENS = 1 << 20
+REPLICA_TOKENS = 1 << 21
 SHUFFLED_BYTES = 4 << 20
 AVERAGING_TASKS = 16
 COLLECTED_BYTES = 64 << 20
@@ -39,8 +41,9 @@ def attention_scores(
     vocabulary: Vocabulary,
     settings: AttentionSettings = AttentionSettings(),
     epochs: int = 1,
+    replica_tokens: int = REPLICA_TOKENS,
 ) -> DataFrame:
-    """Learn from all rows where ``training`` holds, and score every row.
+    """Learn from all rows where ``training`` holds, with a replica for every ``replica_tokens``, and score every row.
 
     Returns ``doc_id``, ``text_hash``, ``n_subwords`` and ``score``, the log10 probability of the whole text's subword
     ids and one end. A null or empty text is just its end, and repeated rows are learned from and scored alike.
@@ -60,7 +63,7 @@ def attention_scores(
         counts = _id_counts(encoded.where("training").select("ids"), end_id)
         model = AttentionModel(counts, end_id, settings)
         for _ in range(epochs):
-            _train(model, encoded.where("training"), int(counts.sum()))
+            _train(model, encoded.where("training"), counts.sum() / replica_tokens)
         schema = "doc_id long, text_hash long, n_subwords long, score double"
         return stage(encoded.mapInArrow(partial(_score, model), schema))
 
@@ -76,15 +79,22 @@ def _id_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
     return np.bincount(seen[0].to_numpy(), seen[1].to_numpy(), end_id + 1)
 
 
-def _train(model: AttentionModel, encoded: DataFrame, tokens: int) -> None:
-    """One pass over the rows. A task that learns from very few adds mostly noise, so small tasks are merged."""
+def _train(model: AttentionModel, encoded: DataFrame, all_replicas: float) -> None:
+    """One pass over the rows, with one task per replica. Updates are added in a fixed order too."""
     lot, first = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(sum(SHARES))), 0
+    drawn = encoded.withColumn("draw", F.xxhash64(F.lit("replica"), *DOCUMENT_KEY))
     # Each averaging task returns the state in double precision, which is large for a wide vocabulary.
     averaging = min(max(COLLECTED_BYTES // (2 * model.state.nbytes), 1), AVERAGING_TASKS)
+
+    def dealt(rows: DataFrame, tasks: int) -> DataFrame:
+        task = F.pmod("draw", F.lit(tasks)).cast("int")
+        return rows.repartitionById(tasks, task).sortWithinPartitions("draw").drop("draw")
+
     for share in SHARES:
-        tasks = max(tokens * share // sum(SHARES) // MIN_TASK_TOKENS, 1)
-        rows = encoded.where(lot.between(first, first + share - 1)).select("ids").coalesce(tasks)
-        updates = rows.mapInArrow(partial(_learn, model), _UPDATE).repartition(min(tasks, averaging))
+        replicas = max(math.ceil(all_replicas * share / sum(SHARES)), 1)
+        rows = dealt(drawn.where(lot.between(first, first + share - 1)).select("draw", "ids"), replicas)
+        numbered = rows.mapInArrow(partial(_learn, model), _UPDATE).withColumn("draw", F.spark_partition_id())
+        updates = dealt(numbered, min(replicas, averaging))
         for total in _add_updates(updates.mapInArrow(_add_updates, _UPDATE).toArrow().to_batches()):
             learned, model.steps, weighted_state = total.to_pylist()[0].values()
             model.state = (np.frombuffer(weighted_state) / learned).astype(np.float32).reshape(model.state.shape)

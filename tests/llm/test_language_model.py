@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.llm import language_model
 from lacuna.llm.attention import AttentionModel, AttentionSettings
 from lacuna.llm.language_model import attention_scores
 from lacuna.llm.unigram import unigram_scores
@@ -96,13 +95,17 @@ def test_by_default_every_token_is_scored_after_half_a_window():
     assert score(model, text) == pytest.approx([np.log10(chances).sum()], rel=1e-5)
 
 
-def test_held_out_sentences_beat_the_same_words_shuffled(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(language_model, "MIN_TASK_TOKENS", 5000)
+def test_held_out_sentences_beat_the_same_words_shuffled_however_the_rows_are_stored(spark, vocabulary):
     draw = np.random.default_rng(3)
     slots = [["the", "a"], ["cat", "dog", "bird"], ["sees", "likes"], ["red", "blue"], ["fish", "rice", "milk"]]
     texts = [" ".join(draw.choice(slot) for slot in slots * 40) for _ in range(400)]
     docs = documents(spark, enumerate([" ".join(draw.permutation(texts[0].split())), *texts]))
-    shuffled, natural, *_ = values(attention_scores(docs, F.col("doc_id") > 1, vocabulary), "score", order="doc_id")
+    one, other = (
+        values(attention_scores(rows, F.col("doc_id") > 1, vocabulary, replica_tokens=20_000), "score", order="doc_id")
+        for rows in (docs.repartition(3), docs.repartition(7, "text"))
+    )
+    assert one == pytest.approx(other, rel=1e-6)
+    shuffled, natural, *_ = one
     best_possible = -40 * math.log10(math.prod(map(len, slots)))
     assert shuffled < 2 * natural and 1.3 * best_possible < natural < 0
 

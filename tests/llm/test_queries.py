@@ -1,14 +1,16 @@
 """The named corpus queries on the sample tables."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from lacuna.llm import queries, queries_sql
-from lacuna.sources.tables import table_path
+from lacuna.sources.tables import table_path, write_table
 from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpora import ODD_ROWS, spaced
 from tests.support import final_plan, frame
 
 
@@ -38,6 +40,12 @@ def test_language_model_scores_match_the_baseline_and_carry_over_to_held_out_tex
     assert perplexity[True] < min(1.3 * perplexity[False], 100)
 
 
+def test_both_models_scores_meet_once_for_every_odd_row(spark, odd_docs, tmp_path):
+    write_table(odd_docs, str(tmp_path), "documents")
+    scores = queries.language_model_scores(spark, str(tmp_path)).select("doc_id", "n_tokens").collect()
+    assert Counter(map(tuple, scores)) == Counter((name, len(spaced(text)) + 1) for name, text in ODD_ROWS)
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, medium_tables):
     labels = pd.read_parquet(table_path(medium_tables, "labels"))
     tested = frame(queries.toxicity_scores(spark, medium_tables)).merge(labels).query("held_out")
