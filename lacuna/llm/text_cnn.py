@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched, chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from lacuna.llm.ragged import bounds_of, owners_of, padded
-from lacuna.llm.words import folded_words, text_chunks
+from lacuna.llm.ragged import bounds_of, owners_of, padded, ranges
+from lacuna.llm.words import folded_words
 
 BUCKET_BITS = 22
 STEM_BYTES = (4, 6)
-EVIDENCE_STEPS = 20
-MIN_CHANCE = 0.02
+SHARPNESS = (1, 8)
+ROW_INERTIA = 1e-3
 PLACES_AT_ONCE = 2048
-COUNTED_BYTES = 1 << 17
 
-_CLEAN_LOGIT, _EVIDENCE_WEIGHT = -4.0, 8.0
+_CLEAN_LOGIT = -3.0
+_NEGLIGIBLE = -30
 
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The shape of the network and its training."""
+    """The shape of the network and its training, of whose steps the first ``soft_share`` pool softly."""
 
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
@@ -32,9 +35,19 @@ class CnnSettings:
     min_steps: int = 300
     batch_texts: int = 32
     learning_rate: float = 0.05
+    soft_share: float = 0.4
     seed: int = 0
 
 
+class _Pooled(NamedTuple):
+    """The ``values`` by text and filter, the ``places`` that they draw on, their texts, and each filter's shares."""
+
+    values: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+    shares: np.ndarray
+
+
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per word, the hash buckets of the word and of its stems, which carry over to unseen forms; and bounds."""
     words = folded_words(texts)
@@ -54,17 +67,28 @@ class TextCnn:
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, settings: CnnSettings = CnnSettings()) -> TextCnn:
-        """Train by Adagrad. Texts are hashed batch by batch, to save memory. Without any, all scores are clean."""
-        random = np.random.default_rng(settings.seed)
-        model = cls._initial(*_evidence(texts, labels), settings, random)
+    def fit(
+        cls,
+        texts: pa.ChunkedArray,
+        labels: np.ndarray,
+        settings: CnnSettings = CnnSettings(),
+        only: np.ndarray | None = None,
+    ) -> TextCnn:
+        """Train by Adagrad from random weights, on all texts or ``only`` some. Without any, all scores are clean.
+
+        Max pooling passes a gradient to one place per filter, and would memorize long texts before it found their few
+        telling words. So pooling starts soft, near the mean, and sharpens until it is the maximum.
+        """
+        random, used = np.random.default_rng(settings.seed), np.arange(len(texts)) if only is None else only
+        model = cls._initial(_recurring_buckets(texts, used, settings.batch_texts), settings, random)
         weights = [model.filters, model.filter_bias, model.output, model.output_bias]
         squares = [np.ones_like(array) for array in weights]
-        row_squares, taps = np.ones(len(model.embeddings), np.float32), model.filters != 0
-        steps = max(settings.epochs * len(texts) // settings.batch_texts, settings.min_steps) if len(texts) else 0
-        for batch in np.resize(random.permutation(len(texts)), (steps, settings.batch_texts)):
+        row_squares, taps = np.full(len(model.embeddings), ROW_INERTIA, np.float32), model.filters != 0
+        steps = max(settings.epochs * len(used) // settings.batch_texts, settings.min_steps) if len(used) else 0
+        schedule = chain(np.geomspace(*SHARPNESS, int(settings.soft_share * steps)).tolist(), repeat(math.inf))
+        for batch, sharpness in zip(np.resize(random.permutation(used), (steps, settings.batch_texts)), schedule):
             chosen = pa.array([texts[index] for index in batch])
-            gradients, rows, row_gradients = model.gradients(*word_buckets(chosen), labels[batch])
+            gradients, rows, row_gradients = model.gradients(*word_buckets(chosen), labels[batch], sharpness)
             gradients[0] *= taps
             for array, gradient, square in zip(weights, gradients, squares):
                 square += gradient**2
@@ -76,27 +100,51 @@ class TextCnn:
 
     def probabilities(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """How likely label 1 is for each text."""
-        return self._forward(buckets, bounds)[0]
+        return self._judged(self._max_pooled(*self._laid_out(buckets, bounds)).values)[0]
 
     def gradients(
-        self, buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+        self, buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, sharpness: float = math.inf
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the summed log loss: those of the dense weights in field order, then embedding rows and theirs."""
-        probabilities, pooled, peaks, rows = self._forward(buckets, bounds)
+        rows, starts, stops = self._laid_out(buckets, bounds)
+        pool = self._max_pooled if math.isinf(sharpness) else partial(self._soft_pooled, sharpness)
+        highest, places, owners, shares = pool(rows, starts, stops)
+        probabilities, pooled = self._judged(highest)
         error = (probabilities - labels).astype(np.float32)
         per_filter = error[:, None] * self.output * (pooled > 0)
-        under_peak = rows[peaks[:, None, :] + np.arange(len(self.filters))[:, None]]
-        of_filters = np.einsum("bf,btfd->tfd", per_filter, self._embedded(under_peak))
-        of_words = per_filter[:, None, :, None] * self.filters
-        touched, place = np.unique(under_peak, return_inverse=True)
-        of_rows = np.zeros((len(touched), self.embeddings.shape[1]), np.float32)
-        np.add.at(of_rows, place, of_words[..., None, :])
+
+        credit, taps = per_filter[owners] * shares, np.arange(len(self.filters))
+        read, under = np.unique(places + taps[:, None], return_inverse=True)
+        vectors = self._embedded(rows[read])
+        of_filters, of_words = np.stack([credit.T @ vectors[at] for at in under]), np.zeros_like(vectors)
+        for at, weights in zip(under, self.filters):
+            of_words += _sum_by(at, credit @ weights, len(read))
+        touched, place = np.unique(rows[read], return_inverse=True)
+        of_rows = sum(_sum_by(at, of_words, len(touched)) for at in place.T)
         return [of_filters, per_filter.sum(axis=0), error @ pooled, error.sum(keepdims=True)], touched, of_rows
 
-    def _forward(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Probabilities, pooled responses, the place of each filter's peak, and the padded words' embedding rows."""
+    def _laid_out(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The padded words' embedding rows, and where each text starts and stops. An empty text has one place."""
         rows, starts = padded(self._row_of[buckets], bounds, len(self.filters))
-        stops = starts + np.maximum(np.diff(bounds), 1)
+        return rows, starts, starts + np.maximum(np.diff(bounds), 1)
+
+    def _judged(self, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pooled = np.maximum(highest + self.filter_bias, 0)
+        logits = pooled.astype(np.float64) @ self.output + self.output_bias
+        return np.exp(-np.logaddexp(0, -logits)), pooled
+
+    def _soft_pooled(self, sharpness: float, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> _Pooled:
+        """The log of the mean exponential, which lies between the mean and the maximum."""
+        places, bounds = ranges(starts, stops - starts), bounds_of(stops - starts)
+        responses = self._responses(rows).take(places, axis=1)
+        peaks = np.maximum.reduceat(responses, bounds[:-1], axis=1)
+        weights = np.exp(np.maximum(sharpness * (responses - peaks.repeat(stops - starts, axis=1)), _NEGLIGIBLE))
+        totals = np.add.reduceat(weights, bounds[:-1], axis=1)
+        pooled = (peaks + np.log(totals / (stops - starts)) / sharpness).astype(np.float32)
+        return _Pooled(pooled.T, places, owners_of(bounds), (weights / totals.repeat(stops - starts, axis=1)).T)
+
+    def _max_pooled(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> _Pooled:
+        """Texts are convolved slab by slab, so a very long one takes no more memory."""
         highest = np.full((len(starts), len(self.output)), -np.inf, np.float32)
         peaks, filters = np.zeros(highest.shape, np.int64), np.arange(len(self.output))
         for first in range(0, stops[-1], PLACES_AT_ONCE):
@@ -107,9 +155,8 @@ class TextCnn:
                 values = responses[filters, at]
                 np.copyto(peaks[text], first + at, where=values > highest[text])
                 np.maximum(highest[text], values, out=highest[text])
-        pooled = np.maximum(highest + self.filter_bias, 0)
-        logits = pooled.astype(np.float64) @ self.output + self.output_bias
-        return np.exp(-np.logaddexp(0, -logits)), pooled, peaks, rows
+        shares = np.tile(np.eye(len(filters), dtype=np.float32), (len(starts), 1))
+        return _Pooled(highest, peaks.ravel(), np.arange(len(starts)).repeat(len(filters)), shares)
 
     def _responses(self, rows: np.ndarray) -> np.ndarray:
         """Every filter's response at each place that the widest one fits."""
@@ -132,52 +179,29 @@ class TextCnn:
         return {name: value for name, value in vars(self).items() if name != "_row_of"}
 
     @classmethod
-    def _initial(
-        cls, buckets: np.ndarray, evidence: np.ndarray, settings: CnnSettings, random: np.random.Generator
-    ) -> TextCnn:
-        """Random weights, except that the first filter reads each word's evidence from the first dimension.
-
-        Max pooling passes a gradient to one place per filter. From a random start, it would seldom find the one
-        telling word of a long text before it had memorized the others.
-        """
-
+    def _initial(cls, buckets: np.ndarray, settings: CnnSettings, random: np.random.Generator) -> TextCnn:
         def noise(scale: float, *shape: int) -> np.ndarray:
             values = random.standard_normal(shape, np.float32)
             return np.multiply(values, scale, out=values)
 
         widths = np.repeat(sorted(settings.widths), settings.filters_per_width)
-        embeddings = noise(0.1, len(buckets) + 1, settings.dimensions)
-        embeddings[0], embeddings[1:, 0] = 0, evidence
-        filters = noise(0.2, widths.max(), len(widths), settings.dimensions)
+        embeddings = noise(0.01, len(buckets) + 1, settings.dimensions)
+        embeddings[0] = 0
+        filters = noise(0.3, widths.max(), len(widths), settings.dimensions)
         filters[np.arange(widths.max())[:, None] >= widths] = 0
-        filters[:, 0], filters[0, 0, 0] = 0, 1
-        output = np.abs(noise(0.2, len(widths)))
-        output[0] = _EVIDENCE_WEIGHT
-        return cls(buckets, embeddings, filters, np.zeros_like(output), output, np.array([_CLEAN_LOGIT], np.float32))
-
-
-def _evidence(texts: pa.ChunkedArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets found in two or more texts, and the share of positives among the texts of each telling one.
-
-    A noisy OR, fitted by expectation-maximization, picks the telling buckets. A text that one word explains gives
-    its other words no credit, and small credits are discounted, so only words that recur in positives keep any.
-    """
-    counts, evidence = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(1 << BUCKET_BITS, np.float32)
-    positives = []
-    for chunk in text_chunks(pa.table({"text": texts, "label": labels}).to_batches(), limit=COUNTED_BYTES):
-        buckets, bounds = word_buckets(chunk["text"])
-        for text, label in zip(np.split(buckets, bounds[1:-1]), chunk["label"].to_pylist()):
+        output = np.abs(noise(0.3, len(widths)))
+        return cls(buckets, embeddings, filters, np.full_like(output, 0.1), output, np.float32([_CLEAN_LOGIT]))
+
+
+def _recurring_buckets(texts: pa.ChunkedArray, used: np.ndarray, batch_texts: int) -> np.ndarray:
+    """The buckets found in two or more texts. An embedding for any other could only memorize its text."""
+    counts = np.zeros(1 << BUCKET_BITS, np.int32)
+    for batch in batched(used, batch_texts):
+        buckets, bounds = word_buckets(pa.array([texts[index] for index in batch]))
+        for text in np.split(buckets, bounds[1:-1]):
             counts[text] += 1
-            positives += [np.unique(text)] if label else []
-    if positives:
-        seen = np.unique(np.concatenate(positives))
-        places = np.concatenate([np.searchsorted(seen, text) for text in positives])
-        owners = owners_of(bounds_of(np.array([len(text) for text in positives])))
-        share = (np.bincount(places) - 1) / (counts[seen] + 2)
-        chance = np.maximum(share - labels.mean(), 0) ** 2
-        for _ in range(EVIDENCE_STEPS):
-            unexplained = np.exp(np.bincount(owners, np.log1p(-chance)[places], len(positives)))
-            credit = chance * np.bincount(places, 1 / (1 - 0.999 * unexplained)[owners], len(seen))
-            chance = np.maximum(credit - np.minimum(credit / 2, 1), 0) / (counts[seen] + 0.1)
-        evidence[seen] = share * (chance > MIN_CHANCE)
-    return np.flatnonzero(counts > 1), evidence[counts > 1]
+    return np.flatnonzero(counts > 1)
+
+
+def _sum_by(groups: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    return np.array([np.bincount(groups, values, count) for values in np.array(vectors.T, float, order="C")], "f4").T

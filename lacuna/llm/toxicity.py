@@ -6,6 +6,8 @@ The network is trained on a bounded sample of labelled texts. Scoring is one pas
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,15 @@ from lacuna.sources.tables import stage
 
 MAX_TRAINING_TEXTS = 20_000
 MAX_TRAINING_BYTES = 48 << 20
-CALIBRATION_FOLDS = 8
-MIN_CALIBRATION_ROWS = 10
+CALIBRATION_FOLDS = 2
+PRIOR_ROWS = 200
 THRESHOLD_STEPS = 50
 DEFAULT_THRESHOLD = 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, and the ``threshold`` of each ``lang`` that had enough labels."""
+    """The network, and the ``threshold`` of each ``lang`` that had any label."""
 
     network: TextCnn
     thresholds: Lookup
@@ -44,8 +46,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from documents with a ``lang``, and labels of ``doc_id`` and ``toxic``.
 
-        An eighth of the labelled texts, however many, is set aside to calibrate the thresholds. The network learns
-        from a hash sample of the other distinct texts, of at most ``max_texts`` whole texts and ``max_bytes``.
+        The network learns from a hash sample of the distinct labelled texts, of at most ``max_texts`` whole texts and
+        ``max_bytes``. The thresholds come from all labelled rows, each scored by a network that learned from the
+        sample without that row's fold.
 
         Null ids and null labels teach nothing, and toxic wins where labels disagree. Without any label, nothing
         is rejected.
@@ -53,16 +56,22 @@ class ToxicityModel:
         known = labels.select(doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
         verdicts = Lookup(stage(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))))
         texts = docs.select(*document_key(), whole_text(), _language())
-        set_aside = F.pmod("text_hash", F.lit(CALIBRATION_FOLDS)) == 0
-        network = TextCnn.fit(*_training_sample(texts.where(~set_aside), verdicts, max_texts, max_bytes), settings)
-        unseen = verdicts.attach_to(texts.where(set_aside), ["doc_id"], "inner")
-        return cls(network, Lookup(stage(calibrate(unseen.select("lang", "toxic", _score(network))))))
+        sample = _training_sample(texts, verdicts, max_texts, max_bytes)
+
+        def out_of_fold(fold: int) -> DataFrame:
+            others = np.flatnonzero(sample.text_hashes % CALIBRATION_FOLDS != fold)
+            unseen = texts.where(F.pmod("text_hash", F.lit(CALIBRATION_FOLDS)) == fold)
+            score = _score(TextCnn.fit(sample.texts, sample.toxic, settings, others))
+            return stage(verdicts.attach_to(unseen, ["doc_id"], "inner").select("lang", "toxic", score))
+
+        scored = reduce(DataFrame.unionByName, map(out_of_fold, range(CALIBRATION_FOLDS)))
+        return cls(TextCnn.fit(sample.texts, sample.toxic, settings), Lookup(stage(calibrate(scored))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``lang``, ``score`` from 0 to 1, ``threshold`` and whether it is ``rejected``.
 
         Only the whole text enters the score. Null scores like empty text, repeated rows score alike, and a score
-        that equals the threshold rejects. A language that was not calibrated, null included, uses 0.5.
+        that equals the threshold rejects. A language without labels, null included, uses 0.5.
         """
         return self._judged(docs, doc_id())
 
@@ -76,30 +85,29 @@ class ToxicityModel:
         return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def calibrate(scored: DataFrame) -> DataFrame:
+def calibrate(scored: DataFrame, prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """From rows of ``lang``, ``toxic`` and ``score``, the ``threshold`` of each language that errs least often.
 
-    The one nearest to 0.5 wins a tie. A language needs ``MIN_CALIBRATION_ROWS`` of either label.
+    Every language also counts ``prior_rows`` that err as all languages together do, which pulls one with few labels
+    smoothly towards the common threshold. The one nearest to 0.5 wins a tie.
     """
-    binned = scored.dropna(subset="lang").withColumn("bin", F.floor(F.col("score") * THRESHOLD_STEPS))
-    counts = binned.groupBy("lang", "toxic", "bin").count()
+    counts = scored.groupBy("lang", "toxic", F.floor(F.col("score") * THRESHOLD_STEPS).alias("bin")).count()
     tried = counts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
+    errors = F.sum(F.col("count") * ((F.col("bin") >= F.col("step")) != F.col("toxic")).cast("int"))
+    common = tried.groupBy("step").agg((prior_rows * errors / F.sum("count")).alias("prior_errors"))
+    own = tried.dropna(subset="lang").groupBy("lang", "step").agg(errors.alias("errors"))
+    threshold = F.col("step") / THRESHOLD_STEPS
+    rank = F.struct(F.col("errors") + F.col("prior_errors"), F.abs(threshold - DEFAULT_THRESHOLD), "step")
+    return own.join(F.broadcast(common), "step").groupBy("lang").agg(F.min_by(threshold, rank).alias("threshold"))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.col("count") * condition.cast("int"))
 
-    toxic, threshold = F.col("toxic"), F.col("step") / THRESHOLD_STEPS
-    outcomes = tried.groupBy("lang", "step").agg(
-        rows_where((F.col("bin") >= F.col("step")) != toxic).alias("errors"),
-        F.least(rows_where(toxic), rows_where(~toxic)).alias("scarcer"),
-    )
-    best = F.min_by(threshold, F.struct("errors", F.abs(threshold - DEFAULT_THRESHOLD), "step"))
-    return outcomes.where(F.col("scarcer") >= MIN_CALIBRATION_ROWS).groupBy("lang").agg(best.alias("threshold"))
+class _Sample(NamedTuple):
+    texts: pa.ChunkedArray
+    toxic: np.ndarray
+    text_hashes: np.ndarray
 
 
-def _training_sample(
-    texts: DataFrame, verdicts: Lookup, max_texts: int, max_bytes: int
-) -> tuple[pa.ChunkedArray, np.ndarray]:
+def _training_sample(texts: DataFrame, verdicts: Lookup, max_texts: int, max_bytes: int) -> _Sample:
     """The sample is chosen on hashes and sizes alone, so that only its own texts move."""
     sized = texts.select(*DOCUMENT_KEY, F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes)
     distinct = verdicts.attach_to(sized, ["doc_id"], "inner").groupBy("text_hash", "size")
@@ -108,7 +116,7 @@ def _training_sample(
     chosen = texts.sparkSession.createDataFrame(first.filter(np.cumsum(first["size"].to_numpy()) <= max_bytes))
     sample = texts.join(F.broadcast(chosen), DOCUMENT_KEY).select("text_hash", "toxic", "text").distinct()
     table = sample.orderBy("text_hash").toArrow()
-    return table["text"], table["toxic"].to_numpy()
+    return _Sample(table["text"], table["toxic"].to_numpy(), table["text_hash"].to_numpy())
 
 
 def _score(network: TextCnn) -> Column:

@@ -77,11 +77,30 @@ def test_gradients_equal_finite_differences():
             assert gradient[index] == pytest.approx((losses[0] - losses[1]) / 0.002, abs=0.01)
 
 
+def test_the_network_knows_nothing_until_it_is_trained_and_then_scores_as_a_plain_loop_does():
+    texts, toxic = pa.array([*map(text_of, range(399)), prose(0, 5_000)]), np.arange(400) % 4 == 0
+    buckets, bounds = word_buckets(texts)
+    untrained = TextCnn.fit(pa.chunked_array([texts]), toxic, CnnSettings(epochs=0, min_steps=0))
+    assert np.ptp(untrained.probabilities(buckets, bounds)) < 0.05
+
+    network, expected = TextCnn.fit(pa.chunked_array([texts]), toxic, only=np.arange(300)), []
+    vector_of, taps = dict(zip(network.buckets, network.embeddings[1:])), len(network.filters)
+    for text in np.split(buckets, bounds[1:-1]):
+        words = [sum(vector_of.get(bucket, network.embeddings[0]) for bucket in word) for word in text]
+        windows = (words[start : start + taps] for start in range(len(words)))
+        responses = [sum(map(np.matmul, network.filters, window)) for window in windows]
+        logit = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0) @ network.output + network.output_bias[0]
+        expected.append(1 / (1 + np.exp(-logit)))
+    assert network.probabilities(buckets, bounds) == pytest.approx(expected, abs=1e-5)
+    assert ((np.array(expected) > 0.5) == toxic)[300:399].all()
+
+
 def test_each_language_gets_the_threshold_that_errs_least(spark, model, corpus):
     cases = [("a", False, 0.05), ("a", True, 0.31), ("b", False, 0.71), ("b", True, 1.0), ("c", False, 0.1)]
     cases += [("d", False, 0.1), ("d", True, 0.9), (None, True, 0.2), (None, False, 0.1)]
-    thresholds = calibrate(literal_table(spark, cases * 10, "lang string, toxic boolean, score double"))
-    assert tuples(thresholds) == [("a", 0.3), ("b", 0.72), ("d", 0.5)]
+    scored = literal_table(spark, [*cases * 10, ("rare", False, 0.95)], "lang string, toxic boolean, score double")
+    assert tuples(calibrate(scored, prior_rows=0)) == [("a", 0.3), ("b", 0.72), ("c", 0.5), ("d", 0.5), ("rare", 0.96)]
+    assert tuples(calibrate(scored, prior_rows=20)) == [("a", 0.2), ("b", 0.72), ("c", 0.2), ("d", 0.2), ("rare", 0.2)]
     strict = ToxicityModel(model.network, Lookup(literal_table(spark, [("en", 0.0)], "lang string, threshold double")))
     assert strict.accepted(corpus).count() == 0
 
@@ -90,9 +109,8 @@ def test_the_training_sample_is_bounded(corpus, labels, monkeypatch):
     sizes, draw = [], toxicity._training_sample
 
     def measured(*arguments):
-        texts, toxic = draw(*arguments)
-        sizes.append(len(texts))
-        return texts, toxic
+        sizes.append(len((sample := draw(*arguments)).texts))
+        return sample
 
     monkeypatch.setattr(toxicity, "_training_sample", measured)
     ToxicityModel.fit(corpus, labels, max_texts=25)
