@@ -3,6 +3,10 @@
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it survives a replaced word
 where a plain n-gram would not. Seeds of the corpus are joined with those of the benchmark, and the words around each
 hit are then compared. A Bloom filter of bounded size keeps almost all of the corpus's seeds out of that join.
+
+Many items and many documents may share a prompt, so hits are never paired. Each distinct window around a hit is hashed
+without each choice of the words that may differ, and those *variants* are joined. The items that hold a variant form
+a *class*, which is listed once. Work therefore grows with documents plus items, not with their product.
 """
 
 from __future__ import annotations
@@ -14,13 +18,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY, document_key, ready_for_python, whole_text, with_findings
 from lacuna.llm.ragged import from_bytes, padded, to_bytes
-from lacuna.llm.words import Words, folded_words, hash_windows, text_chunks
-from lacuna.operators.joins import Lookup
+from lacuna.llm.words import Words, folded_words, hash_windows, mix, text_chunks
+from lacuna.operators.joins import Lookup, join_null_safe
 from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
@@ -28,9 +33,8 @@ FILTER_BITS_PER_SEED = 128
 MAX_FILTER_BITS = 1 << 28
 
 _FILTER_SHIFTS = (0, 18, 36)
-_BENCHMARK_SEEDS = "item_id long, item_words long, mask long, seed long, item_context binary"
+_BENCHMARK_SEEDS = "item_id long, size long, mask long, position long, seed long, context binary"
 _CORPUS_SEEDS = "doc_id long, text_hash long, position long, seed long, context binary"
-_OVERLAPS = "doc_id long, text_hash long, item_id long, start long, end long"
 
 
 def _ones(mask: str) -> list[int]:
@@ -88,16 +92,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     Null and empty texts overlap nothing, on either side. An item with a null id contaminates but is not listed.
     Repeated rows get the same result, and an empty benchmark leaves every document clean.
     """
-    texts = ready_for_python(docs.select(*document_key(), whole_text()))
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
     with scratch_folder(docs.sparkSession, "overlaps") as scratch:
-        wanted = stage(items.mapInArrow(partial(_benchmark_seeds, rule), _BENCHMARK_SEEDS), within=scratch)
-        used = sorted(row.mask for row in wanted.select("mask").distinct().collect())
-        scan = partial(_corpus_seeds, rule, used, _bloom_filter(wanted))
-        scanned = stage(texts.mapInArrow(scan, _CORPUS_SEEDS), within=scratch)
-        hits = Lookup(wanted.drop("mask")).attach_to(scanned.where(F.isnotnull("seed")), ["seed"], "inner")
-        found = stage(_per_document(hits.mapInArrow(partial(_verify, rule), _OVERLAPS)), within=scratch)
-        rows = scanned.where(F.isnull("seed")).select(*DOCUMENT_KEY, F.col("position").alias("n_words"))
+        rows, overlaps, variants = _search(docs, benchmark, rule, scratch)
+        classes = stage(variants.select("class", "item_ids").distinct(), within=scratch)
+        found = stage(_per_document(stage(overlaps, within=scratch), classes), within=scratch)
         findings = [
             F.isnotnull("spans").alias("contaminated"),
             *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
@@ -108,8 +106,40 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_overlaps` finds nothing."""
-    contaminated = find_overlaps(docs, benchmark, rule).where("contaminated").select(DOCUMENT_KEY).distinct()
-    return with_findings(docs, stage(contaminated), "left_anti").select("row.*")
+    with scratch_folder(docs.sparkSession, "overlaps") as scratch:
+        _, overlaps, _ = _search(docs, benchmark, rule, scratch)
+        contaminated = stage(overlaps.select(DOCUMENT_KEY).distinct())
+    return with_findings(docs, contaminated, "left_anti").select("row.*")
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, scratch: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's ``n_words``, the overlapping windows with their ``classes``, and each class's ``item_ids``."""
+    keep, texts = partial(stage, within=scratch), ready_for_python(docs.select(*document_key(), whole_text()))
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
+    wanted = keep(items.mapInArrow(partial(_benchmark_seeds, rule), _BENCHMARK_SEEDS))
+    masks, sizes = map(sorted, wanted.agg(F.collect_set("mask"), F.collect_set("size")).first())
+    scanned = keep(texts.mapInArrow(partial(_corpus_seeds, rule, masks, _bloom_filter(wanted)), _CORPUS_SEEDS))
+    passed = scanned.where(F.isnotnull("seed"))
+    shared = Lookup(keep(passed.select("seed").distinct().join(wanted.select("seed").distinct(), "seed")))
+
+    def windows_of(seeds: DataFrame, owner: Sequence[str]) -> DataFrame:
+        schema = "".join(f"{name} long, " for name in (*owner, "start", "end")) + "words binary"
+        return shared.attach_to(seeds, ["seed"], "left_semi").mapInArrow(partial(_windows, rule, sizes, owner), schema)
+
+    def variants_of(windows: DataFrame, name: str) -> DataFrame:
+        distinct = windows.select(F.col(name).alias("name"), "words").distinct()
+        return distinct.mapInArrow(partial(_variants, rule), "name long, variant long").withColumnRenamed("name", name)
+
+    holders = variants_of(windows_of(wanted, ["item_id"]), "item_id").groupBy("variant")
+    listed = holders.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    variants = keep(listed.withColumn("class", F.xxhash64("item_ids")))
+    windows = keep(windows_of(passed, DOCUMENT_KEY).withColumn("window", F.xxhash64("words")))
+    verified = Lookup(variants.drop("item_ids")).attach_to(variants_of(windows, "window"), ["variant"], "inner")
+    matched = Lookup(keep(verified.groupBy("window").agg(F.collect_set("class").alias("classes"))))
+    rows = scanned.where(F.isnull("seed")).select(*DOCUMENT_KEY, F.col("position").alias("n_words"))
+    return rows, matched.attach_to(windows, ["window"], "inner").drop("window", "words"), variants
 
 
 def _seeds(
@@ -132,11 +162,13 @@ def _seeds(
 def _benchmark_seeds(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words, masks = folded_words(chunk["text"]), range(len(rule.seed_masks))
-        for number, (owners, _, seeds, context) in enumerate(_seeds(words, rule, masks, lambda of: np.arange(len(of)))):
-            sizes, (_, fewest, most) = np.diff(words.bounds)[owners], rule.seed_masks[number]
-            served = (sizes >= max(fewest, rule.min_item_words)) & (np.minimum(sizes, rule.window) <= most)
-            item = {"item_id": chunk["item_id"].take(owners), "item_words": sizes, "mask": np.full_like(sizes, number)}
-            yield pa.record_batch(item | {"seed": seeds, "item_context": context}).filter(served)
+        every_seed = _seeds(words, rule, masks, lambda seeds: np.arange(len(seeds)))
+        for number, (owners, positions, seeds, context) in enumerate(every_seed):
+            lengths, (_, fewest, most) = np.diff(words.bounds)[owners], rule.seed_masks[number]
+            sizes = np.minimum(lengths, rule.window)
+            served = (lengths >= max(fewest, rule.min_item_words)) & (sizes <= most)
+            item = {"item_id": chunk["item_id"].take(owners), "size": sizes, "mask": np.full_like(sizes, number)}
+            yield pa.record_batch(item | {"position": positions, "seed": seeds, "context": context}).filter(served)
 
 
 def _corpus_seeds(
@@ -171,31 +203,49 @@ def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return at
 
 
-def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each hit that lies in an overlap, the words from the first such overlap to the end of the last."""
+def _windows(
+    rule: OverlapRule, sizes: Sequence[int], owner: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The windows of each size that hold a hit, each once per batch. An item has only those of its own size."""
     for hits in filter(len, batches):
-        ours, theirs = (from_bytes(hits[side])[0].view(np.uint32) for side in ("context", "item_context"))
-        cost = np.where((ours == 0) | (theirs == 0), rule.window, ours != theirs).reshape(len(hits), -1)
-        so_far = np.cumulative_sum(cost, axis=1, include_initial=True)
-        length = np.minimum(hits["item_words"].to_numpy(), rule.window)[:, None]
-        replaced = np.take_along_axis(so_far, np.arange(rule.window) + length, axis=1) - so_far[:, : rule.window]
-        good = replaced <= rule.allowed(length)
-        position = hits["position"].to_numpy()
-        start = position - (rule.window - 1) + good.argmax(axis=1)
-        end = position - good[:, ::-1].argmax(axis=1) + length[:, 0]
-        overlaps = hits.select([*DOCUMENT_KEY, "item_id"]).append_column("start", start).append_column("end", end)
-        yield overlaps.filter(good.any(axis=1))
-
-
-def _per_document(overlaps: DataFrame) -> DataFrame:
+        context = from_bytes(hits["context"])[0].view(np.uint32).reshape(len(hits), -1)
+        for size in sizes:
+            around = sliding_window_view(context[:, rule.window - size : rule.window + size - 1], size, axis=1)
+            wanted = hits["size"].to_numpy()[:, None] == size if "size" in hits.column_names else True
+            hit, shift = np.nonzero(around.all(axis=2) & wanted)
+            end = hits["position"].to_numpy()[hit] + shift + 1
+            words = to_bytes(around[hit, shift], size * np.arange(len(hit) + 1))
+            owners = {name: hits[name].take(hit) for name in owner}
+            found = pa.table(owners | {"start": end - size, "end": end, "words": words})
+            yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _variants(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window hashed once for every choice of words to leave out. Windows overlap just if they share a variant."""
+    for windows in filter(len, batches):
+        data, bounds = from_bytes(windows["words"])
+        for size in np.unique(np.diff(bounds) // 4).tolist():
+            rows, places = np.flatnonzero(np.diff(bounds) == 4 * size), np.arange(size)
+            words = data.view(np.uint32)[bounds[rows, None] // 4 + places]
+            terms = mix((words + ((size * rule.window + places) << 32)).astype(np.uint64))
+            left_out = np.array(list(combinations(places, int(rule.allowed(size)))), np.intp)
+            variants = (terms.sum(axis=1, keepdims=True) - terms[:, left_out].sum(axis=2)).view(np.int64)
+            names = windows["name"].take(rows.repeat(len(left_out)))
+            yield pa.record_batch({"name": names, "variant": variants.ravel()})
+
+
+def _per_document(overlaps: DataFrame, classes: DataFrame) -> DataFrame:
     """Each document's ``item_ids``, its ``spans`` with those that touch joined, and their ``overlap_words``."""
-    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end", "item_id")
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = overlaps.distinct().withColumn("apart", F.col("start") > reached)
+    marked = overlaps.drop("classes").withColumn("apart", F.col("start") > reached)
     spans = marked.withColumn("span", F.count_if("apart").over(in_order)).groupBy(*DOCUMENT_KEY, "span")
-    joined = spans.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("ids"))
-    return joined.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"),
+    joined = spans.agg(F.min("start").alias("start"), F.max("end").alias("end")).groupBy(*DOCUMENT_KEY)
+    covered = joined.agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
         F.sum(F.col("end") - F.col("start")).alias("overlap_words"),
     )
+    met = overlaps.select(*DOCUMENT_KEY, F.explode("classes").alias("class")).distinct()
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    listed = Lookup(classes).attach_to(met, ["class"]).groupBy(*DOCUMENT_KEY).agg(item_ids)
+    return join_null_safe(covered, listed, DOCUMENT_KEY)

@@ -4,6 +4,7 @@ import re
 import pytest
 
 from lacuna.llm.decontamination import OverlapRule, decontaminate, find_overlaps
+from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import literal_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_words_replaced
 from tests.support import tuples
@@ -54,6 +55,22 @@ def test_short_items_are_found_whole_and_from_eight_words_with_one_replaced(spar
     assert [(row.item_ids, row.overlap_words) for row in report] == expected
 
 
+def test_work_on_a_shared_prompt_grows_with_documents_plus_items_and_loses_no_item(spark, monkeypatch):
+    attach_to, joined_rows = Lookup.attach_to, []
+
+    def count_joined_rows(*arguments):
+        joined_rows[-1] += (joined := attach_to(*arguments)).count()
+        return joined
+
+    monkeypatch.setattr(Lookup, "attach_to", count_joined_rows)
+    for count in (50, 200):
+        texts = [f"{prose(0, 18)} {prose(name, 15)}" for name in range(1, 2 * count + 1)]
+        joined_rows.append(0)
+        report = find_overlaps(documents(spark, enumerate(texts[:count])), benchmark(spark, enumerate(texts[count:])))
+        assert tuples(report.select("item_ids")) == [(list(range(count)),)] * count
+    assert joined_rows[1] < 4.1 * joined_rows[0]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(substitutions=3)
