@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from lacuna.llm.ragged import bounds_of, from_bytes, portions
 from lacuna.llm.words import GOLDEN
@@ -34,16 +35,18 @@ class Lines:
 
     def distances(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         """The Levenshtein distance of each pair of line numbers, or its ``limit + 1`` if it is greater than that."""
-        limits = np.broadcast_to(limit, len(first))
-        close, distances = np.flatnonzero(np.abs(self.lengths[first] - self.lengths[second]) <= limits), limits + 1
-        for portion in portions(np.maximum(2 * limits[close], COLUMNS_AT_ONCE), CELLS_AT_ONCE):
-            some = close[portion]
-            pairs, most = np.stack([first[some], second[some]]), int(limits[some].max(initial=0))
-            starts, ends = self.starts[pairs], self.starts[pairs] + self.lengths[pairs]
-            starts += self._common_run(starts, (ends - starts).min(axis=0), 1)
-            ends -= self._common_run(ends - 1, (ends - starts).min(axis=0), -1)
-            measure = self._banded if most <= WORD_LIMIT else self._furthest_reaching
-            distances[some] = np.minimum(measure(starts, ends - starts, most), distances[some])
+        limits, reach = np.broadcast_to(limit, len(first)), WORD_LIMIT
+        unknown, distances = np.flatnonzero(np.abs(self.lengths[first] - self.lengths[second]) <= limits), limits + 1
+        # The band starts one word wide, and doubles only for the pairs that leave it.
+        while len(unknown):
+            for portion in portions(COLUMNS_AT_ONCE * (1 + np.minimum(limits[unknown], reach)), CELLS_AT_ONCE):
+                some = unknown[portion]
+                pairs, most = np.stack([first[some], second[some]]), min(int(limits[some].max()), reach)
+                starts, ends = self.starts[pairs], self.starts[pairs] + self.lengths[pairs]
+                starts += self._common_run(starts, (ends - starts).min(axis=0), 1)
+                ends -= self._common_run(ends - 1, (ends - starts).min(axis=0), -1)
+                distances[some] = np.minimum(self._banded(starts, ends - starts, most), limits[some] + 1)
+            unknown, reach = unknown[np.minimum(distances[unknown], limits[unknown]) > reach], 2 * reach
         return distances
 
     def triple_counts(self, bits: int) -> np.ndarray:
@@ -66,30 +69,8 @@ class Lines:
             going = going[~differs.any(axis=1) & (run[going] < most[going])]
         return np.minimum(run, most)
 
-    def _furthest_reaching(self, starts: np.ndarray, lengths: np.ndarray, limit: int) -> np.ndarray:
-        """For bands wider than a word: the last row that each diagonal reaches with so many edits (Ukkonen, 1985)."""
-        distances, going = np.full(lengths.shape[1], limit + 1), np.arange(lengths.shape[1])
-        reached, edits = np.zeros((len(going), 1), np.int64), 0
-        while len(going) and edits <= limit:
-            diagonals, (rows, columns) = np.arange(-edits, edits + 1), lengths[:, going]
-            last = np.minimum(rows[:, None], columns[:, None] - diagonals)
-            np.minimum(reached, last, out=reached)
-            down, across = starts[0, going, None] + reached, starts[1, going, None] + reached + diagonals
-            same = self.chars.take(down, mode="clip") == self.chars.take(across, mode="clip")
-            on = np.nonzero(same & (reached < last))
-            reached[on] += self._common_run(np.stack([down[on], across[on]]), last[on] - reached[on], 1)
-            final = np.clip(columns - rows, -edits, edits)
-            done = (final == columns - rows) & (reached[np.arange(len(going)), final + edits] == rows)
-            distances[going[done]] = edits
-            going, before, edits = going[~done], reached[~done], edits + 1
-            reached = np.zeros((len(going), 2 * edits + 1), np.int64)
-            reached[:, 2:] = before
-            for moved in (reached[:, 1:-1], reached[:, :-2]):
-                np.maximum(moved, before + 1, out=moved)
-        return distances
-
     def _banded(self, starts: np.ndarray, lengths: np.ndarray, limit: int) -> np.ndarray:
-        """Myers's bit-parallel recurrence on a diagonal band (Hyyrö, 2003), one 64-bit word per pair.
+        """Myers's bit-parallel recurrence on a diagonal band (Hyyrö, 2003), with as many words per pair as it is wide.
 
         Bit ``k`` of column ``j`` stands for row ``j - limit + k``. Rows above the matrix count down to it, so the
         band needs no special start. The distance is followed along the diagonal that ends in the last cell. It
@@ -97,37 +78,48 @@ class Lines:
         """
         width, diagonal = 2 * limit + 1, lengths[0] - lengths[1]
         band, distances, done = (1 << width) - 1, np.abs(diagonal), np.zeros_like(diagonal)
-        going = np.flatnonzero(lengths[1])
-        falls = np.full(len(going), (1 << limit) - 1)
+        going = np.flatnonzero((lengths[1] > 0) & (distances <= limit))
+        falls = _bit_vectors(np.arange(width)[None] < limit).repeat(len(going))
         rises = band ^ falls
         while len(going):
-            columns = done[going] + np.arange(COLUMNS_AT_ONCE)[:, None]
-            rows = done[going] + np.arange(-limit, COLUMNS_AT_ONCE + limit)[:, None]
-            down = self.chars.take(starts[0, going] + rows, mode="clip")
-            across = self.chars.take(starts[1, going] + columns, mode="clip")
-            matches = sum((down[bit : bit + COLUMNS_AT_ONCE] == across) << bit for bit in range(width))
-            level = np.empty_like(matches)
+            columns = done[going, None] + np.arange(COLUMNS_AT_ONCE)
+            rows = done[going, None] + np.arange(-limit, COLUMNS_AT_ONCE + limit)
+            down = self.chars.take(starts[0, going, None] + rows, mode="clip")
+            across = self.chars.take(starts[1, going, None] + columns, mode="clip")
+            equal = sliding_window_view(down, width, axis=1) == across[:, :, None]
+            matches = _bit_vectors(equal).T
+            level = np.empty(matches.shape, matches.dtype)
             for column in range(COLUMNS_AT_ONCE):
                 level[column] = same = _level_diagonals(matches[column], rises, falls) & band
                 grows, shrinks, below = falls | ~(same | rises), same & rises, same >> 1
                 rises, falls = (shrinks | ~(below | grows)) & band, below & grows
-            distances[going] += ((~level >> (limit + diagonal[going])) & (columns < lengths[1, going])).sum(axis=0)
+            grown = ((~level >> (limit + diagonal[going]).astype(level.dtype)) & 1).astype(bool)
+            distances[going] += (grown & (columns.T < lengths[1, going])).sum(axis=0)
             done[going] += COLUMNS_AT_ONCE
 
             # If the diagonals that matched throughout keep all others level, nothing changes until one of them stops.
-            steady = np.bitwise_and.reduce(matches)
-            at_rest = _level_diagonals(steady, rises, falls) & band == band
+            steady = equal.all(axis=1)
+            at_rest = _level_diagonals(_bit_vectors(steady), rises, falls) & band == band
             skip = np.maximum(lengths[1, going] - done[going], 0) * at_rest
-            for bit in range(width):
-                on = np.flatnonzero(steady >> bit & 1)
-                origins = starts[:, going[on]] + done[going[on]] + [[bit - limit], [0]]
-                skip[on] = self._common_run(origins, skip[on], 1)
+            on, bits = np.nonzero(steady & at_rest[:, None])
+            origins = starts[:, going[on]] + done[going[on]] + [bits - limit, 0 * bits]
+            np.minimum.at(skip, on, self._common_run(origins, skip[on], 1))
             done[going] += skip
             left = (distances[going] <= limit) & (done[going] < lengths[1, going])
             going, rises, falls = going[left], rises[left], falls[left]
         return np.minimum(distances, limit + 1)
 
 
+def _bit_vectors(flags: np.ndarray) -> np.ndarray:
+    """The last axis as the bits of one integer: a machine word if it fits, else Python's of several words."""
+    packed = np.packbits(flags, axis=-1, bitorder="little")
+    words = np.zeros((*flags.shape[:-1], -(-packed.shape[-1] // 8)), "<u8")
+    words.view(np.uint8)[..., : packed.shape[-1]] = packed
+    if flags.shape[-1] <= 2 * WORD_LIMIT + 1:
+        return words[..., 0].view(np.int64)
+    return (words.astype(object) << (64 * np.arange(words.shape[-1])).astype(object)).sum(axis=-1)
+
+
 def _level_diagonals(matches: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> np.ndarray:
     """The diagonals whose distance does not grow in the next column, given how it changes down this one."""
     return (((matches & rises) + rises) ^ rises) | matches | falls

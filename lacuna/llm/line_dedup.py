@@ -41,27 +41,22 @@ _PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines match if they are equal, or if both have ``min_chars`` code points and few edits lie between them.
+    """Lines match if the edits between them are at most ``edit_percent`` of the longer one's code points."""
 
-    That is ``edit_percent`` of the longer one's length, rounded down, or ``max_edits`` where that is more.
-    """
-
-    max_edits: int = 2
-    min_chars: int = 24
-    tile_lines: int = TILE_LINES
     edit_percent: int = 5
+    tile_lines: int = TILE_LINES
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.min_chars or not 0 <= self.edit_percent < 50:
-            raise ValueError("max_edits must be below min_chars, edit_percent below 50, and neither negative.")
+        if not 0 <= self.edit_percent < 50:
+            raise ValueError("edit_percent must be from 0 to 49.")
 
     def limit(self, longer: np.ndarray) -> np.ndarray:
         """The edits allowed in pairs whose longer lines have these lengths."""
-        return np.maximum(longer * self.edit_percent // 100, self.max_edits)
+        return longer * self.edit_percent // 100
 
     def longest_match(self, length: Column) -> Column:
         """The greatest length of a line that could match one of this length."""
-        return F.greatest(F.floor(length.cast("long") * 100 / (100 - self.edit_percent)), length + self.max_edits)
+        return F.floor(length.cast("long") * 100 / (100 - self.edit_percent))
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -69,7 +64,7 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
 
     That is its ``source``, a struct of the same three fields, and their ``distance``. Lines go in order of these
     fields, with a null id first, so a line may repeat one of its own document. Blank lines match nothing, and null
-    and empty texts have no other. Repeated rows are one document here.
+    and empty texts have no other. Texts and lines of any length are read whole. Repeated rows are one document here.
     """
     lines = _lines(docs)
     with scratch_folder(docs.sparkSession, "lines") as scratch:
@@ -153,8 +148,12 @@ def _near_matches(
 
 
 def _in_bands(lines: DataFrame, exact: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line's first copy, once per ``band`` of lengths from its own to the ``reach`` of its longest match."""
-    marked = attach_to_few(lines.where(F.col("chars") >= rule.min_chars), exact.drop("distance"), _LINE, "left")
+    """Each line's first copy, once per ``band`` of lengths from its own to the ``reach`` of its longest match.
+
+    A line whose limit rounds down to no edit has all its matches among the exact copies already.
+    """
+    may_differ = rule.longest_match(F.col("chars")) * rule.edit_percent >= 100
+    marked = attach_to_few(lines.where(may_differ), exact.drop("distance"), _LINE, "left")
     firsts = marked.where(F.isnull("source") | (F.col("source") == F.col("place")))
     bands = F.sequence(*(F.floor(F.log(BAND_RATIO, length)) for length in ("chars", "reach")))
     return firsts.withColumn("reach", rule.longest_match(F.col("chars"))).withColumn("band", F.explode(bands))

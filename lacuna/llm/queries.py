@@ -73,7 +73,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one to 95% or within two edits, and their sources."""
+    """Every document without the lines that repeat an earlier one to 95%, and their sources."""
     return dedup_lines(_documents(spark, folder))
 
 

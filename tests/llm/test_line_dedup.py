@@ -38,7 +38,7 @@ def test_banded_distances_equal_the_full_matrix(limit):
     assert found.tolist() == [min(levenshtein(*pair), limit + 1) for pair in zip(firsts, seconds)]
 
 
-@pytest.mark.parametrize(("rule", "batch_rows"), [(LineRule(), 1), (LineRule(3, 12, tile_lines=8), 10_000)])
+@pytest.mark.parametrize(("rule", "batch_rows"), [(LineRule(), 1), (LineRule(15, tile_lines=8), 10_000)])
 def test_each_line_finds_its_earliest_match_as_brute_force_does(spark, rule, batch_rows):
     draw = random.Random(2)
     bases = [prose(seed, 20)[:size] for seed, size in enumerate([4, 13, 23, 25, 30, 41])] + ["ab" * 14]
@@ -47,7 +47,7 @@ def test_each_line_finds_its_earliest_match_as_brute_force_does(spark, rule, bat
     expected = []
     for index, (name, number, line) in enumerate(places):
         for source, source_number, earlier in places[:index]:
-            allowed = rule.max_edits * (min(len(line), len(earlier)) >= rule.min_chars)
+            allowed = max(len(line), len(earlier)) * rule.edit_percent // 100
             if line.strip() and abs(len(line) - len(earlier)) <= allowed >= (distance := levenshtein(line, earlier)):
                 expected.append((name, number, source, source_number, distance))
                 break
@@ -65,7 +65,7 @@ def test_longer_lines_find_their_earliest_match_as_brute_force_does(spark, rule)
     expected = []
     for name, line in enumerate(lines):
         for source, earlier in enumerate(lines[:name]):
-            allowed = max(2, len(line) // 20, len(earlier) // 20)
+            allowed = max(len(line), len(earlier)) // 20
             if abs(len(line) - len(earlier)) <= allowed >= (distance := levenshtein(line, earlier)):
                 expected.append((name, source, distance))
                 break
