@@ -22,6 +22,7 @@ from lacuna.llm.components import NODE, connected_components, document_node, fir
 from lacuna.llm.corpus import (
     DOCUMENT_KEY,
     attach_to_few,
+    doc_id,
     document_key,
     keep_firsts,
     most_frequent,
@@ -34,7 +35,7 @@ from lacuna.llm.shingle_regions import count_meetings, first_regions, profile
 from lacuna.llm.shingles import SET_KEY, shared_counts, shingle_sets, shingles_of
 from lacuna.llm.voronoi import join_region
 from lacuna.llm.words import text_chunks
-from lacuna.operators.joins import Lookup
+from lacuna.operators.joins import Lookup, attach
 from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
@@ -71,7 +72,8 @@ def near_duplicate_groups(docs: DataFrame, rule: JaccardRule = JaccardRule(), co
     is left out, and sets that link to the same pivot are never compared with each other.
 
     A text of fewer than ``width`` words is one shingle. One without words, null included, links with nothing.
-    Repeated rows link like any copies. A null id comes after all others, and an empty table gives no rows.
+    A very long text is compared whole. Repeated rows link like any copies. A null id comes after all others, and an
+    empty table gives no rows.
     """
     texts = ready_for_python(docs.select(*document_key(), whole_text()))
     with scratch_folder(docs.sparkSession, "jaccard") as scratch:
@@ -107,6 +109,22 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
     return keep_firsts(docs, near_duplicate_groups(docs, rule, count_links=False).where("linked"))
 
 
+def drop_later_members(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Apply :func:`near_duplicate_groups` of an earlier state of the corpus, by id: of those left, the smallest stays.
+
+    An id that is null, unknown to the groups or was shared by different texts decides nothing.
+    """
+    members = groups.groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"),
+        (F.bool_and("linked") & (F.min("text_hash") == F.max("text_hash"))).alias("decides"),
+    )
+    left = stage(members.where("decides").join(docs.select(doc_id()).distinct(), "doc_id"))
+    smallest = left.groupBy("component_id").agg(F.min("doc_id").alias("smallest"))
+    later = attach(left, smallest, ["component_id"]).where(F.col("doc_id") > F.col("smallest")).select("doc_id")
+    rows = docs.select(doc_id(), F.struct("*").alias("row"))
+    return attach_to_few(rows, stage(later), ["doc_id"], "left_anti").select("row.*")
+
+
 def _sets(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of each class that is in any first region."""
 

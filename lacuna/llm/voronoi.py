@@ -16,7 +16,6 @@ import numpy as np
 from lacuna.llm.shingles import overlaps
 
 PIVOTS = 8
-SMALL_REGION = 16
 USEFUL_SPLIT = 0.75
 ROUNDING = 1e-9
 
@@ -37,18 +36,23 @@ def place(distances: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.nd
 def join_region(sets: Sequence[np.ndarray], wanted: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Which of the ``wanted`` pairs of non-empty sets reach the threshold, as a symmetric matrix.
 
-    The region is split again and again, until it is small or so tight that the windows hold nearly everything.
+    Every set is measured against a few pivots, which settles the pivots' own pairs and places the others in regions.
+    Those are joined in the same way. Where the windows would hold nearly everything, all sets become pivots instead.
     """
-    if len(sets) > SMALL_REGION and wanted.any():
-        homes, regions = place(distances_to(sets, np.arange(PIVOTS) * len(sets) // PIVOTS), threshold)
-        if np.square(regions.sum(axis=0)).sum() <= USEFUL_SPLIT * len(sets) ** 2:
-            linked = np.zeros_like(wanted)
-            for region, inside in enumerate(map(np.flatnonzero, regions.T)):
-                block, guest = np.ix_(inside, inside), homes[inside] != region
-                pairs = wanted[block] & ~np.outer(guest, guest)
-                linked[block] |= join_region([sets[member] for member in inside], pairs, threshold)
-            return linked
     if not wanted.any():
         return wanted
-    shared, union = overlaps(sets, np.arange(len(sets)))
-    return wanted & (shared * threshold.denominator >= union * threshold.numerator)
+    count = min(PIVOTS, (len(sets) + 1) // 2)
+    pivots, linked = np.arange(count) * len(sets) // count, np.zeros_like(wanted)
+    shared, union = overlaps(sets, pivots)
+    homes, regions = place(1 - shared / union, threshold)
+    regions[pivots] = False
+    if np.square(regions.sum(axis=0)).sum() > USEFUL_SPLIT * len(sets) ** 2:
+        pivots = np.arange(len(sets))
+        shared, union = overlaps(sets, pivots)
+    else:
+        for region, inside in enumerate(map(np.flatnonzero, regions.T)):
+            block, guest = np.ix_(inside, inside), homes[inside] != region
+            pairs = wanted[block] & ~np.outer(guest, guest)
+            linked[block] |= join_region([sets[member] for member in inside], pairs, threshold)
+    linked[:, pivots] = shared * threshold.denominator >= union * threshold.numerator
+    return wanted & (linked | linked.T)

@@ -3,13 +3,15 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from lacuna.llm import voronoi
 from lacuna.llm.components import connected_components
 from lacuna.llm.jaccard_join import JaccardRule, drop_near_duplicates, near_duplicate_groups
 from lacuna.llm.large_regions import RegionSplitter
-from lacuna.sources.tables import literal_table
+from lacuna.llm.shingles import overlaps, shingle_sets
+from lacuna.sources.tables import literal_table, table_path
 from tests.llm.corpora import ODD_ROWS, documents, prose, spaced, with_words_replaced
 from tests.support import tuples
 
@@ -98,7 +100,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, odd_docs, no_do
 @pytest.mark.parametrize(("percent", "worth_splitting"), [(90, True), (85, True), (70, False)])
 def test_windows_lose_no_pair_on_a_line_of_overlapping_sets(percent, worth_splitting, monkeypatch):
     sets, threshold = [np.arange(start, start + 40) for start in range(300)], Fraction(percent, 100)
-    overlaps, compared = voronoi.overlaps, []
+    compared = []
 
     def counted(members, chosen):
         compared.append(len(members) * len(chosen))
@@ -111,6 +113,23 @@ def test_windows_lose_no_pair_on_a_line_of_overlapping_sets(percent, worth_split
     assert (sum(compared) < 300**2) == worth_splitting
 
 
+def test_the_sample_documents_links_are_found_by_splitting_down_to_the_smallest_regions(medium_tables, monkeypatch):
+    texts = pq.read_table(table_path(medium_tables, "documents"))["text"].unique()
+    values, bounds = shingle_sets(texts, 4)
+    sets, threshold, place, split_sizes = np.split(values, bounds[1:-1]), Fraction(85, 100), voronoi.place, []
+    shared, union = overlaps(sets, np.arange(len(sets)))
+    linked = (100 * shared >= 85 * union) & ~np.eye(len(sets), dtype=bool)
+    members = np.flatnonzero((5 * shared >= union).sum(axis=0) > 1)
+
+    def note_and_place(distances, limit):
+        split_sizes.append(len(distances))
+        return place(distances, limit)
+
+    monkeypatch.setattr(voronoi, "place", note_and_place)
+    found = voronoi.join_region([sets[member] for member in members], ~np.eye(len(members), dtype=bool), threshold)
+    assert (found == linked[np.ix_(members, members)]).all() and len(split_sizes) > 1 and min(split_sizes) < 16
+
+
 def test_a_long_shuffled_chain_is_one_component(spark, tmp_path):
     nodes = random.Random(0).sample(range(64), 64)
     edges = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(101, 100)]
