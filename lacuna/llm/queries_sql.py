@@ -53,3 +53,8 @@ FROM sizes
 SIMILAR_DOCUMENT_GROUPS = _linked_documents(4)
 
 NEAR_DUPLICATE_COMPONENTS = f"SELECT * EXCLUDE (n_links), doc_id = component_id AS kept FROM ({_linked_documents(5)})"
+
+NEXT_TEXTS = """
+SELECT doc_id, text, coalesce(lead(text) OVER by_id, first_value(text) OVER by_id) AS next_text
+FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents) WINDOW by_id AS (ORDER BY doc_id)
+"""

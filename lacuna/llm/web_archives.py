@@ -102,7 +102,7 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, the largest id is the response and the others revisit
     it, so their payloads are never shuffled. Null html is empty. A null id is smaller than any other and is never
     referred to. Repeated rows each get a record. White space in a URL is percent-encoded, and an empty URL reads
-    back as null. Other columns are ignored, and an empty table writes no archive.
+    back as null. A page is stored whole, however long. Other columns are ignored, and an empty table writes no archive.
     """
     target = empty_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")

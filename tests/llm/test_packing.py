@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -36,6 +37,17 @@ def test_a_sequence_of_class_k_holds_k_pieces_of_that_class(lengths, capacity, c
     assert placed_ids(pieces) == placed_ids((name, 0, range(length)) for name, length in enumerate(lengths))
 
 
+@given(st.lists(st.integers(7, 60), max_size=60))
+@settings(deadline=None)
+def test_uncut_documents_fill_the_bins_of_textbook_harmonic_packing(lengths):
+    expected = []
+    for size_class in range(1, 9):
+        members = [name for name, length in enumerate(lengths) if 60 / (size_class + 1) < length <= 60 / size_class]
+        expected += [list(full) for full in batched(members, size_class) if len(full) == size_class]
+    sequences = [sequence for sequence in harmonic_sequences(lengths, 60, 9, 1) if sequence[0].size_class < 9]
+    assert sorted([placed.piece.doc_id for placed in sequence] for sequence in sequences) == sorted(expected)
+
+
 def test_harmonic_padding_stays_within_its_limit():
     lengths = np.random.default_rng(0).lognormal(6, 1, 2000).astype(int) + 1
     assert lengths.sum() / (2048 * len(harmonic_sequences(lengths.tolist(), 2048, 16, 0.02))) > 0.98
