@@ -113,21 +113,20 @@ def test_windows_lose_no_pair_on_a_line_of_overlapping_sets(percent, worth_split
     assert (sum(compared) < 300**2) == worth_splitting
 
 
-def test_the_sample_documents_links_are_found_by_splitting_down_to_the_smallest_regions(medium_tables, monkeypatch):
-    texts = pq.read_table(table_path(medium_tables, "documents"))["text"].unique()
-    values, bounds = shingle_sets(texts, 4)
-    sets, threshold, place, split_sizes = np.split(values, bounds[1:-1]), Fraction(85, 100), voronoi.place, []
+def test_even_the_few_linked_sample_documents_are_split_by_pivots(medium_tables, monkeypatch):
+    values, bounds = shingle_sets(pq.read_table(table_path(medium_tables, "documents"))["text"].unique(), 4)
+    sets, pivot_shares = np.split(values, bounds[1:-1]), []
     shared, union = overlaps(sets, np.arange(len(sets)))
     linked = (100 * shared >= 85 * union) & ~np.eye(len(sets), dtype=bool)
-    members = np.flatnonzero((5 * shared >= union).sum(axis=0) > 1)
+    members = np.flatnonzero(linked.any(axis=0))
 
-    def note_and_place(distances, limit):
-        split_sizes.append(len(distances))
-        return place(distances, limit)
+    def counted(region, pivots):
+        pivot_shares.append(len(pivots) / len(region))
+        return overlaps(region, pivots)
 
-    monkeypatch.setattr(voronoi, "place", note_and_place)
-    found = voronoi.join_region([sets[member] for member in members], ~np.eye(len(members), dtype=bool), threshold)
-    assert (found == linked[np.ix_(members, members)]).all() and len(split_sizes) > 1 and min(split_sizes) < 16
+    monkeypatch.setattr(voronoi, "overlaps", counted)
+    found = voronoi.join_region([sets[at] for at in members], ~np.eye(len(members), dtype=bool), Fraction(85, 100))
+    assert (found == linked[np.ix_(members, members)]).all() and max(pivot_shares) <= 0.5
 
 
 def test_a_long_shuffled_chain_is_one_component(spark, tmp_path):
