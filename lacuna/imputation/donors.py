@@ -2,7 +2,8 @@
 
 1. A *pilot* of bounded size is set aside: the rows with the lowest keys, which win all ties, a uniform sample,
    and some holders of every feature, however rare.
-2. A k-d tree grown on the sample divides the other rows into *zones*, and Spark measures each zone's box.
+2. K-d trees grown on the sample, one per frequent pair of gap patterns (:mod:`lacuna.kernels.zones`), divide the
+   other rows into *zones*, and Spark measures each zone's box.
 3. Every wanted cell finds its best donors in the pilot, with no shuffle. The last of them is a limit that a
    true donor has to beat, and the cell is sent only to the zones whose box could.
 4. Zones meet their visitors in tasks of bounded size: a crowded zone is cut into blocks, and a popular one is
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lacuna.kernels.arrays import matrix, vector
-from lacuna.kernels.kdtree import UNBOUNDED, Box, Split, enclose, families, grow
+from lacuna.kernels.kdtree import UNBOUNDED, Box, Donors
 from lacuna.kernels.neighbours import OFFER_COLUMNS, DonorBlock, route, search, zones_of
+from lacuna.kernels.zones import ZoneMap
 from lacuna.operators.ordering import first_per_group
 from lacuna.operators.quantiles import holds_rank, place_values
 from lacuna.session import run_together
@@ -70,13 +72,13 @@ def search_donors(
     fair_share = max(last_early.n // spark.sparkContext.defaultParallelism, MIN_BLOCK_ROWS)
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, None) or min(fair_share, MAX_BLOCK_VALUES // width))
     pilot, others = _set_pilot_aside(rows, last_early, dict(zip(axes, holders)), block_rows)
-    tree = _grow_zones(pilot.filter(pilot["sampled"]), block_rows / last_early.n)
-    zoned = _assign_zones(others, tree)
+    zones = _plan_zones(pilot, axes, folds, block_rows / last_early.n)
+    zoned = _assign_zones(others, zones)
     zone_rows, boxes = _measure_zones(zoned, width)
 
     cells = rows.select("key", F.posexplode("folds").alias("axis", "fold"), "point")
     requests = cells.where(F.col("axis").isin(*axes) & F.col("fold").isin(*folds))
-    routed = _route(requests, DonorBlock(pilot), tree, boxes, k, probes)
+    routed = _route(requests, DonorBlock(pilot), zones, boxes, k, probes)
     from_pilot = routed.select(*_CELL, F.explode("offers").alias("offer"))
     return _best_offers(from_pilot.unionByName(_search_zones(routed, zoned, zone_rows, block_rows, k)), k)
 
@@ -94,24 +96,25 @@ def _set_pilot_aside(
     return rows.where(in_pilot).withColumn("sampled", sampled).toArrow(), rows.where(~in_pilot)
 
 
-def _grow_zones(sample: pa.Table, block_share: float) -> Split | int:
+def _plan_zones(pilot: pa.Table, axes: Sequence[int], folds: Sequence[int], block_share: float) -> ZoneMap:
     """Halving leaves a zone between one and two blocks large, and patterns of gaps part off smaller ones."""
-    if not len(sample):
-        return 0
-    per_zone = max(int(2 * block_share * len(sample)), SAMPLES_PER_ZONE)
-    return grow(vector(sample["key"]), matrix(sample["point"]), per_zone)[0]
+    sampled = vector(pilot["sampled"])
+    sample = Donors(vector(pilot["key"])[sampled], matrix(pilot["point"])[sampled], matrix(pilot["folds"])[sampled])
+    return ZoneMap(sample, axes, folds, max(int(2 * block_share * len(sample.keys)), SAMPLES_PER_ZONE))
 
 
-def _assign_zones(rows: DataFrame, tree: Split | int) -> DataFrame:
-    @F.arrow_udf("int")
-    def zone(keys: pa.Array, points: pa.Array) -> pa.Array:
-        return zones_of(tree, keys, points)
+def _assign_zones(rows: DataFrame, zones: ZoneMap) -> DataFrame:
+    """Each row once per ``zone`` that it lies in. It is stored once, and copied only to zones that get visitors."""
 
-    return materialize(rows.withColumn("zone", zone("key", "point")))
+    @F.arrow_udf("array<int>")
+    def own_zones(keys: pa.Array, points: pa.Array) -> pa.Array:
+        return zones_of(zones, keys, points)
+
+    return materialize(rows.withColumn("zone", own_zones("key", "point"))).withColumn("zone", F.explode("zone"))
 
 
 def _measure_zones(zoned: DataFrame, width: int) -> tuple[dict[int, int], dict[int, Box]]:
-    """Each zone's number of rows and its box. There are fewer zones than sampled pilot rows."""
+    """Each zone's number of rows and its box. An index has fewer zones than sampled pilot rows."""
 
     def per_axis(aggregate: str) -> Column:
         values = (f"nanvl(point[{axis}], null)" for axis in range(width))
@@ -126,13 +129,13 @@ def _measure_zones(zoned: DataFrame, width: int) -> tuple[dict[int, int], dict[i
 
 
 def _route(
-    requests: DataFrame, pilot: DonorBlock, tree: Split | int, boxes: dict[int, Box], k: int, probes: int | None
+    requests: DataFrame, pilot: DonorBlock, zones: ZoneMap, boxes: dict[int, Box], k: int, probes: int | None
 ) -> DataFrame:
-    zones, family_of = enclose(tree, boxes), np.array(families(tree))
+    regions = zones.enclose(boxes)
     unlimited = requests.withColumns({"limit_ticks": F.lit(UNBOUNDED), "limit_key": F.lit(0).cast("bigint")})
     found = StructType.fromDDL(f"offers array<struct<{OFFER_COLUMNS}>>, zones array<int>")
     schema = StructType([*unlimited.schema.toNullable(), *found])
-    return materialize(unlimited.mapInArrow(lambda batches: route(batches, pilot, zones, family_of, k, probes), schema))
+    return materialize(unlimited.mapInArrow(lambda batches: route(batches, pilot, zones, regions, k, probes), schema))
 
 
 def _search_zones(

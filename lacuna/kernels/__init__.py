@@ -6,7 +6,7 @@ but not this package. For that reason they import nothing from the rest of it.
 
 from pyspark import cloudpickle
 
-from lacuna.kernels import arrays, ensemble, kdtree, moments, neighbours, trees
+from lacuna.kernels import arrays, ensemble, kdtree, moments, neighbours, trees, zones
 
-for _module in (arrays, ensemble, kdtree, moments, neighbours, trees):
+for _module in (arrays, ensemble, kdtree, moments, neighbours, trees, zones):
     cloudpickle.register_pickle_by_value(_module)

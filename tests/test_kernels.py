@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lacuna.kernels import kdtree, trees
+from lacuna.kernels import kdtree, trees, zones
 from lacuna.kernels.ensemble import Ensemble, Model, Trainer, predict
 from tests import brute_force
 
@@ -46,6 +46,36 @@ def test_the_index_finds_what_comparing_all_rows_finds(donors, k, leaf_rows):
         assert sorted(found[asked == number]) == sorted(expected)
 
 
+def rows_read_per_cell(rows: int) -> float:
+    """Route cells by their true limits to zones of about 100 donors, which must hold each true donor exactly once."""
+    random = np.random.default_rng(2)
+    points = np.where(random.random((rows, 3)) < 0.25, np.nan, random.random((rows, 3)))
+    donors = kdtree.Donors(np.arange(rows), points, 1 - np.isnan(points))
+    zone_map = zones.ZoneMap(kdtree.Donors(*(part[::8] for part in donors)), range(3), [0], zone_samples=16)
+    members, zone_of = zone_map.place(donors.keys, points)
+    held, boxes = dict(enumerate(np.split(members[zone_of.argsort()], np.bincount(zone_of).cumsum()[:-1]))), {}
+    for zone, own in held.items():
+        if len(inside := points[own]):
+            boxes[zone] = kdtree.Box(np.fmin.reduce(inside), np.fmax.reduce(inside), ~np.isnan(inside).any(axis=0), 0)
+
+    cells, axes = (index[:100] for index in np.nonzero(np.isnan(points) & ~np.isnan(points).all(axis=1)[:, None]))
+    holders = donors.folds.T > 0
+    truths = [brute_force.nearest(points, donors.keys, points[at], holders[axis], 5) for at, axis in zip(cells, axes)]
+    limits = kdtree.to_ticks(np.array([distances[-1] for _, distances in truths]))
+    requests, read = kdtree.Requests(points[cells], axes, 0 * axes, limits, np.full(100, rows)), [[] for _ in cells]
+    for zone, asking, _ in zone_map.promising_zones(zone_map.enclose(boxes), requests):
+        for request in asking:
+            read[request] += held[zone].tolist()
+    assert all(len(set(own)) == len(own) and set(best) <= set(own) for own, (best, _) in zip(read, truths))
+    return np.mean(list(map(len, read)))
+
+
+def test_an_index_per_pair_of_patterns_keeps_the_rows_read_per_cell_flat_at_ten_times_the_rows(monkeypatch):
+    assert rows_read_per_cell(100_000) < 1.2 * rows_read_per_cell(10_000)
+    monkeypatch.setattr(zones, "MAX_PROJECTIONS", 0)
+    assert rows_read_per_cell(100_000) > 2 * rows_read_per_cell(10_000)
+
+
 def train(model: Model, parts: list[dict], plan: trees.Settings) -> Model:
     """Boost over blocks the way the Spark job does."""
     trainer, blocks, passes = Trainer({0: model}, plan), [], []
