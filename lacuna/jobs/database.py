@@ -90,12 +90,9 @@ def run_customer_database(spark: SparkSession, source: str, completed_copy: str,
     tables = published.stored
     export_reports(tables, output)
     write_notes(spark, output, {"Rows per table": dict(constraints.table_row_counts(published).collect())})
-    imputed = reports.with_method_names(tables[IMPUTED], tables[METHODS]).select(
-        "customer_id",
-        "imputed_result_id",
-        F.col("method").alias("method_name"),
-        F.col(reports.SATISFACTION).alias(f"imputed_{reports.SATISFACTION}"),
-    )
+    shown = F.col("method").alias("method_name"), F.col(reports.SATISFACTION).alias(f"imputed_{reports.SATISFACTION}")
+    copies = reports.with_method_names(tables[IMPUTED], tables[METHODS])
+    imputed = copies.transform(lambda rows: rows.select("customer_id", "imputed_result_id", *shown))
     return join_on_key([tables[CUSTOMERS], tables[RESULTS], imputed], "customer_id").select(
         "customer_id", "result_id", "imputed_result_id", "method_name", *FEATURES, f"imputed_{reports.SATISFACTION}"
     )

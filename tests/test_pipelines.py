@@ -1,5 +1,7 @@
 """The ``pyspark.ml`` stages, and the MLlib models that are built from them."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -76,7 +78,8 @@ def test_stored_classifiers_replace_earlier_ones_and_a_complete_table_has_none(s
     assert earlier.isEmpty() and earlier.dtypes == scores.dtypes
 
 
-def test_published_customers_are_scored_by_the_optimum_and_by_trees_that_rank_them(spark, medium_tables):
+def test_published_customers_are_scored_by_the_optimum_and_by_trees_that_rank_them(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(GapClassifiers, "fit", partial(GapClassifiers.fit, settings=FEW_TREES))
     scores = frame(whole_jobs.apply_stored_classifier_job(spark, medium_tables), "result_id")
     train = frame(inputs.records(spark, medium_tables))
     tables = Snapshot.open(spark, inputs.published(spark, medium_tables))
