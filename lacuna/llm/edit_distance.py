@@ -10,7 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from lacuna.llm.ragged import bounds_of, from_bytes, portions
 from lacuna.llm.words import GOLDEN
 
-WORD_LIMIT = 30
+WORD_BITS = 56
+FIRST_REACH = 2 * WORD_BITS - 1
 CELLS_AT_ONCE = 1 << 20
 COLUMNS_AT_ONCE = 32
 
@@ -35,11 +36,11 @@ class Lines:
 
     def distances(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         """The Levenshtein distance of each pair of line numbers, or its ``limit + 1`` if it is greater than that."""
-        limits, reach = np.broadcast_to(limit, len(first)), WORD_LIMIT
+        limits, reach = np.broadcast_to(limit, len(first)), FIRST_REACH
         unknown, distances = np.flatnonzero(np.abs(self.lengths[first] - self.lengths[second]) <= limits), limits + 1
-        # The band starts one word wide, and doubles only for the pairs that leave it.
+        # The band starts at most two words wide, and doubles only for the pairs that leave it.
         while len(unknown):
-            for portion in portions(COLUMNS_AT_ONCE * (1 + np.minimum(limits[unknown], reach)), CELLS_AT_ONCE):
+            for portion in portions(COLUMNS_AT_ONCE * (1 + np.minimum(limits[unknown], reach)), 4 * CELLS_AT_ONCE):
                 some = unknown[portion]
                 pairs, most = np.stack([first[some], second[some]]), min(int(limits[some].max()), reach)
                 starts, ends = self.starts[pairs], self.starts[pairs] + self.lengths[pairs]
@@ -72,54 +73,68 @@ class Lines:
     def _banded(self, starts: np.ndarray, lengths: np.ndarray, limit: int) -> np.ndarray:
         """Myers's bit-parallel recurrence on a diagonal band (Hyyrö, 2003), with as many words per pair as it is wide.
 
-        Bit ``k`` of column ``j`` stands for row ``j - limit + k``. Rows above the matrix count down to it, so the
-        band needs no special start. The distance is followed along the diagonal that ends in the last cell. It
-        never falls there, so a pair is given up as soon as it passes the limit.
+        A path within the limit stays on ``limit + 1`` diagonals, of which so many lie ``above`` the first cell's. Bit
+        ``k`` of column ``j`` stands for row ``j - above + k``. Rows above the matrix count down to it, so the band
+        needs no special start. The distance is followed along the diagonal that ends in the last cell. It never falls
+        there, so a pair is given up as soon as it passes the limit.
         """
-        width, diagonal = 2 * limit + 1, lengths[0] - lengths[1]
-        band, distances, done = (1 << width) - 1, np.abs(diagonal), np.zeros_like(diagonal)
-        going = np.flatnonzero((lengths[1] > 0) & (distances <= limit))
-        falls = _bit_vectors(np.arange(width)[None] < limit).repeat(len(going))
-        rises = band ^ falls
+        width, diagonal = limit + 1, lengths[0] - lengths[1]
+        band, distances, done = _bit_vectors(np.ones((1, width), bool)), np.abs(diagonal), np.zeros_like(diagonal)
+        above, going = (limit - diagonal) // 2, np.flatnonzero((lengths[1] > 0) & (distances <= limit))
+        falls = _bit_vectors(np.arange(width) < above[going, None])
+        rises, reach = band ^ falls, limit + COLUMNS_AT_ONCE
+        stretches = sliding_window_view(np.pad(self.chars, (limit, reach + limit)), reach)
         while len(going):
             columns = done[going, None] + np.arange(COLUMNS_AT_ONCE)
-            rows = done[going, None] + np.arange(-limit, COLUMNS_AT_ONCE + limit)
-            down = self.chars.take(starts[0, going, None] + rows, mode="clip")
-            across = self.chars.take(starts[1, going, None] + columns, mode="clip")
+            down = stretches[limit + (starts[0] + done - above)[going]]
+            across = stretches[limit + (starts[1] + done)[going], :COLUMNS_AT_ONCE]
             equal = sliding_window_view(down, width, axis=1) == across[:, :, None]
-            matches = _bit_vectors(equal).T
-            level = np.empty(matches.shape, matches.dtype)
+            matches = _bit_vectors(equal)
+            level = np.empty_like(matches)
             for column in range(COLUMNS_AT_ONCE):
                 level[column] = same = _level_diagonals(matches[column], rises, falls) & band
-                grows, shrinks, below = falls | ~(same | rises), same & rises, same >> 1
+                grows, shrinks, below = falls | ~(same | rises), same & rises, _halved(same)
                 rises, falls = (shrinks | ~(below | grows)) & band, below & grows
-            grown = ((~level >> (limit + diagonal[going]).astype(level.dtype)) & 1).astype(bool)
+            word, bit = np.divmod((above + diagonal)[going], WORD_BITS)
+            grown = ~level[:, word, np.arange(len(going))] >> bit
             distances[going] += (grown & (columns.T < lengths[1, going])).sum(axis=0)
             done[going] += COLUMNS_AT_ONCE
 
             # If the diagonals that matched throughout keep all others level, nothing changes until one of them stops.
-            steady = equal.all(axis=1)
-            at_rest = _level_diagonals(_bit_vectors(steady), rises, falls) & band == band
+            at_rest = (_level_diagonals(np.bitwise_and.reduce(matches), rises, falls) & band == band).all(axis=0)
             skip = np.maximum(lengths[1, going] - done[going], 0) * at_rest
-            on, bits = np.nonzero(steady & at_rest[:, None])
-            origins = starts[:, going[on]] + done[going[on]] + [bits - limit, 0 * bits]
+            resting, bits = np.nonzero(equal[at_rest].all(axis=1))
+            on = np.flatnonzero(at_rest)[resting]
+            origins = starts[:, going[on]] + done[going[on]] + [bits - above[going[on]], 0 * bits]
             np.minimum.at(skip, on, self._common_run(origins, skip[on], 1))
             done[going] += skip
             left = (distances[going] <= limit) & (done[going] < lengths[1, going])
-            going, rises, falls = going[left], rises[left], falls[left]
+            going, rises, falls = going[left], rises.compress(left, axis=1), falls.compress(left, axis=1)
         return np.minimum(distances, limit + 1)
 
 
 def _bit_vectors(flags: np.ndarray) -> np.ndarray:
-    """The last axis as the bits of one integer: a machine word if it fits, else Python's of several words."""
-    packed = np.packbits(flags, axis=-1, bitorder="little")
-    words = np.zeros((*flags.shape[:-1], -(-packed.shape[-1] // 8)), "<u8")
-    words.view(np.uint8)[..., : packed.shape[-1]] = packed
-    if flags.shape[-1] <= 2 * WORD_LIMIT + 1:
-        return words[..., 0].view(np.int64)
-    return (words.astype(object) << (64 * np.arange(words.shape[-1])).astype(object)).sum(axis=-1)
+    """Flags by pair, column and bit as words by column, word and pair. A word's spare bits catch the carry of a sum."""
+    packed, word_bytes = np.packbits(flags, axis=-1, bitorder="little"), WORD_BITS // 8
+    places = np.arange(packed.shape[-1])
+    spaced = np.zeros((*flags.shape[:-1], 8 * (places[-1] // word_bytes + 1)), np.uint8)
+    spaced[..., places + places // word_bytes] = packed
+    return np.ascontiguousarray(np.moveaxis(spaced.view("<i8"), 0, -1))
 
 
 def _level_diagonals(matches: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> np.ndarray:
     """The diagonals whose distance does not grow in the next column, given how it changes down this one."""
-    return (((matches & rises) + rises) ^ rises) | matches | falls
+    total = (matches & rises) + rises
+    lower, upper = total[:-1], total[1:]
+    while len(lower) and np.count_nonzero(carry := lower >> WORD_BITS):
+        lower &= (1 << WORD_BITS) - 1
+        upper += carry
+    return (total ^ rises) | matches | falls
+
+
+def _halved(words: np.ndarray) -> np.ndarray:
+    """Bit vectors shifted down by one."""
+    shifted = words >> 1
+    if len(words) > 1:
+        shifted[:-1] |= (words[1:] & 1) << WORD_BITS - 1
+    return shifted
