@@ -114,13 +114,16 @@ class TextCnn:
         per_filter = error[:, None] * self.output * (pooled > 0)
 
         credit, taps = per_filter[owners] * shares, np.arange(len(self.filters))
-        read, under = np.unique(places + taps[:, None], return_inverse=True)
-        vectors = self._embedded(rows[read])
-        of_filters, of_words = np.stack([credit.T @ vectors[at] for at in under]), np.zeros_like(vectors)
+        is_read = np.zeros(len(rows), bool)
+        is_read[places + taps[:, None]] = True
+        read, under = rows[is_read], is_read.cumsum()[places] - 1 + taps[:, None]
+        vectors = self._embedded(read)
+        of_filters, of_words = np.stack([credit.T @ vectors.take(at, axis=0) for at in under]), np.zeros_like(vectors)
         for at, weights in zip(under, self.filters):
-            of_words += _sum_by(at, credit @ weights, len(read))
-        touched, place = np.unique(rows[read], return_inverse=True)
-        of_rows = sum(_sum_by(at, of_words, len(touched)) for at in place.T)
+            of_words[at] = of_words.take(at, axis=0) + credit @ weights
+        touched, place = np.unique(read.T, return_inverse=True)
+        per_bucket = np.tile(np.ascontiguousarray(of_words.T), read.shape[1])
+        of_rows = np.array([np.bincount(place.ravel(), dimension) for dimension in per_bucket], np.float32).T
         return [of_filters, per_filter.sum(axis=0), error @ pooled, error.sum(keepdims=True)], touched, of_rows
 
     def _laid_out(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,8 +158,10 @@ class TextCnn:
                 values = responses[filters, at]
                 np.copyto(peaks[text], first + at, where=values > highest[text])
                 np.maximum(highest[text], values, out=highest[text])
-        shares = np.tile(np.eye(len(filters), dtype=np.float32), (len(starts), 1))
-        return _Pooled(highest, peaks.ravel(), np.arange(len(starts)).repeat(len(filters)), shares)
+        places, place = np.unique(peaks, return_inverse=True)
+        shares = np.zeros((len(places), len(filters)), np.float32)
+        shares[place, filters] = 1
+        return _Pooled(highest, places, np.searchsorted(stops, places, "right"), shares)
 
     def _responses(self, rows: np.ndarray) -> np.ndarray:
         """Every filter's response at each place that the widest one fits."""
@@ -201,7 +206,3 @@ def _recurring_buckets(texts: pa.ChunkedArray, used: np.ndarray, batch_texts: in
         for text in np.split(buckets, bounds[1:-1]):
             counts[text] += 1
     return np.flatnonzero(counts > 1)
-
-
-def _sum_by(groups: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    return np.array([np.bincount(groups, values, count) for values in np.array(vectors.T, float, order="C")], "f4").T
