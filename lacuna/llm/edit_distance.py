@@ -50,14 +50,19 @@ class Lines:
             unknown, reach = unknown[np.minimum(distances[unknown], limits[unknown]) > reach], 2 * reach
         return distances
 
-    def triple_counts(self, bits: int) -> np.ndarray:
-        """Per line, its triples of consecutive characters counted by a hash of so many bits, modulo 256."""
-        cells = self.substring_hashes(3) >> 64 - bits
+    def parities(self, size: int, bits: int) -> np.ndarray:
+        """Per line, words with a bit for each hash of so many bits: whether it has an odd number of such substrings.
+
+        What two lines have in common cancels out between them, however much of their text that is.
+        """
+        cells = self.substring_hashes(size) >> 64 - bits
         offsets = (np.arange(len(self.lengths)) << bits).repeat(self.lengths)
-        cells = cells[: len(offsets[2:])].view(np.int64)
-        cells += offsets[2:]
-        cells[offsets[2:] != offsets[:-2]] = spare = len(self.lengths) << bits
-        return np.bincount(cells, minlength=spare)[:spare].astype(np.int8).reshape(-1, 1 << bits)
+        at_ends = offsets[size - 1 :]
+        cells = cells[: len(at_ends)].view(np.int64)
+        cells += at_ends
+        cells[at_ends != offsets[: len(at_ends)]] = spare = len(self.lengths) << bits
+        odd = np.bincount(cells, minlength=spare)[:spare].astype(np.uint8) & 1
+        return np.packbits(odd).view(np.uint64).reshape(len(self.lengths), -1)
 
     def _common_run(self, origins: np.ndarray, most: np.ndarray, direction: int) -> np.ndarray:
         """For how many characters the two sides of each pair agree, going one way from their origins."""

@@ -1,63 +1,21 @@
-"""Removing lines that repeat an earlier line, exactly or nearly (after Pass-Join; Li and others, 2011).
+"""Removing lines that repeat an earlier line, exactly or nearly.
 
-A line is cut into one segment more than the edits it may be from a match, so every match holds one of them whole.
-Distinct lines of similar length meet in a task. There each looks up all its substrings among the segments of earlier
-lines, and the lines so found are verified by their edit distance.
+Exact copies are found by their hashes. Other lines are candidates if they meet on a segment in :mod:`.line_segments`.
+Only the first copy of each candidate is then fetched, and verified by its edit distance in :mod:`.line_groups`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY, attach_to_few, document_key, ready_for_python, whole_text, with_findings
-from lacuna.llm.edit_distance import Lines
-from lacuna.llm.ragged import portions, ranges, run_bounds, whole_groups
-from lacuna.llm.tiles import oversized, tiled
-from lacuna.llm.words import text_chunks
+from lacuna.llm.line_groups import LINE, earliest_matches
+from lacuna.llm.line_segments import LineRule, line_key, segment_groups
 from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
 from lacuna.sources.workspace import scratch_folder
 
-BAND_RATIO = 1.15
-TILE_LINES = 1 << 20
-TILE_BYTES = 96 << 20
-HASHED_AT_ONCE = 1 << 16
-PROBES_AT_ONCE = 1 << 19
-HITS_AT_ONCE = 1 << 19
-PAIRS_AT_ONCE = 1 << 19
-COMPARED_AT_ONCE = 1 << 21
-
-_LINE = ["line_hash", "line_crc32"]
-_PLACE = "struct<doc_id: long, text_hash: long, line_no: int>"
-
-
-@dataclass(frozen=True)
-class LineRule:
-    """Lines match if the edits between them are at most ``edit_percent`` of the longer one's code points."""
-
-    edit_percent: int = 5
-    tile_lines: int = TILE_LINES
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.edit_percent < 50:
-            raise ValueError("edit_percent must be from 0 to 49.")
-
-    def limit(self, longer: np.ndarray) -> np.ndarray:
-        """The edits allowed in pairs whose longer lines have these lengths."""
-        return longer * self.edit_percent // 100
-
-    def longest_match(self, length: Column) -> Column:
-        """The greatest length of a line that could match one of this length."""
-        return F.floor(length.cast("long") * 100 / (100 - self.edit_percent))
-
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Each line that matches an earlier one: ``doc_id``, ``text_hash``, ``line_no`` from 0, and the earliest match.
@@ -66,15 +24,15 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     fields, with a null id first, so a line may repeat one of its own document. Blank lines match nothing, and null
     and empty texts have no other. Texts and lines of any length are read whole. Repeated rows are one document here.
     """
-    lines = _lines(docs)
+    texts = ready_for_python(docs.select(*document_key(), whole_text()))
     with scratch_folder(docs.sparkSession, "lines") as scratch:
-        occurrences = stage(lines.drop("line"), within=scratch)
-        copies = occurrences.groupBy(*_LINE).agg(F.min("place").alias("source"), F.count("*").alias("copies"))
-        exact = copies.where("copies > 1").select(*_LINE, "source", F.lit(0).alias("distance"))
+        occurrences = stage(_lines(texts).drop("line"), within=scratch)
+        copies = occurrences.groupBy(*LINE).agg(F.min("place").alias("source"), F.count("*").alias("copies"))
+        exact = copies.where("copies > 1").select(*LINE, "source", F.lit(0).alias("distance"))
         exact = stage(exact, within=scratch)
-        matches = exact.unionByName(_near_matches(lines, occurrences, exact, rule, scratch))
-        earliest = matches.groupBy(*_LINE).agg(F.min(F.struct("source", "distance")).alias("match"))
-        matched = Lookup(stage(earliest, within=scratch)).attach_to(occurrences, _LINE, "inner")
+        matches = exact.unionByName(_near_matches(texts, occurrences, rule, scratch))
+        earliest = matches.groupBy(*LINE).agg(F.min(F.struct("source", "distance")).alias("match"))
+        matched = Lookup(stage(earliest, within=scratch)).attach_to(occurrences, LINE, "inner")
         return stage(matched.where(F.col("match.source") < F.col("place")).select("place.*", "match.*").distinct())
 
 
@@ -123,165 +81,38 @@ def _is_filled(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\v\f")) != ""
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    texts = ready_for_python(docs.select(*document_key(), whole_text()))
+def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(_is_filled(F.col("line"))).select(
-        F.xxhash64("line").alias("line_hash"),
-        F.crc32("line").alias("line_crc32"),
-        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
-        F.length("line").alias("chars"),
-        F.octet_length("line").alias("bytes"),
-        "line",
-    )
-
-
-def _near_matches(
-    lines: DataFrame, occurrences: DataFrame, exact: DataFrame, rule: LineRule, scratch: str
-) -> DataFrame:
-    """For distinct lines, the first places of earlier lines within the limit, among them the earliest."""
-    crowded = oversized(_in_bands(occurrences, exact, rule), "band", F.col("bytes"), rule.tile_lines, TILE_BYTES)
-    members = Lookup(stage(crowded, within=scratch)).attach_to(_in_bands(lines, exact, rule), ["band"])
-    tiles = tiled(members, "band", "line_hash").select("tile", "place", *_LINE, "reach", "line").repartition("tile")
-    schema = f"line_hash long, line_crc32 long, source {_PLACE}, distance int"
-    return tiles.sortWithinPartitions("tile", "place").mapInArrow(partial(_first_matches, rule), schema)
-
-
-def _in_bands(lines: DataFrame, exact: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line's first copy, once per ``band`` of lengths from its own to the ``reach`` of its longest match.
-
-    A line whose limit rounds down to no edit has all its matches among the exact copies already.
-    """
-    may_differ = rule.longest_match(F.col("chars")) * rule.edit_percent >= 100
-    marked = attach_to_few(lines.where(may_differ), exact.drop("distance"), _LINE, "left")
-    firsts = marked.where(F.isnull("source") | (F.col("source") == F.col("place")))
-    bands = F.sequence(*(F.floor(F.log(BAND_RATIO, length)) for length in ("chars", "reach")))
-    return firsts.withColumn("reach", rule.longest_match(F.col("chars"))).withColumn("band", F.explode(bands))
+    sizes = F.length("line").cast("long").alias("chars"), F.octet_length("line").alias("bytes")
+    return lines.where(_is_filled(F.col("line"))).select(*_identity(), *sizes, "line")
 
 
-def _first_matches(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In tiles sorted by place, the earliest match of each line that has one."""
-    for rows in whole_groups(text_chunks(batches, "line"), "tile"):
-        bounds = run_bounds(rows["tile"].to_numpy())
-        for tile in map(rows.slice, bounds, np.diff(bounds)):
-            source, distance = _earliest(tile["line"].cast(pa.large_string()), tile["reach"].to_numpy(), rule)
-            found = np.flatnonzero(source < np.arange(len(tile)))
-            matches = tile.select(_LINE).take(found).append_column("source", tile["place"].take(source[found]))
-            yield matches.append_column("distance", distance[found])
+def _identity() -> list[Column]:
+    """The columns of ``LINE``, and the ``place``."""
+    place = F.struct(*DOCUMENT_KEY, "line_no").alias("place")
+    return [F.xxhash64("line").alias("line_hash"), F.crc32("line").alias("line_crc32"), place]
 
 
-def _earliest(lines: pa.Array, reach: np.ndarray, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the first line that each line matches, which may be its own, and their distance.
-
-    A line tries the owners of each segment that it holds in ever longer stretches, up to its earliest match so far.
-    """
-    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    index = _SegmentIndex(lines, lengths, rule.limit(reach) + 1)
-    source, distance = np.arange(len(lines)), np.zeros(len(lines), np.int32)
-    for hits in index.hits():
-        # With a line's hits together, a pair that shares many segments is not verified anew for each.
-        (seekers, untried, ends), stretch = hits[:, hits[0].argsort()], 1
-        while len(seekers):
-            counts = np.minimum(ends - untried, stretch)
-            for some in portions(counts, PAIRS_AT_ONCE):
-                later, earlier = seekers[some].repeat(counts[some]), index.owners(ranges(untried[some], counts[some]))
-                codes = _distinct((later * len(lines) + earlier)[earlier < source[later]])
-                pairs = np.stack(np.divmod(codes, len(lines)))
-                for (later, earlier), distances in _verified(index, pairs, rule):
-                    np.minimum.at(source, later, earlier)
-                    best = source[later] == earlier
-                    distance[later[best]] = distances[best]
-            untried += counts
-            left = np.flatnonzero(untried < ends)
-            left = left[index.owners(untried[left]) < source[seekers[left]]]
-            seekers, untried, ends, stretch = seekers[left], untried[left], ends[left], 8 * stretch
-    return source, distance
-
-
-def _verified(index: _SegmentIndex, pairs: np.ndarray, rule: LineRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Those pairs of line numbers that match, and their distances."""
-    lines, lengths = index.lines, index.lengths
-    pairs = pairs[:, np.ptp(lengths[pairs], axis=0) <= rule.limit(lengths[pairs].max(axis=0))]
-    pairs = pairs[:, index.fewest_edits(*pairs) <= rule.limit(lengths[pairs].max(axis=0))]
-    longer = lengths[pairs].max(axis=0)
-    for some in portions(longer, COMPARED_AT_ONCE):
-        needed, sides = np.unique(pairs[:, some], return_inverse=True)
-        limits = rule.limit(longer[some])
-        distances = Lines(lines.take(needed)).distances(*sides, limits)
-        yield pairs[:, some][:, distances <= limits], distances[distances <= limits]
-
-
-class _SegmentIndex:
-    """So many ``segments`` of each line, all of one size. An entry is a hash with the line's number as its low bits."""
-
-    def __init__(self, lines: pa.Array, lengths: np.ndarray, segments: np.ndarray) -> None:
-        self.lines, self.lengths, self.size = lines, lengths, int((lengths // segments).min())
-        self.low_bits = np.uint64((1 << len(lines).bit_length()) - 1)
-        slot_bits = int(8 * segments.sum()).bit_length()
-        self.occupied, self.shift = np.zeros(1 << slot_bits, bool), 64 - slot_bits
-        triple_bits = (1 + int(lengths.mean()) // 6).bit_length()
-        self.triples = np.empty((len(lines), 1 << triple_bits), np.int8)
-        self.entries, filled = np.empty(segments.sum(), np.uint64), 0
-        for some, part, hashes in self._substrings():
-            counts = segments[some]
-            own = hashes[part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts)]
-            self.occupied[(own >> self.shift).view(np.int64)] = True
-            entries = _distinct(self._tagged(own, np.arange(some.start, some.stop).repeat(counts)))
-            self.entries[filled : filled + len(entries)], self.triples[some] = entries, part.triple_counts(triple_bits)
-            filled += len(entries)
-        self.entries = self.entries[:filled]
-        self.entries.sort()
-
-    def owners(self, places: np.ndarray) -> np.ndarray:
-        """The line numbers of the entries at these places."""
-        return (self.entries[places] & self.low_bits).view(np.int64)
-
-    def fewest_edits(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """A floor for each pair's distance: an edit removes at most three triples of characters, and adds as many."""
-        floors, step = np.empty(len(first)), 1 + COMPARED_AT_ONCE // self.triples.shape[1]
-        for some in (slice(at, at + step) for at in range(0, len(first), step)):
-            floors[some] = np.abs(self.triples[first[some]] - self.triples[second[some]]).view(np.uint8).sum(axis=1) / 6
-        return floors
-
-    def hits(self) -> Iterator[np.ndarray]:
-        """In batches: the lines that hold a segment of earlier ones, and where the entries of those begin and end."""
-        return _pooled(map(self._look_up, _pooled(self._probes(), PROBES_AT_ONCE)), HITS_AT_ONCE)
-
-    def _probes(self) -> Iterator[np.ndarray]:
-        for some, part, hashes in self._substrings():
-            at = np.flatnonzero(self.occupied.take((hashes >> self.shift).view(np.int64)))
-            owners = np.arange(len(part.starts)).repeat(np.diff(np.searchsorted(at, part.starts), append=len(at)))
-            inside = at + self.size <= (part.starts + part.lengths)[owners]
-            yield self._tagged(hashes[at[inside]], some.start + owners[inside])
-
-    def _look_up(self, probes: np.ndarray) -> np.ndarray:
-        probes = _distinct(probes)
-        firsts = np.searchsorted(self.entries, probes & ~self.low_bits)
-        shared = (firsts < len(self.entries)) & (self.entries.take(firsts, mode="clip") < probes)
-        probes, firsts = probes[shared], firsts[shared]
-        return np.stack([(probes & self.low_bits).view(np.int64), firsts, np.searchsorted(self.entries, probes)])
-
-    def _tagged(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        return hashes & ~self.low_bits | owners.view(np.uint64)
-
-    def _substrings(self) -> Iterator[tuple[slice, Lines, np.ndarray]]:
-        for some in portions(self.lengths, HASHED_AT_ONCE):
-            part = Lines(self.lines[some])
-            yield some, part, part.substring_hashes(self.size)
-
-
-def _pooled(arrays: Iterator[np.ndarray], columns: int) -> Iterator[np.ndarray]:
-    """The arrays joined side by side until they have so many columns."""
-    pool, pooled = [], 0
-    for array in arrays:
-        pool.append(array)
-        if (pooled := pooled + array.shape[-1]) >= columns:
-            yield np.hstack(pool)
-            pool, pooled = [], 0
-    if pool:
-        yield np.hstack(pool)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_bounds(values)[:-1]]
+def _near_matches(texts: DataFrame, occurrences: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
+    """For distinct lines, the first places of earlier lines within the limit, among them the earliest."""
+    lines, chars = occurrences.agg(F.count("*"), F.zeroifnull(F.sum("chars"))).first()
+    groups = segment_groups(_lines(texts), lines + rule.limit(chars), rule, scratch)
+    keys = stage(groups.select("line_key").distinct(), within=scratch)
+    copies = attach_to_few(occurrences.select("*", line_key()), keys, ["line_key"], "inner")
+    firsts = copies.groupBy("line_key", *LINE, "bytes").agg(F.min("place").alias("place"))
+    members = stage(firsts.join(groups, "line_key").select("place.*", "bytes", "group"), within=scratch)
+    return earliest_matches(_fetched(texts, members, scratch), members, rule, scratch).drop("group")
+
+
+def _fetched(texts: DataFrame, members: DataFrame, scratch: str) -> DataFrame:
+    """The ``line`` at each member's place. Only the documents that hold one are split again."""
+
+    def member(number: Column, group: Column) -> Column:
+        return F.struct(number.alias("line_no"), group.alias("group"), F.get("lines", number).alias("line"))
+
+    listed = members.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("line_no", "group")).alias("wanted"))
+    wanted = stage(listed.selectExpr(*DOCUMENT_KEY, "wanted.line_no numbers", "wanted.group groups"), within=scratch)
+    found = attach_to_few(texts, wanted, DOCUMENT_KEY, "inner").withColumn("lines", F.split("text", "\n"))
+    lines = found.select(*DOCUMENT_KEY, F.inline(F.zip_with("numbers", "groups", member)))
+    ids_are_unique = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return (lines if ids_are_unique else lines.distinct()).select("group", *_identity(), "line")

@@ -61,6 +61,18 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def pooled(arrays: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarray]:
+    """The arrays joined side by side until they have so many columns. Nothing empty comes out."""
+    pool, held = [], 0
+    for array in arrays:
+        pool.append(array)
+        if (held := held + array.shape[-1]) >= columns:
+            yield np.hstack(pool)
+            pool, held = [], 0
+    if held:
+        yield np.hstack(pool)
+
+
 def from_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of a string or binary column. Null is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -87,6 +99,19 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def to_slices(codes: np.ndarray, **beside: np.ndarray) -> pa.RecordBatch:
+    """Sorted codes packed for a shuffle: a row per ``slice`` of high bits, with the low 32 bits of its ``codes``."""
+    bounds = run_bounds(codes >> 32)
+    packed = {name: to_bytes(values, bounds) for name, values in ({"codes": codes.astype(np.uint32)} | beside).items()}
+    return pa.record_batch({"slice": codes[bounds[:-1]] >> 32} | packed)
+
+
+def from_slices(rows: pa.RecordBatch) -> np.ndarray:
+    """The codes in rows of :func:`to_slices`."""
+    data, bounds = from_bytes(rows["codes"])
+    return (rows["slice"].to_numpy() << 32).repeat(np.diff(bounds) // 4) | data.view(np.uint32)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Batches sorted by an integer key, cut anew so that no group spans two."""
     pending: list[pa.RecordBatch] = []

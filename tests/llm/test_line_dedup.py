@@ -4,7 +4,9 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from lacuna.llm import line_groups, line_segments
 from lacuna.llm.edit_distance import Lines
 from lacuna.llm.line_dedup import LineRule, dedup_lines, repeated_lines, without_repeated_lines
 from lacuna.sources.tables import literal_table
@@ -85,6 +87,57 @@ def test_a_twentieth_of_a_line_may_differ_and_no_more(spark):
     assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
 
 
+def template_lines(count: int) -> list[str]:
+    """Made-up log lines of 100 characters that differ only in a random id."""
+    draw = random.Random(count)
+    before, after = "The nightly export of the table with id ", " finished without warnings and was archived."
+    return [f"{before}{draw.getrandbits(64):016x}{after}" for _ in range(count)]
+
+
+def test_a_crowd_from_one_template_loses_only_its_planted_copies(spark):
+    lines = template_lines(1500)
+    sources = random.Random(1).sample(range(len(lines)), 40)
+    lines += [f"#{lines[source][:45]}#{lines[source][46:]}" for source in sources]
+    docs = documents(spark, enumerate(lines))
+    # One task sees the segments as hot, and the other has too few lines to.
+    uneven = docs.where("doc_id < 1520").repartition(1).union(docs.where("doc_id >= 1520").repartition(2))
+    found = repeated_lines(uneven, LineRule(tile_lines=400))
+    expected = [(1500 + number, source, 2) for number, source in enumerate(sources)]
+    assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
+
+
+def test_four_times_the_lines_move_four_times_the_bytes_with_tiny_tiles_and_no_filter(spark, monkeypatch):
+    post, compare, moved = line_segments._postings, line_groups._compare, []
+
+    def weighed(rows, *columns):
+        moved[-1] += rows.agg(F.sum(sum(map(F.octet_length, columns)))).first()[0]
+        return rows
+
+    monkeypatch.setattr(line_segments, "_postings", lambda *given: weighed(post(*given), "codes", "members"))
+    monkeypatch.setattr(line_groups, "_compare", lambda tiles, rule: compare(weighed(tiles, "line"), rule))
+    for count in (500, 2000):
+        draw = random.Random(count)
+        lines = ["".join(draw.choices("abcdefgh ", k=draw.randint(180, 500))) for _ in range(count)]
+        lines += [mistyped(line, 8, draw) for line in lines[: count // 4]]
+        moved.append(0)
+        found = repeated_lines(documents(spark, enumerate(lines)), LineRule(tile_lines=8, filter_bytes=0))
+        assert tuples(found.select("doc_id", "source.doc_id")) == [(count + at, at) for at in range(count // 4)]
+    assert moved[1] / moved[0] == pytest.approx(4, rel=0.1)
+
+
+def test_near_copies_among_repeated_rows_and_null_ids_are_found_once(spark, large):
+    line = prose(7, 40)
+    rows = [(None, f"{line}!"), *[(1, f"x\n{line}")] * 50, (1, f"?{line}"), (2, None)]
+    found = repeated_lines(documents(spark, rows)).select("doc_id", "line_no", "source.doc_id", "distance")
+    assert tuples(found) == [(1, 0, None, 2), (1, 1, None, 1)]
+
+
+def test_without_any_edits_only_exact_copies_match(spark):
+    line = prose(8, 40)
+    found = repeated_lines(documents(spark, enumerate([line, f"{line}!", line])), LineRule(edit_percent=0))
+    assert tuples(found.select("doc_id", "source.doc_id")) == [(2, 0)]
+
+
 def test_later_copies_are_cut_out_and_blank_lines_stay(spark, any_size):
     line, own = prose(1, 3000), prose(2, 9)
     rows = [(1, f"{line}\n\nOK\n\nOK", 0), (2, f"X{line[1:-1]}\n\n{own}\n", 0), (3, f"OK\n\n{line}", 0), (4, " ", 0)]
