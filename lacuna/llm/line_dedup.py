@@ -1,7 +1,9 @@
 """Removing lines that repeat an earlier line, exactly or nearly.
 
-Exact copies are found by their hashes. Other lines are candidates if they meet on a segment in :mod:`.line_segments`.
-Only the first copy of each candidate is then fetched, and verified by its edit distance in :mod:`.line_groups`.
+Exact copies are found by their hashes. Other lines are candidates if one holds a segment of the other, and are then
+verified by their edit distance. Two plans give that same result, and the corpus is measured to choose between them:
+:mod:`.line_bands` brings whole lines together, while :mod:`.line_segments` joins on the hashes of segments and fetches
+only the candidates, for :mod:`.line_groups` to verify.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import DOCUMENT_KEY, attach_to_few, document_key, ready_for_python, whole_text, with_findings
+from lacuna.llm.line_bands import LengthBands
 from lacuna.llm.line_groups import LINE, earliest_matches
 from lacuna.llm.line_segments import LineRule, line_key, segment_groups
 from lacuna.operators.joins import Lookup
@@ -30,7 +33,11 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         copies = occurrences.groupBy(*LINE).agg(F.min("place").alias("source"), F.count("*").alias("copies"))
         exact = copies.where("copies > 1").select(*LINE, "source", F.lit(0).alias("distance"))
         exact = stage(exact, within=scratch)
-        matches = exact.unionByName(_near_matches(texts, occurrences, rule, scratch))
+        bands = LengthBands.measure(occurrences, exact, rule, scratch)
+        if bands.most_copies() <= rule.max_copies:
+            matches = exact.unionByName(bands.matches(_lines(texts)))
+        else:
+            matches = exact.unionByName(_matches_by_postings(texts, occurrences, rule, scratch))
         earliest = matches.groupBy(*LINE).agg(F.min(F.struct("source", "distance")).alias("match"))
         matched = Lookup(stage(earliest, within=scratch)).attach_to(occurrences, LINE, "inner")
         return stage(matched.where(F.col("match.source") < F.col("place")).select("place.*", "match.*").distinct())
@@ -83,25 +90,28 @@ def _is_filled(line: Column) -> Column:
 
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sizes = F.length("line").cast("long").alias("chars"), F.octet_length("line").alias("bytes")
-    return lines.where(_is_filled(F.col("line"))).select(*_identity(), *sizes, "line")
+    return lines.where(_is_filled(F.col("line"))).select(*_description(), "line")
 
 
-def _identity() -> list[Column]:
-    """The columns of ``LINE``, and the ``place``."""
-    place = F.struct(*DOCUMENT_KEY, "line_no").alias("place")
-    return [F.xxhash64("line").alias("line_hash"), F.crc32("line").alias("line_crc32"), place]
+def _description() -> list[Column]:
+    return [
+        F.xxhash64("line").alias("line_hash"),
+        F.crc32("line").alias("line_crc32"),
+        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
+        F.length("line").cast("long").alias("chars"),
+        F.octet_length("line").alias("bytes"),
+    ]
 
 
-def _near_matches(texts: DataFrame, occurrences: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
+def _matches_by_postings(texts: DataFrame, occurrences: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
     """For distinct lines, the first places of earlier lines within the limit, among them the earliest."""
     lines, chars = occurrences.agg(F.count("*"), F.zeroifnull(F.sum("chars"))).first()
     groups = segment_groups(_lines(texts), lines + rule.limit(chars), rule, scratch)
     keys = stage(groups.select("line_key").distinct(), within=scratch)
     copies = attach_to_few(occurrences.select("*", line_key()), keys, ["line_key"], "inner")
-    firsts = copies.groupBy("line_key", *LINE, "bytes").agg(F.min("place").alias("place"))
-    members = stage(firsts.join(groups, "line_key").select("place.*", "bytes", "group"), within=scratch)
-    return earliest_matches(_fetched(texts, members, scratch), members, rule, scratch).drop("group")
+    firsts = copies.groupBy("line_key", *LINE).agg(F.min("place").alias("place"))
+    members = firsts.join(groups, "line_key").select("place.*", "group")
+    return earliest_matches(stage(_fetched(texts, members, scratch), within=scratch), rule, scratch).drop("group")
 
 
 def _fetched(texts: DataFrame, members: DataFrame, scratch: str) -> DataFrame:
@@ -115,4 +125,4 @@ def _fetched(texts: DataFrame, members: DataFrame, scratch: str) -> DataFrame:
     found = attach_to_few(texts, wanted, DOCUMENT_KEY, "inner").withColumn("lines", F.split("text", "\n"))
     lines = found.select(*DOCUMENT_KEY, F.inline(F.zip_with("numbers", "groups", member)))
     ids_are_unique = texts.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return (lines if ids_are_unique else lines.distinct()).select("group", *_identity(), "line")
+    return (lines if ids_are_unique else lines.distinct()).select("group", *_description(), "line")

@@ -27,7 +27,10 @@ from lacuna.operators.joins import Lookup
 from lacuna.sources.tables import stage
 
 LINE = ["line_hash", "line_crc32"]
+MATCH = "line_hash long, line_crc32 long, source struct<doc_id: long, text_hash: long, line_no: int>, distance int"
+
 PACK_BYTES = 8 << 20
+TILE_LINES = 1 << 14
 TILE_BYTES = 32 << 20
 ANCHORS = 16
 SKETCH_CELLS_AT_ONCE = 1 << 17
@@ -35,20 +38,15 @@ SEEKERS_AT_ONCE = 48
 PAIRS_AT_ONCE = 1 << 20
 COMPARED_AT_ONCE = 1 << 21
 
-_MATCHES = (
-    "group long, line_hash long, line_crc32 long, source struct<doc_id: long, text_hash: long, line_no: int>, "
-    "distance int"
-)
-
 
-def earliest_matches(lines: DataFrame, sizes: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
+def earliest_matches(lines: DataFrame, rule: LineRule, scratch: str) -> DataFrame:
     """Per ``group`` and line that matches an earlier one there: the earliest as ``source``, and their ``distance``.
 
-    ``lines`` has distinct rows of ``group``, ``LINE``, ``place`` and ``line``. The stored table ``sizes`` has the
-    ``group`` and ``bytes`` of the same rows, so that planning reads no text.
+    ``lines`` is a stored table with distinct rows of ``group``, ``LINE``, ``place``, ``bytes`` and ``line``.
     """
-    crowds = Lookup(stage(oversized(sizes, "group", F.col("bytes"), rule.tile_lines, TILE_BYTES), within=scratch))
-    matches = _compare(_in_packs(crowds.attach_to(lines, ["group"], "left_anti"), sizes), rule)
+    too_large = oversized(lines, "group", F.col("bytes"), min(rule.tile_lines, TILE_LINES), TILE_BYTES)
+    crowds = Lookup(stage(too_large, within=scratch))
+    matches = _compare(_in_packs(crowds.attach_to(lines, ["group"], "left_anti")), rule)
     if crowds.table.isEmpty():
         return matches
     crowded = stage(crowds.attach_to(lines, ["group"], "inner"), within=scratch)
@@ -56,8 +54,8 @@ def earliest_matches(lines: DataFrame, sizes: DataFrame, rule: LineRule, scratch
     return matches.union(early).union(_compare(_in_tiles(crowded, early, scratch), rule))
 
 
-def _in_packs(lines: DataFrame, sizes: DataFrame) -> DataFrame:
-    weights = dict(sizes.groupBy(length_class()).sum("bytes").collect())
+def _in_packs(lines: DataFrame) -> DataFrame:
+    weights = dict(lines.groupBy(length_class()).sum("bytes").collect())
     packs = F.lit([math.ceil(weights.get(number, 1) / PACK_BYTES) for number in range(1 << CLASS_BITS)])
     pack = F.xxhash64(length_class(), F.pmod(F.xxhash64("group"), F.get(packs, length_class())))
     return lines.withColumns({"pack": pack, "tile": F.col("group"), "side": F.lit(0), "seeks": F.lit(True)})
@@ -87,7 +85,7 @@ def _compare(tiles: DataFrame, rule: LineRule) -> DataFrame:
     """Every line that ``seeks`` tries the earlier ones on the opposite ``side`` of its ``tile``; 0 faces itself."""
     packs = tiles.select("pack", "tile", "side", "seeks", "group", *LINE, "place", "line").repartition("pack")
     ordered = packs.sortWithinPartitions("pack", "tile", "place", F.desc("seeks"))
-    return ordered.mapInArrow(partial(_first_matches, rule), _MATCHES)
+    return ordered.mapInArrow(partial(_first_matches, rule), f"group long, {MATCH}")
 
 
 def _first_matches(rule: LineRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +107,7 @@ def _earliest(pack: pa.RecordBatch, rule: LineRule) -> tuple[np.ndarray, np.ndar
         pairs = pairs.compress(np.abs(first - second) <= rule.limit(np.maximum(first, second)), axis=1)
         turns, stretch = ranges(0, np.diff(run_bounds(pairs[0]))), 1
         while len(turns):
-            for (later, earlier), distances in _verified(lines, lengths, pairs[:, turns < stretch], rule):
+            for (later, earlier), distances in verified(lines, lengths, pairs[:, turns < stretch], rule):
                 np.minimum.at(source, later, earlier)
                 best = source[later] == earlier
                 distance[later[best]] = distances[best]
@@ -132,7 +130,7 @@ def _sketches(lines: pa.Array, lengths: np.ndarray, rule: LineRule) -> tuple[np.
 
 
 def _hopeful_pairs(pack: pa.RecordBatch, sketches: np.ndarray, allowed: np.ndarray) -> Iterator[np.ndarray]:
-    """The later and the earlier rows whose sketches are close enough. Each later row's pairs come together, in order."""
+    """The later and earlier rows whose sketches are close enough. A later row's pairs come together, in order."""
     rows, sides, tiles = np.arange(len(pack)), pack["side"].to_numpy(), owners_of(run_bounds(pack["tile"].to_numpy()))
     own, faced = ((2 * tiles + upper) * len(pack) for upper in (sides > 0, sides < 0))
     listed, sought = np.sort(own + rows), np.sort((faced + rows)[pack["seeks"].to_numpy(zero_copy_only=False)])
@@ -150,7 +148,7 @@ def _hopeful_pairs(pack: pa.RecordBatch, sketches: np.ndarray, allowed: np.ndarr
         yield np.stack([later[seeker[facing]], earlier[offset[facing]]])
 
 
-def _verified(
+def verified(
     lines: pa.Array, lengths: np.ndarray, pairs: np.ndarray, rule: LineRule
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Those pairs of line numbers that match, and their distances."""

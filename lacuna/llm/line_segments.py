@@ -46,12 +46,14 @@ _IS_SEGMENT, _IS_HOT, _FLAG_BITS = 1, 2, 2
 class LineRule:
     """Lines match if the edits between them are at most ``edit_percent`` of the longer one's code points.
 
-    The most lines that a task compares with each other (``tile_lines``) and the largest Bloom filter that is broadcast
-    (``filter_bytes``) change only the plan.
+    The rest changes only the plan. At most ``tile_lines`` meet each other in a task. Whole lines go to their length
+    bands while no band copies them over ``max_copies`` times, which is about what unfiltered postings weigh. Beyond
+    that, postings are shuffled instead, behind a Bloom filter of at most ``filter_bytes``.
     """
 
     edit_percent: int = 5
-    tile_lines: int = 2048
+    tile_lines: int = 1 << 20
+    max_copies: int = 12
     filter_bytes: int = 64 << 20
 
     def __post_init__(self) -> None:

@@ -40,7 +40,11 @@ def test_banded_distances_equal_the_full_matrix(limit):
     assert found.tolist() == [min(levenshtein(*pair), limit + 1) for pair in zip(firsts, seconds)]
 
 
-@pytest.mark.parametrize(("rule", "batch_rows"), [(LineRule(), 1), (LineRule(15, tile_lines=8), 10_000)])
+@pytest.mark.parametrize(
+    ("rule", "batch_rows"),
+    [(LineRule(), 1), (LineRule(15, tile_lines=8, max_copies=1000), 10_000), (LineRule(15, 8, max_copies=0), 7)],
+    ids=["whole", "tiled", "postings"],
+)
 def test_each_line_finds_its_earliest_match_as_brute_force_does(spark, rule, batch_rows):
     draw = random.Random(2)
     bases = [prose(seed, 20)[:size] for seed, size in enumerate([4, 13, 23, 25, 30, 41])] + ["ab" * 14]
@@ -58,7 +62,7 @@ def test_each_line_finds_its_earliest_match_as_brute_force_does(spark, rule, bat
     assert tuples(found.select("doc_id", "line_no", "source.doc_id", "source.line_no", "distance")) == expected
 
 
-@pytest.mark.parametrize("rule", [LineRule(), LineRule(tile_lines=8)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(tile_lines=8, max_copies=1000)], ids=["whole", "tiled"])
 def test_longer_lines_find_their_earliest_match_as_brute_force_does(spark, rule):
     # Made-up lines with deliberate typing errors.
     draw = random.Random(5)
@@ -75,7 +79,8 @@ def test_longer_lines_find_their_earliest_match_as_brute_force_does(spark, rule)
     assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
 
 
-def test_a_twentieth_of_a_line_may_differ_and_no_more(spark):
+@pytest.mark.parametrize("rule", [LineRule(), LineRule(max_copies=0)], ids=["bands", "postings"])
+def test_a_twentieth_of_a_line_may_differ_and_no_more(spark, rule):
     # Made-up pairs, corrupted at even steps so that as few segments as possible stay whole.
     lines, expected = [], []
     for size, mark, extra, order in product([60, 200, 619, 620, 5000], ["#", ""], [0, 1], [1, -1]):
@@ -83,7 +88,7 @@ def test_a_twentieth_of_a_line_may_differ_and_no_more(spark):
         places = {(2 * step + 1) * size // (2 * edits) for step in range(edits)}
         lines += [line, "".join(mark if at in places else char for at, char in enumerate(line))][::order]
         expected += [] if extra else [(len(lines) - 1, len(lines) - 2, edits)]
-    found = repeated_lines(documents(spark, enumerate(lines)))
+    found = repeated_lines(documents(spark, enumerate(lines)), rule)
     assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
 
 
@@ -101,7 +106,7 @@ def test_a_crowd_from_one_template_loses_only_its_planted_copies(spark):
     docs = documents(spark, enumerate(lines))
     # One task sees the segments as hot, and the other has too few lines to.
     uneven = docs.where("doc_id < 1520").repartition(1).union(docs.where("doc_id >= 1520").repartition(2))
-    found = repeated_lines(uneven, LineRule(tile_lines=400))
+    found = repeated_lines(uneven, LineRule(tile_lines=400, max_copies=0))
     expected = [(1500 + number, source, 2) for number, source in enumerate(sources)]
     assert tuples(found.select("doc_id", "source.doc_id", "distance")) == expected
 
@@ -128,13 +133,13 @@ def test_four_times_the_lines_move_four_times_the_bytes_with_tiny_tiles_and_no_f
 def test_near_copies_among_repeated_rows_and_null_ids_are_found_once(spark, large):
     line = prose(7, 40)
     rows = [(None, f"{line}!"), *[(1, f"x\n{line}")] * 50, (1, f"?{line}"), (2, None)]
-    found = repeated_lines(documents(spark, rows)).select("doc_id", "line_no", "source.doc_id", "distance")
-    assert tuples(found) == [(1, 0, None, 2), (1, 1, None, 1)]
+    found = repeated_lines(documents(spark, rows), LineRule(max_copies=0))
+    assert tuples(found.select("doc_id", "line_no", "source.doc_id", "distance")) == [(1, 0, None, 2), (1, 1, None, 1)]
 
 
 def test_without_any_edits_only_exact_copies_match(spark):
-    line = prose(8, 40)
-    found = repeated_lines(documents(spark, enumerate([line, f"{line}!", line])), LineRule(edit_percent=0))
+    line, rule = prose(8, 40), LineRule(edit_percent=0, max_copies=0)
+    found = repeated_lines(documents(spark, enumerate([line, f"{line}!", line])), rule)
     assert tuples(found.select("doc_id", "source.doc_id")) == [(2, 0)]
 
 
