@@ -50,15 +50,6 @@ class Lines:
             unknown, reach = unknown[np.minimum(distances[unknown], limits[unknown]) > reach], 2 * reach
         return distances
 
-    def triple_counts(self, bits: int) -> np.ndarray:
-        """Per line, its triples of consecutive characters counted by a hash of so many bits, modulo 256."""
-        cells = self.substring_hashes(3) >> 64 - bits
-        offsets = (np.arange(len(self.lengths)) << bits).repeat(self.lengths)
-        cells = cells[: len(offsets[2:])].view(np.int64)
-        cells += offsets[2:]
-        cells[offsets[2:] != offsets[:-2]] = spare = len(self.lengths) << bits
-        return np.bincount(cells, minlength=spare)[:spare].astype(np.int8).reshape(-1, 1 << bits)
-
     def parities(self, size: int, bits: int) -> np.ndarray:
         """Per line, words with a bit for each hash of so many bits: whether it has an odd number of such substrings.
 

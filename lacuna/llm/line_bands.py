@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lacuna.llm.corpus import attach_to_few
 from lacuna.llm.edit_distance import Lines
-from lacuna.llm.line_groups import COMPARED_AT_ONCE, LINE, MATCH, verified
+from lacuna.llm.line_groups import LINE, MATCH, Sketches, verified
 from lacuna.llm.line_segments import LineRule
 from lacuna.llm.ragged import pooled, portions, ranges, run_bounds, whole_groups
 from lacuna.llm.tiles import oversized, tiled
@@ -90,7 +90,7 @@ def _earliest(lines: pa.Array, reach: np.ndarray, rule: LineRule) -> tuple[np.nd
     A line tries the owners of each segment that it holds in ever longer stretches, up to its earliest match so far.
     """
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    index = _SegmentIndex(lines, lengths, rule.limit(reach) + 1)
+    index, sketches = _SegmentIndex(lines, lengths, rule.limit(reach) + 1), Sketches(lines, lengths, rule)
     source, distance = np.arange(len(lines)), np.zeros(len(lines), np.int32)
     for hits in index.hits():
         # With a line's hits together, a pair that shares many segments is not verified anew for each.
@@ -101,7 +101,8 @@ def _earliest(lines: pa.Array, reach: np.ndarray, rule: LineRule) -> tuple[np.nd
                 later, earlier = seekers[some].repeat(counts[some]), index.owners(ranges(untried[some], counts[some]))
                 codes = _distinct((later * len(lines) + earlier)[earlier < source[later]])
                 pairs = np.stack(np.divmod(codes, len(lines)))
-                for (later, earlier), distances in verified(lines, lengths, pairs, rule):
+                pairs = pairs[:, np.ptp(lengths[pairs], axis=0) <= rule.limit(lengths[pairs].max(axis=0))]
+                for (later, earlier), distances in verified(lines, lengths, pairs[:, sketches.close(pairs)], rule):
                     np.minimum.at(source, later, earlier)
                     best = source[later] == earlier
                     distance[later[best]] = distances[best]
@@ -120,15 +121,13 @@ class _SegmentIndex:
         self.low_bits = np.uint64((1 << len(lines).bit_length()) - 1)
         slot_bits = int(8 * segments.sum()).bit_length()
         self.occupied, self.shift = np.zeros(1 << slot_bits, bool), 64 - slot_bits
-        triple_bits = (1 + int(lengths.mean()) // 6).bit_length()
-        self.triples = np.empty((len(lines), 1 << triple_bits), np.int8)
         self.entries, filled = np.empty(segments.sum(), np.uint64), 0
         for some, part, hashes in self._substrings():
             counts = segments[some]
             own = hashes[part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts)]
             self.occupied[(own >> self.shift).view(np.int64)] = True
             entries = _distinct(self._tagged(own, np.arange(some.start, some.stop).repeat(counts)))
-            self.entries[filled : filled + len(entries)], self.triples[some] = entries, part.triple_counts(triple_bits)
+            self.entries[filled : filled + len(entries)] = entries
             filled += len(entries)
         self.entries = self.entries[:filled]
         self.entries.sort()
@@ -137,13 +136,6 @@ class _SegmentIndex:
         """The line numbers of the entries at these places."""
         return (self.entries[places] & self.low_bits).view(np.int64)
 
-    def fewest_edits(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """A floor for each pair's distance: an edit removes at most three triples of characters, and adds as many."""
-        floors, step = np.empty(len(first)), 1 + COMPARED_AT_ONCE // self.triples.shape[1]
-        for some in (slice(at, at + step) for at in range(0, len(first), step)):
-            floors[some] = np.abs(self.triples[first[some]] - self.triples[second[some]]).view(np.uint8).sum(axis=1) / 6
-        return floors
-
     def hits(self) -> Iterator[np.ndarray]:
         """In batches: the lines that hold a segment of earlier ones, and where the entries of those begin and end."""
         return pooled(map(self._look_up, pooled(self._probes(), PROBES_AT_ONCE)), HITS_AT_ONCE)

@@ -102,7 +102,7 @@ def _earliest(pack: pa.RecordBatch, rule: LineRule) -> tuple[np.ndarray, np.ndar
     """The number of the first row that each row matches, or else its own, and their distance."""
     lines, lengths = pack["line"].cast(pa.large_string()), pc.utf8_length(pack["line"]).to_numpy().astype(np.int64)
     source, distance = np.arange(len(pack)), np.zeros(len(pack), np.int32)
-    for pairs in pooled(_hopeful_pairs(pack, *_sketches(lines, lengths, rule)), PAIRS_AT_ONCE):
+    for pairs in pooled(_hopeful_pairs(pack, Sketches(lines, lengths, rule)), PAIRS_AT_ONCE):
         first, second = lengths[pairs]
         pairs = pairs.compress(np.abs(first - second) <= rule.limit(np.maximum(first, second)), axis=1)
         turns, stretch = ranges(0, np.diff(run_bounds(pairs[0]))), 1
@@ -116,25 +116,42 @@ def _earliest(pack: pa.RecordBatch, rule: LineRule) -> tuple[np.ndarray, np.ndar
     return source, distance
 
 
-def _sketches(lines: pa.Array, lengths: np.ndarray, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
-    """Bits by word and line, and per line the most in which it can differ from a match that is no longer.
+class Sketches:
+    """Bits for each line, made when first needed, and the most in which it can differ from a match that is no longer.
 
     An edit removes at most ``size`` substrings of that size, and adds as many. Long lines need longer substrings, since
     they hold nearly all short ones.
     """
-    magnitude = int(lengths.max()).bit_length()
-    size, bits = min(max((magnitude - 3) // 2, 2), 6), max(magnitude + 1, 9)
-    step = max(SKETCH_CELLS_AT_ONCE >> bits, 1)
-    words = np.vstack([Lines(lines[at : at + step]).parities(size, bits) for at in range(0, len(lines), step)])
-    return np.ascontiguousarray(words.T), (2 * size * rule.limit(lengths)).astype(np.uint32)
 
-
-def _hopeful_pairs(pack: pa.RecordBatch, sketches: np.ndarray, allowed: np.ndarray) -> Iterator[np.ndarray]:
+    def __init__(self, lines: pa.Array, lengths: np.ndarray, rule: LineRule) -> None:
+        magnitude = int(lengths.max()).bit_length()
+        self.lines, self.size, self.bits = lines, min(max((magnitude - 2) // 2, 2), 6), max(magnitude + 1, 9)
+        self.allowed = (2 * self.size * rule.limit(lengths)).astype(np.uint32)
+        self.words, self.made = np.empty((len(lines), 1 << self.bits - 6), np.uint64), np.zeros(len(lines), bool)
+
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        """The words of these lines."""
+        new, step = np.unique(rows[~self.made[rows]]), max(SKETCH_CELLS_AT_ONCE >> self.bits, 1)
+        for some in (new[at : at + step] for at in range(0, len(new), step)):
+            self.words[some], self.made[some] = Lines(self.lines.take(some)).parities(self.size, self.bits), True
+        return self.words.take(rows, axis=0)
+
+    def close(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether each pair of line numbers may still match."""
+        close, step = np.empty(pairs.shape[1], bool), max(SKETCH_CELLS_AT_ONCE // self.words.shape[1], 1)
+        for some in (slice(at, at + step) for at in range(0, len(close), step)):
+            differing = np.bitwise_count(np.bitwise_xor(*self.of(pairs[:, some]))).sum(axis=1, dtype=np.uint32)
+            close[some] = differing <= self.allowed[pairs[:, some]].max(axis=0)
+        return close
+
+
+def _hopeful_pairs(pack: pa.RecordBatch, sketched: Sketches) -> Iterator[np.ndarray]:
     """The later and earlier rows whose sketches are close enough. A later row's pairs come together, in order."""
     rows, sides, tiles = np.arange(len(pack)), pack["side"].to_numpy(), owners_of(run_bounds(pack["tile"].to_numpy()))
     own, faced = ((2 * tiles + upper) * len(pack) for upper in (sides > 0, sides < 0))
     listed, sought = np.sort(own + rows), np.sort((faced + rows)[pack["seeks"].to_numpy(zero_copy_only=False)])
     others, seekers = listed % len(pack), sought % len(pack)
+    sketches, allowed = sketched.of(rows).T, sketched.allowed
     spans, listed_sketches = np.searchsorted(listed, [sought - seekers, sought]), sketches.take(others, axis=1)
     for at in range(0, len(seekers), SEEKERS_AT_ONCE):
         later, (starts, stops) = seekers[at : at + SEEKERS_AT_ONCE], spans[:, at : at + SEEKERS_AT_ONCE]

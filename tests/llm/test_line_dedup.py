@@ -40,6 +40,18 @@ def test_banded_distances_equal_the_full_matrix(limit):
     assert found.tolist() == [min(levenshtein(*pair), limit + 1) for pair in zip(firsts, seconds)]
 
 
+@pytest.mark.parametrize("size", [20, 100, 400, 3000])
+def test_sketches_keep_every_match_and_rule_out_lines_that_share_only_half(size):
+    draw = random.Random(size)
+    firsts = ["".join(draw.choices("cdefghijklmnopqrs ", k=size)) for _ in range(100)]
+    near = [mistyped(line, size // 20, draw) for line in firsts]
+    halves = [line[: size // 2] + line[size // 2 :].upper() for line in firsts]
+    lines, numbers = firsts + near + halves, np.arange(100)
+    sketches = line_groups.Sketches(pa.array(lines), np.array([len(line) for line in lines]), LineRule())
+    assert sketches.close(np.stack([numbers, numbers + 100])).all()
+    assert not sketches.close(np.stack([numbers, numbers + 200])).any()
+
+
 @pytest.mark.parametrize(
     ("rule", "batch_rows"),
     [(LineRule(), 1), (LineRule(15, tile_lines=8, max_copies=1000), 10_000), (LineRule(15, 8, max_copies=0), 7)],
