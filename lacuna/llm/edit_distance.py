@@ -27,12 +27,11 @@ class Lines:
 
     def substring_hashes(self, size: int) -> np.ndarray:
         """A hash of ``size`` characters from each place on, across the ends of lines. Its high bits are the best."""
-        hashes, width = self.chars * GOLDEN, 1
-        while step := min(width, size - width):
-            longer = hashes[:-step] * np.uint64(pow(int(GOLDEN), width, 1 << 64))
-            longer += hashes[step:]
-            hashes, width = longer, width + step
-        return hashes
+        return _window_hashes(self.chars, size)
+
+    def hashes_at(self, places: np.ndarray, size: int) -> np.ndarray:
+        """The :meth:`substring_hashes` at a few places. They are linear, so unit vectors give their weights."""
+        return sliding_window_view(self.chars, size)[places] @ _window_hashes(np.eye(size, dtype=np.uint32), size)[0]
 
     def distances(self, first: np.ndarray, second: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         """The Levenshtein distance of each pair of line numbers, or its ``limit + 1`` if it is greater than that."""
@@ -118,6 +117,15 @@ class Lines:
         return np.minimum(distances, limit + 1)
 
 
+def _window_hashes(chars: np.ndarray, size: int) -> np.ndarray:
+    hashes, width = chars * GOLDEN, 1
+    while step := min(width, size - width):
+        longer = hashes[:-step] * np.uint64(pow(int(GOLDEN), width, 1 << 64))
+        longer += hashes[step:]
+        hashes, width = longer, width + step
+    return hashes
+
+
 def _bit_vectors(flags: np.ndarray) -> np.ndarray:
     """Flags by pair, column and bit as words by column, word and pair. A word's spare bits catch the carry of a sum."""
     packed, word_bytes = np.packbits(flags, axis=-1, bitorder="little"), WORD_BITS // 8

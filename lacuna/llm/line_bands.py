@@ -122,9 +122,10 @@ class _SegmentIndex:
         slot_bits = int(8 * segments.sum()).bit_length()
         self.occupied, self.shift = np.zeros(1 << slot_bits, bool), 64 - slot_bits
         self.entries, filled = np.empty(segments.sum(), np.uint64), 0
-        for some, part, hashes in self._substrings():
+        for some, part in self._parts():
             counts = segments[some]
-            own = hashes[part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts)]
+            places = part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts)
+            own = part.hashes_at(places, self.size)
             self.occupied[(own >> self.shift).view(np.int64)] = True
             entries = _distinct(self._tagged(own, np.arange(some.start, some.stop).repeat(counts)))
             self.entries[filled : filled + len(entries)] = entries
@@ -141,7 +142,8 @@ class _SegmentIndex:
         return pooled(map(self._look_up, pooled(self._probes(), PROBES_AT_ONCE)), HITS_AT_ONCE)
 
     def _probes(self) -> Iterator[np.ndarray]:
-        for some, part, hashes in self._substrings():
+        for some, part in self._parts():
+            hashes = part.substring_hashes(self.size)
             at = np.flatnonzero(self.occupied.take((hashes >> self.shift).view(np.int64)))
             owners = np.arange(len(part.starts)).repeat(np.diff(np.searchsorted(at, part.starts), append=len(at)))
             inside = at + self.size <= (part.starts + part.lengths)[owners]
@@ -157,10 +159,9 @@ class _SegmentIndex:
     def _tagged(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
         return hashes & ~self.low_bits | owners.view(np.uint64)
 
-    def _substrings(self) -> Iterator[tuple[slice, Lines, np.ndarray]]:
+    def _parts(self) -> Iterator[tuple[slice, Lines]]:
         for some in portions(self.lengths, HASHED_AT_ONCE):
-            part = Lines(self.lines[some])
-            yield some, part, part.substring_hashes(self.size)
+            yield some, Lines(self.lines[some])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
