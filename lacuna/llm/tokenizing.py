@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from lacuna.llm.ragged import bounds_of, from_bytes, from_lists, to_bytes, to_lists
 from lacuna.llm.words import text_chunks
@@ -23,6 +24,8 @@ WORDS_PER_LINE = 64
 
 _SEPARATOR = "`"
 _PROBE = " One,  Two\n\n3.5\tIt's (done), done.) a.b... \r\n"
+# The small Latin-1 letters whose UTF-8 bytes stand for themselves in a byte-level vocabulary.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzáâãäåæçèéêëìîïðñòóôõöøùúûüýþÿ"
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,33 @@ def unsigned_type(largest: int) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
+class _PlainWords:
+    """Hands words of plain letters straight to the merges. Normalizing and splitting them would cost twice as much."""
+
+    def __init__(self, tokenizer: Tokenizer, suffix: str) -> None:
+        self.merges = Tokenizer(tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.bincount(list(vocabulary.values()), [token.endswith(suffix) for token in vocabulary]) > 0
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> _PlainWords | None:
+        """None unless the vocabulary marks the ends of words, adds no plain token, and gives a probe the same ids."""
+        suffix, added = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_added_tokens_decoder()
+        if not suffix or any(token.content.isalpha() for token in added.values()):
+            return None
+        plain, probe = cls(tokenizer, suffix), [_PLAIN_LETTERS, *_PLAIN_LETTERS]
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in probe]
+        return plain if plain.encode(pa.array(probe)).to_pylist() == expected else None
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        lines = [line.encode().decode("latin-1") for line in _in_lines(words)]
+        encodings = self.merges.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, np.uint32) for encoding in encodings])
+        return to_lists(ids, np.append(0, 1 + np.flatnonzero(self.ends_word.take(ids))))
+
+
 class _Encoder:
     """Encodes each distinct word once per task, if a probe shows that a text's ids are just those of its words."""
 
@@ -67,6 +97,7 @@ class _Encoder:
         self.tokenizer = tokenizer
         self.separator, whole, *by_word = self._ids([_SEPARATOR, _PROBE, *_words(pa.array([_PROBE]))[0].as_py()])
         self.word_by_word = whole == list(chain.from_iterable(by_word)) and len(self.separator) == 1
+        self.plain = _PlainWords.of(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,18 +116,25 @@ class _Encoder:
         place = np.full(len(words) + 1, -1)
         place[found] = np.arange(len(self.known))
         new = np.flatnonzero(place[:-1] < 0)
-        place[new] = len(self.known) + np.arange(len(new))
-        unseen = words.take(new)
-        encoded = [self._together(unseen[at : at + WORDS_PER_CALL]) for at in range(0, len(unseen), WORDS_PER_CALL)]
-        self.known = pa.concat_arrays([self.known, unseen])
-        self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
+        if self.plain:
+            is_plain = pc.match_substring_regex(words.take(new), f"^[{_PLAIN_LETTERS}]+$")
+            plain = new[is_plain.to_numpy(zero_copy_only=False)]
+            place[plain] = self._remember(words.take(plain), self.plain.encode)
+        others = new[place[new] < 0]
+        place[others] = self._remember(words.take(others), self._together)
         return self.known_ids.take(place[:-1])
 
+    def _remember(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> np.ndarray:
+        """Add new words to the known ones, and return their places among those."""
+        encoded = [encode(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
+        self.known = pa.concat_arrays([self.known, words])
+        self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
+        return np.arange(len(self.known) - len(words), len(self.known))
+
     def _together(self, words: pa.Array) -> pa.ListArray:
         """Encode words in one call, which halves the cost, unless one of them yields the separator's id itself."""
-        marked = pc.binary_join_element_wise(words, f"{_SEPARATOR} ", " ")
-        lines = pc.binary_join(to_lists(marked, np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words))), "")
-        ids = np.concatenate([np.array(line, np.uint32) for line in self._ids(lines.to_pylist())])
+        lines = _in_lines(pc.binary_join_element_wise(words, _SEPARATOR, " "))
+        ids = np.concatenate([np.array(line, np.uint32) for line in self._ids(lines)])
         is_separator = ids == self.separator[0]
         ends = np.flatnonzero(is_separator)
         if len(ends) != len(words):
@@ -113,6 +151,11 @@ class _Encoder:
         self.known, self.known_ids = pa.array([], pa.string()), self._each([])
 
 
+def _in_lines(words: pa.Array) -> list[str]:
+    bounds = np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words))
+    return pc.binary_join(to_lists(words, bounds), " ").to_pylist()
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
     """Words in fewer forms: without a capital after a space, and apart from a comma or full stop after a letter."""
     data, bounds = from_bytes(texts)

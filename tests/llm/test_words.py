@@ -71,6 +71,28 @@ def test_ids_equal_the_tokenizers_own(name, monkeypatch):
     assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_plain_words_skip_the_normalizer_and_still_get_the_tokenizers_own_ids(vocabulary, ids_of, monkeypatch):
+    together, normalized = tokenizing._Encoder._together, set()
+
+    def record(encoder, words):
+        normalized.update(words.to_pylist())
+        return together(encoder, words)
+
+    monkeypatch.setattr(tokenizing._Encoder, "_together", record)
+    text = f"Straße the garçon año déjà él über 42 {'ab' * 300} the"
+    ((_, ids, _),) = vocabulary.encode([pa.record_batch({"text": [text]})], end_id=1)
+    assert ids.tolist() == ids_of(text)
+    assert normalized == {"Straße", "déjà", "42"}
+
+
+def test_an_added_token_of_plain_letters_is_still_found_inside_words(vocabulary):
+    tokenizer, text = Tokenizer.from_str(vocabulary.definition), "one unblorpish word"
+    tokenizer.add_tokens(["blorp"])
+    extended = tokenizing.Vocabulary(tokenizer.to_str(), tokenizer.get_vocab_size())
+    ((_, ids, _),) = extended.encode([pa.record_batch({"text": [text]})], end_id=1)
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_the_most_frequent_rows_never_exceed_the_limit(spark):
     counts = literal_table(spark, [(count,) for count in [1, 1, 2, 3, 3, 4, 900]], "count long")
     taken = [sorted(most_frequent(counts, "count", limit)["count"].to_pylist()) for limit in (0, 4, 5, 7)]
