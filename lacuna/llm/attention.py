@@ -9,6 +9,7 @@ unigram model. Activations and weights are bounded, so no exponential can overfl
 from __future__ import annotations
 
 import math
+import platform
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,7 +21,13 @@ from lacuna.llm.ragged import bounds_of, ranges, row_sums
 MAX_LOGIT = 40
 MIN_BATCH_TOKENS, MAX_BATCH_TOKENS, BATCH_GROWTH = 512, 16_384, 16
 SCORED_AT_ONCE = 16_384
-CACHED_CELLS = 48_000
+CACHED_CELLS = 96_000
+
+_HAS_VECTOR_EXP = platform.machine() in ("x86_64", "AMD64")
+_FRACTION_BITS = np.finfo(np.float32).nmant
+_LOG2_E = math.log2(math.e)
+# A least-squares fit of 2**f by (a + b f + f**2) / (a - b f + f**2), for f from -1/2 to 1/2.
+_POWER_A, _POWER_B = 25.038984, 8.6777966
 
 
 @dataclass(frozen=True)
@@ -102,7 +109,7 @@ class AttentionModel:
         windows = -(-lengths // stride)
         starts = bounds[:-1] + context * np.arange(1, len(bounds))
         stream = np.full(len(ids) + context * len(bounds), self.symbol_of[self.end_id], np.int32)
-        stream[ranges(starts, lengths)] = self.symbol_of[ids]
+        stream[ranges(starts, lengths)] = self.symbol_of.take(ids)
         done = stride * ranges(0, windows)
         first_input, left = np.repeat(starts, windows) + done + stride - context - 1, np.repeat(lengths, windows) - done
         spans = np.lib.stride_tricks.sliding_window_view(stream, context + 1)
@@ -113,7 +120,7 @@ class AttentionModel:
             hidden = np.concatenate([tile.hidden for tile in _attend(weights, symbols[:, :-1], stride)])
             scores = self._predict(weights, hidden, symbols[:, -stride:].ravel())[0].reshape(-1, stride)
             sums[batch] = np.einsum("ws,ws->w", scores, np.arange(stride) < left[batch, None], dtype=np.float32)
-        return (row_sums(sums, bounds_of(windows)) + row_sums(self.log_share[ids], bounds)) / math.log(10)
+        return (row_sums(sums, bounds_of(windows)) + row_sums(self.log_share.take(ids), bounds)) / math.log(10)
 
     def learn(self, ids: np.ndarray) -> None:
         """One pass of Adagrad over texts laid end to end, in batches that grow as the model matures."""
@@ -128,7 +135,7 @@ class AttentionModel:
         while len(order):
             tokens = min(MIN_BATCH_TOKENS + BATCH_GROWTH * self.steps, MAX_BATCH_TOKENS)
             batch, order = np.split(order, [max(tokens // context, 1)])
-            gradient = self.gradient(self.symbol_of[windows[batch]])[1]
+            gradient = self.gradient(self.symbol_of.take(windows[batch]))[1]
             squares += gradient * gradient
             flat -= self.settings.learning_rate * gradient / np.sqrt(squares)
             np.clip(flat, -limit, limit, out=flat)
@@ -153,9 +160,9 @@ class AttentionModel:
         self, weights: Weights, hidden: np.ndarray, targets: np.ndarray, of: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """Each target's log probability. With ``of``, the output's gradients go there and the hidden's are returned."""
-        classes = self.class_of[targets]
+        classes = self.class_of.take(targets)
         order = np.argsort(classes, kind="stable")
-        hidden, targets, classes = hidden.take(order, axis=0), targets[order], classes[order]
+        hidden, targets, classes = (array.take(order, axis=0) for array in (hidden, targets, classes))
         of_hidden = of and np.zeros_like(hidden)
         chances = _softmax(hidden, classes, weights.class_output, self.class_prior, of and (of_hidden, of.class_output))
         rows = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
@@ -185,12 +192,14 @@ def _attend(weights: Weights, inputs: np.ndarray, last: int) -> Iterator[_Attend
     context, width = inputs.shape[1], weights.embeddings.shape[1]
     distance = np.subtract.outer(np.arange(context - last, context), np.arange(context))
     mask, ones = np.exp(weights.distance_bias)[distance] * (distance >= 0), np.ones(context, np.float32)
+    # A query depends on its symbol alone, so it is worked out once for each that occurs.
+    asking, query_of = np.flatnonzero(np.bincount(inputs[:, -last:].ravel())), np.empty_like(weights.embeddings)
+    query_of[asking] = np.tanh(weights.embeddings.take(asking, axis=0) @ weights.query)
     for windows in _tiles(len(inputs), context * width):
         vectors = weights.embeddings.take(inputs[windows], axis=0)
-        own, keys = vectors[:, -last:].reshape(-1, width), vectors.transpose(0, 2, 1).copy()
-        queries = own @ weights.query
-        attention = np.tanh(queries, out=queries).reshape(-1, last, width) @ keys
-        np.exp(attention, out=attention)
+        own, keys = vectors[:, -last:].reshape(-1, width), vectors.transpose(0, 2, 1)
+        queries = query_of.take(inputs[windows, -last:].ravel(), axis=0)
+        attention = powers_of_two((_LOG2_E * queries).reshape(-1, last, width) @ keys)
         attention *= mask
         attention *= 1 / (attention.reshape(-1, context) @ ones).reshape(-1, last, 1)
         mixed = (attention @ vectors).reshape(-1, width)
@@ -226,11 +235,11 @@ def _softmax(
     gradients: tuple[np.ndarray, np.ndarray] | None,
 ) -> np.ndarray:
     """The targets' log probabilities. The loss's gradients for ``hidden`` and ``output`` are added to those given."""
-    by_column, weighted, own_priors = output.T.copy(), prior[:, None] * output, prior.take(targets)
+    by_column, own_priors = np.multiply(output.T, _LOG2_E, order="C"), prior.take(targets)
+    weighted = gradients and prior[:, None] * output
     own_odds, totals = np.empty((2, len(hidden)), np.float32)
     for rows in _tiles(len(hidden), len(prior)):
-        odds = hidden[rows] @ by_column
-        np.exp(odds, out=odds)
+        odds = powers_of_two(hidden[rows] @ by_column)
         at = np.arange(0, odds.size, len(prior)) + targets[rows]
         own_odds[rows], totals[rows] = odds.take(at), odds @ prior
         if gradients:
@@ -242,6 +251,30 @@ def _softmax(
     return np.log(own_odds * own_priors) - np.log(totals)
 
 
+def powers_of_two(values: np.ndarray) -> np.ndarray:
+    """Overwrite 32-bit floats between -120 and 120 with two to their power, to five digits or more.
+
+    Exponentials are the model's largest cost, and only on x86 does NumPy take several at a time. Elsewhere, each power
+    is split into a whole part, which is added to the float's exponent, and a fraction, which needs only arithmetic.
+    """
+    if _HAS_VECTOR_EXP:
+        values *= math.log(2)
+        return np.exp(values, out=values)
+    even = np.rint(values)
+    exponents = even.astype(np.int32)
+    exponents *= 1 << _FRACTION_BITS
+    values -= even
+    np.square(values, out=even)
+    even += _POWER_A
+    values *= _POWER_B
+    denominators = even - values
+    values += even
+    values /= denominators
+    bits = values.view(np.int32)
+    bits += exponents
+    return values
+
+
 def _tiles(rows: int, row_cells: int) -> Iterator[slice]:
     step = max(CACHED_CELLS // row_cells, 1)
     return (slice(start, start + step) for start in range(0, rows, step))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.llm.attention import AttentionModel, AttentionSettings
+from lacuna.llm.attention import AttentionModel, AttentionSettings, powers_of_two
 from lacuna.llm.language_model import attention_scores
 from lacuna.llm.unigram import unigram_scores
 from tests.llm.corpora import ODD_ROWS, documents, spaced
@@ -50,6 +50,13 @@ def test_overlapping_windows_score_each_token_once_from_earlier_ones_only(model)
     assert score(model, *texts) == pytest.approx(expected, rel=1e-5)
 
 
+@pytest.mark.parametrize(("by_numpy", "tolerance"), [(False, 1e-6), (True, 1e-5)])
+def test_powers_of_two_are_right_over_their_whole_range(monkeypatch, by_numpy, tolerance):
+    monkeypatch.setattr("lacuna.llm.attention._HAS_VECTOR_EXP", by_numpy)
+    powers = np.linspace(-120, 120, 100_001, dtype=np.float32)
+    assert np.abs(powers_of_two(powers.copy()) / 2 ** powers.astype(float) - 1).max() < tolerance
+
+
 def test_the_probabilities_of_all_next_ids_add_up_to_one(model):
     start = [7, 0, 8, 3, 3]
     longer = score(model, *([*start, token] for token in range(12)))
