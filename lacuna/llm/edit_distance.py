@@ -25,11 +25,16 @@ class Lines:
         self.lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
         self.starts = bounds_of(self.lengths)[:-1]
 
-    def substring_hashes(self, size: int) -> np.ndarray:
-        """A hash of ``size`` characters from each place on, across the ends of lines. Its high bits are the best."""
-        hashes, width = self.chars * GOLDEN, 1
+    def substring_hashes(self, size: int, unsigned: type = np.uint64) -> np.ndarray:
+        """A hash of ``size`` characters from each place on, across the ends of lines. Its high bits are the best.
+
+        Processors multiply several 32-bit numbers at a time, so those hashes cost a fraction of the 64-bit ones.
+        """
+        bits = np.iinfo(unsigned).bits
+        base = int(GOLDEN) >> 64 - bits
+        hashes, width = self.chars * unsigned(base), 1
         while step := min(width, size - width):
-            longer = hashes[:-step] * np.uint64(pow(int(GOLDEN), width, 1 << 64))
+            longer = hashes[:-step] * unsigned(pow(base, width, 1 << bits))
             longer += hashes[step:]
             hashes, width = longer, width + step
         return hashes
@@ -55,11 +60,9 @@ class Lines:
 
         What two lines have in common cancels out between them, however much of their text that is.
         """
-        cells = self.substring_hashes(size) >> 64 - bits
         offsets = (np.arange(len(self.lengths)) << bits).repeat(self.lengths)
         at_ends = offsets[size - 1 :]
-        cells = cells[: len(at_ends)].view(np.int64)
-        cells += at_ends
+        cells = at_ends + (self.substring_hashes(size, np.uint32)[: len(at_ends)] >> 32 - bits)
         cells[at_ends != offsets[: len(at_ends)]] = spare = len(self.lengths) << bits
         odd = np.bincount(cells, minlength=spare)[:spare].astype(np.uint8) & 1
         return np.packbits(odd).view(np.uint64).reshape(len(self.lengths), -1)
@@ -84,17 +87,17 @@ class Lines:
         there, so a pair is given up as soon as it passes the limit.
         """
         width, diagonal = limit + 1, lengths[0] - lengths[1]
-        band, distances, done = _bit_vectors(np.ones((1, width), bool)), np.abs(diagonal), np.zeros_like(diagonal)
+        band, distances, done = _bit_vectors(np.ones((width, 1), bool)), np.abs(diagonal), np.zeros_like(diagonal)
         above, going = (limit - diagonal) // 2, np.flatnonzero((lengths[1] > 0) & (distances <= limit))
-        falls = _bit_vectors(np.arange(width) < above[going, None])
+        falls = _bit_vectors(np.arange(width)[:, None] < above[going])
         rises, reach = band ^ falls, limit + COLUMNS_AT_ONCE
         stretches = sliding_window_view(np.pad(self.chars, (limit, reach + limit)), reach)
         while len(going):
-            columns = done[going, None] + np.arange(COLUMNS_AT_ONCE)
-            down = stretches[limit + (starts[0] + done - above)[going]]
-            across = stretches[limit + (starts[1] + done)[going], :COLUMNS_AT_ONCE]
-            equal = sliding_window_view(down, width, axis=1) == across[:, :, None]
-            matches = _bit_vectors(equal)
+            columns = done[going] + np.arange(COLUMNS_AT_ONCE)[:, None]
+            # With pairs as the last axis, a whole diagonal is compared in one long run of memory.
+            down = stretches[limit + (starts[0] + done - above)[going]].T.copy()
+            across = stretches[limit + (starts[1] + done)[going], :COLUMNS_AT_ONCE].T.copy()
+            matches = _bit_vectors(np.equal(sliding_window_view(down, across.shape)[:, 0], across, order="C"))
             level = np.empty_like(matches)
             for column in range(COLUMNS_AT_ONCE):
                 level[column] = same = _level_diagonals(matches[column], rises, falls) & band
@@ -102,14 +105,15 @@ class Lines:
                 rises, falls = (shrinks | ~(below | grows)) & band, below & grows
             word, bit = np.divmod((above + diagonal)[going], WORD_BITS)
             grown = ~level[:, word, np.arange(len(going))] >> bit
-            distances[going] += (grown & (columns.T < lengths[1, going])).sum(axis=0)
+            distances[going] += (grown & (columns < lengths[1, going])).sum(axis=0)
             done[going] += COLUMNS_AT_ONCE
 
             # If the diagonals that matched throughout keep all others level, nothing changes until one of them stops.
-            at_rest = (_level_diagonals(np.bitwise_and.reduce(matches), rises, falls) & band == band).all(axis=0)
+            steady = np.bitwise_and.reduce(matches)
+            at_rest = (_level_diagonals(steady, rises, falls) & band == band).all(axis=0)
             skip = np.maximum(lengths[1, going] - done[going], 0) * at_rest
-            resting, bits = np.nonzero(equal[at_rest].all(axis=1))
-            on = np.flatnonzero(at_rest)[resting]
+            word, resting, bit = np.nonzero(steady[:, at_rest, None] >> np.arange(min(width, WORD_BITS)) & 1)
+            on, bits = np.flatnonzero(at_rest)[resting], WORD_BITS * word + bit
             origins = starts[:, going[on]] + done[going[on]] + [bits - above[going[on]], 0 * bits]
             np.minimum.at(skip, on, self._common_run(origins, skip[on], 1))
             done[going] += skip
@@ -119,12 +123,14 @@ class Lines:
 
 
 def _bit_vectors(flags: np.ndarray) -> np.ndarray:
-    """Flags by pair, column and bit as words by column, word and pair. A word's spare bits catch the carry of a sum."""
-    packed, word_bytes = np.packbits(flags, axis=-1, bitorder="little"), WORD_BITS // 8
-    places = np.arange(packed.shape[-1])
-    spaced = np.zeros((*flags.shape[:-1], 8 * (places[-1] // word_bytes + 1)), np.uint8)
-    spaced[..., places + places // word_bytes] = packed
-    return np.ascontiguousarray(np.moveaxis(spaced.view("<i8"), 0, -1))
+    """Flags by bit, column and pair as words by column, word and pair. A word's spare bits catch the carry of a sum."""
+    packed = flags[::8].view(np.uint8).copy()
+    for bit in range(1, min(len(flags), 8)):
+        packed[: len(flags[bit::8])] |= flags[bit::8].view(np.uint8) * (1 << bit)
+    word, byte = np.divmod(np.arange(len(packed)), WORD_BITS // 8)
+    spaced = np.zeros((*flags.shape[1:-1], word[-1] + 1, flags.shape[-1], 8), np.uint8)
+    spaced[..., word, :, byte] = packed
+    return spaced.view("<i8")[..., 0]
 
 
 def _level_diagonals(matches: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> np.ndarray:

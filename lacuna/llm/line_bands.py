@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ HASHED_AT_ONCE = 1 << 16
 PROBES_AT_ONCE = 1 << 19
 HITS_AT_ONCE = 1 << 19
 PAIRS_AT_ONCE = 1 << 19
+SEGMENTS_PER_FILTER_WORD = 2
+
+# An odd multiplier of the MurmurHash3 finalizer.
+_SCRAMBLE = np.uint32(0x85EBCA6B)
 
 
 @dataclass(frozen=True)
@@ -113,19 +118,48 @@ def _earliest(lines: pa.Array, reach: np.ndarray, rule: LineRule) -> tuple[np.nd
     return source, distance
 
 
+class _Substrings(NamedTuple):
+    """32-bit hashes of some substrings, and of their two halves."""
+
+    whole: np.ndarray
+    front: np.ndarray
+    back: np.ndarray
+
+    @classmethod
+    def of(cls, lines: Lines, size: int) -> _Substrings:
+        """Those of ``size`` characters from each place on."""
+        halves = lines.substring_hashes(size - size // 2, np.uint32)
+        back = halves[size // 2 :]
+        return cls(halves[: len(back)] * _SCRAMBLE + back, halves[: len(back)], back)
+
+    def take(self, places: np.ndarray) -> _Substrings:
+        return _Substrings(*(hashes.take(places) for hashes in self))
+
+    def filter_bits(self) -> np.ndarray:
+        """The two bits that each sets in its word of a Bloom filter."""
+        return 1 << (self.front >> 27) | 1 << (self.back >> 27)
+
+    def wide(self) -> np.ndarray:
+        """A 64-bit hash of each."""
+        return self.whole.astype(np.uint64) << 32 | self.front
+
+
 class _SegmentIndex:
-    """So many ``segments`` of each line, all of one size. An entry is a hash with the line's number as its low bits."""
+    """So many ``segments`` of each line, all of one size. An entry is a hash with the line's number as its low bits.
+
+    A Bloom filter with one word to read per substring keeps nearly all that are no segment from being looked up.
+    """
 
     def __init__(self, lines: pa.Array, lengths: np.ndarray, segments: np.ndarray) -> None:
         self.lines, self.lengths, self.size = lines, lengths, int((lengths // segments).min())
         self.low_bits = np.uint64((1 << len(lines).bit_length()) - 1)
-        slot_bits = int(8 * segments.sum()).bit_length()
-        self.occupied, self.shift = np.zeros(1 << slot_bits, bool), 64 - slot_bits
+        word_bits = int(1 + segments.sum() // SEGMENTS_PER_FILTER_WORD).bit_length()
+        self.filter, self.shift = np.zeros(1 << word_bits, np.uint32), 32 - word_bits
         self.entries, filled = np.empty(segments.sum(), np.uint64), 0
         for some, part, hashes in self._substrings():
             counts = segments[some]
-            own = hashes[part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts)]
-            self.occupied[(own >> self.shift).view(np.int64)] = True
+            own = hashes.take(part.starts.repeat(counts) + ranges(0, counts) * (part.lengths // counts).repeat(counts))
+            np.bitwise_or.at(self.filter, self._filter_words(own), own.filter_bits())
             entries = _distinct(self._tagged(own, np.arange(some.start, some.stop).repeat(counts)))
             self.entries[filled : filled + len(entries)] = entries
             filled += len(entries)
@@ -142,10 +176,11 @@ class _SegmentIndex:
 
     def _probes(self) -> Iterator[np.ndarray]:
         for some, part, hashes in self._substrings():
-            at = np.flatnonzero(self.occupied.take((hashes >> self.shift).view(np.int64)))
+            wanted = hashes.filter_bits()
+            at = np.flatnonzero(self.filter.take(self._filter_words(hashes)) & wanted == wanted)
             owners = np.arange(len(part.starts)).repeat(np.diff(np.searchsorted(at, part.starts), append=len(at)))
             inside = at + self.size <= (part.starts + part.lengths)[owners]
-            yield self._tagged(hashes[at[inside]], some.start + owners[inside])
+            yield self._tagged(hashes.take(at[inside]), some.start + owners[inside])
 
     def _look_up(self, probes: np.ndarray) -> np.ndarray:
         probes = _distinct(probes)
@@ -154,13 +189,16 @@ class _SegmentIndex:
         probes, firsts = probes[shared], firsts[shared]
         return np.stack([(probes & self.low_bits).view(np.int64), firsts, np.searchsorted(self.entries, probes)])
 
-    def _tagged(self, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        return hashes & ~self.low_bits | owners.view(np.uint64)
+    def _filter_words(self, hashes: _Substrings) -> np.ndarray:
+        return (hashes.whole >> self.shift).astype(np.intp)
+
+    def _tagged(self, hashes: _Substrings, owners: np.ndarray) -> np.ndarray:
+        return hashes.wide() & ~self.low_bits | owners.view(np.uint64)
 
-    def _substrings(self) -> Iterator[tuple[slice, Lines, np.ndarray]]:
+    def _substrings(self) -> Iterator[tuple[slice, Lines, _Substrings]]:
         for some in portions(self.lengths, HASHED_AT_ONCE):
             part = Lines(self.lines[some])
-            yield some, part, part.substring_hashes(self.size)
+            yield some, part, _Substrings.of(part, self.size)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
