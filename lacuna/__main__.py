@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from lacuna.functions.dates import DATE_FORMS
 from lacuna.jobs.climate import run_climate_pair, run_climate_screening, run_wind_smoothing
-from lacuna.jobs.database import database_profile, export_sql, restore_database, run_customer_database
+from lacuna.jobs.database import database_changes, database_profile, export_sql, restore_database, run_customer_database
 from lacuna.jobs.imputation import run_imputation_evaluation
 from lacuna.jobs.missingness import run_missingness_analysis
 from lacuna.jobs.partner_files import ingest_dated_files, split_records
@@ -74,7 +74,10 @@ def build_parser() -> argparse.ArgumentParser:
         study.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     database = add("database", run_customer_database, "Load raw and completed records into keyed tables and report.")
     database.add_argument("--completed-copy", required=True, help="a copy from the imputation job, as CSV or .parquet")
+    changes = add("changes", database_changes, "Store and count what a load changed.", "database", "output")
+    changes.add_argument("--since", type=int, help="the load to compare with, by default the one before")
     for reader in (
+        changes,
         add("sql", export_sql, "Export a query over the published tables as CSV.", "database", "sql", "output"),
         add("tables", database_profile, "Show the size and gaps of the published tables.", "database"),
     ):

@@ -18,6 +18,7 @@ from lacuna.jobs.handover import read_completed_copy
 from lacuna.jobs.ingest import ingest_customer_files
 from lacuna.jobs.notes import write_notes
 from lacuna.operators import constraints
+from lacuna.operators.changes import change_counts, changed_rows
 from lacuna.operators.ordering import report_order
 from lacuna.operators.relational import join_on_key, normalize_entities
 from lacuna.operators.reshape import nan_to_null, stack_labelled
@@ -165,6 +166,26 @@ def database_profile(spark: SparkSession, database: str, version: int | None = N
     return stack_labelled({name: profile(tables[name], CONSTRAINTS[name].primary_key) for name in tables}, "table_name")
 
 
+def database_changes(
+    spark: SparkSession, database: str, output: str, since: int | None = None, version: int | None = None
+) -> DataFrame:
+    """Show what a load changed, and so what restoring an earlier one would undo.
+
+    ``version``, by default the latest, is compared with ``since``, by default the one before; 0 is an empty database.
+    Each table's :func:`changed_rows` are stored as ``<table>_changes``. Returns their counts per ``table_name``.
+    """
+    later = Snapshot.open(spark, database, version)
+    since = later.version.number - 1 if since is None else since
+    earlier = dict(Snapshot.open(spark, database, since)) if since else {}
+
+    def compare(name: str, table: DataFrame) -> DataFrame:
+        changes = changed_rows(earlier.get(name, table.limit(0)), table, [CONSTRAINTS[name].primary_key])
+        return change_counts(write_table(changes, output, f"{name}_changes"))
+
+    counts = run_together(spark, *(partial(compare, name, table) for name, table in later.items()))
+    return stack_labelled(dict(zip(later, counts)), "table_name")
+
+
 def checked_tables(staged: Tables) -> dict[str, DataFrame]:
     """The staged rows that keep the constraints."""
     return {name: constraints.accepted_rows(rows) for name, rows in _screened(staged).items()}

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lacuna.jobs import trial_reports
 from lacuna.jobs.database import REPORTS, export_sql, publish_with_quarantine, raw_tables
 from lacuna.jobs.deliveries import ImputedStore, ReadingStore
+from lacuna.operators.changes import changed_cells, revised_rows
 from lacuna.operators.constraints import all_foreign_key_violations, all_key_violations
 from lacuna.operators.relational import join_on_key
 from lacuna.operators.slicing import with_row_id
 from lacuna.plans import inputs
+from lacuna.schemas.climate import DELIVERY_ORDER, FEED, VARIABLES
 from lacuna.schemas.trial import CONSTRAINTS, CUSTOMERS, FEATURES, IMPUTED, METHODS, RESULTS, STAGED_NAMES
 from lacuna.sources.buckets import Table
 from lacuna.sources.snapshots import Snapshot
@@ -105,6 +107,13 @@ def upsert_climate_readings(spark: SparkSession, folder: str) -> DataFrame:
     return store.table.read()
 
 
+def corrected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that a reading's last delivery filled, blanked or altered, beside what its first one said."""
+    dated = inputs.readings(spark, folder).where(F.isnotnull(FEED.time))
+    cells = changed_cells(revised_rows(dated, [*FEED.keys, FEED.time], DELIVERY_ORDER), VARIABLES, "double")
+    return cells.select("key.*", F.col("column_name").alias("variable"), "change", "old_value", "new_value")
+
+
 def customers_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Export and return the size of each trial group."""
     return _export(spark, folder, "query_1", CUSTOMERS)

@@ -98,6 +98,20 @@ FROM {READINGS} WHERE observed_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, split, observed_at ORDER BY received_at DESC, reading_id DESC) = 1
 """
 
+_DELIVERED_VALUES = stacked(f"SELECT *, '{{0}}' AS variable, {{0}} AS value FROM {READINGS}", VARIABLES)
+
+CORRECTED_READINGS = f"""
+SELECT station_id, split, observed_at, variable,
+    CASE WHEN old_value IS NULL THEN 'filled' WHEN new_value IS NULL THEN 'blanked' ELSE 'altered' END AS change,
+    old_value, new_value
+FROM (
+    SELECT station_id, split, observed_at, variable,
+        first(value ORDER BY received_at, reading_id) AS old_value,
+        last(value ORDER BY received_at, reading_id) AS new_value
+    FROM {_DELIVERED_VALUES} WHERE observed_at IS NOT NULL GROUP BY ALL)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
 CUSTOMERS_BY_GROUP = "SELECT group_name, count(*) AS customers FROM staged_customers GROUP BY ALL"
 
 SALES_CHANGE_BY_SEGMENT = f"""
