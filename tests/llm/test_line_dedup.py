@@ -177,3 +177,28 @@ def test_odd_rows_without_repeats_come_back_unchanged(spark, odd_docs, large):
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert dedup_lines(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(95, 125), (100, 100)], ids=["by length", "by hash"])
+def test_waves_of_bounded_size_lose_no_match(spark, monkeypatch, sizes):
+    # Made-up lines with deliberate typing errors.
+    draw, post, waves = random.Random(3), line_segments._postings, []
+    lines = ["".join(draw.choices("abcdefgh ", k=draw.randint(*sizes))) for _ in range(150)]
+    copies = [mistyped(line, 4, draw) if sizes[0] < sizes[1] else f"{line[:30]}##{line[32:]}" for line in lines]
+    monkeypatch.setattr(line_segments, "_postings", lambda *given: waves.append(given[2]) or post(*given))
+    found = repeated_lines(documents(spark, enumerate(lines + copies)), LineRule(max_copies=0, wave_segments=700))
+    assert tuples(found.select("doc_id", "source.doc_id")) == [(150 + at, at) for at in range(150)]
+    assert len(waves) >= 3 and max(wave.segments for wave in waves) <= 700
+
+
+def test_lines_that_share_a_phrase_in_other_places_are_not_fetched(spark, monkeypatch):
+    # Made-up lines. Each pair shares a passage, which lies near the middle of one and near the end of the other.
+    draw, compare, fetched, lines = random.Random(4), line_groups._compare, [], []
+    for _ in range(50):
+        one, other, passage = ("".join(draw.choices("abcdefgh ", k=size)) for size in (440, 440, 60))
+        lines += [one[:220] + passage + one[220:], other[:400] + passage + other[400:]]
+    lines.append(mistyped(lines[0], 20, draw))
+    monkeypatch.setattr(line_groups, "_compare", lambda rows, rule: fetched.append(rows.count()) or compare(rows, rule))
+    found = repeated_lines(documents(spark, enumerate(lines)), LineRule(max_copies=0))
+    assert tuples(found.select("doc_id", "source.doc_id")) == [(100, 0)]
+    assert fetched == [2]
