@@ -2,6 +2,7 @@ import os
 from dataclasses import replace
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -242,3 +243,20 @@ def test_approximate_visits_do_not_grow_with_the_rows(spark, monkeypatch):
         for rows in (3_000, 30_000):
             knn.nearest_donors(Blanks.gaps(spark.range(rows).selectExpr("id", *columns), "id"), probes=2)
     assert most_visits == [2, 2]
+
+
+def test_training_leaves_no_checkpoints_of_its_scores_behind(spark, monkeypatch):
+    train, folder, left = boosting._train, Path(spark.conf.get("spark.checkpoint.dir")), []
+
+    def train_and_look(*arguments):
+        before = set(folder.glob("*/rdd-*"))
+        models = train(*arguments)
+        left.append(set(folder.glob("*/rdd-*")) - before)
+        assert before
+        return models
+
+    monkeypatch.setattr(boosting, "_train", train_and_look)
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 2)
+    rows = spark.range(300).selectExpr("id", "cos(id) AS x", "if(id % 9 = 0, null, sin(id)) AS y")
+    impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=4))
+    assert left == [set()]
