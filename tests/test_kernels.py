@@ -1,5 +1,6 @@
 """The NumPy code of single tasks, without Spark."""
 
+import tracemalloc
 from functools import reduce
 from itertools import combinations
 
@@ -183,3 +184,31 @@ def test_the_label_tree_finds_the_most_likely_class_not_the_greedy_one():
     fitted = train(Model({"x": trees.Binning(edges=[])}, levels), [columns], trees.Settings())
     assert set(predicted(fitted, columns, "predicted_code")) == {4}
     assert predicted(fitted, columns, "confidence") == pytest.approx(0.25, abs=0.01)
+
+
+@pytest.mark.parametrize("depth", [2, 3, 5, 6, 7])
+def test_rows_move_down_all_levels_without_a_wide_index_for_each(depth):
+    random, rows, nodes = np.random.default_rng(depth), 50_000, 1 << depth
+    bins, bits = random.integers(0, 304, (3, rows)).astype(np.uint16), random.random((nodes, 304)) < 0.5
+    packed = np.packbits(bits, bitorder="little")
+    step = trees.Step(random.integers(0, 3, nodes), 38 * np.arange(nodes), packed, random.normal(size=nodes))
+    at = np.array([random.integers(1 << level, 2 << level, rows) for level in range(depth)], np.uint8)
+    children, growth = 2 * at + bits[at, bins[step.column[at], np.arange(rows)]], trees.Growth(at, np.zeros(rows))
+    tracemalloc.start()
+    moved = growth.advance(bins, step)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (moved.nodes[1:] == children[:-1]).all() and (moved.scores == step.leaf_values[children[-1] - nodes]).all()
+    assert peak < 45 * rows
+
+
+def test_columns_that_are_tallied_together_keep_their_own_sums():
+    random, widths = np.random.default_rng(0), [7, 300, 2, 1, 3, 40]
+    bins = np.array([random.permutation(3_000) % width for width in widths], np.uint16)
+    nodes = np.array([random.integers(1 << level, 2 << level, 3_000) for level in range(4)], np.uint8)
+    columns, slopes, firsts = trees.Columns.of(bins), random.integers(-9, 9, 3_000) + 1j, np.cumsum([0, *widths])
+    expected = np.zeros((16, firsts[-1]), complex)
+    np.add.at(expected, (nodes[:, None], bins + firsts[:-1, None]), np.tile(slopes, (4, 6, 1)))
+    histogram = trees.Growth(nodes, np.zeros(3_000)).histogram(columns, slopes, np.ones(3_000), firsts)
+    assert len(list(columns.bundles())) == 3
+    assert (trees._dense(histogram)[1][:, :-1] == expected).all()
