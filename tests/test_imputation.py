@@ -245,6 +245,25 @@ def test_approximate_visits_do_not_grow_with_the_rows(spark, monkeypatch):
     assert most_visits == [2, 2]
 
 
+def test_cells_that_the_pilot_settles_keep_no_point_and_are_not_ranked_again(spark, monkeypatch):
+    best_offers, search_zones, seen = donors._best_offers, donors._search_zones, {}
+
+    def count_and_rank(offers, k):
+        seen["offers"] = offers.count()
+        return best_offers(offers, k)
+
+    def count_and_search(routed, *arguments):
+        seen["points"] = routed.where("point is not null").count()
+        return search_zones(routed, *arguments)
+
+    monkeypatch.setattr(donors, "_best_offers", count_and_rank)
+    monkeypatch.setattr(donors, "_search_zones", count_and_search)
+    rows = spark.range(2_000).selectExpr("id", "id % 3 AS x", "if(id < 1000, id, null) AS y")
+    found = knn.nearest_donors(Blanks.gaps(rows, "id")).select("id", "donor_rank", "donor_id")
+    assert tuples(found) == [(key, rank + 1, key % 3 + 3 * rank) for key in range(1_000, 2_000) for rank in range(5)]
+    assert seen == {"offers": 0, "points": 0}
+
+
 def test_training_leaves_no_checkpoints_of_its_scores_behind(spark, monkeypatch):
     train, folder, left = boosting._train, Path(spark.conf.get("spark.checkpoint.dir")), []
 
@@ -260,3 +279,17 @@ def test_training_leaves_no_checkpoints_of_its_scores_behind(spark, monkeypatch)
     rows = spark.range(300).selectExpr("id", "cos(id) AS x", "if(id % 9 = 0, null, sin(id)) AS y")
     impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=4))
     assert left == [set()]
+
+
+def test_cells_that_are_searched_in_lots_leave_only_their_donors_on_disk(spark, table, monkeypatch):
+    blanks, folder = Blanks.gaps(table, "id"), Path(spark.conf.get("spark.checkpoint.dir"))
+    at_once, search_zones, open_lots = tuples(knn.nearest_donors(blanks).drop("distance")), donors._search_zones, []
+
+    def look_and_search(*arguments):
+        open_lots.append(len(list(folder.glob("offers-*"))))
+        return search_zones(*arguments)
+
+    monkeypatch.setattr(donors, "_search_zones", look_and_search)
+    monkeypatch.setattr(donors, "MIN_LOT_CELLS", 500)
+    assert tuples(knn.nearest_donors(blanks).drop("distance")) == at_once
+    assert open_lots == [1, 1] and not [*folder.glob("offers-*"), *folder.glob("donors-*")]
