@@ -1,4 +1,5 @@
 import os
+import pickle
 from dataclasses import replace
 from functools import partial
 from itertools import count
@@ -281,6 +282,22 @@ def test_training_leaves_no_checkpoints_of_its_scores_behind(spark, monkeypatch)
     assert left == [set()]
 
 
+def test_more_examples_make_more_blocks_but_no_larger_ones(spark, monkeypatch):
+    blocks, sizes = boosting._blocks, []
+
+    def deal_and_measure(*arguments):
+        packed = blocks(*arguments)
+        sizes.extend(len(pickle.loads(stored.rows)["counts"]) for stored in packed.collect())
+        assert packed.getNumPartitions() == spark.sparkContext.defaultParallelism
+        return packed
+
+    monkeypatch.setattr(boosting, "_blocks", deal_and_measure)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_ROWS", 500)
+    rows = spark.range(6_001).selectExpr("id", "cos(id) AS x", "if(id = 0, null, sin(id)) AS y")
+    impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=1))
+    assert sum(sizes) == 6_000 and max(sizes) < 600
+
+
 def test_cells_that_are_searched_in_lots_leave_only_their_donors_on_disk(spark, table, monkeypatch):
     blanks, folder = Blanks.gaps(table, "id"), Path(spark.conf.get("spark.checkpoint.dir"))
     at_once, search_zones, open_lots = tuples(knn.nearest_donors(blanks).drop("distance")), donors._search_zones, []
