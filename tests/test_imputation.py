@@ -265,6 +265,17 @@ def test_cells_that_the_pilot_settles_keep_no_point_and_are_not_ranked_again(spa
     assert seen == {"offers": 0, "points": 0}
 
 
+def test_donors_are_the_same_when_zones_are_searched_in_waves(spark, table, monkeypatch):
+    freed = []
+    with configured(spark, {donors.BLOCK_ROWS_SETTING: 25}):
+        at_once = tuples(knn.nearest_donors(Blanks.gaps(table, "id")).drop("distance"))
+        monkeypatch.setattr(donors, "WAVE_VALUES", 15_000)
+        monkeypatch.setattr(donors, "MIN_VISITORS_PER_TASK", 1)
+        monkeypatch.setattr(donors, "release_shuffles", freed.append)
+        assert tuples(knn.nearest_donors(Blanks.gaps(table, "id")).drop("distance")) == at_once
+    assert len(freed) > 1
+
+
 def test_training_leaves_no_checkpoints_of_its_scores_behind(spark, monkeypatch):
     train, folder, left = boosting._train, Path(spark.conf.get("spark.checkpoint.dir")), []
 
