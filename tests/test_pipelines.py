@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 
 from lacuna.imputation.boosted import impute_texts
 from lacuna.kernels.trees import Settings
+from lacuna.models import mllib_trees
 from lacuna.models.gap_classifiers import GapClassifiers
 from lacuna.models.logistic_stage import BalancedLogistic
 from lacuna.models.mllib_trees import choose_text
@@ -92,3 +93,18 @@ def test_published_customers_are_scored_by_the_optimum_and_by_trees_that_rank_th
         assert list(rows.logistic_probability) == pytest.approx(optimum, rel=1e-8)
     satisfaction = scores[scores.missing_feature == "customer_satisfaction_after"]
     assert auc(satisfaction.label, satisfaction.gbt_probability) > 0.7
+
+
+@pytest.fixture
+def beyond_mllib(monkeypatch):
+    """Every table counts as too large for MLlib's trees, and fitting them fails."""
+    monkeypatch.setattr(mllib_trees, "MAX_ROWS", 0)
+    monkeypatch.setattr(mllib_trees.GBTClassifier, "_fit", None)
+
+
+def test_text_of_a_large_table_is_recovered_in_shared_passes(spark, beyond_mllib):
+    hidden = "if(id % 10 = 0, null, {}) AS {}".format
+    targets = [hidden("string(id % 11)", "many"), hidden("'same'", "one"), "string(null) AS none"]
+    rows = spark.range(1_100).selectExpr("id", "string(hash(id % 11)) AS kind", *targets)
+    completed = impute_texts(rows, "id", ["many", "one", "none"], settings=FEW_TREES).drop("kind", "filled_cells")
+    assert tuples(completed) == [(number, str(number % 11), "same", None) for number in range(1_100)]
