@@ -108,3 +108,12 @@ def test_text_of_a_large_table_is_recovered_in_shared_passes(spark, beyond_mllib
     rows = spark.range(1_100).selectExpr("id", "string(hash(id % 11)) AS kind", *targets)
     completed = impute_texts(rows, "id", ["many", "one", "none"], settings=FEW_TREES).drop("kind", "filled_cells")
     assert tuples(completed) == [(number, str(number % 11), "same", None) for number in range(1_100)]
+
+
+def test_classifiers_of_a_large_table_share_their_passes_and_can_be_stored(spark, beyond_mllib, tmp_path):
+    columns = ["id % 50 AS x", "if(id % 50 < 20, null, 'a') AS word", "if(id % 50 > 40, null, 1.5D) AS `y.z`"]
+    rows = spark.range(400).selectExpr("id", *columns)
+    GapClassifiers.fit(rows, ["x", "word", "y.z"], FEW_TREES).save(str(tmp_path))
+    scores = frame(GapClassifiers.load(spark, str(tmp_path)).score(rows, "id"))
+    assert scores.groupby("missing_feature").label.sum().to_dict() == {"word": 160, "y.z": 72}
+    assert len(scores) == 800 and ((scores.gbt_probability > 0.5) == scores.label).all()
