@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lacuna.kernels import kdtree, trees, zones
+from lacuna.kernels import kdtree, neighbours, trees, zones
 from lacuna.kernels.ensemble import Ensemble, Model, Trainer, predict
 from tests import brute_force
 
@@ -212,3 +212,29 @@ def test_columns_that_are_tallied_together_keep_their_own_sums():
     histogram = trees.Growth(nodes, np.zeros(3_000)).histogram(columns, slopes, np.ones(3_000), firsts)
     assert len(list(columns.bundles())) == 3
     assert (trees._dense(histogram)[1][:, :-1] == expected).all()
+
+
+def test_approximate_routing_holds_few_leads_at_a_time_and_picks_the_same_zones(monkeypatch):
+    keys, points, folds = np.arange(2_000), np.random.default_rng(0).normal(size=(2_000, 8)), np.ones((2_000, 8), int)
+    zone_map = zones.ZoneMap(kdtree.Donors(keys, points, folds), [0], [0], 20)
+    rows, found = zone_map.place(keys, points)
+    members = {zone: points[rows[found == zone]] for zone in set(found.tolist())}
+    boxes = {zone: kdtree.Box(own.min(axis=0), own.max(axis=0), np.ones(8, bool), 0) for zone, own in members.items()}
+    columns = {"key": keys, "point": list(points), "values": list(points), "folds": list(folds)}
+    columns |= dict.fromkeys(["axis", "fold", "limit_key"], 0 * keys) | {"limit_ticks": kdtree.UNBOUNDED + 0.0 * keys}
+    batch, nearest_leads, held = pa.record_batch(columns), neighbours._nearest_leads, []
+
+    def measure_and_pick(leads, *arguments):
+        held.append(sum(len(lead[0]) for lead in leads))
+        return nearest_leads(leads, *arguments)
+
+    def routed() -> list:
+        pilot = neighbours.DonorBlock(pa.table(batch[:30]))
+        batches = neighbours.route([batch], pilot, zone_map, zone_map.enclose(boxes), 5, 2)
+        return pa.Table.from_batches(batches)["zones"].to_pylist()
+
+    at_once = routed()
+    monkeypatch.setattr(neighbours, "_nearest_leads", measure_and_pick)
+    monkeypatch.setattr(neighbours, "LEADS_AT_ONCE", 2_000)
+    assert routed() == at_once
+    assert len(held) > 10 and max(held) <= 8_000
