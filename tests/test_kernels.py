@@ -238,3 +238,13 @@ def test_approximate_routing_holds_few_leads_at_a_time_and_picks_the_same_zones(
     monkeypatch.setattr(neighbours, "LEADS_AT_ONCE", 2_000)
     assert routed() == at_once
     assert len(held) > 10 and max(held) <= 8_000
+
+
+def test_smaller_zones_need_not_copy_donors_to_more_indexes():
+    random = np.random.default_rng(0)
+    keys, points = np.arange(4_000), np.where(random.random((4_000, 5)) < 0.15, np.nan, random.normal(size=(4_000, 5)))
+    sample = kdtree.Donors(keys, points, (~np.isnan(points)).astype(int))
+    _, coarse = zones.ZoneMap(sample, range(5), [0], 200).place(keys, points)
+    _, fine = zones.ZoneMap(sample, range(5), [0], 25, index_zones=8).place(keys, points)
+    assert len(fine) == len(coarse) > len(keys)
+    assert np.bincount(fine).max() <= 25
