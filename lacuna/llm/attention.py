@@ -130,17 +130,24 @@ class AttentionModel:
         stream = np.resize(np.roll(ids, 1), count * context + 1)
         windows = np.lib.stride_tricks.sliding_window_view(stream, context + 1)[::context]
         order = np.random.default_rng([self.settings.seed, self.steps]).permutation(count)
-        flat, squares = self.state
-        limit = MAX_LOGIT / self.settings.dimensions
         while len(order):
             tokens = min(MIN_BATCH_TOKENS + BATCH_GROWTH * self.steps, MAX_BATCH_TOKENS)
             batch, order = np.split(order, [max(tokens // context, 1)])
-            gradient = self.gradient(self.symbol_of.take(windows[batch]))[1]
-            squares += gradient * gradient
-            flat -= self.settings.learning_rate * gradient / np.sqrt(squares)
-            np.clip(flat, -limit, limit, out=flat)
+            self._descend(self.gradient(self.symbol_of.take(windows[batch]))[1])
             self.steps += 1
 
+    def _descend(self, gradient: np.ndarray) -> None:
+        """One step of Adagrad, in place and in pieces that fit the processor's cache. The gradient is overwritten."""
+        limit = MAX_LOGIT / self.settings.dimensions
+        for some in _tiles(len(gradient), len(self.state)):
+            (flat, squares), change = self.state[:, some], gradient[some]
+            scale = change * change
+            squares += scale
+            change *= self.settings.learning_rate
+            change /= np.sqrt(squares, out=scale)
+            flat -= change
+            np.clip(flat, -limit, limit, out=flat)
+
     def gradient(self, symbols: np.ndarray) -> tuple[float, np.ndarray]:
         """The log loss of predicting all but the first symbol of each row, and its flat gradient."""
         flat = np.zeros_like(self.state[0])

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -145,3 +146,17 @@ def test_without_training_rows_or_any_rows(odd_docs, no_docs, vocabulary):
     assert set(values(unigram_scores(odd_docs, F.lit(False)), "base_score")) == {0}
     assert attention_scores(no_docs, F.lit(True), vocabulary).count() == 0
     assert unigram_scores(no_docs, F.lit(True)).count() == 0
+
+
+def test_a_step_is_adagrads_and_makes_no_copy_of_the_weights(monkeypatch):
+    model = AttentionModel(np.ones(30_000, int), end_id=0)
+    gradient = np.random.default_rng(0).normal(size=model.state.shape[1]).astype(np.float32)
+    squares = model.state[1] + gradient * gradient
+    weights = (model.state[0] - 0.2 * gradient / np.sqrt(squares)).clip(-2.5, 2.5)
+    monkeypatch.setattr(model, "gradient", lambda symbols: (0.0, gradient))
+    tracemalloc.start()
+    model.learn(np.arange(32))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (model.state == [weights, squares]).all()
+    assert peak < gradient.nbytes / 4
