@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lacuna.imputation import comparison, donors, knn
@@ -321,3 +322,21 @@ def test_cells_that_are_searched_in_lots_leave_only_their_donors_on_disk(spark,
     monkeypatch.setattr(donors, "MIN_LOT_CELLS", 500)
     assert tuples(knn.nearest_donors(blanks).drop("distance")) == at_once
     assert open_lots == [1, 1] and not [*folder.glob("offers-*"), *folder.glob("donors-*")]
+
+
+def test_the_offers_of_many_waves_do_not_pile_up_on_disk(spark, monkeypatch):
+    folder, stored = Path(spark.conf.get("spark.checkpoint.dir")), []
+    columns = [*(f"hash(id, {axis}) x{axis}" for axis in range(9)), "if(id % 10 = 0, null, hash(id)) y"]
+    blanks = Blanks.gaps(spark.range(1_000).selectExpr("id", *columns), "id")
+
+    def count_offers(_):
+        parts = [*folder.glob("offers-*/*/part-*"), *folder.glob("wave-*/*/part-*")]
+        stored.append(sum(pq.read_metadata(part).num_rows for part in parts if "offer" in pq.read_schema(part).names))
+
+    at_once = tuples(knn.nearest_donors(blanks).drop("distance"))
+    monkeypatch.setattr(donors, "WAVE_VALUES", 15_000)
+    monkeypatch.setattr(donors, "release_shuffles", count_offers)
+    with configured(spark, {donors.BLOCK_ROWS_SETTING: 25}):
+        assert tuples(knn.nearest_donors(blanks).drop("distance")) == at_once
+    assert len(stored) > 4 and 0 < max(stored) <= 2 * len(at_once)
+    assert not list(folder.glob("wave-*"))
