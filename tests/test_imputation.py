@@ -340,3 +340,12 @@ def test_the_offers_of_many_waves_do_not_pile_up_on_disk(spark, monkeypatch):
         assert tuples(knn.nearest_donors(blanks).drop("distance")) == at_once
     assert len(stored) > 4 and 0 < max(stored) <= 2 * len(at_once)
     assert not list(folder.glob("wave-*"))
+
+
+def test_predicting_by_donors_stores_one_estimate_per_cell_and_no_donors(spark, masked, gappy):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("stage-*/part-*"))
+    knn.predict_knn(masked)
+    parts, present = set(folder.glob("stage-*/part-*")) - before, gappy.notna().sum(axis=1)
+    assert sum(pq.read_metadata(part).num_rows for part in parts) == present[present > 1].sum()
+    assert {name for part in parts for name in pq.read_schema(part).names} == {"id", "feature", "fold", "estimate"}
