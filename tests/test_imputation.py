@@ -349,3 +349,31 @@ def test_predicting_by_donors_stores_one_estimate_per_cell_and_no_donors(spark,
     parts, present = set(folder.glob("stage-*/part-*")) - before, gappy.notna().sum(axis=1)
     assert sum(pq.read_metadata(part).num_rows for part in parts) == present[present > 1].sum()
     assert {name for part in parts for name in pq.read_schema(part).names} == {"id", "feature", "fold", "estimate"}
+
+
+def test_models_with_many_scores_are_trained_in_groups_to_the_same_predictions(masked, monkeypatch):
+    some, plan = replace(masked, targets=["number", "text"]), FEW_TREES._replace(trees=3)
+    together, train, groups = tuples(predict_boosted(some, plan)), boosting._train, []
+
+    def note_and_train(spark, packed, trainer):
+        groups.append(list(trainer.models))
+        return train(spark, packed, trainer)
+
+    monkeypatch.setattr(boosting, "_train", note_and_train)
+    monkeypatch.setattr(boosting, "GROUP_SCORES", 1_000)
+    assert tuples(predict_boosted(some, plan)) == together
+    assert sorted(groups) == [[0], [1]]
+
+
+def test_examples_that_fall_into_the_same_bins_are_stored_once(spark, monkeypatch):
+    blocks, counts = boosting._blocks, []
+
+    def deal_and_count(*arguments):
+        packed = blocks(*arguments)
+        counts.extend(int(count) for stored in packed.collect() for count in pickle.loads(stored.rows)["counts"])
+        return packed
+
+    monkeypatch.setattr(boosting, "_blocks", deal_and_count)
+    rows = spark.range(6_001).selectExpr("id", "cos(id) AS x", "if(id = 0, null, string(id % 2)) AS y")
+    impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=1))
+    assert sum(counts) == 6_000 and len(counts) <= 2 * 256
