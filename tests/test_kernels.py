@@ -248,3 +248,16 @@ def test_smaller_zones_need_not_copy_donors_to_more_indexes():
     _, fine = zones.ZoneMap(sample, range(5), [0], 25, index_zones=8).place(keys, points)
     assert len(fine) == len(coarse) > len(keys)
     assert np.bincount(fine).max() <= 25
+
+
+@pytest.mark.parametrize(("offset", "spread"), [(0, 1), (3, 1e-6), (1e3, 1e-2), (0, 0)])
+def test_wide_points_are_screened_in_single_precision_without_losing_a_donor(offset, spread):
+    random = np.random.default_rng(3)
+    points = np.where(random.random((900, 25)) < 0.2, np.nan, offset + spread * random.normal(size=(900, 25)).round())
+    donors = kdtree.Donors(np.arange(900), points, np.where(np.isnan(points), 0, random.integers(1, 4, points.shape)))
+    index, requests = kdtree.DonorIndex(donors, 64), requests_for(donors)
+    asked, found = index.nearest(requests, 5)
+    assert kdtree._donor_terms(points).dtype == np.float32
+    for number, (point, axis, fold) in enumerate(zip(*requests[:3])):
+        expected, _ = brute_force.nearest(points, donors.keys, point, ~np.isin(donors.folds[:, axis], [0, fold]), 5)
+        assert sorted(found[asked == number]) == sorted(expected)
