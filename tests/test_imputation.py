@@ -377,3 +377,26 @@ def test_examples_that_fall_into_the_same_bins_are_stored_once(spark, monkeypatc
     rows = spark.range(6_001).selectExpr("id", "cos(id) AS x", "if(id = 0, null, string(id % 2)) AS y")
     impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=1))
     assert sum(counts) == 6_000 and len(counts) <= 2 * 256
+
+
+def test_cells_visit_few_zones_however_many_patterns_of_gaps_there_are(spark, monkeypatch):
+    random, search_zones, visits = np.random.default_rng(1), donors._search_zones, []
+    numbers, flags = random.normal(size=(12_000, 3)), random.integers(0, 2, (12_000, 4)).astype(float)
+    numbers[random.integers(0, 12, (12_000, 1)) == np.arange(3)] = np.nan
+    flags[random.random(flags.shape) < 0.3] = np.nan
+    raw = pd.DataFrame(np.hstack([numbers, flags]), columns=list("abcdefg")).rename_axis("id")
+    rows = spark.createDataFrame(pa.Table.from_pandas(raw.reset_index()))
+    blanks = replace(Blanks.gaps(rows, "id"), targets=["a", "b", "c"])
+
+    def measure_and_search(routed, *arguments):
+        visits.extend(count for (count,) in routed.selectExpr("size(zones)").collect())
+        return search_zones(routed, *arguments)
+
+    monkeypatch.setattr(donors, "_search_zones", measure_and_search)
+    monkeypatch.setattr(donors, "MIN_LOT_CELLS", 1)
+    monkeypatch.setattr(donors, "LOT_WIDTH", 2)
+    with configured(spark, {donors.BLOCK_ROWS_SETTING: 150}):
+        found = frame(knn.donor_fills(blanks), "id")
+    assert len(visits) == len(found) == np.isnan(numbers).sum() and np.mean(visits) < 15
+    for feature, cells in found.groupby("feature"):
+        assert list(cells.donor_keys.map(list)) == list(knn_fills(raw, feature).donors)

@@ -261,3 +261,20 @@ def test_wide_points_are_screened_in_single_precision_without_losing_a_donor(off
     for number, (point, axis, fold) in enumerate(zip(*requests[:3])):
         expected, _ = brute_force.nearest(points, donors.keys, point, ~np.isin(donors.folds[:, axis], [0, fold]), 5)
         assert sorted(found[asked == number]) == sorted(expected)
+
+
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(point_sets(), st.sampled_from([0.1, 100]))
+def test_slabs_show_each_cell_every_one_of_its_donors_once(donors, request_weight):
+    requests = requests_for(donors)
+    asked, found = kdtree.DonorIndex(donors, 8).nearest(requests, 5)
+    slabs = zones.SlabMap(kdtree.Donors(*(part[::3] for part in donors)), requests, asked, 4, request_weight)
+    members, zone_of = slabs.place(donors.keys, donors.points)
+    held, boxes, read = {zone: members[zone_of == zone] for zone in set(zone_of)}, {}, [[] for _ in requests.axes]
+    for zone, own in held.items():
+        inside = donors.points[own]
+        boxes[zone] = kdtree.Box(np.fmin.reduce(inside), np.fmax.reduce(inside), ~np.isnan(inside).any(axis=0), -99)
+    for zone, asking, _ in slabs.promising_zones(slabs.enclose(boxes), requests):
+        for request in asking:
+            read[request] += held[zone].tolist()
+    assert all(len(set(own)) == len(own) and set(found[asked == at]) <= set(own) for at, own in enumerate(read))
