@@ -278,3 +278,16 @@ def test_slabs_show_each_cell_every_one_of_its_donors_once(donors, request_weigh
         for request in asking:
             read[request] += held[zone].tolist()
     assert all(len(set(own)) == len(own) and set(found[asked == at]) <= set(own) for at, own in enumerate(read))
+
+
+def test_dealing_ten_times_the_examples_takes_no_more_memory_and_loses_none(problem):
+    model, columns = problem
+    trainer, ones = Trainer({0: model}, trees.Settings()), np.ones(4_000, int)
+    batch, peaks = pa.record_batch(columns | {"model": 0 * ones, "fold": ones, "count": ones}), []
+    for batches in (10, 100):
+        tracemalloc.start()
+        pieces = (dealt["records"].to_pylist() for dealt in trainer.deal([batch] * batches, {0: range(3)}, 8_000))
+        assert sum(int(trainer.gather(0, some)["counts"].sum()) for some in pieces) == 4_000 * batches
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
