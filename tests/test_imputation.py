@@ -400,3 +400,18 @@ def test_cells_visit_few_zones_however_many_patterns_of_gaps_there_are(spark, mo
     assert len(visits) == len(found) == np.isnan(numbers).sum() and np.mean(visits) < 15
     for feature, cells in found.groupby("feature"):
         assert list(cells.donor_keys.map(list)) == list(knn_fills(raw, feature).donors)
+
+
+def test_many_copies_of_few_examples_do_not_meet_in_few_blocks(spark, monkeypatch):
+    blocks, copies = boosting._blocks, []
+
+    def deal_and_count(*arguments):
+        packed = blocks(*arguments)
+        copies.extend(int(pickle.loads(stored.rows)["counts"].sum()) for stored in packed.collect())
+        return packed
+
+    monkeypatch.setattr(boosting, "_blocks", deal_and_count)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_COPIES", 500)
+    rows = spark.range(6_001).selectExpr("id", "cos(id % 400) AS x", "if(id = 0, null, sin(id % 400)) AS y")
+    impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=1))
+    assert sum(copies) == 6_000 and max(copies) < 1_000
