@@ -291,3 +291,24 @@ def test_dealing_ten_times_the_examples_takes_no_more_memory_and_loses_none(prob
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_exact_routing_holds_few_visits_at_a_time_and_lists_the_same_zones(monkeypatch):
+    keys, points, folds = np.arange(2_000), np.random.default_rng(0).normal(size=(2_000, 8)), np.ones((2_000, 8), int)
+    zone_map = zones.ZoneMap(kdtree.Donors(keys, points, folds), [0], [0], 20)
+    rows, found = zone_map.place(keys, points)
+    members = {zone: points[rows[found == zone]] for zone in set(found.tolist())}
+    boxes = {zone: kdtree.Box(own.min(axis=0), own.max(axis=0), np.ones(8, bool), 0) for zone, own in members.items()}
+    columns = {"key": keys, "point": list(points), "values": list(points), "folds": list(folds)}
+    columns |= dict.fromkeys(["axis", "fold", "limit_key"], 0 * keys) | {"limit_ticks": kdtree.UNBOUNDED + 0.0 * keys}
+    batch = pa.record_batch(columns)
+
+    def routed() -> list[pa.RecordBatch]:
+        pilot = neighbours.DonorBlock(pa.table(batch[:30]))
+        return list(neighbours.route([batch], pilot, zone_map, zone_map.enclose(boxes), 5, None))
+
+    (at_once,) = routed()
+    monkeypatch.setattr(neighbours, "VISITS_AT_ONCE", 10_000)
+    in_parts = routed()
+    assert pa.Table.from_batches(in_parts).to_pylist() == at_once.to_pylist()
+    assert max(len(part["zones"].flatten()) for part in in_parts) <= 10_000 < len(at_once["zones"].flatten()) / 10
