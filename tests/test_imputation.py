@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 
 from lacuna.imputation import comparison, donors, knn
 from lacuna.imputation.blanks import Blanks
@@ -415,3 +416,26 @@ def test_many_copies_of_few_examples_do_not_meet_in_few_blocks(spark, monkeypatc
     rows = spark.range(6_001).selectExpr("id", "cos(id % 400) AS x", "if(id = 0, null, sin(id % 400)) AS y")
     impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=1))
     assert sum(copies) == 6_000 and max(copies) < 1_000
+
+
+def test_a_pass_reads_its_blocks_once_and_replayed_passes_are_not_counted_again(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("id", "cos(id) AS x", "if(id % 9 = 0, null, sin(id)) AS y")
+    plan, passes, reads = FEW_TREES._replace(trees=4), count(1), []
+    compute, read_again = boosting._compute, RDD.reduceByKeyLocally
+
+    def lose_caches_and_compute(state):
+        if next(passes) in (3, 5):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        compute(state)
+
+    def note_and_read(histograms, add):
+        reads.append(histograms)
+        return read_again(histograms, add)
+
+    monkeypatch.setattr(boosting, "_compute", lose_caches_and_compute)
+    monkeypatch.setattr(RDD, "reduceByKeyLocally", note_and_read)
+    reported = tuples(impute_boosted(rows, "id", settings=plan))
+    assert len(reads) == 1 and next(passes) == plan.passes + 1
+    monkeypatch.setattr(boosting, "MAX_COLLECTED_BYTES", 0)
+    assert reported == tuples(impute_boosted(rows, "id", settings=plan))
