@@ -439,3 +439,20 @@ def test_a_pass_reads_its_blocks_once_and_replayed_passes_are_not_counted_again(
     assert len(reads) == 1 and next(passes) == plan.passes + 1
     monkeypatch.setattr(boosting, "MAX_COLLECTED_BYTES", 0)
     assert reported == tuples(impute_boosted(rows, "id", settings=plan))
+
+
+def test_a_task_holds_the_blocks_of_few_models_and_a_fair_share_of_the_rows(spark, monkeypatch):
+    blocks, tasks = boosting._blocks, []
+
+    def deal_and_look(*arguments):
+        packed = blocks(*arguments)
+        tasks.extend([pickle.loads(stored.rows) for stored in task] for task in packed.glom().collect())
+        return packed
+
+    monkeypatch.setattr(boosting, "_blocks", deal_and_look)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_ROWS", 200)
+    rows = spark.range(2_000).selectExpr("id", *(f"if(id = {at}, null, hash(id, {at})) AS x{at}" for at in range(5)))
+    impute_boosted(rows, "id", settings=FEW_TREES._replace(trees=1))
+    sizes = [sum(len(block["counts"]) for block in task) for task in tasks]
+    assert sum(len({block["model"] for block in task}) for task in tasks) < 5 + len(tasks)
+    assert max(sizes) < 1.25 * min(sizes)
