@@ -312,3 +312,16 @@ def test_exact_routing_holds_few_visits_at_a_time_and_lists_the_same_zones(monke
     in_parts = routed()
     assert pa.Table.from_batches(in_parts).to_pylist() == at_once.to_pylist()
     assert max(len(part["zones"].flatten()) for part in in_parts) <= 10_000 < len(at_once["zones"].flatten()) / 10
+
+
+@pytest.mark.parametrize("depth", [4, 5, 6])
+def test_levels_of_similar_trees_are_tallied_at_once_to_the_same_sums(depth):
+    random, rows = np.random.default_rng(depth), 20_000
+    bins, place = random.integers(0, 30, (2, rows)).astype(np.uint8), random.random(rows)
+    nodes = np.array([(1 + place ** (1 + level / 9)) * (1 << level) for level in range(depth)]).astype(np.uint8)
+    growth, slopes, firsts = trees.Growth(nodes, np.zeros(rows)), random.integers(-9, 9, rows) + 1j, 30 * np.arange(3)
+    expected = np.zeros((1 << depth, 60), complex)
+    np.add.at(expected, (nodes[:, None], bins + firsts[:-1, None]), np.tile(slopes, (depth, 2, 1)))
+    histogram = growth.histogram(trees.Columns.of(bins), slopes, np.ones(rows), firsts)
+    assert (len(list(growth.paths(100))), len(list(growth.paths(1)))) == (1, depth // 2)
+    assert (trees._dense(histogram)[1][:, :-1] == expected).all()
