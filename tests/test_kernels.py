@@ -1,5 +1,6 @@
 """The NumPy code of single tasks, without Spark."""
 
+import pickle
 import tracemalloc
 from functools import reduce
 from itertools import combinations
@@ -325,3 +326,12 @@ def test_levels_of_similar_trees_are_tallied_at_once_to_the_same_sums(depth):
     histogram = growth.histogram(trees.Columns.of(bins), slopes, np.ones(rows), firsts)
     assert (len(list(growth.paths(100))), len(list(growth.paths(1)))) == (1, depth // 2)
     assert (trees._dense(histogram)[1][:, :-1] == expected).all()
+
+
+def test_a_block_stores_one_byte_per_bin_and_reports_only_the_bins_that_occur():
+    bins = np.random.default_rng(0).choice([0, 3, 200], (6, 10_000)).astype(np.uint8)
+    columns, ones = trees.Columns.of(bins), np.ones(10_000)
+    histogram = trees.Growth.start(10_000, 0.0, 2).histogram(columns, ones + 1j, ones, 256 * np.arange(7))
+    keys, sums = trees._dense(histogram)
+    assert len(pickle.dumps(tuple(columns))) < 1.1 * bins.size
+    assert list(keys[:4]) == [0, 3, 200, 256] and list(sums[1, :3].real) == list(np.bincount(bins[0])[[0, 3, 200]])
