@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
+from pyspark.serializers import NoOpSerializer
 
 from lacuna.imputation import comparison, donors, knn
 from lacuna.imputation.blanks import Blanks
 from lacuna.imputation.boosted import BoostedImputer, impute_boosted, impute_one_number, predict_boosted
 from lacuna.imputation.median_mode import impute_median_mode, predict_median_mode
-from lacuna.kernels.trees import Settings
+from lacuna.kernels.ensemble import Ensemble, Model, Trainer
+from lacuna.kernels.trees import Binning, Settings
 from lacuna.models import boosting
 from lacuna.plans import imputation, inputs
 from lacuna.plans.shared_sql import RESPONSE_FEATURES, RESPONSE_NUMBERS
@@ -456,3 +458,15 @@ def test_a_task_holds_the_blocks_of_few_models_and_a_fair_share_of_the_rows(spar
     sizes = [sum(len(block["counts"]) for block in task) for task in tasks]
     assert sum(len({block["model"] for block in task}) for task in tasks) < 5 + len(tasks)
     assert max(sizes) < 1.25 * min(sizes)
+
+
+def test_large_blocks_do_not_reach_a_worker_all_at_once_after_many_small_ones(spark, monkeypatch):
+    rows, model = 1_500_000, Model({"x": Binning(edges=[0.5])}, [Ensemble(0, None, 0, 0.0, 1.0)])
+    columns = ["1 AS fold", "double(if(model = 0, id % 1000, id)) AS number", "id % 2 AS x", "1 AS count"]
+    examples = spark.range(rows).selectExpr("id", "explode(array(0, 1)) AS model").selectExpr("model", *columns)
+    monkeypatch.setattr(boosting, "MAX_BLOCK_COPIES", 20_000)
+    trainer = Trainer({0: model, 1: model}, FEW_TREES)
+    packed = boosting._blocks(examples, trainer, sizes={0: 1_000, 1: rows}, copies={0: rows, 1: rows})
+    assert packed.map(lambda stored: int(pickle.loads(stored.rows)["counts"].sum())).sum() == 2 * rows
+    batches = RDD(packed._jrdd, spark.sparkContext, NoOpSerializer())
+    assert batches.map(len).max() < 2.2e6

@@ -335,3 +335,17 @@ def test_a_block_stores_one_byte_per_bin_and_reports_only_the_bins_that_occur():
     keys, sums = trees._dense(histogram)
     assert len(pickle.dumps(tuple(columns))) < 1.1 * bins.size
     assert list(keys[:4]) == [0, 3, 200, 256] and list(sums[1, :3].real) == list(np.bincount(bins[0])[[0, 3, 200]])
+
+
+def test_scoring_keeps_a_total_per_row_and_not_a_value_per_tree(problem):
+    model, columns = problem
+    (ensemble,), peaks = train(model, [columns], trees.Settings()).ensembles, []
+    once = model.bins(pa.table(columns))
+    for copies in (1, 10):
+        bins = np.tile(once, copies)
+        tracemalloc.start()
+        scores = ensemble.score(bins)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert (scores == np.tile(ensemble.score(once), copies)).all()
+    assert peaks[1] < 1.5 * peaks[0]
